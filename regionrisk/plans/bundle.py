@@ -5,10 +5,17 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from regionrisk.plans.panel import CleanTables
+from regionrisk.plans.tables import (
+    CLEAN_TABLES,
+    FEATURE_PANEL,
+    FLOOD_YEARLY,
+    IMPACT_YEARLY,
+    WASTE_YEARLY,
+    WEATHER_MONTHLY,
+)
 from regionrisk.runtime import concurrently, small_table
 from regionrisk.sources.raw import RawTables
-from regionrisk.sources.table_files import Shape, write_table
+from regionrisk.sources.table_files import CsvTable, Shape, write_table
 
 BUNDLE_FOLDER = "bundle"
 INDEX_NAME = "INDEX"
@@ -17,19 +24,19 @@ INDEX_NAME = "INDEX"
 MAX_NAME_LENGTH = 31
 
 
-def bundle_tables(raw: RawTables, clean: CleanTables, panel: DataFrame) -> dict[str, DataFrame]:
+def bundle_tables(raw: RawTables, derived: Mapping[CsvTable, DataFrame]) -> dict[str, DataFrame]:
     """The bundle's ten tables under the names that its users know. The raw weather is given by month."""
     return {
         "RAW_banjir_kejadian": raw["flood_counts"],
-        "RAW_cuaca_harian": clean.weather_months,
+        "RAW_cuaca_harian": derived[WEATHER_MONTHLY],
         "RAW_dampak_bnpb": raw["disaster_reports"],
         "RAW_sampah_tahunan": raw["waste_amounts"],
         "REF_master_wilayah": raw["region_master"],
-        "CLEAN_banjir_tahunan": clean.floods,
-        "CLEAN_cuaca_bulanan": clean.weather_months,
-        "CLEAN_dampak": clean.impact,
-        "CLEAN_sampah_tahunan": clean.waste,
-        "MASTER_MERGED": panel,
+        "CLEAN_banjir_tahunan": derived[FLOOD_YEARLY],
+        "CLEAN_cuaca_bulanan": derived[WEATHER_MONTHLY],
+        "CLEAN_dampak": derived[IMPACT_YEARLY],
+        "CLEAN_sampah_tahunan": derived[WASTE_YEARLY],
+        "MASTER_MERGED": derived[FEATURE_PANEL],
     }
 
 
@@ -49,3 +56,9 @@ def publish_bundle(spark: SparkSession, tables: Mapping[str, DataFrame], output_
     shapes = dict(zip(named, concurrently(spark, writes)))
     write_table(bundle_index(spark, shapes), f"{root}/{INDEX_NAME}", "parquet")
     return shapes
+
+
+def publish_stored_bundle(raw: RawTables, output_dir: str) -> dict[str, Shape]:
+    """Bundle the raw tables with those stored below ``output_dir``. A missing one fails before anything is written."""
+    stored = {table: table.read(raw.spark, output_dir) for table in (*CLEAN_TABLES, FEATURE_PANEL)}
+    return publish_bundle(raw.spark, bundle_tables(raw, stored), output_dir)

@@ -12,7 +12,7 @@ from regionrisk.plans.panel import CleanTables, master_panel
 from regionrisk.plans.tables import MASTER_PANEL
 from regionrisk.runtime import concurrently
 from regionrisk.sources.raw import RawTables
-from regionrisk.sources.table_files import write_table
+from regionrisk.sources.table_files import Shape, write_table
 
 QUARANTINE = "quarantine"
 
@@ -44,11 +44,11 @@ def publish_clean_layer(raw: RawTables, output_dir: str) -> list[CleanTableRepor
     A second run replaces the output of the first.
     """
 
-    def publish_tables() -> dict[str, tuple[int, int]]:
+    def publish_tables() -> dict[str, Shape]:
         clean = CleanTables.from_raw(raw).materialized()
-        tables = [*clean.with_destinations(), (MASTER_PANEL, master_panel(clean))]
-        shapes = concurrently(raw.spark, [partial(table.write, rows, output_dir) for table, rows in tables])
-        return {table.name: shape for (table, _), shape in zip(tables, shapes)}
+        tables = {**clean.as_published(), MASTER_PANEL: master_panel(clean)}
+        shapes = concurrently(raw.spark, [partial(table.write, rows, output_dir) for table, rows in tables.items()])
+        return {table.name: shape for table, shape in zip(tables, shapes)}
 
     set_aside = [
         partial(write_table, rows, f"{output_dir}/{QUARANTINE}/{source}", "parquet")

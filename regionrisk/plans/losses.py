@@ -24,6 +24,7 @@ EXPORT_COLUMNS = (
     "rumah_terendam",
     "keterangan",
 )
+ALL_EXPORT_COLUMNS = tuple(DISASTER_HEADERS.values())
 REPORT_LOSSES = ("menderita_mengungsi", "rumah_terendam")
 TREND_YEARS = 5
 

@@ -2,11 +2,12 @@
 
 from dataclasses import dataclass
 from functools import partial
+from typing import Self
 
 from pyspark.sql import DataFrame
 
 from regionrisk.functions.numbers import finite
-from regionrisk.operators.joins import enrich, merge_sources
+from regionrisk.operators.joins import merge_sources
 from regionrisk.operators.shape import columns_first
 from regionrisk.plans import facts, weather
 from regionrisk.plans.tables import (
@@ -14,21 +15,19 @@ from regionrisk.plans.tables import (
     FLOOD_YEARLY,
     IMPACT_YEARLY,
     MASTER_PANEL,
-    NAME,
     REGION_YEAR,
     WASTE_YEARLY,
     WEATHER_MONTHLY,
+    YEAR,
 )
 from regionrisk.runtime import concurrently, materialize
 from regionrisk.sources.raw import RawTables
 from regionrisk.sources.table_files import CsvTable
 
-_STORED_AS = (FLOOD_YEARLY, WEATHER_MONTHLY, IMPACT_YEARLY, WASTE_YEARLY)
-
 
 @dataclass(frozen=True)
 class CleanTables:
-    """The region dimension and the four sources at their clean grain."""
+    """The region dimension, and the four sources reduced to their clean grain."""
 
     regions: DataFrame
     floods: DataFrame
@@ -37,30 +36,39 @@ class CleanTables:
     waste: DataFrame
 
     @classmethod
-    def from_raw(cls, raw: RawTables) -> "CleanTables":
-        """The lazy plans that derive the tables."""
-        regions = raw["region_master"]
-        return cls(
-            regions,
-            facts.with_region_names(facts.flood_totals(raw["flood_counts"]), regions),
-            weather.monthly(weather.daily(raw["weather_docs"])),
-            facts.with_region_names(facts.impact_totals(raw["disaster_reports"]), regions),
-            facts.with_region_names(facts.waste_totals(raw["waste_amounts"]), regions),
-        )
+    def from_raw(cls, raw: RawTables) -> Self:
+        """The lazy plans that derive the tables. The sources' files are listed side by side."""
+        plans = [
+            lambda: raw["region_master"],
+            lambda: facts.flood_totals(raw["flood_counts"]),
+            lambda: weather.monthly(weather.daily(raw["weather_docs"])),
+            lambda: facts.impact_totals(raw["disaster_reports"]),
+            lambda: facts.waste_totals(raw["waste_amounts"]),
+        ]
+        return cls(*concurrently(raw.spark, plans))
 
-    @classmethod
-    def from_stored(cls, raw: RawTables, root: str) -> "CleanTables":
-        """The tables as published below ``root``."""
-        return cls(raw["region_master"], *(table.read(raw.spark, root) for table in _STORED_AS))
+    @property
+    def sources(self) -> tuple[DataFrame, ...]:
+        """The four tables other than the dimension."""
+        return self.floods, self.weather_months, self.impact, self.waste
 
-    def with_destinations(self) -> list[tuple[CsvTable, DataFrame]]:
-        """Each source next to the table that it is published as."""
-        return list(zip(_STORED_AS, (self.floods, self.weather_months, self.impact, self.waste)))
+    def in_years(self, first: int, last: int) -> Self:
+        """Only some years. Catalyst cannot push such a filter through the panel's outer join, so it is put here."""
+        return type(self)(self.regions, *(rows.where(f"{YEAR} BETWEEN {first} AND {last}") for rows in self.sources))
 
-    def materialized(self) -> "CleanTables":
+    def materialized(self) -> Self:
         """The same tables, computed once, for a job that uses them several times."""
-        actions = [partial(materialize, frame) for _, frame in self.with_destinations()]
-        return CleanTables(self.regions, *concurrently(self.regions.sparkSession, actions))
+        actions = [partial(materialize, rows) for rows in self.sources]
+        return type(self)(self.regions, *concurrently(self.regions.sparkSession, actions))
+
+    def as_published(self) -> dict[CsvTable, DataFrame]:
+        """The rows of each published clean table; the yearly ones get their region's name and type."""
+        return {
+            FLOOD_YEARLY: facts.with_region_names(self.floods, self.regions),
+            WEATHER_MONTHLY: self.weather_months,
+            IMPACT_YEARLY: facts.with_region_names(self.impact, self.regions),
+            WASTE_YEARLY: facts.with_region_names(self.waste, self.regions),
+        }
 
 
 def master_panel(clean: CleanTables, *further_sources: DataFrame) -> DataFrame:
@@ -69,7 +77,7 @@ def master_panel(clean: CleanTables, *further_sources: DataFrame) -> DataFrame:
     Where a source lacks the region-year its columns are null, because no data is not the same as no floods.
     ``further_sources`` have one row per code and year; their columns come last.
     """
-    floods, impact, waste = (table.drop(NAME, "tipe") for table in (clean.floods, clean.impact, clean.waste))
-    merged = merge_sources([floods, weather.yearly(clean.weather_months), impact, *further_sources], REGION_YEAR)
+    yearly = [clean.floods, weather.yearly(clean.weather_months), clean.impact, *further_sources]
     regions = clean.regions.withColumns({axis: finite(axis) for axis in ("latitude", "longitude")})
-    return columns_first(enrich(merged.join(waste, REGION_YEAR, "full"), regions, CODE), MASTER_PANEL.schema)
+    panel = merge_sources(yearly, REGION_YEAR).join(clean.waste, REGION_YEAR, "full").join(regions, CODE, "left")
+    return columns_first(panel, MASTER_PANEL.schema)

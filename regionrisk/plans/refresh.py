@@ -3,10 +3,9 @@
 import logging
 from dataclasses import asdict, dataclass
 
-from regionrisk.plans.bundle import bundle_tables, publish_bundle
+from regionrisk.plans.bundle import publish_stored_bundle
 from regionrisk.plans.clean_layer import publish_clean_layer
 from regionrisk.plans.features import publish_feature_panel
-from regionrisk.plans.panel import CleanTables
 from regionrisk.plans.tables import FEATURE_PANEL, MASTER_PANEL
 from regionrisk.plans.tier_reports import publish_tiers
 from regionrisk.plans.validation import EXPECTED_REGIONS, validate_release
@@ -53,8 +52,7 @@ def refresh(
         return publish_feature_panel(spark, f"{output_dir}/{MASTER_PANEL.folder}", output_dir).row_count, None
 
     def bundle() -> tuple[int, None]:
-        tables = bundle_tables(raw, CleanTables.from_stored(raw, output_dir), FEATURE_PANEL.read(spark, output_dir))
-        return sum(shape.row_count for shape in publish_bundle(spark, tables, output_dir).values()), None
+        return sum(shape.row_count for shape in publish_stored_bundle(raw, output_dir).values()), None
 
     def validation() -> tuple[int, int]:
         result = validate_release(raw, output_dir, expected_regions, strict=strict)

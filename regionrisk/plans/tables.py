@@ -99,6 +99,8 @@ WEATHER_MONTHLY = CsvTable(
 )
 IMPACT_YEARLY = CsvTable("clean/dampak_clean", {**_YEARLY_FACT, **IMPACT_MEASURES}, REGION_YEAR)
 WASTE_YEARLY = CsvTable("clean/sampah_tahunan", {**_YEARLY_FACT, UNIT: "string", WASTE: "double"}, PANEL_KEY)
+CLEAN_TABLES = (FLOOD_YEARLY, WEATHER_MONTHLY, IMPACT_YEARLY, WASTE_YEARLY)
+
 MASTER_PANEL = CsvTable("clean/master_merged", {**_PANEL_WITHOUT_WASTE, WASTE: "double"}, PANEL_KEY)
 FEATURE_PANEL = CsvTable("clean/feature_panel", FEATURE_PANEL_SCHEMA, PANEL_KEY)
 DASHBOARD_PANEL = CsvTable("dashboard/feature_panel", FEATURE_PANEL_SCHEMA, PANEL_KEY)

@@ -7,9 +7,18 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from regionrisk.operators import checks
-from regionrisk.plans.panel import CleanTables
 from regionrisk.plans.profile import panel_overview
-from regionrisk.plans.tables import CODE, FEATURE_PANEL, MONTH, RAINFALL, REGION_YEAR, YEAR
+from regionrisk.plans.tables import (
+    CODE,
+    FEATURE_PANEL,
+    FLOOD_YEARLY,
+    MONTH,
+    RAINFALL,
+    REGION_YEAR,
+    WASTE_YEARLY,
+    WEATHER_MONTHLY,
+    YEAR,
+)
 from regionrisk.runtime import concurrently
 from regionrisk.sources.raw import RawTables
 
@@ -33,18 +42,25 @@ class Validation:
         return sum(not verdict.passed for verdict in self.verdicts)
 
 
-def release_checks(clean: CleanTables, panel: DataFrame, expected_regions: int = EXPECTED_REGIONS) -> DataFrame:
+def release_checks(
+    regions: DataFrame,
+    floods: DataFrame,
+    waste: DataFrame,
+    weather_months: DataFrame,
+    panel: DataFrame,
+    expected_regions: int = EXPECTED_REGIONS,
+) -> DataFrame:
     """The ten checks, each with what it observed and whether it passed."""
     in_history = F.col(YEAR).between(*WEATHER_HISTORY)
     return checks.report(
         {
-            "region_count": checks.has_distinct(clean.regions, CODE, expected_regions),
-            "unknown_codes": checks.has_known_keys(panel, clean.regions, CODE),
+            "region_count": checks.has_distinct(regions, CODE, expected_regions),
+            "unknown_codes": checks.has_known_keys(panel, regions, CODE),
             "panel_surplus": checks.is_unique(panel, REGION_YEAR),
-            "flood_surplus": checks.is_unique(clean.floods, REGION_YEAR),
-            "waste_surplus": checks.is_unique(clean.waste, REGION_YEAR),
-            "weather_surplus": checks.is_unique(clean.weather_months, [*REGION_YEAR, MONTH]),
-            "weather_regions": checks.has_distinct(clean.weather_months.where(in_history), CODE, expected_regions),
+            "flood_surplus": checks.is_unique(floods, REGION_YEAR),
+            "waste_surplus": checks.is_unique(waste, REGION_YEAR),
+            "weather_surplus": checks.is_unique(weather_months, [*REGION_YEAR, MONTH]),
+            "weather_regions": checks.has_distinct(weather_months.where(in_history), CODE, expected_regions),
             "missing_coordinates": checks.is_complete(panel, ["lat", "lon"]),
             "missing_columns": checks.has_columns(panel, ["is_sampah_missing"]),
             "rainfall_values": checks.is_populated(panel.where(in_history), RAINFALL),
@@ -57,7 +73,8 @@ def validate_release(
 ) -> Validation:
     """Check the tables stored below ``output_dir``. With ``strict``, the first failed check raises."""
     panel = FEATURE_PANEL.read_as_found(raw.spark, output_dir)
-    report = release_checks(CleanTables.from_stored(raw, output_dir), panel, expected_regions)
+    clean = [table.read(raw.spark, output_dir) for table in (FLOOD_YEARLY, WASTE_YEARLY, WEATHER_MONTHLY)]
+    report = release_checks(raw["region_master"], *clean, panel, expected_regions)
     verdicts, overview = concurrently(raw.spark, [report.collect, panel_overview(panel).first])
     validation = Validation(sorted(verdicts), overview)
     log.info("%d of %d checks failed; panel: %s", validation.failed_count, len(verdicts), overview.asDict())

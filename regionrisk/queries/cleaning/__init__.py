@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from regionrisk.plans import bundle, exposure, facts, features, panel, weather
 from regionrisk.plans.clean_layer import publish_clean_layer
 from regionrisk.plans.refresh import refresh
-from regionrisk.plans.tables import DASHBOARD_PANEL, MASTER_PANEL
+from regionrisk.plans.tables import DASHBOARD_PANEL, FEATURE_PANEL, MASTER_PANEL
 from regionrisk.queries import inputs
 from regionrisk.runtime import fresh_folder, materialize, small_table
 from regionrisk.sources.raw import RawTables
@@ -75,7 +75,8 @@ def feature_panel(spark: SparkSession, data_dir: str, output_dir: str | None = N
 def bundle_publish(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the ten tables of the bundle and return their index."""
     clean = inputs.clean_tables(spark, data_dir).materialized()
-    tables = bundle.bundle_tables(RawTables(spark, data_dir), clean, features.feature_panel(panel.master_panel(clean)))
+    derived = {**clean.as_published(), FEATURE_PANEL: features.feature_panel(panel.master_panel(clean))}
+    tables = bundle.bundle_tables(RawTables(spark, data_dir), derived)
     return bundle.bundle_index(spark, bundle.publish_bundle(spark, tables, output_dir or fresh_folder(spark, "bundle")))
 
 

@@ -41,28 +41,28 @@ def impact_late_merge(
 def stream_weather_monthly(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream the weather documents that are new to ``output_dir`` into the monthly table."""
     folder = _folder(spark, output_dir, "weather_monthly")
-    tables.keep_weather_monthly(RawTables(spark, data_dir).stream("weather_docs"), folder).awaitTermination()
+    tables.keep_weather_monthly(RawTables(spark, data_dir), folder).awaitTermination()
     return read_upserted(spark, folder)
 
 
 def stream_impact_yearly(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream the disaster reports that are new to ``output_dir`` into the yearly impact totals."""
-    raw, folder = RawTables(spark, data_dir), _folder(spark, output_dir, "impact_yearly")
-    tables.keep_impact_yearly(raw.stream("disaster_reports"), raw["region_master"], folder).awaitTermination()
+    folder = _folder(spark, output_dir, "impact_yearly")
+    tables.keep_impact_yearly(RawTables(spark, data_dir), folder).awaitTermination()
     return read_upserted(spark, folder)
 
 
 def stream_flood_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream the flood counts that are new to ``output_dir`` into the yearly totals, ranks and bands."""
-    raw, folder = RawTables(spark, data_dir), _folder(spark, output_dir, "flood_features")
-    tables.keep_flood_features(raw.stream("flood_counts"), raw["region_master"], folder).awaitTermination()
+    folder = _folder(spark, output_dir, "flood_features")
+    tables.keep_flood_features(RawTables(spark, data_dir), folder).awaitTermination()
     return read_upserted(spark, folder)
 
 
 def stream_flood_records(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream the API answers that are new to ``output_dir`` into the table of distinct flood records."""
     folder = _folder(spark, output_dir, "flood_records")
-    tables.keep_flood_records(RawTables(spark, data_dir).stream("flood_pages"), folder).awaitTermination()
+    tables.keep_flood_records(RawTables(spark, data_dir), folder).awaitTermination()
     return read_appended(spark, folder, RECORD_SCHEMA)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from regionrisk.plans.features import feature_panel
 from regionrisk.plans.panel import CleanTables, master_panel
-from regionrisk.plans.scoring import ScoredPanel, model_input, score_panel
+from regionrisk.plans.scoring import MODEL_YEARS, ScoredPanel, model_input, score_panel
 from regionrisk.plans.tables import FEATURE_PANEL
 from regionrisk.runtime import concurrently, materialize
 from regionrisk.sources.raw import RawTables
@@ -22,13 +22,22 @@ def panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return feature_panel(master_panel(clean_tables(spark, data_dir)))
 
 
+def model_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The model's input. No feature looks at other years, so those are dropped at the sources."""
+    return model_input(feature_panel(master_panel(clean_tables(spark, data_dir).in_years(*MODEL_YEARS))))
+
+
 def scored_panel(spark: SparkSession, data_dir: str) -> ScoredPanel:
     """The model's rows with their z-scores and scores."""
-    return score_panel(model_input(panel(spark, data_dir)))
+    return score_panel(model_rows(spark, data_dir))
 
 
 def store_analysis_tables(spark: SparkSession, data_dir: str, output_dir: str) -> None:
     """Store the four clean tables and the feature panel, for the jobs that start from them."""
     clean = clean_tables(spark, data_dir).materialized()
-    writes = [partial(table.write, rows, output_dir) for table, rows in clean.with_destinations()]
-    concurrently(spark, [lambda: FEATURE_PANEL.write(materialize(feature_panel(master_panel(clean))), output_dir), *writes])
+
+    def store_panel() -> None:
+        FEATURE_PANEL.write(materialize(feature_panel(master_panel(clean))), output_dir)
+
+    writes = [partial(table.write, rows, output_dir) for table, rows in clean.as_published().items()]
+    concurrently(spark, [store_panel, *writes])

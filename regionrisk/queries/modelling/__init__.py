@@ -24,7 +24,7 @@ from regionrisk.sources.raw import RawTables
 
 def model_input(spark: SparkSession, data_dir: str) -> DataFrame:
     """The years, identity columns and eleven features on which vulnerability is modelled."""
-    return scoring.model_input(inputs.panel(spark, data_dir))
+    return inputs.model_rows(spark, data_dir)
 
 
 def feature_scaling(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,14 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# These take effect only when the session is created.
+STARTUP_SETTINGS = {
+    # Recording the Python call site of every column operation makes wide plans several times slower to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One refresh generates more than the usual 100 classes, and a class that is evicted loses its compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 SQL_DEFAULTS = {
     # Weather documents and API answers grow more than tenfold when decoded, so input splits are kept small.
     "spark.sql.files.maxPartitionBytes": "32m",
@@ -22,9 +30,7 @@ SQL_DEFAULTS = {
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Anything set by ``settings`` or by the cluster wins over ``SQL_DEFAULTS``."""
-    builder = SparkSession.builder.appName("regionrisk")
-    # Recording the Python call site of every column operation makes wide plans several times slower to build.
-    builder = builder.config(map={"spark.python.sql.dataFrameDebugging.enabled": "false", **(settings or {})})
+    builder = SparkSession.builder.appName("regionrisk").config(map={**STARTUP_SETTINGS, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
     for key, value in SQL_DEFAULTS.items():
         if spark.conf.get(key, None) is None:

@@ -12,6 +12,9 @@ from regionrisk.sources.filesystem import Location
 from regionrisk.sources.schemas import DISASTER_HEADERS, HAZARD_HEADERS, RAW_TABLES, WEATHER_DOCUMENT
 from regionrisk.sources.table_files import read_csv_by_name, require_input
 
+# A stream works off a backlog in micro-batches of at most this size, which bounds what a stop can cost.
+MAX_BATCH_BYTES = 256 * 2**30
+
 
 @dataclass(frozen=True)
 class RawTables:
@@ -23,6 +26,7 @@ class RawTables:
 
     spark: SparkSession
     folder: str
+    max_batch_bytes: int = MAX_BATCH_BYTES
 
     def __getitem__(self, name: str) -> DataFrame:
         schema, path = RAW_TABLES[name], f"{self.folder}/{name}"
@@ -36,11 +40,9 @@ class RawTables:
             return read_documents(self.spark, path, WEATHER_DOCUMENT)
         raise FileNotFoundError(f"Missing input: no table {name} in {self.folder}")
 
-    def stream(self, name: str, max_batch_bytes: int | None = None) -> DataFrame:
+    def stream(self, name: str) -> DataFrame:
         """A Parquet table as a stream of the files that it has and gets."""
         path = require_input(self.spark, f"{self.folder}/{name}.parquet")
-        reader = self.spark.readStream.schema(ddl(RAW_TABLES[name]))
-        if max_batch_bytes:
-            reader = reader.option("maxBytesPerTrigger", max_batch_bytes)
+        reader = self.spark.readStream.schema(ddl(RAW_TABLES[name])).option("maxBytesPerTrigger", self.max_batch_bytes)
         # A file stream takes a single file only in the form of a pattern.
         return reader.parquet(path.removesuffix("parquet") + "{parquet}")

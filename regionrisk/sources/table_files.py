@@ -84,7 +84,7 @@ def read_csv_by_name(
     return conform(texts.withColumnsRenamed(dict(headers or {})), schema)
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class CsvTable:
     """A table that one job publishes and others read: its folder below an output root, schema and row order."""
 

@@ -1,11 +1,10 @@
 """The streams of the flood domain.
 
-Each takes a streaming DataFrame and a folder, and returns the started query. With an ``interval`` such as
-'5 minutes' it keeps running; without one it works off what has arrived and stops. Starting it again on the same
-folder continues from there, losing and repeating nothing.
+Each follows the files of a raw table, keeps its result in a folder and returns the started query. With an
+``interval`` such as '5 minutes' it keeps running; without one it works off what has arrived and stops. Starting it
+again on the same folder continues from there, losing and repeating nothing.
 """
 
-from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from regionrisk.plans import facts, weather
@@ -13,43 +12,46 @@ from regionrisk.plans.features import flood_features
 from regionrisk.plans.flood_ingest import distinct_records, open_answers
 from regionrisk.plans.tables import CODE, MONTH, NAME, REGION_YEAR, YEAR
 from regionrisk.plans.updates import YEARLY_LAYOUT
+from regionrisk.sources.raw import RawTables
 from regionrisk.sources.stored_table import Layout
 from regionrisk.streaming.sinks import append_stream, upsert_stream
 
 REGION_BUCKETS = 16
 
 
-def keep_weather_monthly(documents: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
+def keep_weather_monthly(raw: RawTables, folder: str, interval: str | None = None) -> StreamingQuery:
     """Keep the monthly weather table current. A month may arrive in any number of pieces, however old it is."""
-    months = weather.monthly(weather.daily(documents))
+    months = weather.monthly(weather.daily(raw.stream("weather_docs")))
     return upsert_stream(months, folder, [CODE, NAME, YEAR, MONTH], YEARLY_LAYOUT, interval)
 
 
-def keep_impact_yearly(
-    reports: DataFrame, regions: DataFrame, folder: str, interval: str | None = None
-) -> StreamingQuery:
+def keep_impact_yearly(raw: RawTables, folder: str, interval: str | None = None) -> StreamingQuery:
     """Keep the yearly flood impact totals current."""
-    totals = facts.with_region_names(facts.impact_totals(reports), regions)
+    totals = facts.with_region_names(facts.impact_totals(raw.stream("disaster_reports")), raw["region_master"])
     return upsert_stream(totals, folder, REGION_YEAR, YEARLY_LAYOUT, interval)
 
 
 def keep_flood_features(
-    flood_counts: DataFrame,
-    regions: DataFrame,
-    folder: str,
-    interval: str | None = None,
-    region_buckets: int = REGION_BUCKETS,
+    raw: RawTables, folder: str, interval: str | None = None, region_buckets: int = REGION_BUCKETS
 ) -> StreamingQuery:
     """Keep the yearly flood totals current, with their ranks and frequency bands.
 
     A late count for one year can change the ranks of the region's other years. The table is therefore partitioned
     by region, and every rewritten partition is ranked again.
     """
-    totals = facts.with_region_names(facts.flood_totals(flood_counts), regions)
+    totals = facts.with_region_names(facts.flood_totals(raw.stream("flood_counts")), raw["region_master"])
     layout = Layout(f"xxhash64({CODE})", region_buckets)
     return upsert_stream(totals, folder, REGION_YEAR, layout, interval, lambda rows: rows.withColumns(flood_features()))
 
 
-def keep_flood_records(attempts: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
+def keep_flood_records(raw: RawTables, folder: str, interval: str | None = None) -> StreamingQuery:
     """Append each source's flood records when they are first seen. Unusable answers give nothing."""
-    return append_stream(distinct_records(open_answers(attempts)), folder, interval)
+    return append_stream(distinct_records(open_answers(raw.stream("flood_pages"))), folder, interval)
+
+
+STREAMS = {
+    "weather_monthly": keep_weather_monthly,
+    "impact_yearly": keep_impact_yearly,
+    "flood_features": keep_flood_features,
+    "flood_records": keep_flood_records,
+}
