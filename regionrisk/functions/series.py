@@ -13,10 +13,21 @@ DAY_LENGTH = len("yyyy-MM-dd")
 MINUTE_LENGTH = len("yyyy-MM-ddTHH:mm")
 
 
-def same_length(lists: Sequence[Column | str]) -> Column:
+def iso_day(text: Column) -> Column:
+    """The date written as exactly yyyy-MM-dd, else null. A plain cast would also take '2015' or '2015-1-5 junk'."""
+    return F.when(text.rlike(ISO_DAY), text.try_cast("date"))
+
+
+def same_length(lists: Sequence[str]) -> Column:
     """Whether all lists that are present have one length."""
-    sizes = [F.array_size(values) for values in lists]
-    return F.equal_null(F.least(*sizes), F.greatest(*sizes))
+    sizes = ", ".join(f"array_size({values})" for values in lists)
+    return F.expr(f"least({sizes}) <=> greatest({sizes})")
+
+
+def finite_at(values: str, position: str) -> Column:
+    """A list's number at a position counted from 0, under the list's name; null if it is absent or not finite."""
+    number = f"get({values}, {position})"
+    return F.expr(f"if(abs({number}) < double('inf'), {number}, NULL) AS {values}")
 
 
 def daily_means(days: Column | str, times: Column | str, readings: Column | str) -> Column:

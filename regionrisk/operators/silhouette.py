@@ -17,6 +17,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from regionrisk.functions.labels import lookup
 from regionrisk.functions.vectors import hashed_uniform, on_grid
@@ -141,11 +143,11 @@ def _distance_totals(
 
     def measure(probe_rows: pa.Table, point_rows: pa.Table) -> pa.Table:
         totals = _tile_totals(probe_rows, point_rows, slot_count)
-        identity = probe_rows.select(["point", "slots", "weight"])
-        return pa.table([*identity.columns, *totals.T], names=[*identity.column_names, *names])
+        return pa.table([*probe_rows.select(["point", "slots", "weight"]).columns, *totals.T], schema=arrow_schema)
 
     names = [f"total_{slot}" for slot in range(slot_count)]
     schema = f"point array<double>, slots array<int>, weight double, {' double, '.join(names)} double"
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
     tiles = tiled(probes, "probe_block", "point_block").cogroup(tiled(points, "point_block", "probe_block"))
     sums = ", ".join(f"sum({name})" for name in names)
     return tiles.applyInArrow(measure, schema).groupBy("point", "slots", "weight").agg(F.expr(f"array({sums}) totals"))

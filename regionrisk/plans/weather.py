@@ -9,10 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from regionrisk.functions.aggregates import maximum, mean, total
-from regionrisk.functions.numbers import finite
-from regionrisk.functions.series import ISO_DAY, daily_means, same_length
+from regionrisk.functions.series import daily_means, finite_at, iso_day, same_length
 from regionrisk.operators.screening import Rules, accepted
-from regionrisk.operators.shape import spread
+from regionrisk.operators.shape import spread, with_computed_once
 from regionrisk.plans.tables import CODE, DAY, MONTH, NAME, REGION_YEAR, YEAR
 from regionrisk.sources.schemas import DAILY_MEASURES, SOIL_MOISTURE
 
@@ -34,25 +33,17 @@ def daily(documents: DataFrame, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
 
     Documents that repeat or overlap each give their rows. ``keep`` names the document columns to carry along.
     """
-    lists = ", ".join(f"coalesce(daily.{name}, array()) AS {name}" for name in ("time", *DAILY_MEASURES))
     series = accepted(spread(documents, "doc_id"), document_rules()).select(
         *keep,
-        f"metadata_wilayah.{CODE}",
-        f"metadata_wilayah.{NAME}",
-        F.expr(f"struct({lists}) AS lists"),
-        daily_means("daily.time", "hourly.time", f"hourly.{SOIL_MOISTURE}").alias("soil"),
+        "metadata_wilayah.*",
+        "daily.*",
+        daily_means("daily.time", "hourly.time", f"hourly.{SOIL_MOISTURE}").alias(SOIL_MOISTURE),
     )
-    entries = series.selectExpr("*", "posexplode_outer(arrays_zip(lists.*, soil)) AS (entry_no, entry)")
-    days = entries.where(F.col("entry.time").rlike(ISO_DAY)).select(
-        *keep,
-        "entry_no",
-        CODE,
-        NAME,
-        F.expr(f"try_cast(entry.time AS date) AS {DAY}"),
-        *[finite(f"entry.{name}").alias(name) for name in DAILY_MEASURES],
-        F.expr(f"entry.soil AS {SOIL_MOISTURE}"),
-    )
-    return days.where(F.isnotnull(DAY))
+    # Values are looked up by position and not zipped, so that Spark can skip the lists that a query does not use.
+    entries = series.selectExpr("*", "posexplode_outer(time) AS (entry_no, day_text)")
+    days = with_computed_once(entries, DAY, iso_day(F.col("day_text"))).where(f"{DAY} IS NOT NULL")
+    values = [finite_at(name, "entry_no") for name in (*DAILY_MEASURES, SOIL_MOISTURE)]
+    return days.select(*keep, "entry_no", CODE, NAME, DAY, *values)
 
 
 def monthly(days: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from regionrisk.sources.table_files import require_input
 # Possessive quantifiers keep matching linear and off the call stack, however long a field is.
 _FIELD = r'(?>(?:"[^"]*+")*+[^,\r\n]*+)'
 _RECORD = rf"(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+"
-_BYTE_ORDER_MARK = "﻿"
+_BYTE_ORDER_MARK = "\ufeff"
 
 
 def read_whole_files(spark: SparkSession, folder: str) -> DataFrame:

@@ -99,7 +99,8 @@ class CsvTable:
 
     def write(self, frame: DataFrame, root: str) -> Shape:
         """Publish the rows in order. Sorting samples its input first, so materialize a costly one."""
-        return write_table(frame.orderBy(*map(F.asc_nulls_last, self.order)), f"{root}/{self.folder}", "csv")
+        order = [F.asc_nulls_last(name) for name in self.order if name in frame.columns]
+        return write_table(frame.orderBy(order), f"{root}/{self.folder}", "csv")
 
     def read(self, spark: SparkSession, root: str) -> DataFrame:
         """The stored table, which must have exactly the declared columns."""

@@ -1,14 +1,15 @@
 """Helpers shared by the tests: running the SQL statements and comparing tables."""
 
+import json
 import math
 import os
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -16,6 +17,20 @@ from regionrisk.functions.sql_text import Schema, ddl
 from regionrisk.sources.schemas import RAW_TABLES
 
 
+class Journal:
+    """Notes that tasks leave in a file, for the test to read afterwards."""
+
+    def __init__(self, path: Path):
+        self._path = path
+
+    def add(self, entry) -> None:
+        with self._path.open("a") as lines:
+            lines.write(json.dumps(entry) + "\n")
+
+    def entries(self) -> list:
+        return [json.loads(line) for line in self._path.read_text().splitlines()]
+
+
 def data_folder(scale: str) -> str:
     """The folder of the shared raw tables at a scale such as 'sf0.01'."""
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
@@ -32,6 +47,12 @@ def frame_of(spark: SparkSession, schema: Schema | str, rows: Iterable[Mapping])
     return spark.createDataFrame(arrow_table(schema, rows), StructType.fromDDL(ddl(schema)))
 
 
+def evaluate(spark: SparkSession, expression: Callable[[Column], Column], kind: str, values: Iterable) -> list:
+    """The results of a column function for values of one SQL type, in their order."""
+    frame = frame_of(spark, {"input": kind}, [{"input": value} for value in values])
+    return [row[0] for row in frame.select(expression(frame["input"])).collect()]
+
+
 def deliver(folder: Path, name: str, rows: Iterable[Mapping]) -> None:
     """Add one Parquet file to a raw table."""
     table = folder / f"{name}.parquet"
