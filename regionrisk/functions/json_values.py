@@ -5,28 +5,38 @@ from pyspark.sql import functions as F
 
 END_MARK = "end of document"
 
+ROOT = "$[0]"
+"""The path at which ``parse_document`` leaves the document itself."""
+
 
 def parse_document(text: Column) -> Column:
-    """The JSON document as a variant, or null unless the text is exactly one valid document.
+    """A variant with the JSON document at ``ROOT``, or null unless the text is exactly one valid document.
 
     Spark's parser stops after the first value and ignores whatever follows, such as an error page appended to an
     answer. Parsing the text as the first element of a list makes it read on to a mark placed at the end.
     """
-    marked = F.concat(F.lit("["), text, F.lit(f',"{END_MARK}"]'))
-
-    def unwrap(pair: Column) -> Column:
-        return F.when(F.try_variant_get(pair, "$[1]", "string") == END_MARK, F.variant_get(pair, "$[0]", "variant"))
+    parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{END_MARK}"]')))
+    return F.get(F.filter(F.array(parsed), lambda pair: F.try_variant_get(pair, "$[1]", "string") == END_MARK), 0)
 
-    return F.get(F.transform(F.array(F.try_parse_json(marked)), unwrap), 0)
 
+def with_field(text: Column, parsed: Column, name: str, value: Column) -> Column:
+    """The ``text`` of a JSON object with the struct ``value`` set under ``name``; null if it is no object.
 
-def with_field(document: Column, name: str, value: Column) -> Column:
-    """JSON text of an object with the struct ``value`` set under ``name``; null if the document is no object."""
-    fields = F.try_variant_get(document, "$", "map<string, variant>")
-    others = F.map_filter(fields, lambda key, _: key != name)
-    return F.to_json(F.map_concat(others, F.create_map(F.lit(name), F.to_variant_object(value))))
+    The field is spliced in before the closing brace, which leaves all else as it was sent. Only an object that is
+    empty or already has the field is written anew.
+    """
+    keys = F.map_keys(F.try_variant_get(parsed, ROOT, "map<string, struct<>>"))
+    field = F.create_map(F.lit(name), F.to_variant_object(value))
+    trimmed = F.rtrim(text, F.lit(" \t\r\n"))
+    spliced = F.concat(F.left(trimmed, F.length(trimmed) - 1), F.overlay(F.to_json(field), F.lit(","), 1))
+    others = F.map_filter(F.try_variant_get(parsed, ROOT, "map<string, variant>"), lambda key, _: key != name)
+    can_splice = (F.size(keys) > 0) & ~F.array_contains(keys, name)
+    return F.when(can_splice, spliced).otherwise(F.to_json(F.map_concat(others, field)))
 
 
 def scalar_text(value: Column) -> Column:
     """A JSON string, number or boolean as text; null for objects, lists and JSON null."""
-    return F.when(~F.schema_of_variant(value).contains("<"), value.try_cast("string"))
+    text = value.try_cast("string")
+    # Asking for the type is slow, so only text that begins like an object or a list is asked about.
+    is_nested = F.left(text, F.lit(1)).isin("{", "[") & (F.schema_of_variant(value) != "STRING")
+    return F.when(~is_nested, text)

@@ -1,23 +1,21 @@
-"""Expressions over time series stored as parallel lists. Times are local wall-clock text and never shifted."""
+"""Expressions over time series stored as parallel lists. Times are local wall-clock text and never shifted.
+
+Two of them work on whole Arrow batches of lists. They are the only Python on the way from raw tables to the panel.
+"""
 
 from collections.abc import Sequence
+from datetime import date
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType
+from pyspark.sql.types import ArrayType, DateType, DoubleType
 
-ISO_DAY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 DAY_LENGTH = len("yyyy-MM-dd")
 MINUTE_LENGTH = len("yyyy-MM-ddTHH:mm")
 
 
-def iso_day(text: Column) -> Column:
-    """The date written as exactly yyyy-MM-dd, else null. A plain cast would also take '2015' or '2015-1-5 junk'."""
-    return F.when(text.rlike(ISO_DAY), text.try_cast("date"))
-
-
 def same_length(lists: Sequence[str]) -> Column:
     """Whether all lists that are present have one length."""
     sizes = ", ".join(f"array_size({values})" for values in lists)
@@ -30,16 +28,38 @@ def finite_at(values: str, position: str) -> Column:
     return F.expr(f"if(abs({number}) < double('inf'), {number}, NULL) AS {values}")
 
 
+def iso_days(days: Column | str) -> Column:
+    """A list of texts as dates; an entry that is not exactly a valid yyyy-MM-dd gives null.
+
+    Millions of entries share a few thousand texts, and each is parsed once per batch. Spark's cast is too lenient,
+    and checking every entry on top of it costs about a third of a whole weather roll-up.
+    """
+    return F.arrow_udf(_iso_days, ArrayType(DateType()))(days)
+
+
 def daily_means(days: Column | str, times: Column | str, readings: Column | str) -> Column:
     """For each entry of ``days``, the mean of the same row's finite ``readings`` whose time falls on that day.
 
     ``times`` (yyyy-MM-ddTHH:mm) and ``readings`` are parallel lists in any order; a reading with a malformed time
     is ignored. A row already holds both of its series, so matching them in place spares the join that would
-    otherwise shuffle every day of every document. Spark has no grouped aggregate over a list, hence Arrow.
+    otherwise shuffle every day of every document. Spark has no grouped aggregate over a list.
     """
     return F.arrow_udf(_daily_means, ArrayType(DoubleType()))(days, times, readings)
 
 
+def _iso_days(days: pa.Array) -> pa.Array:
+    def parsed(text: str) -> date | None:
+        try:
+            day = date.fromisoformat(text)
+        except ValueError:
+            return None
+        return day if day.isoformat() == text else None
+
+    texts = days.flatten().dictionary_encode()
+    dates = pa.array(map(parsed, texts.dictionary.to_pylist()), pa.date32())
+    return _shaped_like(days, dates.take(texts.indices))
+
+
 def _daily_means(days: pa.Array, times: pa.Array, readings: pa.Array) -> pa.Array:
     day_names = days.flatten().cast(pa.large_binary()).dictionary_encode()
 
@@ -63,5 +83,8 @@ def _daily_means(days: pa.Array, times: pa.Array, readings: pa.Array) -> pa.Arra
 
     day_slots = slot(pc.list_parent_indices(days), day_names.indices)
     matches = pc.index_in(day_slots, means["slot"].combine_chunks(), skip_nulls=True)
-    offsets = pc.subtract(days.offsets, days.offsets[0])
-    return pa.ListArray.from_arrays(offsets, means["value_mean"].combine_chunks().take(matches))
+    return _shaped_like(days, means["value_mean"].combine_chunks().take(matches))
+
+
+def _shaped_like(lists: pa.Array, entries: pa.Array) -> pa.Array:
+    return pa.ListArray.from_arrays(pc.subtract(lists.offsets, lists.offsets[0]), entries)

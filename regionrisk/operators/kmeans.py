@@ -8,11 +8,11 @@ Random starts are seeded as in k-means|| (Bahmani et al., 2012): a fixed number
 ones; all rows are summed into the cells around them; and k-means++ runs on the weighted cell means. That leaves few
 full passes to do. Only centres, cells and their sums ever leave the executors.
 
-Features are scaled, null-free double columns. They are read once per pass, so materialize them first.
+Features are scaled, null-free double columns. They are read twice, so materialize them first.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -20,11 +20,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from regionrisk.functions.sql_text import ddl
 from regionrisk.functions.vectors import hashed_uniform, on_grid, squared_distance
+from regionrisk.operators.blocks import Blocks, packed
 
 SEED_CELLS = 256
 COST_DIGITS = 11
-DISTANCES_PER_STEP = 250_000
 
 # A squared shift this small is the noise of summing in another order: no row has changed its cluster.
 NO_MOVEMENT = 1e-24
@@ -63,13 +64,16 @@ def fit_starts(
     points: DataFrame, features: Sequence[str], cluster_counts: Sequence[int], search: Search = Search()
 ) -> dict[int, list[Clustering]]:
     """Every start for every cluster count. With fewer distinct points than clusters, each point is a cluster."""
-    cells, weights = _weighted_cells(points, features, max(SEED_CELLS, 4 * max(cluster_counts)), search.seed)
-    seeds = [
-        _seed_centres(cells, weights, min(count, len(cells)), np.random.default_rng([search.seed, count, start]))
-        for count in cluster_counts
-        for start in range(search.starts)
-    ]
-    fits = iter(refine(points, features, seeds, search.max_iterations, search.tolerance))
+    drawn = _draw_points(points, features, max(SEED_CELLS, 4 * max(cluster_counts)), search.seed)
+    with packed(points, features) as blocks:
+        (cells,) = _assign_all(blocks, [drawn])
+        means, weights = cells.means[cells.sizes > 0], cells.sizes[cells.sizes > 0].astype(float)
+        seeds = [
+            _seed_centres(means, weights, min(count, len(means)), np.random.default_rng([search.seed, count, start]))
+            for count in cluster_counts
+            for start in range(search.starts)
+        ]
+        fits = iter(_iterate(blocks, seeds, search.max_iterations, search.tolerance))
     return {count: [next(fits) for _ in range(search.starts)] for count in cluster_counts}
 
 
@@ -86,11 +90,29 @@ def refine(
     tolerance: float = NO_MOVEMENT,
 ) -> list[Clustering]:
     """Run Lloyd's algorithm over all rows from each set of initial centres, one pass per iteration for all."""
+    with packed(points, features) as blocks:
+        return _iterate(blocks, seeds, max_iterations, tolerance)
+
+
+def with_clusters(points: DataFrame, features: Sequence[str], fits: Mapping[str, Clustering]) -> DataFrame:
+    """Add each fit's cluster ids under its name. For many centres this beats one huge generated expression."""
+    centre_sets = {name: fit.centres for name, fit in fits.items()}
+
+    def assign(*columns: pa.Array) -> pa.Array:
+        rows = np.column_stack([column.to_numpy() for column in columns])
+        ids = [_closest(rows, centres).astype(np.int32) for centres in centre_sets.values()]
+        return pa.StructArray.from_arrays(ids, list(centre_sets))
+
+    clusters = F.arrow_udf(assign, ddl(dict.fromkeys(fits, "int")))(*features)
+    return points.withColumn("_clusters", clusters).select("*", "_clusters.*").drop("_clusters")
+
+
+def _iterate(blocks: Blocks, seeds: Sequence[np.ndarray], max_iterations: int, tolerance: float) -> list[Clustering]:
     moving = dict(enumerate(seeds))
     latest: dict[int, Clustering] = {}
     for iteration in range(1, max_iterations + 1):
         distinct = {centres.tobytes(): centres for centres in moving.values()}
-        outcomes = dict(zip(distinct, _assign_all(points, features, list(distinct.values()))))
+        outcomes = dict(zip(distinct, _assign_all(blocks, list(distinct.values()))))
         for start, centres in moving.items():
             latest[start] = replace(outcomes[centres.tobytes()], iterations=iteration)
         moving = {start: latest[start].means for start in moving if latest[start].shift > tolerance}
@@ -99,26 +121,16 @@ def refine(
     return [latest[start] for start in range(len(seeds))]
 
 
-def _assign_all(points: DataFrame, features: Sequence[str], centre_sets: list[np.ndarray]) -> list[Clustering]:
-    """One pass over the data. Each task reduces its rows to a row count, coordinate sums and a sum of squares
-    for every centre, so the shuffle does not grow with the rows."""
-    bounds = np.cumsum([0, *map(len, centre_sets)])
-    names = ["size", *(f"sum_{axis}" for axis in range(len(features))), "squares"]
+def _assign_all(blocks: Blocks, centre_sets: list[np.ndarray]) -> list[Clustering]:
+    """One pass over the data, which gives each centre its rows' count, coordinate sums and sum of squares."""
 
-    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((bounds[-1], len(names)))
-        step = max(1, DISTANCES_PER_STEP // max(map(len, centre_sets)))
-        for batch in batches:
-            for offset in range(0, batch.num_rows, step):
-                rows = np.column_stack([column.to_numpy() for column in batch.slice(offset, step).columns])
-                terms = np.column_stack([np.ones(len(rows)), rows, (rows**2).sum(axis=1)])
-                for first, centres in zip(bounds, centre_sets):
-                    sums[first : first + len(centres)] += _membership(rows, centres) @ terms
-        yield pa.record_batch([np.arange(len(sums)), *sums.T], names=["centre", *names])
+    def cluster_sums(rows: np.ndarray) -> np.ndarray:
+        terms = np.column_stack([np.ones(len(rows)), rows, (rows**2).sum(axis=1)])
+        return np.vstack([_membership(rows, centres) @ terms for centres in centre_sets])
 
-    partials = points.select(*features).mapInArrow(partial_sums, f"centre long, {' double, '.join(names)} double")
-    totals = np.array(sorted(partials.groupBy("centre").sum(*names).collect()))[:, 1:]
-    return [_clustering(centres, sums) for centres, sums in zip(centre_sets, np.split(totals, bounds[1:-1]))]
+    ends = np.cumsum([len(centres) for centres in centre_sets])
+    totals = blocks.total(cluster_sums).reshape(ends[-1], -1)
+    return [_clustering(centres, sums) for centres, sums in zip(centre_sets, np.split(totals, ends[:-1]))]
 
 
 def _clustering(centres: np.ndarray, totals: np.ndarray) -> Clustering:
@@ -129,25 +141,28 @@ def _clustering(centres: np.ndarray, totals: np.ndarray) -> Clustering:
     return Clustering(centres, means, sizes.astype(np.int64), float(f"{cost:.{COST_DIGITS}g}"))
 
 
+def _closest(rows: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """The index of each row's nearest centre; a tie goes to the earliest."""
+    return ((centres**2).sum(axis=1) + rows @ (-2 * centres.T)).argmin(axis=1)
+
+
 def _membership(rows: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """A centres-by-rows matrix with a 1 at each row's nearest centre; a tie goes to the earliest."""
-    closest = ((centres**2).sum(axis=1) - 2 * rows @ centres.T).argmin(axis=1)
-    return (closest == np.arange(len(centres))[:, None]).astype(float)
+    """A centres-by-rows matrix with a 1 at each row's nearest centre."""
+    return (_closest(rows, centres) == np.arange(len(centres))[:, None]).astype(float)
 
 
 def _means(sums: np.ndarray, sizes: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return np.divide(sums, sizes[:, None], out=centres.astype(float), where=sizes[:, None] > 0)
 
 
-def _weighted_cells(points: DataFrame, features: Sequence[str], count: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
-    """All rows summarised as at most ``count`` cell means with their row counts."""
+def _draw_points(points: DataFrame, features: Sequence[str], count: int, seed: int) -> np.ndarray:
+    """Up to ``count`` distinct points, drawn by their values alone, so that order and partitioning do not matter."""
     remoteness = len(features) + squared_distance(features, np.zeros(len(features)))
     priority = -F.log(hashed_uniform(features, seed)) / remoteness
     drawn = points.select(*on_grid(features)).distinct().orderBy(priority).take(count)
     if not drawn:
         raise ValueError("There are no rows to cluster")
-    (cells,) = _assign_all(points, features, [np.array(drawn)])
-    return cells.means[cells.sizes > 0], cells.sizes[cells.sizes > 0].astype(float)
+    return np.array(drawn)
 
 
 def _seed_centres(cells: np.ndarray, weights: np.ndarray, count: int, random: np.random.Generator) -> np.ndarray:

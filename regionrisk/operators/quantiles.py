@@ -23,6 +23,9 @@ QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 BRACKET_ACCURACY = 10_000
 ESTIMATE_ACCURACY = 2_000
 
+# One task merges all sketches of a group, so beyond this many input splits several share a sketch.
+MAX_SKETCHES_PER_GROUP = 20_000
+
 
 def quantiles(
     values: DataFrame,
@@ -74,7 +77,8 @@ def exact_quantiles(
 def _sketch(
     values: DataFrame, keys: Sequence[str], shares: list[float], extra: Sequence[Column], accuracy: int
 ) -> DataFrame:
-    return values.groupBy(*keys).agg(
+    groups = values.coalesce(MAX_SKETCHES_PER_GROUP).groupBy(*keys)
+    return groups.agg(
         F.expr("count(*) AS _rows"),
         F.struct(F.expr(f"count({VALUE}) AS value_count"), *extra).alias("_summary"),
         F.percentile_approx(F.expr(f"double({VALUE})"), shares, accuracy).alias("_estimates"),

@@ -69,7 +69,7 @@ def stack_columns(frame: DataFrame, columns: Sequence[str], keep: Sequence[str]
     if keep:
         return stacked
     names = small_table(frame.sparkSession, [[name] for name in columns], f"{COLUMN_NAME} string")
-    return union_by_name([stacked, names])
+    return union_by_name([stacked, names.coalesce(1)])
 
 
 def with_computed_once(frame: DataFrame, name: str, costly: Column) -> DataFrame:

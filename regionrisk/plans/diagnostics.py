@@ -6,9 +6,8 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from regionrisk.functions.vectors import nearest
 from regionrisk.operators.cluster_quality import measure_quality
-from regionrisk.operators.kmeans import Search, best_start, fit_starts
+from regionrisk.operators.kmeans import Search, best_start, fit_starts, with_clusters
 from regionrisk.operators.pca import Components, fit_components
 from regionrisk.operators.silhouette import PROBES_PER_GROUP, measure_silhouette
 from regionrisk.plans.scoring import Z_COLUMNS, ScoredPanel, score_panel
@@ -32,8 +31,7 @@ def k_sweep(
     """
     fits = fit_starts(scored.rows, Z_COLUMNS, cluster_counts, search)
     best = {f"k{count}": starts[best_start(starts)] for count, starts in fits.items()}
-    clusters = [nearest(Z_COLUMNS, fit.centres)["index"].alias(name) for name, fit in best.items()]
-    points = materialize(scored.rows.select(*Z_COLUMNS, *clusters))
+    points = materialize(with_clusters(scored.rows.select(*Z_COLUMNS), Z_COLUMNS, best))
     measures = [partial(measure, points, Z_COLUMNS, list(best)) for measure in (measure_quality, measure_silhouette)]
     qualities, silhouettes = concurrently(points.sparkSession, measures)
 

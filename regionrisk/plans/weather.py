@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from regionrisk.functions.aggregates import maximum, mean, total
-from regionrisk.functions.series import daily_means, finite_at, iso_day, same_length
+from regionrisk.functions.series import daily_means, finite_at, iso_days, same_length
 from regionrisk.operators.screening import Rules, accepted
-from regionrisk.operators.shape import spread, with_computed_once
+from regionrisk.operators.shape import spread
 from regionrisk.plans.tables import CODE, DAY, MONTH, NAME, REGION_YEAR, YEAR
 from regionrisk.sources.schemas import DAILY_MEASURES, SOIL_MOISTURE
 
@@ -37,11 +37,11 @@ def daily(documents: DataFrame, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
         *keep,
         "metadata_wilayah.*",
         "daily.*",
+        iso_days("daily.time").alias("dates"),
         daily_means("daily.time", "hourly.time", f"hourly.{SOIL_MOISTURE}").alias(SOIL_MOISTURE),
     )
     # Values are looked up by position and not zipped, so that Spark can skip the lists that a query does not use.
-    entries = series.selectExpr("*", "posexplode_outer(time) AS (entry_no, day_text)")
-    days = with_computed_once(entries, DAY, iso_day(F.col("day_text"))).where(f"{DAY} IS NOT NULL")
+    days = series.selectExpr("*", f"posexplode_outer(dates) AS (entry_no, {DAY})").where(f"{DAY} IS NOT NULL")
     values = [finite_at(name, "entry_no") for name in (*DAILY_MEASURES, SOIL_MOISTURE)]
     return days.select(*keep, "entry_no", CODE, NAME, DAY, *values)
 

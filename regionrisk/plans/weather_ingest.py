@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from regionrisk.functions.json_values import parse_document, with_field
+from regionrisk.functions.json_values import ROOT, parse_document, with_field
 from regionrisk.functions.labels import slug
 from regionrisk.operators.shape import union_by_name, with_computed_once
 from regionrisk.plans.tables import CODE, NAME
@@ -77,13 +77,13 @@ def ingest_weather(
 
     answers = api.answer(plan.where("outcome IS NULL").drop("outcome"), start, end, pause)
     parsed = with_computed_once(answers, "answer", parse_document(F.when(F.col("http_status") == OK, F.col("body"))))
-    stamped = parsed.withColumn("document", with_field(F.col("answer"), "metadata_wilayah", request_stamp(start, end)))
-    documents = stamped.selectExpr(
+    stamped = with_field(F.col("body"), F.col("answer"), "metadata_wilayah", request_stamp(start, end))
+    documents = with_computed_once(parsed, "document", stamped).selectExpr(
         CODE,
         "file_name",
         "if(document IS NULL, 'failed', 'fetched') AS outcome",
         "attempts",
-        "array_size(try_variant_get(answer, '$.daily.time', 'array<string>')) AS day_count",
+        f"array_size(try_variant_get(answer, '{ROOT}.daily.time', 'array<string>')) AS day_count",
         "document",
     )
     unasked = plan.where("outcome IS NOT NULL").selectExpr(CODE, "file_name", "outcome", "0 AS attempts")

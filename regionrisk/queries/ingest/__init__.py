@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regionrisk.operators.screening import split_at
+from regionrisk.operators.shape import spread
 from regionrisk.plans import facts, flood_ingest, losses, weather, weather_ingest
 from regionrisk.plans.tables import CODE, DAY, NAME
 from regionrisk.runtime import fresh_folder
@@ -95,7 +96,7 @@ def weather_json_scan(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def impact_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of the disaster CSV exports as one typed table; ``losses.read_exports`` takes a folder of them."""
-    return losses.parse_exports(RawTables(spark, data_dir)["disaster_files"], ["file_id"])
+    return losses.parse_exports(spread(RawTables(spark, data_dir)["disaster_files"], "file_id"), ["file_id"])
 
 
 def _replay_floods(

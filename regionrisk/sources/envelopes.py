@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from regionrisk.functions.json_values import parse_document, scalar_text
+from regionrisk.functions.json_values import ROOT, parse_document, scalar_text
 from regionrisk.functions.numbers import parse_as
 from regionrisk.functions.sql_text import Schema, quoted
 from regionrisk.operators.shape import with_computed_once
@@ -33,7 +33,8 @@ def open_envelopes(answers: DataFrame, fields: Schema) -> DataFrame:
     located = with_computed_once(parsed, "list_path", F.expr(f"CASE {attempts} END"))
 
     def list_of(kind: str) -> str:
-        return f"try_variant_get(_document, if(list_path = '$', '$', '$.' || list_path), 'array<{kind}>')"
+        path = f"'{ROOT}' || if(list_path = '{WHOLE_BODY}', '', '.' || list_path)"
+        return f"try_variant_get(_document, {path}, 'array<{kind}>')"
 
     record = ", ".join(f"{quoted(name)} {'variant' if kind == 'string' else 'string'}" for name, kind in fields.items())
     return located.selectExpr(
@@ -42,7 +43,7 @@ def open_envelopes(answers: DataFrame, fields: Schema) -> DataFrame:
         "list_path",
         f"{list_of(f'struct<{record}>')} AS records",
         f"array_size({list_of('boolean')}) AS record_count",
-        "try_variant_get(_document, '$.meta.total_record', 'bigint') AS announced_total",
+        f"try_variant_get(_document, '{ROOT}.meta.total_record', 'bigint') AS announced_total",
     )
 
 
@@ -51,7 +52,8 @@ def explode_records(opened: DataFrame, fields: Schema, keep: Sequence[str]) -> D
 
     A field that is absent, or cannot be read as its type, is null.
     """
-    elements = opened.select(*keep, F.posexplode("records").alias("record_no", "_record"))
+    # An inner explode would add a filter on the list, which extracts the records two more times.
+    elements = opened.selectExpr(*keep, "posexplode_outer(records) AS (record_no, _record)").where("record_no >= 0")
     typed = []
     for name, kind in fields.items():
         value = F.col("_record")[name]
@@ -60,4 +62,4 @@ def explode_records(opened: DataFrame, fields: Schema, keep: Sequence[str]) -> D
 
 
 def _json_path(list_path: str) -> str:
-    return list_path if list_path == WHOLE_BODY else f"$.{list_path}"
+    return ROOT if list_path == WHOLE_BODY else f"{ROOT}.{list_path}"

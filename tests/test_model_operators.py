@@ -5,6 +5,7 @@ from dataclasses import astuple
 import numpy as np
 import pytest
 
+from regionrisk.operators.blocks import packed
 from regionrisk.operators.cluster_quality import measure_quality
 from regionrisk.operators.kmeans import Search, best_start, fit_starts, refine
 from regionrisk.operators.pca import fit_components
@@ -47,6 +48,14 @@ def test_scales_use_the_midpoint_median_and_the_population_deviation(spark):
         z_scores(scales)
 
 
+@pytest.mark.parametrize("max_partials", [128, 2])
+def test_block_totals_cover_every_row_with_one_stage_or_two(spark, max_partials):
+    points = spark.range(30_000, numPartitions=5).where("id >= 6000").selectExpr("double(id) AS x", "1D AS y")
+    with packed(points, XY) as blocks:
+        assert list(blocks.total(lambda rows: rows.sum(axis=0), max_partials)) == [sum(range(6_000, 30_000)), 24_000]
+    assert not blocks.frame.is_cached
+
+
 def test_blobs_are_found_whatever_the_order_and_partitioning(spark):
     points, labels = blobs([600, 300, 5], 0.05)
     layouts = [plane(spark, points), materialize(plane(spark, points[::-1]).repartition(3))]

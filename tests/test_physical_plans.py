@@ -34,9 +34,10 @@ def test_days_are_summed_before_anything_is_shuffled(spark, small_folder, plan_o
     assert "Join" not in plan and plan.count("FileScan") == 1
 
 
-def test_python_runs_only_for_soil_moisture(spark, small_folder, plan_of):
-    assert "Python" not in plan_of(quality.weather_coverage(spark, small_folder))
-    assert "Python" not in plan_of(profiling.yearly_trend(spark, small_folder))
+def test_soil_moisture_is_skipped_where_it_is_not_used(spark, small_folder, plan_of):
+    assert "daily_means" in plan_of(cleaning.weather_yearly(spark, small_folder))
+    assert "daily_means" not in plan_of(quality.weather_coverage(spark, small_folder))
+    assert "daily_means" not in plan_of(profiling.yearly_trend(spark, small_folder))
 
 
 def test_the_panel_forces_no_broadcast_and_gathers_nothing_in_one_task(spark, small_folder, plan_of):
