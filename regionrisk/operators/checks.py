@@ -9,6 +9,8 @@ from regionrisk.functions.sql_text import quoted
 from regionrisk.operators.shape import missing_columns, union_by_name
 from regionrisk.runtime import small_table
 
+REPORT_SCHEMA = "check_no int, check_name string, observed bigint, passed boolean"
+
 
 class CheckFailed(Exception):
     """A data check failed in strict mode."""

@@ -1,4 +1,4 @@
-"""Joins that build a panel, and a join of rows to their group's statistics that tolerates huge groups."""
+"""Joins that build a panel, and joins that tolerate a key with a huge share of the rows."""
 
 from collections.abc import Sequence
 
@@ -10,6 +10,7 @@ from regionrisk.operators.shape import columns_first, union_by_name
 from regionrisk.runtime import materialize_counted
 
 MAX_BROADCAST_GROUPS = 100_000
+SALTS = 4_096
 
 
 def enrich(facts: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
@@ -29,6 +30,17 @@ def merge_sources(sources: Sequence[DataFrame], keys: Sequence[str]) -> DataFram
     return stacked.groupBy(*keys).agg(*[maximum(name) for name in stacked.columns if name not in keys])
 
 
+def salted_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Left-join distinct ``rows`` to a table with one heavy row per key, which must never be broadcast.
+
+    A key's rows are spread over tasks by a hash of their values, and its heavy row is copied only to the
+    salts that occur, so a rare key costs nothing extra.
+    """
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64("*"), F.lit(SALTS)))
+    copies = salted.select(*keys, "_salt").distinct().join(lookup.hint("merge"), list(keys))
+    return salted.join(copies.hint("merge"), [*keys, "_salt"], "left").drop("_salt")
+
+
 def attach_group_stats(
     rows: DataFrame, stats: DataFrame, keys: Sequence[str], size: str, max_broadcast: int = MAX_BROADCAST_GROUPS
 ) -> DataFrame:

@@ -25,6 +25,7 @@ from regionrisk.functions.vectors import hashed_uniform, on_grid, squared_distan
 from regionrisk.operators.blocks import Blocks, packed
 
 SEED_CELLS = 256
+MAX_DRAWING_TASKS = 1_024
 COST_DIGITS = 11
 
 # A squared shift this small is the noise of summing in another order: no row has changed its cluster.
@@ -159,7 +160,7 @@ def _draw_points(points: DataFrame, features: Sequence[str], count: int, seed: i
     """Up to ``count`` distinct points, drawn by their values alone, so that order and partitioning do not matter."""
     remoteness = len(features) + squared_distance(features, np.zeros(len(features)))
     priority = -F.log(hashed_uniform(features, seed)) / remoteness
-    drawn = points.select(*on_grid(features)).distinct().orderBy(priority).take(count)
+    drawn = points.select(*on_grid(features)).distinct().coalesce(MAX_DRAWING_TASKS).orderBy(priority).take(count)
     if not drawn:
         raise ValueError("There are no rows to cluster")
     return np.array(drawn)

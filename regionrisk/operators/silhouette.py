@@ -6,7 +6,7 @@ mean distance to another group. It is 0 for a point alone in its group, or if a
 The points whose value is computed are called probes, and each is measured against every point. Probes and points
 are hashed into blocks of bounded size, whatever their group. A task takes one block of each and returns only a
 distance total per probe and group, so pairs never become rows. With every point as a probe the result is exact and
-the arithmetic quadratic. With a fixed number of probes per group it is an estimate at linear cost.
+the arithmetic quadratic. With a fixed number of probes it is an estimate at linear cost.
 """
 
 import math
@@ -25,8 +25,9 @@ from regionrisk.functions.vectors import hashed_uniform, on_grid
 from regionrisk.operators.cluster_quality import MAX_GROUPS, by_grouping, is_comparable
 from regionrisk.runtime import collect_bounded
 
-# Values lie in [-1, 1], so the standard error of a group's mean is at most 0.01, and usually a fifth of that.
-PROBES_PER_GROUP = 10_000
+# Values lie in [-1, 1], so a mean over this many probes has a standard error of at most 0.01, usually a fifth of it.
+PROBES = 10_000
+MIN_PROBES_PER_GROUP = 100
 PROBE_SEED = 42
 
 MIN_BLOCK_ROWS = 2_048
@@ -57,34 +58,36 @@ def measure_silhouette(
     points: DataFrame,
     features: Sequence[str],
     groupings: Sequence[str],
-    probes_per_group: int | None = PROBES_PER_GROUP,
+    probes: int | None = PROBES,
+    min_probes_per_group: int = MIN_PROBES_PER_GROUP,
 ) -> dict[str, Silhouette]:
     """The ``Silhouette`` of each grouping, a column of non-null labels; all share the same distances.
 
-    Groups of up to ``probes_per_group`` points are measured exactly, and with None all are.
+    About ``probes`` points are measured, and of a small group enough to reach ``min_probes_per_group``. With no more
+    points than that, or with None, every point is measured and the result is exact.
     """
     counts = by_grouping(points, [], groupings).groupBy("grouping", "label").agg(F.expr("count(*) AS size"))
     groups = sorted(collect_bounded(counts, MAX_GROUPS, "groups to compare"))
-    means = _group_means(points, features, groupings, groups, probes_per_group) if groups else {}
+    point_count = sum(group.size for group in groups) // len(groupings)
+    rates = [min(1.0, max((probes or point_count) / point_count, min_probes_per_group / g.size)) for g in groups]
+    means = _group_means(points, features, groupings, groups, rates) if groups else {}
 
     results = {}
     for index, name in enumerate(groupings):
         own = {slot: group for slot, group in enumerate(groups) if group.grouping == index}
         sizes = {group.label: group.size for group in own.values()}
-        defined = is_comparable(sum(sizes.values()), len(sizes))
+        defined = is_comparable(point_count, len(sizes))
         results[name] = Silhouette(sizes, {group.label: means[slot] for slot, group in own.items() if defined})
     return results
 
 
 def _group_means(
-    points: DataFrame,
-    features: Sequence[str],
-    groupings: Sequence[str],
-    groups: Sequence[Row],
-    probes_per_group: int | None,
+    points: DataFrame, features: Sequence[str], groupings: Sequence[str], groups: Sequence[Row], rates: list[float]
 ) -> dict[int, float]:
-    """The mean value of each group by its slot, which is its position in ``groups``."""
-    rates = [min(1.0, (probes_per_group or group.size) / group.size) for group in groups]
+    """The mean value of each group by its slot, which is its position in ``groups``.
+
+    A point becomes a probe at the highest of its groups' ``rates``, and is weighted by the inverse of that chance.
+    """
     point_count = sum(group.size for group in groups) // len(groupings)
     probe_count = min(point_count, sum(rate * group.size for rate, group in zip(rates, groups)))
 

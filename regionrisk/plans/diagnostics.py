@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from regionrisk.operators.cluster_quality import measure_quality
 from regionrisk.operators.kmeans import Search, best_start, fit_starts, with_clusters
 from regionrisk.operators.pca import Components, fit_components
-from regionrisk.operators.silhouette import PROBES_PER_GROUP, measure_silhouette
+from regionrisk.operators.silhouette import PROBES, measure_silhouette
 from regionrisk.plans.scoring import Z_COLUMNS, ScoredPanel, score_panel
 from regionrisk.plans.tables import FEATURES, NAME, PANEL_KEY, SCORE, TIER, YEARLY_TIERS
 from regionrisk.plans.tier_reports import tier_box_stats, tier_z_profile
@@ -65,14 +65,14 @@ def quality_table(points: DataFrame, grouping: str) -> DataFrame:
 
 def exact_silhouette_table(points: DataFrame, grouping: str) -> DataFrame:
     """One row with the silhouette of the groups of scored rows, every row measured against every other."""
-    result = measure_silhouette(points, Z_COLUMNS, [grouping], probes_per_group=None)[grouping]
+    result = measure_silhouette(points, Z_COLUMNS, [grouping], probes=None)[grouping]
     row = (sum(result.sizes.values()), len(result.sizes), result.overall)
     return small_table(points.sparkSession, [row], "row_count bigint, group_count int, silhouette double")
 
 
-def group_silhouette_table(points: DataFrame, grouping: str, probes_per_group: int = PROBES_PER_GROUP) -> DataFrame:
+def group_silhouette_table(points: DataFrame, grouping: str, probes_per_group: int = PROBES) -> DataFrame:
     """The estimated silhouette of each group of scored rows and of all, at a cost linear in the rows."""
-    result = measure_silhouette(points, Z_COLUMNS, [grouping], probes_per_group)[grouping]
+    result = measure_silhouette(points, Z_COLUMNS, [grouping], probes_per_group, probes_per_group)[grouping]
     rows = [(label, size, result.group_means.get(label), result.overall) for label, size in result.sizes.items()]
     schema = f"{grouping} string, row_count bigint, silhouette double, overall_silhouette double"
     return small_table(points.sparkSession, rows, schema)

@@ -27,8 +27,6 @@ RECORDS_FOLDER = "flood_counts.csv"
 MANIFESTS_FOLDER = "manifests"
 FAILURES_FOLDER = "failed_sources"
 
-PAGE_LAYOUT = Layout("xxhash64(source_url)", partitions=16, file_format="json")
-
 
 @dataclass(frozen=True)
 class FloodIngest:
@@ -55,7 +53,7 @@ def quarantine_answers(opened: DataFrame, path: str) -> Shape:
     return write_table(unusable.select(*RAW_TABLES["flood_pages"], "reason"), path, "parquet")
 
 
-def land_pages(opened: DataFrame, store: StoredTable, layout: Layout = PAGE_LAYOUT) -> None:
+def land_pages(opened: DataFrame, store: StoredTable, layout: Layout | None = None) -> None:
     """Keep the latest valid JSON answer of every source and offset, as one line of JSON with the body verbatim.
 
     Pages that ``opened`` lacks stay, and landing the same answers again changes nothing.
@@ -68,6 +66,7 @@ def land_pages(opened: DataFrame, store: StoredTable, layout: Layout = PAGE_LAYO
         "fetched_at",
         "body",
     )
+    layout = layout or Layout.by_entity(store.spark, "source_url", "json")
     store.merge(pages, lambda rows: latest_versions(rows, PAGE_KEY, ["fetched_at", "response_id"]), layout)
 
 

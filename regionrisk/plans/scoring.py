@@ -34,16 +34,16 @@ class ScoredPanel:
 
 
 def model_columns(panel: DataFrame) -> DataFrame:
-    """The identity columns and features of a panel, however it was stored: codes padded, non-numbers null."""
+    """The identity columns and features of a panel, however it was stored; non-numbers are null."""
     panel = require_columns(with_defaults(panel, {UNIT: F.expr("string(NULL)")}), MODEL_INPUT_SCHEMA)
     typed = conform(panel.selectExpr(*MODEL_INPUT_SCHEMA), MODEL_INPUT_SCHEMA)
     numbers = {name: finite(name) for name, kind in MODEL_INPUT_SCHEMA.items() if kind == "double"}
-    return typed.withColumns({CODE: zero_pad(F.col(CODE)), **numbers})
+    return typed.withColumns(numbers)
 
 
 def model_input(panel: DataFrame, years: tuple[int, int] = MODEL_YEARS) -> DataFrame:
-    """The ``model_columns`` of the years on which the model is fitted."""
-    return model_columns(panel).where(F.col(YEAR).between(*years))
+    """The ``model_columns`` of the years on which the model is fitted, with codes that lost their zeros padded."""
+    return model_columns(panel).where(F.col(YEAR).between(*years)).withColumn(CODE, zero_pad(F.col(CODE)))
 
 
 def scaling_table(rows: DataFrame, *, exact: bool = True) -> DataFrame:

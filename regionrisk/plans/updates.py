@@ -11,17 +11,14 @@ from regionrisk.plans.tables import CODE, DAY, IMPACT_MEASURES, IMPACT_YEARLY, N
 from regionrisk.sources.schemas import DAILY_MEASURES, SOIL_MOISTURE
 from regionrisk.sources.stored_table import Layout, StoredTable
 
-# Deliveries mostly concern recent years, so a partition per year leaves the rest of a history untouched.
-HISTORY_LAYOUT = Layout(f"year({DAY})", partitions=100)
-YEARLY_LAYOUT = Layout(YEAR, partitions=100)
 
-
-def merge_weather(documents: DataFrame, history: StoredTable, layout: Layout = HISTORY_LAYOUT) -> None:
+def merge_weather(documents: DataFrame, history: StoredTable, layout: Layout | None = None) -> None:
     """Upsert the documents' days, so that each region and day keeps the whole row that was fetched last.
 
     The winner does not depend on the order of deliveries, and a repeated delivery changes nothing.
     """
     days = weather.daily(documents, keep=["doc_id", "fetched_at"])
+    layout = layout or Layout.by_year(history.spark, f"year({DAY})", CODE)
     history.merge(days, lambda rows: latest_versions(rows, [CODE, DAY], ["fetched_at", "doc_id", "entry_no"]), layout)
 
 
@@ -31,7 +28,7 @@ def weather_history(history: StoredTable) -> DataFrame:
 
 
 def merge_reports(
-    reports: DataFrame, regions: DataFrame, table: StoredTable, batch_id: str, layout: Layout = YEARLY_LAYOUT
+    reports: DataFrame, regions: DataFrame, table: StoredTable, batch_id: str, layout: Layout | None = None
 ) -> bool:
     """Add a batch of disaster reports, for any years, to the stored yearly impact totals.
 
@@ -48,6 +45,7 @@ def merge_reports(
         )
         return facts.with_region_names(totals, regions)
 
+    layout = layout or Layout.by_year(table.spark, YEAR, CODE)
     return table.merge(facts.impact_totals(reports).withColumn("batch", F.lit(batch_id)), add_up, layout, batch_id)
 
 

@@ -19,11 +19,14 @@ from regionrisk.plans.tables import (
     WEATHER_MONTHLY,
     YEAR,
 )
-from regionrisk.runtime import concurrently
+from regionrisk.runtime import concurrently, small_table
 from regionrisk.sources.raw import RawTables
+from regionrisk.sources.table_files import write_table
 
 log = logging.getLogger(__name__)
 
+VALIDATION_FOLDER = "validation"
+
 # West Java has 27 regencies and cities.
 EXPECTED_REGIONS = 27
 WEATHER_HISTORY = (2012, 2023)
@@ -71,12 +74,17 @@ def release_checks(
 def validate_release(
     raw: RawTables, output_dir: str, expected_regions: int = EXPECTED_REGIONS, *, strict: bool = False
 ) -> Validation:
-    """Check the tables stored below ``output_dir``. With ``strict``, the first failed check raises."""
+    """Check the tables stored below ``output_dir`` and write the verdicts there as CSV.
+
+    With ``strict``, the first failed check then raises.
+    """
     panel = FEATURE_PANEL.read_as_found(raw.spark, output_dir)
     clean = [table.read(raw.spark, output_dir) for table in (FLOOD_YEARLY, WASTE_YEARLY, WEATHER_MONTHLY)]
     report = release_checks(raw["region_master"], *clean, panel, expected_regions)
     verdicts, overview = concurrently(raw.spark, [report.collect, panel_overview(panel).first])
     validation = Validation(sorted(verdicts), overview)
+    listed = small_table(raw.spark, validation.verdicts, checks.REPORT_SCHEMA)
+    write_table(listed, f"{output_dir}/{VALIDATION_FOLDER}", "csv")
     log.info("%d of %d checks failed; panel: %s", validation.failed_count, len(verdicts), overview.asDict())
     if strict:
         checks.raise_first_failure(verdicts)

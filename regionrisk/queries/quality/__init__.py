@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from regionrisk.operators.checks import REPORT_SCHEMA
 from regionrisk.plans import audit, exposure, facts, weather
 from regionrisk.plans.panel import master_panel
 from regionrisk.plans.validation import EXPECTED_REGIONS, validate_release
@@ -17,7 +18,7 @@ def validation_report(
     output_dir = output_dir or fresh_folder(spark, "release")
     inputs.store_analysis_tables(spark, data_dir, output_dir)
     verdicts = validate_release(RawTables(spark, data_dir), output_dir, expected_regions).verdicts
-    return small_table(spark, verdicts, "check_no int, check_name string, observed bigint, passed boolean")
+    return small_table(spark, verdicts, REPORT_SCHEMA)
 
 
 def distinct_reports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

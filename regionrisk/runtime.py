@@ -59,10 +59,10 @@ def collect_bounded(frame: DataFrame, max_rows: int, what: str) -> list[Row]:
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
-    """A DataFrame of a few local rows. Going through Arrow makes it a plan constant that needs no task."""
+    """A few local rows as one partition. Going through Arrow makes them a plan constant that needs no Python task."""
     struct = StructType.fromDDL(schema)
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct).coalesce(1)
 
 
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:

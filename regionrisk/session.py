@@ -10,6 +10,8 @@ STARTUP_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One refresh generates more than the usual 100 classes, and a class that is evicted loses its compiled code.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Without this, a stream that runs for months would fill the shared folder with intermediate results.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 SQL_DEFAULTS = {

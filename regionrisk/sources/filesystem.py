@@ -22,6 +22,10 @@ class Location:
         """Whether a file or folder is there."""
         return self._files.exists(self._path)
 
+    def is_folder(self) -> bool:
+        """Whether a folder is there."""
+        return self._files.isDirectory(self._path)
+
     def count(self, pattern: str) -> int:
         """The number of this folder's entries that match a glob pattern."""
         return len(self._matches(pattern))

@@ -41,7 +41,7 @@ def http_get(url: str, params: Mapping[str, object], timeout: float) -> Answer:
 class Client:
     """How to reach an API. ``connections`` bounds the tasks that call it at once, and so the request rate."""
 
-    connections: int = 1
+    connections: int = 4
     get: Callable[[str, Mapping[str, object], float], Answer] = http_get
     sleep: Callable[[float], None] = time.sleep
 

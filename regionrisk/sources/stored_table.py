@@ -8,6 +8,7 @@ or removed; ``current_folders`` tells a retention job what to keep.
 import uuid
 from collections.abc import Callable, Iterable
 from dataclasses import asdict, dataclass
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,12 @@ from regionrisk.sources.table_files import READ_OPTIONS, WRITE_OPTIONS
 
 _PARTITION = "part"
 
+# A new table gets more partitions on a larger cluster, within bounds that keep their list small.
+ENTITY_BUCKETS = (8, 16_384)
+BUCKETS_PER_YEAR = (1, 1_024)
+CORES_PER_YEARLY_BUCKET = 16
+YEAR_SLOTS = 100
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -29,6 +36,19 @@ class Layout:
     partitions: int
     file_format: str = "parquet"
 
+    @classmethod
+    def by_entity(cls, spark: SparkSession, entity: str, file_format: str = "parquet") -> Self:
+        """Hash buckets, each of which holds all rows of its entities."""
+        fewest, most = ENTITY_BUCKETS
+        return cls(f"xxhash64({entity})", min(max(spark.sparkContext.defaultParallelism, fewest), most), file_format)
+
+    @classmethod
+    def by_year(cls, spark: SparkSession, year: str, entity: str) -> Self:
+        """Years, split into buckets of entities: fresh data touches one year, and a back-fill few buckets."""
+        fewest, most = BUCKETS_PER_YEAR
+        buckets = min(max(spark.sparkContext.defaultParallelism // CORES_PER_YEARLY_BUCKET, fewest), most)
+        return cls(f"bigint({year}) * {buckets} + pmod(xxhash64({entity}), {buckets})", YEAR_SLOTS * buckets)
+
     @property
     def partition(self) -> str:
         """The expression for a row's partition."""

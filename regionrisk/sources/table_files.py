@@ -16,6 +16,7 @@ from regionrisk.sources.filesystem import Location
 
 log = logging.getLogger(__name__)
 
+_SPARK_OUTPUT = "{part-*,_*,.*.crc}"
 _MICROSECONDS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"}
 _CSV = {"header": True, "escape": '"', **_MICROSECONDS}
 
@@ -47,7 +48,13 @@ def require_input(spark: SparkSession, path: str) -> str:
 
 
 def write_table(frame: DataFrame, path: str, file_format: str) -> Shape:
-    """Write a table in parallel, replacing earlier output, and count its rows on the way."""
+    """Write a table in parallel and count its rows on the way.
+
+    It replaces a table that Spark wrote there earlier, whole or in part, but nothing else.
+    """
+    target = Location(frame.sparkSession, path)
+    if target.exists() and not (target.is_folder() and target.count("*") == target.count(_SPARK_OUTPUT)):
+        raise FileExistsError(f"Will not replace {path}, which is not an earlier output")
     seen = Observation()
     writer = frame.observe(seen, F.expr("count(*) AS rows")).write.options(**WRITE_OPTIONS[file_format])
     writer.save(path, file_format, "overwrite")

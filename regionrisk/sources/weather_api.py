@@ -7,6 +7,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from regionrisk.operators.joins import salted_lookup
 from regionrisk.operators.ranking import first_rows
 from regionrisk.sources.http_client import RATE_LIMITED, Client
 from regionrisk.sources.schemas import DAILY_MEASURES, SOIL_MOISTURE
@@ -68,11 +69,10 @@ class RecordedWeatherApi:
         allowed = first_rows(self.responses, PLACE, ["response_id"], MAX_ATTEMPTS, numbered="attempts")
         is_final = F.expr(f"NOT http_status <=> {RATE_LIMITED} OR attempts = {MAX_ATTEMPTS}")
         # The earliest final answer comes first; failing that, the last refusal.
-        decisive = first_rows(allowed, PLACE, [F.when(is_final, F.col("attempts")).asc_nulls_last(), F.desc("attempts")])
-        outcomes = decisive.select(
+        order = [F.when(is_final, F.col("attempts")).asc_nulls_last(), F.desc("attempts")]
+        outcomes = first_rows(allowed, PLACE, order).select(
             *PLACE,
             F.when(is_final, F.col("attempts")).otherwise(F.col("attempts") + 1).alias("attempts"),
             *[F.when(is_final, F.col(name)).alias(name) for name in ("http_status", "body")],
         )
-        # Bodies are far larger in memory than their compressed size suggests, so they must not be broadcast.
-        return places.join(outcomes.hint("merge"), PLACE, "left").fillna({"attempts": 1})
+        return salted_lookup(places, outcomes, PLACE).fillna({"attempts": 1})

@@ -11,36 +11,31 @@ from regionrisk.plans import facts, weather
 from regionrisk.plans.features import flood_features
 from regionrisk.plans.flood_ingest import distinct_records, open_answers
 from regionrisk.plans.tables import CODE, MONTH, NAME, REGION_YEAR, YEAR
-from regionrisk.plans.updates import YEARLY_LAYOUT
 from regionrisk.sources.raw import RawTables
 from regionrisk.sources.stored_table import Layout
 from regionrisk.streaming.sinks import append_stream, upsert_stream
 
-REGION_BUCKETS = 16
-
 
 def keep_weather_monthly(raw: RawTables, folder: str, interval: str | None = None) -> StreamingQuery:
     """Keep the monthly weather table current. A month may arrive in any number of pieces, however old it is."""
     months = weather.monthly(weather.daily(raw.stream("weather_docs")))
-    return upsert_stream(months, folder, [CODE, NAME, YEAR, MONTH], YEARLY_LAYOUT, interval)
+    return upsert_stream(months, folder, [CODE, NAME, YEAR, MONTH], Layout.by_year(raw.spark, YEAR, CODE), interval)
 
 
 def keep_impact_yearly(raw: RawTables, folder: str, interval: str | None = None) -> StreamingQuery:
     """Keep the yearly flood impact totals current."""
     totals = facts.with_region_names(facts.impact_totals(raw.stream("disaster_reports")), raw["region_master"])
-    return upsert_stream(totals, folder, REGION_YEAR, YEARLY_LAYOUT, interval)
+    return upsert_stream(totals, folder, REGION_YEAR, Layout.by_year(raw.spark, YEAR, CODE), interval)
 
 
-def keep_flood_features(
-    raw: RawTables, folder: str, interval: str | None = None, region_buckets: int = REGION_BUCKETS
-) -> StreamingQuery:
+def keep_flood_features(raw: RawTables, folder: str, interval: str | None = None) -> StreamingQuery:
     """Keep the yearly flood totals current, with their ranks and frequency bands.
 
     A late count for one year can change the ranks of the region's other years. The table is therefore partitioned
     by region, and every rewritten partition is ranked again.
     """
     totals = facts.with_region_names(facts.flood_totals(raw.stream("flood_counts")), raw["region_master"])
-    layout = Layout(f"xxhash64({CODE})", region_buckets)
+    layout = Layout.by_entity(raw.spark, CODE)
     return upsert_stream(totals, folder, REGION_YEAR, layout, interval, lambda rows: rows.withColumns(flood_features()))
 
 

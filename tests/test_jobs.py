@@ -97,6 +97,8 @@ def test_validation_reports_the_panel_and_is_strict_on_request(spark, odd_folder
     raw = RawTables(spark, odd_folder)
     validation = validate_release(raw, published, expected_regions=11)
     assert validation.verdicts[0].passed
+    stored = csv_records(f"{published}/validation")
+    assert [int(record["observed"]) for record in stored] == [verdict.observed for verdict in validation.verdicts]
     assert [validation.overview.asDict()] == run_sql(statement("panel_overview"), odd_folder).to_pylist()
     with pytest.raises(CheckFailed, match="unknown_codes"):
         cli.main(["validate", "--input", odd_folder, "--output", published, "--expected-regions", "11", "--strict"])

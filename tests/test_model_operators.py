@@ -124,7 +124,8 @@ def test_silhouette_over_several_blocks_and_its_estimate(spark):
     assert exact["label"].group_means == pytest.approx(expected, abs=1e-9)
     assert exact["side"].overall == pytest.approx(brute_force.silhouette_values(points, points[:, 0] > 0).mean())
 
-    estimate, again = (measure_silhouette(rows, XY, ["label"], 800)["label"] for rows in (frame, frame.repartition(3)))
+    layouts = (frame, frame.repartition(3))
+    estimate, again = (measure_silhouette(rows, XY, ["label"], 800, 800)["label"] for rows in layouts)
     assert estimate.group_means != exact["label"].group_means
     assert estimate.group_means == pytest.approx(expected, abs=0.03)
     assert estimate.overall == pytest.approx(values.mean(), abs=0.02)

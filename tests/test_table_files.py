@@ -5,6 +5,7 @@ import io
 import random
 from datetime import date, datetime
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -41,6 +42,15 @@ def test_a_table_reads_back_as_it_was_written(spark, tmp_path, file_format, rows
         assert_same_rows(read_csv_by_name(spark, path, SCHEMA), frame)
 
 
+def test_only_earlier_output_is_replaced(spark, tmp_path):
+    notes = tmp_path / "notes.csv"
+    notes.write_text("keep me")
+    for target in (tmp_path, notes):
+        with pytest.raises(FileExistsError):
+            write_table(spark.range(1), str(target), "csv")
+    assert notes.read_text() == "keep me"
+
+
 def test_a_csv_with_another_header_is_refused(spark, tmp_path):
     (tmp_path / "swapped.csv").write_text("b,a\n1,2\n")
     with pytest.raises(Exception, match="swapped.csv"):
@@ -114,6 +124,13 @@ def test_a_merge_rewrites_only_the_partitions_it_touches(spark, tmp_path):
     assert [Path(folder).name for folder in before & set(table.current_folders())] == ["part=1"]
 
 
+def test_a_larger_cluster_gets_finer_partitions(spark):
+    cluster = SimpleNamespace(sparkContext=SimpleNamespace(defaultParallelism=80))
+    rows = spark.range(5_000).selectExpr("string(id) AS code", "2020 + id % 3 AS year")
+    layouts = [Layout.by_year(cluster, "year", "code"), Layout.by_entity(cluster, "code")]
+    assert [rows.selectExpr(layout.partition).distinct().count() for layout in layouts] == [3 * 5, 80]
+
+
 def test_a_merge_that_fails_leaves_the_table_and_can_be_repeated(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path))
     upsert(table, [(1, 1)])
