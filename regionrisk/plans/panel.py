@@ -37,15 +37,14 @@ class CleanTables:
 
     @classmethod
     def from_raw(cls, raw: RawTables) -> Self:
-        """The lazy plans that derive the tables. The sources' files are listed side by side."""
-        plans = [
-            lambda: raw["region_master"],
-            lambda: facts.flood_totals(raw["flood_counts"]),
-            lambda: weather.monthly(weather.daily(raw["weather_docs"])),
-            lambda: facts.impact_totals(raw["disaster_reports"]),
-            lambda: facts.waste_totals(raw["waste_amounts"]),
-        ]
-        return cls(*concurrently(raw.spark, plans))
+        """The lazy plans that derive the tables."""
+        return cls(
+            raw["region_master"],
+            facts.flood_totals(raw["flood_counts"]),
+            weather.monthly(weather.daily(raw["weather_docs"])),
+            facts.impact_totals(raw["disaster_reports"]),
+            facts.waste_totals(raw["waste_amounts"]),
+        )
 
     @property
     def sources(self) -> tuple[DataFrame, ...]:
