@@ -17,13 +17,14 @@ from regionrisk.plans.refresh import refresh
 from regionrisk.plans.tables import FEATURE_PANEL, MASTER_PANEL
 from regionrisk.plans.tier_reports import publish_tiers
 from regionrisk.plans.validation import EXPECTED_REGIONS, validate_release
+from regionrisk.queries.catalog import all_queries
 from regionrisk.runtime import small_table
 from regionrisk.session import build_session
 from regionrisk.sources.http_client import Client
 from regionrisk.sources.paged_api import Paging
 from regionrisk.sources.raw import RawTables
 from regionrisk.sources.stored_table import StoredTable
-from regionrisk.sources.table_files import write_table
+from regionrisk.sources.table_files import WRITE_OPTIONS, write_table
 from regionrisk.sources.weather_api import LiveWeatherApi, RecordedWeatherApi
 from regionrisk.streaming import tables as streams
 
@@ -106,6 +107,10 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     streams.STREAMS[options.table](raw, f"{options.output}/{options.table}", options.interval).awaitTermination()
 
 
+def _query(spark: SparkSession, options: argparse.Namespace) -> None:
+    write_table(all_queries()[options.name](spark, options.input), f"{options.output}/{options.name}", options.format)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("regionrisk", description="Regional flood risk analytics on Spark.")
     jobs = parser.add_subparsers(metavar="JOB", required=True)
@@ -163,4 +168,7 @@ def _parser() -> argparse.ArgumentParser:
     command = add("stream", _stream, "Keep a table current as files arrive in its raw table.")
     command.add_argument("table", choices=streams.STREAMS)
     command.add_argument("--interval", help="keep running, for example '5 minutes'; by default stop when caught up")
+    command = add("query", _query, "Compute one named result from the raw tables.")
+    command.add_argument("name", choices=all_queries(), metavar="NAME", help="one of: %(choices)s")
+    command.add_argument("--format", choices=WRITE_OPTIONS, default="parquet")
     return parser

@@ -22,7 +22,8 @@ def parse_as(text: Column, kind: str) -> Column:
     Exports write whole numbers as '3.0' once their column has a gap, so that is accepted; '3.5' is not.
     """
     if kind in WHOLE_TYPES:
-        text = F.when(text.contains("."), F.regexp_replace(text, r"\.0*\s*\z", "")).otherwise(text)
+        has_zero_fraction = text.contains(".") & text.rlike(r"^[^.]*\.0*\s*\z")
+        text = F.when(has_zero_fraction, F.substring_index(text, ".", 1)).otherwise(text)
     return text.try_cast(kind)
 
 

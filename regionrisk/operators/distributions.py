@@ -7,33 +7,61 @@ of finite numbers or nulls. Most operators read their input more than once, so m
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from regionrisk.functions.sql_text import quoted
+from regionrisk.functions.sql_text import double_literal, quoted
 from regionrisk.operators.joins import attach_group_stats
-from regionrisk.operators.quantiles import QUARTILES, quantiles
-from regionrisk.operators.shape import VALUE
+from regionrisk.operators.quantiles import MAX_SKETCHES_PER_GROUP, QUARTILES, quantiles
+from regionrisk.operators.shape import COLUMN_NAME, VALUE, stack_columns
 from regionrisk.runtime import small_table
 
 FENCE_WIDTH = 1.5
 HISTOGRAM_BINS = 30
 DENSITY_POINTS = 200
 
+# At this size, 99 in 100 estimates have a rank within 0.04% of the true one.
+KLL_SIZE = 8_000
 
-def describe(values: DataFrame, keys: Sequence[str], *, exact: bool = True) -> DataFrame:
-    """Count, mean, sample standard deviation, range and quartiles per group."""
+
+def describe(values: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Count, mean, sample standard deviation, range and exact quartiles per group."""
     moments = [
         F.avg(VALUE).alias("mean"),
         F.stddev_samp(VALUE).alias("std"),
         F.min(VALUE).cast("double").alias("min_value"),
         F.max(VALUE).cast("double").alias("max_value"),
     ]
-    summary = quantiles(values, keys, QUARTILES, moments, exact=exact)
+    summary = quantiles(values, keys, QUARTILES, moments)
     return summary.select(*keys, "value_count", "mean", "std", "min_value", *QUARTILES, "max_value")
 
 
+def describe_in_one_pass(frame: DataFrame, columns: Sequence[str], keys: Sequence[str]) -> DataFrame:
+    """Like ``describe`` for several ``columns`` of a wide table, with estimated quartiles.
+
+    It is meant for the largest tables: rows are not stacked, and the KLL sketch costs a fraction of
+    ``percentile_approx``. That sketch is randomised, so estimates can differ between runs within its error.
+    """
+
+    def summary(name: str) -> Column:
+        x = f"double({quoted(name)})"
+        shares = ", ".join(map(double_literal, QUARTILES.values()))
+        estimates = f"kll_sketch_get_quantile_double(kll_sketch_agg_double({x}, {KLL_SIZE}), array({shares}))"
+        return F.expr(
+            f"struct(count({x}) AS value_count, avg({x}) AS mean, stddev_samp({x}) AS std, min({x}) AS min_value,"
+            f" max({x}) AS max_value, if(count({x}) > 0, {estimates}, NULL) AS quartiles) AS {quoted(name)}"
+        )
+
+    summaries = frame.coalesce(MAX_SKETCHES_PER_GROUP).groupBy(*keys).agg(*map(summary, columns))
+    quartiles = [f"quartiles[{index}] AS {name}" for index, name in enumerate(QUARTILES)]
+    return (
+        stack_columns(summaries, columns, keys)
+        .select("*", f"{VALUE}.*")
+        .selectExpr(*map(quoted, keys), COLUMN_NAME, "value_count", "mean", "std", "min_value", *quartiles, "max_value")
+    )
+
+
 def sample_skewness(values: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Bias-adjusted skewness per group: null below three values, 0 if they are all equal."""
     count = F.count(VALUE)

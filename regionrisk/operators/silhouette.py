@@ -3,26 +3,20 @@
 A point's value is (b - a) / max(a, b), where a is its mean distance to the rest of its group and b its smallest
 mean distance to another group. It is 0 for a point alone in its group, or if a and b are both 0.
 
-The points whose value is computed are called probes, and each is measured against every point. Probes and points
-are hashed into blocks of bounded size, whatever their group. A task takes one block of each and returns only a
-distance total per probe and group, so pairs never become rows. With every point as a probe the result is exact and
-the arithmetic quadratic. With a fixed number of probes it is an estimate at linear cost.
+The points whose value is computed are called probes, and each is measured against every point. With every point as
+a probe the result is exact and the arithmetic quadratic. With a fixed number it is an estimate at linear cost.
 """
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from regionrisk.functions.labels import lookup
 from regionrisk.functions.vectors import hashed_uniform, on_grid
 from regionrisk.operators.cluster_quality import MAX_GROUPS, by_grouping, is_comparable
+from regionrisk.operators.distance_totals import distance_totals
 from regionrisk.runtime import collect_bounded
 
 # Values lie in [-1, 1], so a mean over this many probes has a standard error of at most 0.01, usually a fifth of it.
@@ -30,14 +24,6 @@ PROBES = 10_000
 MIN_PROBES_PER_GROUP = 100
 PROBE_SEED = 42
 
-MIN_BLOCK_ROWS = 2_048
-MAX_BLOCK_ROWS = 32_768
-MAX_TILES_PER_TASK = 8
-
-# Within a task, distances are computed in slabs that fit the processor's cache.
-SLAB_PROBES = 64
-SLAB_POINTS = 1_024
-
 
 @dataclass(frozen=True)
 class Silhouette:
@@ -84,17 +70,13 @@ def measure_silhouette(
 def _group_means(
     points: DataFrame, features: Sequence[str], groupings: Sequence[str], groups: Sequence[Row], rates: list[float]
 ) -> dict[int, float]:
-    """The mean value of each group by its slot, which is its position in ``groups``.
-
-    A point becomes a probe at the highest of its groups' ``rates``, and is weighted by the inverse of that chance.
-    """
+    """The mean value of each group by its slot, which is its position in ``groups``."""
     point_count = sum(group.size for group in groups) // len(groupings)
     probe_count = min(point_count, sum(rate * group.size for rate, group in zip(rates, groups)))
 
     distinct = _distinct_points(points, features, groupings, groups)
-    chance = F.least(F.lit(1.0), F.col("weight") * F.array_max(F.transform("slots", lambda s: F.get(F.lit(rates), s))))
-    probes = distinct.where(F.col("draw") < chance).withColumn("weight", F.col("weight") / chance)
-    totals = _distance_totals(probes.drop("draw"), distinct.drop("draw"), probe_count, point_count, len(groups))
+    probes = distinct if min(rates) == 1 else _draw_probes(distinct, rates)
+    totals = distance_totals(probes, distinct, probe_count, point_count, len(groups))
 
     scored = (
         totals.withColumns(
@@ -112,6 +94,13 @@ def _group_means(
     return dict(scored.groupBy("slot").agg(mean).collect())
 
 
+def _draw_probes(distinct: DataFrame, rates: list[float]) -> DataFrame:
+    """A point is drawn at the highest of its groups' ``rates``, and weighted by the inverse of that chance."""
+    rate = F.array_max(F.transform("slots", lambda slot: F.get(F.lit(rates), slot)))
+    chance = F.least(F.lit(1.0), F.col("weight") * rate)
+    return distinct.where(F.col("draw") < chance).withColumn("weight", F.col("weight") / chance)
+
+
 def _distinct_points(
     points: DataFrame, features: Sequence[str], groupings: Sequence[str], groups: Sequence[Row]
 ) -> DataFrame:
@@ -123,59 +112,3 @@ def _distinct_points(
     merged = points.groupBy(*features, F.array(*slots).alias("slots")).agg(F.expr("double(count(*)) AS weight"))
     draw = hashed_uniform([*on_grid(features), "slots"], PROBE_SEED)
     return merged.select(F.array(*features).alias("point"), "slots", "weight", draw.alias("draw"))
-
-
-def _distance_totals(
-    probes: DataFrame, points: DataFrame, probe_count: float, point_count: int, slot_count: int
-) -> DataFrame:
-    """Add to each probe ``totals``, the sum of its distances to the points of each slot."""
-    tasks_wanted = 4 * points.sparkSession.sparkContext.defaultParallelism
-    block_rows = min(max(math.sqrt(probe_count * point_count / tasks_wanted), MIN_BLOCK_ROWS), MAX_BLOCK_ROWS)
-    blocks = {"probe_block": math.ceil(probe_count / block_rows), "point_block": math.ceil(point_count / block_rows)}
-    tile_count = math.prod(blocks.values())
-    # Tiles are small in bytes but slow to compute, so their partitions must not be merged by size.
-    task_count = max(min(tile_count, tasks_wanted), tile_count // MAX_TILES_PER_TASK)
-
-    def tiled(rows: DataFrame, own: str, other: str):
-        placed = rows.selectExpr(
-            "*",
-            f"pmod(xxhash64(point, slots), {blocks[own]}) AS {own}",
-            f"explode(sequence(0L, {blocks[other] - 1}L)) AS {other}",
-        )
-        return placed.repartition(task_count, *blocks).groupBy(*blocks)
-
-    def measure(probe_rows: pa.Table, point_rows: pa.Table) -> pa.Table:
-        totals = _tile_totals(probe_rows, point_rows, slot_count)
-        return pa.table([*probe_rows.select(["point", "slots", "weight"]).columns, *totals.T], schema=arrow_schema)
-
-    names = [f"total_{slot}" for slot in range(slot_count)]
-    schema = f"point array<double>, slots array<int>, weight double, {' double, '.join(names)} double"
-    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
-    tiles = tiled(probes, "probe_block", "point_block").cogroup(tiled(points, "point_block", "probe_block"))
-    sums = ", ".join(f"sum({name})" for name in names)
-    return tiles.applyInArrow(measure, schema).groupBy("point", "slots", "weight").agg(F.expr(f"array({sums}) totals"))
-
-
-def _tile_totals(probe_rows: pa.Table, point_rows: pa.Table, slot_count: int) -> np.ndarray:
-    totals = np.zeros((len(probe_rows), slot_count))
-    if not len(probe_rows) or not len(point_rows):
-        return totals
-    probes, points = _matrix(probe_rows["point"]), _matrix(point_rows["point"])
-    members = np.zeros((len(points), slot_count))
-    np.put_along_axis(members, _matrix(point_rows["slots"]), point_rows["weight"].to_numpy()[:, None], axis=1)
-
-    # |x - y|^2 = |x|^2 + |y|^2 - 2xy as one matrix product. Shaving the norms makes equal points exactly 0 apart.
-    shave = 1 - 1e-14
-    left = np.column_stack([probes, shave * (probes**2).sum(axis=1), np.ones(len(probes))])
-    right = np.column_stack([-2 * points, np.ones(len(points)), shave * (points**2).sum(axis=1)])
-    for first_point in range(0, len(points), SLAB_POINTS):
-        across = slice(first_point, first_point + SLAB_POINTS)
-        for first_probe in range(0, len(probes), SLAB_PROBES):
-            down = slice(first_probe, first_probe + SLAB_PROBES)
-            slab = left[down] @ right[across].T
-            totals[down] += np.sqrt(slab.clip(min=0, out=slab), out=slab) @ members[across]
-    return totals
-
-
-def _matrix(lists: pa.ChunkedArray) -> np.ndarray:
-    return lists.combine_chunks().flatten().to_numpy().reshape(len(lists), -1)

@@ -91,8 +91,9 @@ def weather_coverage(
 def source_coverage(floods: DataFrame, weather: DataFrame, impact: DataFrame, waste: DataFrame) -> DataFrame:
     """Per year, the regions that each source covers, that any does and that all four do."""
     sources = {"flood": floods, "weather": weather, "impact": impact, "waste": waste}
-    flags = merge_sources([rows.selectExpr(*REGION_YEAR, f"true {name}") for name, rows in sources.items()], REGION_YEAR)
-    return flags.groupBy(YEAR).agg(
+    marked = [rows.selectExpr(*REGION_YEAR, f"true AS {name}") for name, rows in sources.items()]
+    region_years = merge_sources(marked, REGION_YEAR)
+    return region_years.groupBy(YEAR).agg(
         *[F.expr(f"count({name}) AS {name}_regions") for name in sources],
         F.expr("count(*) AS any_regions"),
         F.expr(f"count({', '.join(sources)}) AS all_regions"),

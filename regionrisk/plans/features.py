@@ -24,7 +24,7 @@ from regionrisk.plans.tables import (
     YEAR,
 )
 from regionrisk.runtime import concurrently, materialize
-from regionrisk.sources.schemas import CASUALTIES
+from regionrisk.sources.schemas import CASUALTIES, DISASTER_HEADERS
 from regionrisk.sources.table_files import Shape, read_csv_by_name
 
 AFFECTED_PEOPLE = tuple(ANALYSIS_NAMES[name] for name in CASUALTIES)
@@ -87,7 +87,7 @@ def feature_panel(master: DataFrame) -> DataFrame:
 
 def publish_feature_panel(spark: SparkSession, master_path: str, output_dir: str) -> Shape:
     """Read a stored master panel and write its feature panel twice: for later jobs and for the dashboard."""
-    master = read_csv_by_name(spark, master_path, {**MASTER_PANEL.schema, **FEATURE_PANEL.schema})
+    master = read_csv_by_name(spark, master_path, {**MASTER_PANEL.schema, **FEATURE_PANEL.schema}, DISASTER_HEADERS)
     panel = materialize(feature_panel(master))
     copies = [partial(table.write, panel, output_dir) for table in (FEATURE_PANEL, DASHBOARD_PANEL)]
     return concurrently(spark, copies)[0]

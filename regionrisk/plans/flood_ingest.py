@@ -42,9 +42,9 @@ def open_answers(attempts: DataFrame) -> DataFrame:
     return open_envelopes(spread(attempts.where(F.col("http_status") == OK), "response_id"), FLOOD_FIELDS)
 
 
-def distinct_records(opened: DataFrame) -> DataFrame:
-    """Each source's records once. Only records equal in every field are repeats, since ids get reused."""
-    return explode_records(opened, FLOOD_FIELDS, ["source_url"]).drop("record_no").distinct()
+def source_records(opened: DataFrame) -> DataFrame:
+    """Every record with its source. Only rows equal in every field are repeats, since ids get reused."""
+    return explode_records(opened, FLOOD_FIELDS, ["source_url"]).drop("record_no")
 
 
 def quarantine_answers(opened: DataFrame, path: str) -> Shape:
@@ -90,7 +90,7 @@ def ingest_attempts(
     records, failures, _ = concurrently(
         spark,
         [
-            partial(publish, distinct_records(finished), RECORDS_FOLDER, "csv"),
+            partial(publish, source_records(finished).distinct(), RECORDS_FOLDER, "csv"),
             partial(publish, failures, FAILURES_FOLDER, "json"),
             partial(land_pages, sources.pages, StoredTable(spark, f"{output_dir}/{PAGES_FOLDER}")),
         ],

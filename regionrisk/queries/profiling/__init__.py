@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from regionrisk.operators import distributions, nullity
 from regionrisk.operators import profile as panel_summaries
-from regionrisk.operators.shape import COLUMN_NAME, numeric_columns, stack_columns
+from regionrisk.operators.shape import numeric_columns
 from regionrisk.plans import facts, losses, profile, weather
 from regionrisk.plans.tables import DAY, FLOODS, NAME, PANEL_KEY, WASTE, YEAR
 from regionrisk.queries import inputs
@@ -134,8 +134,7 @@ def approx_report_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_weather_describe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every daily weather measure per year over all regions, in one pass and with estimated quartiles."""
     days = weather.daily(RawTables(spark, data_dir)["weather_docs"]).withColumn(YEAR, F.year(DAY))
-    values = stack_columns(days, [*DAILY_MEASURES, SOIL_MOISTURE], [YEAR])
-    return distributions.describe(values, [YEAR, COLUMN_NAME], exact=False)
+    return distributions.describe_in_one_pass(days, [*DAILY_MEASURES, SOIL_MOISTURE], [YEAR])
 
 
 def _yearly_floods(spark: SparkSession, data_dir: str) -> DataFrame:

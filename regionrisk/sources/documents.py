@@ -10,8 +10,9 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from regionrisk.functions.sql_text import Schema, ddl
 from regionrisk.runtime import materialize, small_table
@@ -62,8 +63,12 @@ def read_documents(spark: SparkSession, folder: str, schema: Schema) -> DataFram
     """
     if not Location(spark, folder).exists():
         return small_table(spark, [], f"doc_id bigint, file_name string, fetched_at timestamp_ntz, {ddl(schema)}")
-    files = spark.read.json(folder, ddl(schema), multiLine=True, pathGlobFilter="*.json")
-    return files.select(
+    return scan_documents(spark.read, folder, schema)
+
+
+def scan_documents(reader: DataFrameReader | DataStreamReader, folder: str, schema: Schema) -> DataFrame:
+    """The rows of ``read_documents`` from an existing folder, through a batch or a stream reader."""
+    return reader.json(folder, ddl(schema), multiLine=True, pathGlobFilter="*.json").select(
         F.xxhash64("_metadata.file_name").alias("doc_id"),
         _file_name(),
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("fetched_at"),

@@ -40,7 +40,7 @@ def parse_csv_texts(
     header_of = {column: header for header, column in headers.items()}
     records = F.regexp_extract_all(F.regexp_replace("csv_text", f"^{_BYTE_ORDER_MARK}", ""), F.lit(_RECORD), 0)
     split = with_computed_once(files, "_records", records)
-    split = with_computed_once(split, "_header", F.transform(_fields(F.get("_records", 0)), _unquoted))
+    split = with_computed_once(split, "_header", _fields(F.get("_records", 0)))
     places = F.array(*[F.array_position("_header", header_of.get(name, name)).cast("int") for name in schema])
     rows = (
         split.select(*keep, "_records", places.alias("_places"))
@@ -51,13 +51,14 @@ def parse_csv_texts(
 
     def text_of(index: int, name: str) -> Column:
         place = F.get("_places", index)
-        return F.when(place > 0, _unquoted(F.get("_fields", place - 1))).otherwise(defaults.get(name)).alias(name)
+        return F.when(place > 0, F.get("_fields", place - 1)).otherwise(defaults.get(name)).alias(name)
 
     return conform(rows.select(*keep, *[text_of(index, name) for index, name in enumerate(schema)]), schema)
 
 
 def _fields(record: Column) -> Column:
-    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
+    with_quotes = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
+    return F.transform(F.when(record.contains('"'), with_quotes).otherwise(F.split(record, ",")), _unquoted)
 
 
 def _unquoted(field: Column) -> Column:

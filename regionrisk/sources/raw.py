@@ -7,14 +7,17 @@ from pyspark.sql import functions as F
 
 from regionrisk.functions.sql_text import ddl
 from regionrisk.operators.shape import with_defaults
-from regionrisk.sources.documents import read_documents
+from regionrisk.sources.documents import read_documents, scan_documents
 from regionrisk.sources.filesystem import Location
 from regionrisk.sources.schemas import DISASTER_HEADERS, HAZARD_HEADERS, RAW_TABLES, WEATHER_DOCUMENT
-from regionrisk.sources.table_files import read_csv_by_name, require_input
+from regionrisk.sources.table_files import read_csv_by_name
 
 # A stream works off a backlog in micro-batches of at most this size, which bounds what a stop can cost.
 MAX_BATCH_BYTES = 256 * 2**30
 
+# By default a stream ignores a file that is a week older than the newest, such as a back-fill copied with its date.
+ANY_FILE_AGE = "36500d"
+
 
 @dataclass(frozen=True)
 class RawTables:
@@ -36,13 +39,20 @@ class RawTables:
             export = read_csv_by_name(self.spark, f"{path}.csv", schema, DISASTER_HEADERS | HAZARD_HEADERS)
             nulls = {column: F.lit(None).cast(kind) for column, kind in schema.items()}
             return with_defaults(export, nulls).select(*schema)
-        if name == "weather_docs" and Location(self.spark, path).exists():
+        if self._is_landing_folder(name):
             return read_documents(self.spark, path, WEATHER_DOCUMENT)
         raise FileNotFoundError(f"Missing input: no table {name} in {self.folder}")
 
     def stream(self, name: str) -> DataFrame:
-        """A Parquet table as a stream of the files that it has and gets."""
-        path = require_input(self.spark, f"{self.folder}/{name}.parquet")
-        reader = self.spark.readStream.schema(ddl(RAW_TABLES[name])).option("maxBytesPerTrigger", self.max_batch_bytes)
-        # A file stream takes a single file only in the form of a pattern.
-        return reader.parquet(path.removesuffix("parquet") + "{parquet}")
+        """A Parquet table or landing folder as a stream of the files that it has and gets, each name once."""
+        path = f"{self.folder}/{name}"
+        reader = self.spark.readStream.options(maxBytesPerTrigger=self.max_batch_bytes, maxFileAge=ANY_FILE_AGE)
+        if Location(self.spark, f"{path}.parquet").exists():
+            # A file stream takes a single file only in the form of a pattern.
+            return reader.schema(ddl(RAW_TABLES[name])).parquet(path + ".{parquet}")
+        if self._is_landing_folder(name):
+            return scan_documents(reader, path, WEATHER_DOCUMENT)
+        raise FileNotFoundError(f"Missing input: no table {name} to stream in {self.folder}")
+
+    def _is_landing_folder(self, name: str) -> bool:
+        return name == "weather_docs" and Location(self.spark, f"{self.folder}/{name}").is_folder()

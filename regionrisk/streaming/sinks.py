@@ -10,7 +10,7 @@ from regionrisk.functions.sql_text import Schema
 from regionrisk.operators.ranking import latest_versions
 from regionrisk.runtime import materialize
 from regionrisk.sources.stored_table import Layout, StoredTable
-from regionrisk.sources.table_files import read_table
+from regionrisk.sources.table_files import read_table, write_table
 
 _VERSION = "micro_batch"
 
@@ -34,7 +34,7 @@ def upsert_stream(
         table = StoredTable(changed.sparkSession, f"{folder}/table")
         table.merge(changed, lambda rows: derive(latest_versions(rows, keys, [_VERSION])), layout)
 
-    return _resumable(totals, folder, interval).outputMode("update").foreachBatch(merge).start()
+    return _resumable(totals, folder, interval).foreachBatch(merge).start()
 
 
 def read_upserted(spark: SparkSession, folder: str) -> DataFrame:
@@ -42,16 +42,26 @@ def read_upserted(spark: SparkSession, folder: str) -> DataFrame:
     return StoredTable(spark, f"{folder}/table").read().drop(_VERSION)
 
 
-def append_stream(rows: DataFrame, folder: str, interval: str | None) -> StreamingQuery:
-    """Append each row of a stream exactly once to a Parquet table."""
-    return _resumable(rows, folder, interval).start(f"{folder}/table", "parquet", "append")
+def append_unseen(rows: DataFrame, folder: str, interval: str | None) -> StreamingQuery:
+    """Append each distinct row of a stream exactly once to a Parquet table, in the micro-batch that first has it.
+
+    A stream's ``dropDuplicates`` would send all copies of a row to one task, whereas an aggregate combines them
+    before the shuffle. A replayed micro-batch has the same time as before, and replaces its own folder.
+    """
+    timed = rows.withColumn("_batch_time", F.current_timestamp())
+    seen = timed.groupBy(rows.columns).agg(F.expr("min(_batch_time) = max(_batch_time) AS _is_new"))
+
+    def append(touched: DataFrame, micro_batch: int) -> None:
+        write_table(touched.where("_is_new").drop("_is_new"), f"{folder}/table/{_VERSION}={micro_batch}", "parquet")
+
+    return _resumable(seen, folder, interval).foreachBatch(append).start()
 
 
 def read_appended(spark: SparkSession, folder: str, schema: Schema) -> DataFrame:
-    """The committed rows of a table kept by ``append_stream``."""
-    return read_table(spark, f"{folder}/table", schema, "parquet")
+    """The rows of a table kept by ``append_unseen``."""
+    return read_table(spark, f"{folder}/table", schema, "parquet").drop(_VERSION)
 
 
 def _resumable(stream: DataFrame, folder: str, interval: str | None) -> DataStreamWriter:
-    writer = stream.writeStream.option("checkpointLocation", f"{folder}/progress")
+    writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{folder}/progress")
     return writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)

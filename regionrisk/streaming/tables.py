@@ -9,11 +9,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from regionrisk.plans import facts, weather
 from regionrisk.plans.features import flood_features
-from regionrisk.plans.flood_ingest import distinct_records, open_answers
+from regionrisk.plans.flood_ingest import open_answers, source_records
 from regionrisk.plans.tables import CODE, MONTH, NAME, REGION_YEAR, YEAR
 from regionrisk.sources.raw import RawTables
 from regionrisk.sources.stored_table import Layout
-from regionrisk.streaming.sinks import append_stream, upsert_stream
+from regionrisk.streaming.sinks import append_unseen, upsert_stream
 
 
 def keep_weather_monthly(raw: RawTables, folder: str, interval: str | None = None) -> StreamingQuery:
@@ -41,7 +41,7 @@ def keep_flood_features(raw: RawTables, folder: str, interval: str | None = None
 
 def keep_flood_records(raw: RawTables, folder: str, interval: str | None = None) -> StreamingQuery:
     """Append each source's flood records when they are first seen. Unusable answers give nothing."""
-    return append_stream(distinct_records(open_answers(raw.stream("flood_pages"))), folder, interval)
+    return append_unseen(source_records(open_answers(raw.stream("flood_pages"))), folder, interval)
 
 
 STREAMS = {

@@ -45,6 +45,14 @@ def test_a_group_without_values_stays_and_a_null_key_goes(spark, exact):
     ]
 
 
+def test_one_pass_summary_of_one_value_and_of_none(spark):
+    frame = small_table(spark, [("a", 4, None), ("a", None, None)], "key string, one int, none double")
+    assert tuples(distributions.describe_in_one_pass(frame, ["one", "none"], ["key"])) == [
+        ("a", "none", 0, *[None] * 7),
+        ("a", "one", 1, 4.0, None, *[4.0] * 5),
+    ]
+
+
 def test_box_of_four_values(spark):
     values = long_form(spark, {"a": [1, 2, 3, 10], "none": [None], "on the fence": [0, 2, 3, 4, 7]}, "bigint")
     assert tuples(distributions.box_stats(values, ["key"])) == [
@@ -66,7 +74,8 @@ def test_skewness_is_bias_adjusted(spark):
 
 @pytest.mark.parametrize("kind", ["bigint", "double"])
 def test_histogram_edges(spark, kind):
-    bins = distributions.histogram(long_form(spark, {"wide": [0, 1, 10], "flat": [4, 4], "none": [None]}, kind), ["key"])
+    values = long_form(spark, {"wide": [0, 1, 10], "flat": [4, 4], "none": [None]}, kind)
+    bins = distributions.histogram(values, ["key"])
     assert tuples(bins.groupBy("key").count()) == [("flat", 30), ("wide", 30)]
     assert tuples(bins.where("value_count > 0"), "key", "bin_no", "bin_low", "value_count") == [
         ("flat", 15, 4.0, 2),

@@ -25,7 +25,7 @@ def test_waste_is_annualised_by_its_year(spark):
 
 def test_the_feature_job_keeps_unknown_columns_and_accepts_its_own_output(spark, tmp_path):
     (tmp_path / "master.csv").write_text(
-        "catatan,kode_kemendagri,tahun,jumlah_banjir,precipitation_sum_mm,meninggal,hilang,jumlah_sampah_tahunan\n"
+        "catatan,kode_kemendagri,tahun,jumlah_banjir,precipitation_sum_mm,Meninggal,hilang,jumlah_sampah_tahunan\n"
         "b,0701,2018,4.0,2000,2,,10\n"
         "a,0701,2017,,0,,,\n"
     )

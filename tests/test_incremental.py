@@ -1,5 +1,7 @@
 """Merges and streams give the batch result however the input is cut, stopped and repeated."""
 
+import json
+import os
 import random
 
 import pytest
@@ -12,7 +14,8 @@ from regionrisk.sources.raw import RawTables
 from regionrisk.sources.stored_table import StoredTable
 from regionrisk.streaming.sinks import read_upserted
 from regionrisk.streaming.tables import keep_impact_yearly
-from tests.support import assert_same_rows, deliver, raw_rows, run_sql
+from tests.odd_tables import document
+from tests.support import assert_same_rows, deliver, raw_rows, run_sql, tuples
 
 
 def halves(folder, name):
@@ -63,6 +66,23 @@ def test_a_stream_resumes_where_it_stopped(spark, odd_folder, tmp_path, table, s
     assert_same_rows(stored, run_sql(statement(f"stream_{table}"), odd_folder))
 
 
+def test_a_landing_folder_streams_even_a_file_with_an_old_date(spark, tmp_path):
+    landing = tmp_path / "weather_docs"
+    landing.mkdir()
+    for name, day, modified in [("new.json", "2020-01-02", 1.7e9), ("old.json", "2020-01-01", 1e9)]:
+        (landing / name).write_text(json.dumps(document(0, [day], rain_sum=[1.5])))
+        os.utime(landing / name, (modified, modified))
+        months = incremental.stream_weather_monthly(spark, str(tmp_path), str(tmp_path))
+    assert tuples(months, "bulan", "rain_sum_mm") == [(1, 3.0)]
+
+
+def test_records_delivered_again_much_later_are_not_appended(spark, odd_folder, tmp_path):
+    for _ in range(2):
+        deliver(tmp_path, "flood_pages", raw_rows(odd_folder, "flood_pages"))
+        records = incremental.stream_flood_records(spark, str(tmp_path), str(tmp_path))
+    assert_same_rows(records, run_sql(statement("stream_flood_records"), odd_folder))
+
+
 def test_a_micro_batch_that_is_replayed_after_its_merge_counts_once(spark, odd_folder, tmp_path, monkeypatch):
     file_by_file = RawTables(spark, odd_folder, max_batch_bytes=1)
     merge, merges = StoredTable.merge, []

@@ -150,6 +150,12 @@ def test_a_restart_skips_finished_stages_and_repeats_a_half_written_one(
     assert_same_rows(tables.YEARLY_TIERS.read(spark, output), tables.YEARLY_TIERS.read(spark, published))
 
 
+def test_any_query_can_be_written_by_name(spark, odd_folder, tmp_path):
+    cli.main(["query", "top_flood_regions", "--input", odd_folder, "--output", str(tmp_path)])
+    written = spark.read.parquet(f"{tmp_path}/top_flood_regions")
+    assert_same_rows(written, run_sql(statement("top_flood_regions"), odd_folder))
+
+
 def test_fetched_and_imported_sources_feed_the_clean_layer(spark, odd_folder, tmp_path):
     raw, exports = tmp_path / "raw", tmp_path / "exports"
     exports.mkdir()

@@ -136,4 +136,5 @@ def test_components_are_centred_and_signed(spark):
     points = plane(spark, [(1, -1), (2, -2), (3, -3)])
     components = fit_components(points, XY, 1)
     assert components.variance_shares == pytest.approx([1.0])
-    assert [row[0] for row in points.select(components.coordinates()).collect()] == pytest.approx([-(2**0.5), 0, 2**0.5])
+    positions = [row[0] for row in points.select(components.coordinates()).collect()]
+    assert positions == pytest.approx([-(2**0.5), 0, 2**0.5])

@@ -86,7 +86,8 @@ def parsed_by_python(files):
 
 def made_up_exports():
     chance = random.Random(5)
-    texts = ["", "Tahun", "\n\nTahun,Keterangan\n\n2020,a 5\" pipe\n,\n2021,x", 'Keterangan\n"' + 'a"",\n' * 50_000 + '"']
+    huge_field = '"' + 'a"",\n' * 50_000 + '"'
+    texts = ["", "Tahun", "\n\nTahun,Keterangan\n\n2020,a 5\" pipe\n,\n2021,x", f"Keterangan\n{huge_field}"]
     for _ in range(60):
         header = chance.sample([*DISASTER_HEADERS, "No. Urut", "tahun"], chance.randint(2, 20))
         cells = ["", "7", "-12", "2.5", "belum ada", *TEXTS[2:]]
