@@ -173,6 +173,7 @@ def _seed_centres(cells: np.ndarray, weights: np.ndarray, count: int, random: np
     while len(chosen) < count:
         trials = random.choice(len(cells), 2 + int(math.log(count)), p=weights * gaps / (weights @ gaps))
         trial_gaps = np.minimum(gaps, ((cells - cells[trials, None]) ** 2).sum(axis=2))
+        # Single precision keeps the last digits of the cell sums from deciding between equally good trials.
         winner = (trial_gaps @ weights).astype(np.float32).argmin()
         chosen.append(trials[winner])
         gaps = trial_gaps[winner]

@@ -5,8 +5,8 @@ from functools import partial
 from typing import Self
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from regionrisk.functions.numbers import finite
 from regionrisk.operators.joins import merge_sources
 from regionrisk.operators.shape import columns_first
 from regionrisk.plans import facts, weather
@@ -77,6 +77,6 @@ def master_panel(clean: CleanTables, *further_sources: DataFrame) -> DataFrame:
     ``further_sources`` have one row per code and year; their columns come last.
     """
     yearly = [clean.floods, weather.yearly(clean.weather_months), clean.impact, *further_sources]
-    regions = clean.regions.withColumns({axis: finite(axis) for axis in ("latitude", "longitude")})
+    regions = clean.regions.withColumns({axis: F.nanvl(axis, F.lit(None)) for axis in ("latitude", "longitude")})
     panel = merge_sources(yearly, REGION_YEAR).join(clean.waste, REGION_YEAR, "full").join(regions, CODE, "left")
     return columns_first(panel, MASTER_PANEL.schema)

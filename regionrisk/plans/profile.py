@@ -30,6 +30,8 @@ from regionrisk.sources.table_files import Shape, write_tables
 
 PROFILE_FOLDER = "profile"
 TOP_REGIONS = 15
+
+# The panel columns whose distributions, and whose correlations, are charted.
 MAIN_IMPACTS = ("total_terdampak", "pengungsi", "rumah_terendam")
 CORRELATED_COLUMNS = (FLOODS, *MAIN_IMPACTS, "korban_meninggal", "rusak_berat")
 

@@ -37,8 +37,7 @@ def model_columns(panel: DataFrame) -> DataFrame:
     """The identity columns and features of a panel, however it was stored; non-numbers are null."""
     panel = require_columns(with_defaults(panel, {UNIT: F.expr("string(NULL)")}), MODEL_INPUT_SCHEMA)
     typed = conform(panel.selectExpr(*MODEL_INPUT_SCHEMA), MODEL_INPUT_SCHEMA)
-    numbers = {name: finite(name) for name, kind in MODEL_INPUT_SCHEMA.items() if kind == "double"}
-    return typed.withColumns(numbers)
+    return typed.withColumns({name: finite(name) for name in FEATURES if MODEL_INPUT_SCHEMA[name] == "double"})
 
 
 def model_input(panel: DataFrame, years: tuple[int, int] = MODEL_YEARS) -> DataFrame:

@@ -22,6 +22,7 @@ REGION_YEAR = [CODE, YEAR]
 # Waste reported in two units gives a region-year two panel rows.
 PANEL_KEY = [CODE, YEAR, UNIT]
 
+# The measures of the monthly and yearly weather tables.
 WEATHER_MEASURES = {
     "precipitation_sum_mm": "double",
     "rain_sum_mm": "double",

@@ -19,8 +19,10 @@ from regionrisk.runtime import materialize, small_table
 from regionrisk.sources.filesystem import Location
 from regionrisk.sources.schemas import RAW_TABLES
 
-# Characters that would leave the folder, break a Hadoop path or hide the file; they are percent-encoded on disk.
-_UNSAFE_IN_NAME = re.compile(r"^[._]|[%/\\:\x00-\x1f]")
+# Percent-encoded on disk: characters that would leave the folder, break a Hadoop path or hide the file, and those
+# beyond ASCII, because a JVM without a UTF-8 locale silently passes over such files.
+_UNSAFE = re.compile(r"^[._]|[%/\\:\x00-\x1f]")
+_BEYOND_ASCII = re.compile(r"[^\x00-\x7f]")
 
 
 def land_documents(documents: DataFrame, folder: str) -> DataFrame:
@@ -36,10 +38,7 @@ def land_documents(documents: DataFrame, folder: str) -> DataFrame:
         for batch in batches:
             for name, document in zip(batch["file_name"], batch["document"]):
                 if document.is_valid:
-                    draft = f"{root}/.{uuid.uuid4().hex}.tmp"
-                    with files.open_output_stream(draft) as stream:
-                        stream.write(document.as_buffer())
-                    files.move(draft, f"{root}/{_name_on_disk(name.as_py())}")
+                    _put(files, root, name.as_py(), document.as_buffer())
             yield batch.drop_columns("document")
 
     return materialize(documents.mapInArrow(land, documents.drop("document").schema))
@@ -76,8 +75,19 @@ def scan_documents(reader: DataFrameReader | DataStreamReader, folder: str, sche
     )
 
 
-def _name_on_disk(file_name: str) -> str:
-    return _UNSAFE_IN_NAME.sub(lambda unsafe: f"%{ord(unsafe.group()):02X}", file_name)
+def _put(files: fs.FileSystem, root: str, file_name: str, content: pa.Buffer) -> None:
+    name = _UNSAFE.sub(_percent_encoded, file_name)
+    # A file that another tool landed under its accented name is replaced, not doubled.
+    if not name.isascii() and not files.get_file_info(f"{root}/{name}").is_file:
+        name = _BEYOND_ASCII.sub(_percent_encoded, name)
+    draft = f"{root}/.{uuid.uuid4().hex}.tmp"
+    with files.open_output_stream(draft) as stream:
+        stream.write(content)
+    files.move(draft, f"{root}/{name}")
+
+
+def _percent_encoded(match: re.Match) -> str:
+    return "".join(f"%{byte:02X}" for byte in match.group().encode())
 
 
 def _file_name() -> Column:

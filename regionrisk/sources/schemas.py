@@ -2,6 +2,7 @@
 
 from regionrisk.functions.sql_text import Schema
 
+# The variables requested from the weather API: five by day, one by hour.
 DAILY_MEASURES = (
     "precipitation_sum",
     "rain_sum",
@@ -11,6 +12,7 @@ DAILY_MEASURES = (
 )
 SOIL_MOISTURE = "soil_moisture_0_to_7cm"
 
+# The losses that a disaster report counts: people, houses and public facilities.
 CASUALTIES = ("meninggal", "hilang", "luka_sakit", "menderita_mengungsi")
 HOUSE_DAMAGE = ("rumah_rusak_berat", "rumah_rusak_sedang", "rumah_rusak_ringan", "rumah_terendam")
 FACILITY_DAMAGE = (

@@ -31,8 +31,8 @@ def scripted_api(requests, waits):
     return LiveWeatherApi("https://weather.example/archive", Client(2, get, waits.add))
 
 
-def recorded_api(spark, rows=None):
-    return RecordedWeatherApi(frame_of(spark, "weather_responses", weather_responses() if rows is None else rows))
+def recorded_api(spark):
+    return RecordedWeatherApi(frame_of(spark, "weather_responses", weather_responses()))
 
 
 def test_live_download_matches_its_replay_and_a_restart_asks_only_for_the_rest(spark, tmp_path):
@@ -68,6 +68,16 @@ def test_force_replaces_documents_but_a_failure_does_not(spark, tmp_path):
     assert json.loads(failing.read_text()) == {"earlier": True}
 
 
+def test_names_on_disk_are_ascii_unless_an_accented_file_is_replaced(spark, tmp_path):
+    regions = frame_of(spark, "region_master", [region(code, "ÉLOK", latitude=-2.0) for code in ("0701", "0702")])
+    folder = tmp_path / "weather_docs"
+    folder.mkdir()
+    (folder / "0702_élok.json").write_text("{}")
+    ingest_weather(regions, recorded_api(spark), str(folder), force=True)
+    assert sorted(path.name for path in folder.iterdir()) == ["0701_%C3%A9lok.json", "0702_élok.json"]
+    assert ("0701_élok.json",) in tuples(RawTables(spark, str(tmp_path))["weather_docs"], "file_name")
+
+
 def test_no_region_name_leads_out_of_the_landing_folder(spark, tmp_path):
     regions = frame_of(spark, "region_master", [region("../up", "A:B", latitude=-2.0)])
     ingest_weather(regions, recorded_api(spark), f"{tmp_path}/weather_docs")
