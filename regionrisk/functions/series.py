@@ -1,16 +1,18 @@
 """Expressions over time series stored as parallel lists. Times are local wall-clock text and never shifted.
 
-Two of them work on whole Arrow batches of lists. They are the only Python on the way from raw tables to the panel.
+``day_runs`` and ``daily_means`` work on whole Arrow batches, and are the only Python on the way from the raw tables
+to the panel. Both answer in a compact form that built-in functions then expand, because a worker that sends back
+tens of megabytes while its next input is queued can stall its TCP connection for good.
 """
 
 from collections.abc import Sequence
 from datetime import date
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DateType, DoubleType
 
 DAY_LENGTH = len("yyyy-MM-dd")
 MINUTE_LENGTH = len("yyyy-MM-ddTHH:mm")
@@ -28,63 +30,80 @@ def finite_at(values: str, position: str) -> Column:
     return F.expr(f"if(abs({number}) < double('inf'), {number}, NULL) AS {values}")
 
 
-def iso_days(days: Column | str) -> Column:
-    """A list of texts as dates; an entry that is not exactly a valid yyyy-MM-dd gives null.
+def day_runs(texts: Column | str) -> Column:
+    """A list of yyyy-MM-dd texts as runs of consecutive days, each with its ``first`` and ``last`` day.
 
-    Millions of entries share a few thousand texts, and each is parsed once per batch. Spark's cast is too lenient,
-    and checking every entry on top of it costs about a third of a whole weather roll-up.
+    An entry that is not exactly a valid date is a run of its own, with null days. Millions of entries share a few
+    thousand texts, and each is parsed once per batch; a cast, with the checks that its leniency needs, is far slower.
     """
-    return F.arrow_udf(_iso_days, ArrayType(DateType()))(days)
+    return F.arrow_udf(_day_runs, "array<struct<first: date, last: date>>")(texts)
 
 
-def daily_means(days: Column | str, times: Column | str, readings: Column | str) -> Column:
-    """For each entry of ``days``, the mean of the same row's finite ``readings`` whose time falls on that day.
+def days_of(runs: str) -> Column:
+    """The result of ``day_runs`` as one date, or null, for each of the original texts."""
+    return F.expr(f"flatten(transform({runs}, run -> coalesce(sequence(run.first, run.last), array(date(NULL)))))")
+
+
+def daily_means(times: Column | str, readings: Column | str) -> Column:
+    """The mean of a row's finite ``readings`` on each day that has any, as a list in order of time.
 
     ``times`` (yyyy-MM-ddTHH:mm) and ``readings`` are parallel lists in any order; a reading with a malformed time
-    is ignored. A row already holds both of its series, so matching them in place spares the join that would
-    otherwise shuffle every day of every document. Spark has no grouped aggregate over a list.
+    is ignored. An entry has the ``day``, its ``mean`` and the number of days ``skipped`` since the entry before.
+    Spark has no grouped aggregate over a list, and exploding it would need a join that shuffles every day.
     """
-    return F.arrow_udf(_daily_means, ArrayType(DoubleType()))(days, times, readings)
-
+    return F.arrow_udf(_daily_means, "array<struct<day: date, skipped: int, mean: double>>")(times, readings)
 
-def _iso_days(days: pa.Array) -> pa.Array:
-    def parsed(text: str) -> date | None:
-        try:
-            day = date.fromisoformat(text)
-        except ValueError:
-            return None
-        return day if day.isoformat() == text else None
 
-    texts = days.flatten().dictionary_encode()
-    dates = pa.array(map(parsed, texts.dictionary.to_pylist()), pa.date32())
-    return _shaped_like(days, dates.take(texts.indices))
+def day_by_day(means: str) -> Column:
+    """The result of ``daily_means`` with one value for every day from its first, so that a day is found by position."""
+    return F.expr(f"flatten(transform({means}, m -> concat(array_repeat(double(NULL), m.skipped), array(m.mean))))")
 
 
-def _daily_means(days: pa.Array, times: pa.Array, readings: pa.Array) -> pa.Array:
-    day_names = days.flatten().cast(pa.large_binary()).dictionary_encode()
+def _day_runs(texts: pa.Array) -> pa.Array:
+    days = _parse_days(texts.flatten().cast(pa.large_binary())).to_numpy(zero_copy_only=False)
+    rows = pc.list_parent_indices(texts).to_numpy()
+    opens_run = np.ones(len(days), bool)
+    opens_run[1:] = (np.diff(days) != np.timedelta64(1, "D")) | (rows[1:] != rows[:-1])
+    closes_run = np.roll(opens_run, -1)
+    return _lists_by_row(len(texts), rows[opens_run], first=days[opens_run], last=days[closes_run])
 
-    def slot(row: pa.Array, day_no: pa.Array) -> pa.Array:
-        return pc.add(pc.multiply(row.cast(pa.int64()), len(day_names.dictionary)), day_no)
 
+def _daily_means(times: pa.Array, readings: pa.Array) -> pa.Array:
     paired_rows = pc.indices_nonzero(pc.equal(pc.list_value_length(times), pc.list_value_length(readings)))
-    times = times.take(paired_rows)
-    stamps = times.flatten().cast(pa.large_binary())
+    paired_times = times.take(paired_rows)
+    stamps = paired_times.flatten().cast(pa.large_binary())
     values = readings.take(paired_rows).flatten()
 
+    days = _parse_days(pc.binary_slice(stamps, 0, DAY_LENGTH))
     clock_times = pa.array([b"T%02d:%02d" % divmod(minute, 60) for minute in range(24 * 60)], pa.large_binary())
     on_the_clock = pc.is_in(pc.binary_slice(stamps, DAY_LENGTH, MINUTE_LENGTH + 1), clock_times)
-    day_no = pc.index_in(pc.binary_slice(stamps, 0, DAY_LENGTH), day_names.dictionary)
     means = (
-        pa.table({"slot": slot(paired_rows.take(pc.list_parent_indices(times)), day_no), "value": values})
-        .filter(pc.and_(on_the_clock, pc.is_finite(values)))
-        .group_by("slot", use_threads=False)
+        pa.table({"row": paired_rows.take(pc.list_parent_indices(paired_times)), "day": days, "value": values})
+        .filter(pc.and_(pc.and_(days.is_valid(), on_the_clock), pc.is_finite(values)))
+        .group_by(["row", "day"], use_threads=False)
         .aggregate([("value", "mean")])
+        .sort_by([("row", "ascending"), ("day", "ascending")])
     )
 
-    day_slots = slot(pc.list_parent_indices(days), day_names.indices)
-    matches = pc.index_in(day_slots, means["slot"].combine_chunks(), skip_nulls=True)
-    return _shaped_like(days, means["value_mean"].combine_chunks().take(matches))
+    row, day, mean = (means[name].to_numpy() for name in ("row", "day", "value_mean"))
+    skipped = np.zeros(len(row), np.int32)
+    skipped[1:] = np.where(row[1:] == row[:-1], np.diff(day).astype(np.int32) - 1, 0)
+    return _lists_by_row(len(times), row, day=day, skipped=skipped, mean=mean)
+
+
+def _parse_days(texts: pa.Array) -> pa.Array:
+    def parsed(text: bytes) -> date | None:
+        try:
+            day = date.fromisoformat(text.decode())
+        except ValueError:
+            return None
+        return day if day.isoformat().encode() == text else None
+
+    distinct = texts.dictionary_encode()
+    return pa.array(map(parsed, distinct.dictionary.to_pylist()), pa.date32()).take(distinct.indices)
 
 
-def _shaped_like(lists: pa.Array, entries: pa.Array) -> pa.Array:
-    return pa.ListArray.from_arrays(pc.subtract(lists.offsets, lists.offsets[0]), entries)
+def _lists_by_row(row_count: int, rows: np.ndarray, **fields: np.ndarray) -> pa.Array:
+    """One list of structs per row, from entries that are in the order of their ``rows``."""
+    entries = pa.StructArray.from_arrays(list(fields.values()), list(fields))
+    return pa.ListArray.from_arrays(np.searchsorted(rows, np.arange(row_count + 1)), entries)

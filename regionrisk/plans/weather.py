@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from regionrisk.functions.aggregates import maximum, mean, total
-from regionrisk.functions.series import daily_means, finite_at, iso_days, same_length
+from regionrisk.functions.series import daily_means, day_by_day, day_runs, days_of, finite_at, same_length
 from regionrisk.operators.screening import Rules, accepted
 from regionrisk.operators.shape import spread
 from regionrisk.plans.tables import CODE, DAY, MONTH, NAME, REGION_YEAR, YEAR
@@ -33,17 +33,22 @@ def daily(documents: DataFrame, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
 
     Documents that repeat or overlap each give their rows. ``keep`` names the document columns to carry along.
     """
-    series = accepted(spread(documents, "doc_id"), document_rules()).select(
+    compact = accepted(spread(documents, "doc_id"), document_rules()).withColumns(
+        {"runs": day_runs("daily.time"), "soil": daily_means("hourly.time", f"hourly.{SOIL_MOISTURE}")}
+    )
+    series = compact.select(
         *keep,
         "metadata_wilayah.*",
         "daily.*",
-        iso_days("daily.time").alias("dates"),
-        daily_means("daily.time", "hourly.time", f"hourly.{SOIL_MOISTURE}").alias(SOIL_MOISTURE),
+        days_of("runs").alias("dates"),
+        day_by_day("soil").alias(SOIL_MOISTURE),
+        F.expr("get(soil, 0).day AS first_soil_day"),
     )
     # Values are looked up by position and not zipped, so that Spark can skip the lists that a query does not use.
     days = series.selectExpr("*", f"posexplode_outer(dates) AS (entry_no, {DAY})").where(f"{DAY} IS NOT NULL")
-    values = [finite_at(name, "entry_no") for name in (*DAILY_MEASURES, SOIL_MOISTURE)]
-    return days.select(*keep, "entry_no", CODE, NAME, DAY, *values)
+    measures = [finite_at(name, "entry_no") for name in DAILY_MEASURES]
+    soil = finite_at(SOIL_MOISTURE, f"datediff({DAY}, first_soil_day)")
+    return days.select(*keep, "entry_no", CODE, NAME, DAY, *measures, soil)
 
 
 def monthly(days: DataFrame) -> DataFrame:
