@@ -150,6 +150,14 @@ def test_a_restart_skips_finished_stages_and_repeats_a_half_written_one(
     assert_same_rows(tables.YEARLY_TIERS.read(spark, output), tables.YEARLY_TIERS.read(spark, published))
 
 
+def test_a_restart_trusts_neither_failed_checks_nor_another_input(spark, odd_folder, published, tmp_path):
+    output = str(shutil.copytree(published, tmp_path / "output"))
+    with pytest.raises(CheckFailed):
+        refresh(RawTables(spark, odd_folder), output, strict=True)
+    with pytest.raises(FileNotFoundError, match="flood_counts"):
+        refresh(RawTables(spark, str(tmp_path / "elsewhere")), output)
+
+
 def test_any_query_can_be_written_by_name(spark, odd_folder, tmp_path):
     cli.main(["query", "top_flood_regions", "--input", odd_folder, "--output", str(tmp_path)])
     written = spark.read.parquet(f"{tmp_path}/top_flood_regions")
