@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regionrisk.functions.sql_text import ddl
+from regionrisk.operators.joins import MAX_BROADCAST_GROUPS
 from regionrisk.operators.shape import union_by_name
-from regionrisk.runtime import small_table
+from regionrisk.runtime import materialize_counted, small_table
 from regionrisk.sources.filesystem import CommitLog, Location
 from regionrisk.sources.table_files import READ_OPTIONS, WRITE_OPTIONS
 
@@ -30,24 +31,29 @@ YEAR_SLOTS = 100
 
 @dataclass(frozen=True)
 class Layout:
-    """Rows go to one of ``partitions`` folders by ``key``, a whole-number SQL expression that is never null."""
+    """Rows go to one of ``partitions`` folders by ``key``, a whole-number SQL expression.
+
+    Within a partition, a merge looks only at the rows of each changed ``entity``. Neither value may be null.
+    """
 
     key: str
     partitions: int
+    entity: str
     file_format: str = "parquet"
 
     @classmethod
     def by_entity(cls, spark: SparkSession, entity: str, file_format: str = "parquet") -> Self:
         """Hash buckets, each of which holds all rows of its entities."""
         fewest, most = ENTITY_BUCKETS
-        return cls(f"xxhash64({entity})", min(max(spark.sparkContext.defaultParallelism, fewest), most), file_format)
+        buckets = min(max(spark.sparkContext.defaultParallelism, fewest), most)
+        return cls(f"xxhash64({entity})", buckets, entity, file_format)
 
     @classmethod
     def by_year(cls, spark: SparkSession, year: str, entity: str) -> Self:
         """Years, split into buckets of entities: fresh data touches one year, and a back-fill few buckets."""
         fewest, most = BUCKETS_PER_YEAR
         buckets = min(max(spark.sparkContext.defaultParallelism // CORES_PER_YEARLY_BUCKET, fewest), most)
-        return cls(f"bigint({year}) * {buckets} + pmod(xxhash64({entity}), {buckets})", YEAR_SLOTS * buckets)
+        return cls(f"bigint({year}) * {buckets} + pmod(xxhash64({entity}), {buckets})", YEAR_SLOTS * buckets, entity)
 
     @property
     def partition(self) -> str:
@@ -77,8 +83,13 @@ class StoredTable:
         resolve: Callable[[DataFrame], DataFrame],
         layout: Layout,
         batch_id: str | None = None,
+        max_broadcast: int = MAX_BROADCAST_GROUPS,
     ) -> bool:
-        """Replace the touched partitions by ``resolve`` of their stored rows together with ``changes``.
+        """Replace the changed entities' stored rows by ``resolve`` of those rows together with ``changes``.
+
+        ``resolve`` must treat each entity of a partition on its own. While the list of changed entities is small
+        enough to broadcast, the other rows of their partitions are copied without a shuffle; beyond that, all rows
+        of those partitions are resolved.
 
         The first merge creates the table and fixes its layout. Later ones read ``changes`` twice. A merge whose
         ``batch_id`` has been committed before does nothing and returns False.
@@ -89,16 +100,22 @@ class StoredTable:
             return False
 
         layout, folders = Layout(**state["layout"]), dict(state["folders"])
+        copied = []
         if folders:
-            touched = {str(row[0]) for row in changes.selectExpr(layout.partition).distinct().collect()}
-            replaced = [folders.pop(partition) for partition in touched & folders.keys()]
-            changes = union_by_name([self._read(state, replaced), changes])
+            scope = [_PARTITION, layout.entity]
+            changed, changed_count = materialize_counted(_placed(changes, layout).select(scope).distinct())
+            touched = {str(row[0]) for row in changed.select(_PARTITION).distinct().collect()}
+            stored = _placed(self._read(state, [folders.pop(part) for part in touched & folders.keys()]), layout)
+            if changed_count <= max_broadcast:
+                copied = [stored.join(F.broadcast(changed), scope, "left_anti")]
+                stored = stored.join(F.broadcast(changed), scope, "left_semi")
+            changes = union_by_name([stored.select(*state["schema"]), changes])
         merged = resolve(changes)
         log.append(
             {
                 "layout": state["layout"],
                 "schema": dict(merged.dtypes),
-                "folders": folders | self._write(merged, layout),
+                "folders": folders | self._write(merged, copied, layout),
                 "batches": state["batches"] + ([] if batch_id is None else [batch_id]),
             }
         )
@@ -116,11 +133,15 @@ class StoredTable:
             return small_table(self.spark, [], ddl(state["schema"]))
         return self.spark.read.options(**READ_OPTIONS[file_format]).load(paths, file_format, ddl(state["schema"]))
 
-    def _write(self, rows: DataFrame, layout: Layout) -> dict[str, str]:
+    def _write(self, merged: DataFrame, copied: list[DataFrame], layout: Layout) -> dict[str, str]:
         folder = f"data/{uuid.uuid4().hex}"
         # Rebalancing gives files of an even size: it merges small partitions and splits a hot one.
-        placed = rows.withColumn(_PARTITION, F.expr(layout.partition)).hint("rebalance", _PARTITION)
-        writer = placed.write.options(**WRITE_OPTIONS[layout.file_format]).partitionBy(_PARTITION)
+        rows = union_by_name([_placed(merged, layout).hint("rebalance", _PARTITION), *copied])
+        writer = rows.write.options(**WRITE_OPTIONS[layout.file_format]).partitionBy(_PARTITION)
         writer.save(f"{self.path}/{folder}", layout.file_format)
         names = Location(self.spark, f"{self.path}/{folder}").names(f"{_PARTITION}=*")
         return {name.partition("=")[2]: f"{folder}/{name}" for name in names}
+
+
+def _placed(rows: DataFrame, layout: Layout) -> DataFrame:
+    return rows.withColumn(_PARTITION, F.expr(layout.partition))

@@ -112,15 +112,17 @@ def test_the_stored_exports_parse_like_pythons_csv_module(spark, medium_folder):
     assert_same_rows(ingest.impact_csv_scan(spark, medium_folder), expected)
 
 
-def upsert(table, rows, batch_id=None, resolve=lambda rows: latest_versions(rows, ["key"], ["version"])):
-    return table.merge(small_table(table.spark, rows, "key int, version int"), resolve, Layout("key", 4), batch_id)
+def upsert(table, rows, batch_id=None, resolve=lambda rows: latest_versions(rows, ["key"], ["version"]), **options):
+    changes = small_table(table.spark, rows, "key int, version int")
+    return table.merge(changes, resolve, Layout("key", 4, "key"), batch_id, **options)
 
 
-def test_a_merge_rewrites_only_the_partitions_it_touches(spark, tmp_path):
+@pytest.mark.parametrize("max_broadcast", [100, 1])
+def test_a_merge_rewrites_only_the_partitions_it_touches(spark, tmp_path, max_broadcast):
     table = StoredTable(spark, str(tmp_path))
     upsert(table, [(1, 1), (2, 1), (6, 1)])
     before = set(table.current_folders())
-    upsert(table, [(2, 2), (-1, 2)])
+    upsert(table, [(2, 2), (-1, 2)], max_broadcast=max_broadcast)
     assert tuples(table.read()) == [(-1, 2), (1, 1), (2, 2), (6, 1)]
     assert [Path(folder).name for folder in before & set(table.current_folders())] == ["part=1"]
 
