@@ -11,7 +11,7 @@ CONTENT, BOILERPLATE = 0, 1
 PRIOR_WEIGHTS = {
     "bias": -3.0,
     "symbol_characters": 6.0,
-    "words_with_symbols": 6.0,
+    "words_with_symbols": 10.0,
     "digit_characters": 3.0,
     "upper_case_words": 4.0,
     "words_like_the_one_before": 8.0,
