@@ -7,8 +7,6 @@ from pyspark.sql import functions as F
 
 from regionrisk.functions.sql_text import double_literal, quoted
 
-GRID_STEPS_PER_UNIT = 1e6
-
 
 def dot(features: Sequence[str], weights: Sequence[float]) -> Column:
     """The weighted sum of the feature columns."""
@@ -29,14 +27,3 @@ def nearest(features: Sequence[str], points: Sequence[Sequence[float]]) -> Colum
         for index, point in enumerate(points)
     ]
     return F.array_min(F.array(*options))
-
-
-def on_grid(features: Sequence[str]) -> list[Column]:
-    """The features snapped to a fine grid, which hides the last-digit noise of distributed sums."""
-    steps = double_literal(GRID_STEPS_PER_UNIT)
-    return [F.expr(f"rint({quoted(name)} * {steps}) / {steps} + 0D AS {quoted(name)}") for name in features]
-
-
-def hashed_uniform(columns: Sequence[Column | str], seed: int) -> Column:
-    """A number in (0, 1) that looks random but depends only on the values, so retries and reruns agree."""
-    return (F.shiftrightunsigned(F.xxhash64(F.lit(seed), *columns), 12) + 0.5) / float(2**52)

@@ -3,12 +3,14 @@
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 MAX_COLLECTED_PARTIALS = 128
+GRID_STEPS_PER_UNIT = 1e6
 
 _SCHEMA = "numbers binary"
 
@@ -22,18 +24,23 @@ class Blocks:
     partitions: int
 
     def total(
-        self, summarise: Callable[[np.ndarray], np.ndarray], max_partials: int = MAX_COLLECTED_PARTIALS
-    ) -> np.ndarray:
-        """The sum over all matrices of ``summarise``, which gives an array of a fixed size, flattened.
-
-        Each task adds up its own matrices. Beyond ``max_partials`` tasks, a second stage adds up their sums, so
-        what is collected does not grow with the data.
+        self,
+        summarise: Callable[[np.ndarray], np.ndarray],
+        max_partials: int = MAX_COLLECTED_PARTIALS,
+        add: Callable[[np.ndarray, np.ndarray], np.ndarray] = np.add,
+    ) -> np.ndarray | None:
+        """The sum over all matrices of ``summarise``, which gives an array of a fixed size; None without rows.
+
+        The arrays are flattened, and ``add`` may combine them in any way that does not depend on their order. Each
+        task adds up its own matrices. Beyond ``max_partials`` tasks, a second stage adds up their sums, so what is
+        collected does not grow with the data.
         """
         width = self.width
-        partials = _sum_per_task(self.frame, lambda numbers: summarise(numbers.reshape(-1, width)))
+        partials = _sum_per_task(self.frame, lambda numbers: summarise(numbers.reshape(-1, width)).ravel(), add)
         if self.partitions > max_partials:
-            partials = _sum_per_task(partials.repartition(max_partials), lambda numbers: numbers)
-        return sum(np.frombuffer(row.numbers) for row in partials.collect())
+            partials = _sum_per_task(partials.repartition(max_partials), lambda numbers: numbers, add)
+        sums = [np.frombuffer(row.numbers) for row in partials.collect()]
+        return reduce(add, sums) if sums else None
 
 
 @contextmanager
@@ -52,11 +59,35 @@ def packed(points: DataFrame, features: Sequence[str]) -> Iterator[Blocks]:
         frame.unpersist()
 
 
-def _sum_per_task(frame: DataFrame, term: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
+def on_grid(rows: np.ndarray) -> np.ndarray:
+    """The rows snapped to a fine grid, which hides the last-digit noise of distributed sums."""
+    return np.rint(rows * GRID_STEPS_PER_UNIT) / GRID_STEPS_PER_UNIT + 0.0
+
+
+def race_times(rows: np.ndarray, seeds: Sequence[int]) -> np.ndarray:
+    """An exponentially distributed time for each seed and row, which depends only on the seed and the row's values.
+
+    If the times are divided by weights, the earliest row is a draw in proportion to its weight. Tasks can hold such a
+    race among their own rows, and the winner is the same however the rows are ordered, partitioned or retried.
+    """
+    hashes = reduce(lambda mixed, bits: _scrambled(mixed + bits), rows.view(np.uint64).T, np.uint64(0))
+    drawn = _scrambled(hashes + _scrambled(np.array(seeds, np.uint64))[:, None])
+    return -np.log(((drawn >> np.uint64(12)) + 0.5) / 2**52)
+
+
+def _scrambled(values: np.ndarray) -> np.ndarray:
+    """The finaliser of SplitMix64."""
+    mixed = values + np.uint64(0x9E3779B97F4A7C15)
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        mixed = (mixed ^ mixed >> np.uint64(shift)) * np.uint64(factor)
+    return mixed ^ mixed >> np.uint64(31)
+
+
+def _sum_per_task(frame: DataFrame, term: Callable[[np.ndarray], np.ndarray], add: Callable) -> DataFrame:
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         terms = (term(np.frombuffer(cell.as_py())) for batch in batches for cell in batch["numbers"])
         if (first := next(terms, None)) is not None:
-            yield _as_batch(sum(terms, first))
+            yield _as_batch(reduce(add, terms, first))
 
     return frame.mapInArrow(add_up, frame.schema)
 

@@ -1,18 +1,18 @@
 """How compact and separate groupings of points are, measured from their group means in two passes."""
 
-from collections import defaultdict
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-import numpy as np
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from regionrisk.functions.sql_text import quoted
 from regionrisk.operators.joins import attach_group_stats
-from regionrisk.runtime import collect_bounded
+from regionrisk.runtime import materialize_counted
 
-MAX_GROUPS = 1_000
+GROUP = ("grouping", "label")
+MEANS_PER_BLOCK = 1_024
 
 # Between scaled features, a distance this small is what is left of 0 after averaging equal numbers.
 NO_DISTANCE = 1e-12
@@ -40,36 +40,57 @@ def by_grouping(points: DataFrame, features: Sequence[str], groupings: Sequence[
     return points.selectExpr(f"posexplode(array({labels})) AS (grouping, label)", *map(quoted, features))
 
 
+def group_block(blocks: int) -> Column:
+    """The number of a group's block, if the groups are dealt into so many."""
+    return F.pmod(F.xxhash64(*GROUP), F.lit(blocks))
+
+
 def measure_quality(points: DataFrame, features: Sequence[str], groupings: Sequence[str]) -> dict[str, Quality]:
     """The ``Quality`` of each grouping, a column of non-null labels. All groupings share the same two passes."""
-    keys = ["grouping", "label"]
     members = by_grouping(points, features, groupings)
     centre = ", ".join(f"avg({quoted(name)})" for name in features)
-    centres = members.groupBy(*keys).agg(F.expr("count(*) AS size"), F.expr(f"array({centre}) AS centre"))
+    centres = members.groupBy(*GROUP).agg(F.expr("count(*) AS size"), F.expr(f"array({centre}) AS centre"))
     squared = " + ".join(f"power({quoted(name)} - centre[{axis}], 2)" for axis, name in enumerate(features))
-    spreads = (
-        attach_group_stats(members, centres, keys, "size")
-        .groupBy(*keys, "size", "centre")
+    groups = (
+        attach_group_stats(members, centres, GROUP, "size")
+        .groupBy(*GROUP, "size", "centre")
         .agg(F.expr(f"sum({squared}) AS squares"), F.expr(f"avg(sqrt({squared})) AS radius"))
     )
-    groups = defaultdict(list)
-    for group in collect_bounded(spreads, MAX_GROUPS, "groups to compare"):
-        groups[group.grouping].append(group)
-    return {name: _quality(groups[index]) for index, name in enumerate(groupings)}
+    sums = _with_separation(groups, len(features)).groupBy("grouping").agg(
+        F.sum("size"),
+        F.count("*"),
+        F.expr(f"sum(IF(radius > {NO_DISTANCE}, squares, 0))"),
+        F.expr("sum(size * squared_gaps) / (2 * sum(size))"),
+        F.avg("overlap"),
+    )
+    found = {grouping: _quality(*values) for grouping, *values in sums.collect()}
+    return {name: found.get(index, Quality(0, 0, 0.0, None, None)) for index, name in enumerate(groupings)}
+
+
+def _with_separation(groups: DataFrame, width: int) -> DataFrame:
+    """Add each group's worst ``overlap`` with another, and its ``squared_gaps`` to all means, weighted by their sizes.
+
+    A group meets the others a block at a time, so neither the pairs nor all means are ever in one place.
+    """
+    groups, count = materialize_counted(groups)
+    blocks = max(math.ceil(count / MEANS_PER_BLOCK), 1)
+    by_block = groups.groupBy("grouping", group_block(blocks).alias("block"))
+    packed = by_block.agg(F.expr("collect_list(struct(size, centre, radius)) AS others"))
+    gap = "sqrt(" + " + ".join(f"power(centre[{axis}] - other.centre[{axis}], 2)" for axis in range(width)) + ")"
+    overlap = f"IF({gap} > {NO_DISTANCE}, (radius + other.radius) / {gap}, 0)"
+    return (
+        groups.selectExpr("*", f"explode(sequence(0L, {blocks - 1}L)) AS block")
+        .join(packed, ["grouping", "block"])
+        .groupBy(*GROUP, "size", "squares", "radius")
+        .agg(
+            F.expr(f"max(array_max(transform(others, other -> {overlap}))) AS overlap"),
+            F.expr(f"sum(aggregate(others, 0D, (total, other) -> total + other.size * power({gap}, 2))) squared_gaps"),
+        )
+    )
 
 
-def _quality(groups: Sequence[Row]) -> Quality:
-    sizes = np.array([group.size for group in groups], dtype=np.int64)
-    row_count, group_count = int(sizes.sum()), len(groups)
-    within = float(sum(group.squares for group in groups if group.radius > NO_DISTANCE))
+def _quality(row_count: int, group_count: int, within: float, between: float, mean_overlap: float) -> Quality:
     if not is_comparable(row_count, group_count):
         return Quality(row_count, group_count, within, None, None)
-
-    centres = np.array([group.centre for group in groups])
-    between = float(sizes @ ((centres - sizes @ centres / row_count) ** 2).sum(axis=1))
     variance_ratio = (between / (group_count - 1)) / (within / (row_count - group_count)) if within else 1.0
-
-    radii = np.array([group.radius for group in groups])
-    gaps = np.linalg.norm(centres[:, None] - centres, axis=2)
-    overlaps = np.divide(radii[:, None] + radii, gaps, out=np.zeros_like(gaps), where=gaps > NO_DISTANCE)
-    return Quality(row_count, group_count, within, variance_ratio, float(overlaps.max(axis=1).mean()))
+    return Quality(row_count, group_count, within, variance_ratio, mean_overlap)

@@ -3,14 +3,16 @@
 Probes and points are hashed into blocks of bounded size, whatever their group. A task takes a tile, which is one
 block of each, and returns one row of totals per probe.
 
-Both tables have distinct rows of ``point`` (the coordinates), ``slots`` (the numbers of the groups that the point is
-in) and ``weight`` (the number of points that the row stands for).
+Both tables have distinct rows of ``point`` (the coordinates), ``label`` (the point's group) and ``weight`` (the number
+of points that the row stands for).
 """
 
 import math
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -27,14 +29,14 @@ MAX_TILES_PER_TASK = 8
 SLAB_PROBES = 128
 SLAB_POINTS = 256
 
-_IDENTITY = {"point": "array<double>", "slots": "array<int>", "weight": "double"}
+_IDENTITY = {"point": "array<double>", "label": "string", "weight": "double"}
 _TILE = ("probe_block", "point_block")
 
 
 def distance_totals(
-    probes: DataFrame, points: DataFrame, probe_count: float, point_count: int, slot_count: int
+    probes: DataFrame, points: DataFrame, probe_count: int, point_count: int, labels: Sequence[str]
 ) -> DataFrame:
-    """Add to each probe ``totals``, the weighted sum of its distances to the points of each slot.
+    """Add to each probe ``totals``, the weighted sum of its distances to the points of each of ``labels``.
 
     The counts only size the blocks. If ``probes`` is ``points`` itself, each tile also serves as its mirror image,
     which halves the work.
@@ -42,8 +44,8 @@ def distance_totals(
     mirrored = probes is points
     tiles_wanted = TILES_PER_CORE * points.sparkSession.sparkContext.defaultParallelism
     block_rows = min(max(math.sqrt(probe_count * point_count / tiles_wanted), MIN_BLOCK_ROWS), MAX_BLOCK_ROWS)
-    point_blocks = math.ceil(point_count / block_rows)
-    probe_blocks = point_blocks if mirrored else math.ceil(probe_count / block_rows)
+    point_blocks = max(math.ceil(point_count / block_rows), 1)
+    probe_blocks = point_blocks if mirrored else max(math.ceil(probe_count / block_rows), 1)
     tile_count = math.comb(point_blocks + 1, 2) if mirrored else probe_blocks * point_blocks
     # Tiles are small in bytes but slow to compute, so Spark must not merge their partitions by size.
     task_count = max(min(tile_count, tiles_wanted), tile_count // MAX_TILES_PER_TASK)
@@ -51,18 +53,18 @@ def distance_totals(
     def tiled(rows: DataFrame, own: str, own_blocks: int, other: str, other_blocks: int) -> GroupedData:
         copies = rows.selectExpr(
             *_IDENTITY,
-            f"pmod(xxhash64(point, slots), {own_blocks}) AS {own}",
+            f"pmod(xxhash64(point, label), {own_blocks}) AS {own}",
             f"explode(sequence(0L, {other_blocks - 1}L)) AS {other}",
         )
         needed = copies.where("probe_block <= point_block") if mirrored else copies
         return needed.repartition(task_count, *_TILE).groupBy(*_TILE)
 
-    names = [f"total_{slot}" for slot in range(slot_count)]
+    names = [f"total_{slot}" for slot in range(len(labels))]
     schema = StructType.fromDDL(ddl(_IDENTITY | dict.fromkeys(names, "double")))
     arrow_schema = to_arrow_schema(schema)
 
     def measure(tile: tuple[pa.Scalar, ...], probe_rows: pa.Table, point_rows: pa.Table) -> pa.Table:
-        sides = _tile_totals(probe_rows, point_rows, slot_count, both_ways=mirrored and tile[0] != tile[1])
+        sides = _tile_totals(probe_rows, point_rows, labels, both_ways=mirrored and tile[0] != tile[1])
         tables = [
             pa.table([*rows.select(list(_IDENTITY)).columns, *totals.T], schema=arrow_schema)
             for rows, totals in zip((probe_rows, point_rows), sides)
@@ -75,12 +77,14 @@ def distance_totals(
     return probe_side.cogroup(point_side).applyInArrow(measure, schema).groupBy(*_IDENTITY).agg(totals)
 
 
-def _tile_totals(probe_rows: pa.Table, point_rows: pa.Table, slot_count: int, both_ways: bool) -> list[np.ndarray]:
+def _tile_totals(
+    probe_rows: pa.Table, point_rows: pa.Table, labels: Sequence[str], both_ways: bool
+) -> list[np.ndarray]:
     """The probes' totals over the points and, if asked for, the points' totals over the probes."""
     if not len(probe_rows) or not len(point_rows):
         return []
     probes, points = _matrix(probe_rows["point"]), _matrix(point_rows["point"])
-    probe_weights, point_weights = _slot_weights(probe_rows, slot_count), _slot_weights(point_rows, slot_count)
+    probe_weights, point_weights = _label_weights(probe_rows, labels), _label_weights(point_rows, labels)
     probe_totals, point_totals = np.zeros_like(probe_weights), np.zeros_like(point_weights)
 
     # |x - y|^2 = |x|^2 + |y|^2 - 2xy as one matrix product. Shaving the norms makes equal points exactly 0 apart.
@@ -98,10 +102,9 @@ def _tile_totals(probe_rows: pa.Table, point_rows: pa.Table, slot_count: int, bo
     return [probe_totals, point_totals] if both_ways else [probe_totals]
 
 
-def _slot_weights(rows: pa.Table, slot_count: int) -> np.ndarray:
-    weights = np.zeros((len(rows), slot_count))
-    np.put_along_axis(weights, _matrix(rows["slots"]), rows["weight"].to_numpy()[:, None], axis=1)
-    return weights
+def _label_weights(rows: pa.Table, labels: Sequence[str]) -> np.ndarray:
+    slots = pc.index_in(rows["label"], pa.array(labels, pa.string())).fill_null(-1).to_numpy()
+    return (slots[:, None] == np.arange(len(labels))) * rows["weight"].to_numpy()[:, None]
 
 
 def _matrix(lists: pa.ChunkedArray) -> np.ndarray:

@@ -4,11 +4,10 @@ MLlib fits one start at a time and takes no initial centres, so twenty starts fo
 the data thousands of times. Here one pass assigns every row under every unfinished start, and Spark adds up the
 per-cluster sums. Starts that reach the same centres share their work from then on.
 
-Random starts are seeded as in k-means|| (Bahmani et al., 2012): a fixed number of rows is drawn, favouring remote
-ones; all rows are summed into the cells around them; and k-means++ runs on the weighted cell means. That leaves few
-full passes to do. Only centres, cells and their sums ever leave the executors.
+Each start draws its own centres from all rows by k-means++ (Arthur and Vassilvitskii, 2007), again with one pass per
+centre for all starts. Only centres and per-cluster sums ever leave the executors.
 
-Features are scaled, null-free double columns. They are read twice, so materialize them first.
+Features are scaled, null-free double columns.
 """
 
 import math
@@ -21,11 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from regionrisk.functions.sql_text import ddl
-from regionrisk.functions.vectors import hashed_uniform, on_grid, squared_distance
-from regionrisk.operators.blocks import Blocks, packed
+from regionrisk.operators.blocks import Blocks, on_grid, packed, race_times
 
-SEED_CELLS = 256
-MAX_DRAWING_TASKS = 1_024
 COST_DIGITS = 11
 
 # A squared shift this small is the noise of summing in another order: no row has changed its cluster.
@@ -47,6 +43,7 @@ class Clustering:
     """Rows belong to the nearest of ``centres``; the other fields describe exactly that assignment.
 
     ``cost`` is the sum of squared distances to the cluster ``means``. An empty cluster's mean is its centre.
+    ``iterations`` counts how often all rows were assigned.
     """
 
     centres: np.ndarray
@@ -65,19 +62,42 @@ def fit_starts(
     points: DataFrame, features: Sequence[str], cluster_counts: Sequence[int], search: Search = Search()
 ) -> dict[int, list[Clustering]]:
     """Every start for every cluster count. With fewer distinct points than clusters, each point is a cluster."""
-    drawn = _draw_points(points, features, max(SEED_CELLS, 4 * max(cluster_counts)), search.seed)
     with packed(points, features) as blocks:
-        (cells,) = _assign_all(blocks, [drawn])
-        means, weights = cells.means[cells.sizes > 0], cells.sizes[cells.sizes > 0].astype(float)
-        seeds = [
-            _seed_centres(means, weights, min(count, len(means)), np.random.default_rng([search.seed, count, start]))
-            for count in cluster_counts
-            for start in range(search.starts)
-        ]
+        drawn = draw_centres(blocks, max(cluster_counts), search)
+        seeds = [centres[:count] for count in cluster_counts for centres in drawn]
         fits = iter(_iterate(blocks, seeds, search.max_iterations, search.tolerance))
     return {count: [next(fits) for _ in range(search.starts)] for count in cluster_counts}
 
 
+def draw_centres(blocks: Blocks, count: int, search: Search = Search()) -> np.ndarray:
+    """Up to ``count`` distinct points for each start. The first few of them are a start for fewer clusters.
+
+    Each is drawn from all distinct points, in proportion to the squared distance to the start's earlier centres.
+    """
+    centres, shape = np.empty((search.starts, 0, blocks.width)), (search.starts, 1 + blocks.width)
+
+    def earliest(rows: np.ndarray) -> np.ndarray:
+        rows, step = on_grid(rows), centres.shape[1]
+        times = race_times(rows, np.random.default_rng([search.seed, step]).integers(1 << 63, size=search.starts))
+        for start, earlier in enumerate(centres if step else ()):
+            gaps = ((rows - earlier[:, None]) ** 2).sum(axis=2).min(axis=0)
+            times[start] = np.divide(times[start], gaps, out=np.full(len(rows), np.inf), where=gaps > 0)
+        return np.column_stack([times.min(axis=1), rows[times.argmin(axis=1)]])
+
+    def earlier_of(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+        one, other = one.reshape(shape), other.reshape(shape)
+        return np.where(one[:, :1] <= other[:, :1], one, other).ravel()
+
+    for _ in range(count):
+        winners = blocks.total(earliest, add=earlier_of)
+        if winners is None:
+            raise ValueError("There are no rows to cluster")
+        if np.isinf(winners[0]):
+            break
+        centres = np.concatenate([centres, winners.reshape(shape)[:, None, 1:]], axis=1)
+    return centres
+
+
 def best_start(starts: Sequence[Clustering]) -> int:
     """The index of the cheapest start; a tie goes to the earliest."""
     return min(range(len(starts)), key=lambda index: starts[index].cost)
@@ -136,7 +156,7 @@ def _assign_all(blocks: Blocks, centre_sets: list[np.ndarray]) -> list[Clusterin
 
 def _clustering(centres: np.ndarray, totals: np.ndarray) -> Clustering:
     sizes, sums, squares = totals[:, 0], totals[:, 1:-1], totals[:, -1]
-    means = _means(sums, sizes, centres)
+    means = np.divide(sums, sizes[:, None], out=centres.astype(float), where=sizes[:, None] > 0)
     cost = max(math.fsum(squares - (sums * means).sum(axis=1)), 0.0)
     # Without the last digits, starts that found the same clusters tie exactly, in whatever order Spark added up.
     return Clustering(centres, means, sizes.astype(np.int64), float(f"{cost:.{COST_DIGITS}g}"))
@@ -150,38 +170,3 @@ def _closest(rows: np.ndarray, centres: np.ndarray) -> np.ndarray:
 def _membership(rows: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """A centres-by-rows matrix with a 1 at each row's nearest centre."""
     return (_closest(rows, centres) == np.arange(len(centres))[:, None]).astype(float)
-
-
-def _means(sums: np.ndarray, sizes: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return np.divide(sums, sizes[:, None], out=centres.astype(float), where=sizes[:, None] > 0)
-
-
-def _draw_points(points: DataFrame, features: Sequence[str], count: int, seed: int) -> np.ndarray:
-    """Up to ``count`` distinct points, drawn by their values alone, so that order and partitioning do not matter."""
-    remoteness = len(features) + squared_distance(features, np.zeros(len(features)))
-    priority = -F.log(hashed_uniform(features, seed)) / remoteness
-    drawn = points.select(*on_grid(features)).distinct().coalesce(MAX_DRAWING_TASKS).orderBy(priority).take(count)
-    if not drawn:
-        raise ValueError("There are no rows to cluster")
-    return np.array(drawn)
-
-
-def _seed_centres(cells: np.ndarray, weights: np.ndarray, count: int, random: np.random.Generator) -> np.ndarray:
-    """Greedy k-means++ on the weighted cells, settled on them and put in a fixed order."""
-    chosen = [random.choice(len(cells), p=weights / weights.sum())]
-    gaps = ((cells - cells[chosen[0]]) ** 2).sum(axis=1)
-    while len(chosen) < count:
-        trials = random.choice(len(cells), 2 + int(math.log(count)), p=weights * gaps / (weights @ gaps))
-        trial_gaps = np.minimum(gaps, ((cells - cells[trials, None]) ** 2).sum(axis=2))
-        # Single precision keeps the last digits of the cell sums from deciding between equally good trials.
-        winner = (trial_gaps @ weights).astype(np.float32).argmin()
-        chosen.append(trials[winner])
-        gaps = trial_gaps[winner]
-
-    centres = cells[chosen]
-    for _ in range(Search.max_iterations):
-        members = _membership(cells, centres) * weights
-        previous, centres = centres, _means(members @ cells, members.sum(axis=1), centres)
-        if np.array_equal(previous, centres):
-            break
-    return centres[np.argsort(members.argmax(axis=1), kind="stable")]

@@ -3,112 +3,97 @@
 A point's value is (b - a) / max(a, b), where a is its mean distance to the rest of its group and b its smallest
 mean distance to another group. It is 0 for a point alone in its group, or if a and b are both 0.
 
-The points whose value is computed are called probes, and each is measured against every point. With every point as
-a probe the result is exact and the arithmetic quadratic. With a fixed number it is an estimate at linear cost.
+Both methods score every point, and give one row per group: the index of its ``grouping``, its ``label`` as text, its
+``size`` and the mean ``silhouette`` of its points. Any number of groups is taken, a bounded block of them at a time.
 """
 
+import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from regionrisk.functions.labels import lookup
-from regionrisk.functions.vectors import hashed_uniform, on_grid
-from regionrisk.operators.cluster_quality import MAX_GROUPS, by_grouping, is_comparable
+from regionrisk.operators.cluster_quality import GROUP, by_grouping, group_block, is_comparable
 from regionrisk.operators.distance_totals import distance_totals
-from regionrisk.runtime import collect_bounded
+from regionrisk.operators.group_cells import draw_anchors, mean_distances
+from regionrisk.operators.shape import union_by_name
+from regionrisk.runtime import materialize, materialize_counted
 
-# Values lie in [-1, 1], so a mean over this many probes has a standard error of at most 0.01, usually a fifth of it.
-PROBES = 10_000
-MIN_PROBES_PER_GROUP = 100
-PROBE_SEED = 42
+CELLS_PER_GROUP = 128
+GROUPS_PER_BLOCK = 256
 
 
-@dataclass(frozen=True)
-class Silhouette:
-    """A grouping's group sizes and mean values, by label as text. The means are absent where they are undefined."""
+class Silhouette(NamedTuple):
+    """The mean value over all points of a grouping; None unless it ``is_comparable``."""
 
-    sizes: dict[str, int]
-    group_means: dict[str, float]
+    row_count: int
+    group_count: int
+    overall: float | None
 
-    @property
-    def overall(self) -> float | None:
-        """The mean value over all points."""
-        if not self.group_means:
-            return None
-        return sum(size * self.group_means[label] for label, size in self.sizes.items()) / sum(self.sizes.values())
 
-
-def measure_silhouette(
+def estimate_silhouettes(
     points: DataFrame,
     features: Sequence[str],
     groupings: Sequence[str],
-    probes: int | None = PROBES,
-    min_probes_per_group: int = MIN_PROBES_PER_GROUP,
-) -> dict[str, Silhouette]:
-    """The ``Silhouette`` of each grouping, a column of non-null labels; all share the same distances.
+    cells_per_group: int = CELLS_PER_GROUP,
+    groups_per_block: int = GROUPS_PER_BLOCK,
+) -> DataFrame:
+    """Score the points of several groupings, columns of non-null labels, against summaries of the groups.
 
-    About ``probes`` points are measured, and of a small group enough to reach ``min_probes_per_group``. With no more
-    points than that, or with None, every point is measured and the result is exact.
+    Each group is summarised as weighted cells made of all its points (``group_cells``). The cost is linear in the
+    points, none of which is shuffled, and the error is typically a few thousandths.
     """
-    counts = by_grouping(points, [], groupings).groupBy("grouping", "label").agg(F.expr("count(*) AS size"))
-    groups = sorted(collect_bounded(counts, MAX_GROUPS, "groups to compare"))
-    point_count = sum(group.size for group in groups) // len(groupings)
-    rates = [min(1.0, max((probes or point_count) / point_count, min_probes_per_group / g.size)) for g in groups]
-    means = _group_means(points, features, groupings, groups, rates) if groups else {}
-
-    results = {}
-    for index, name in enumerate(groupings):
-        own = {slot: group for slot, group in enumerate(groups) if group.grouping == index}
-        sizes = {group.label: group.size for group in own.values()}
-        defined = is_comparable(point_count, len(sizes))
-        results[name] = Silhouette(sizes, {group.label: means[slot] for slot, group in own.items() if defined})
-    return results
-
-
-def _group_means(
-    points: DataFrame, features: Sequence[str], groupings: Sequence[str], groups: Sequence[Row], rates: list[float]
-) -> dict[int, float]:
-    """The mean value of each group by its slot, which is its position in ``groups``."""
-    point_count = sum(group.size for group in groups) // len(groupings)
-    probe_count = min(point_count, sum(rate * group.size for rate, group in zip(rates, groups)))
-
-    distinct = _distinct_points(points, features, groupings, groups)
-    probes = distinct if min(rates) == 1 else _draw_probes(distinct, rates)
-    totals = distance_totals(probes, distinct, probe_count, point_count, len(groups))
-
-    scored = (
-        totals.withColumns(
-            {"sizes": F.lit([group.size for group in groups]), "owners": F.lit([group.grouping for group in groups])}
-        )
-        .selectExpr("*", "explode(slots) AS slot")
-        .selectExpr(
-            "slot",
-            "weight",
-            "try_divide(totals[slot], sizes[slot] - 1) AS a",
-            "array_min(transform(totals, (t, s) -> if(s != slot AND owners[s] = owners[slot], t / sizes[s], NULL))) b",
+    members = by_grouping(points, features, groupings).selectExpr("*", "1D weight", "double(NULL) a", "double(NULL) b")
+    anchors, group_count = materialize_counted(draw_anchors(members, features, cells_per_group))
+    blocks = math.ceil(group_count / groups_per_block)
+    for block in range(blocks):
+        members = materialize(members) if block else members
+        found = mean_distances(members, features, anchors.where(group_block(blocks) == block).collect())
+        members = members.withColumns({"a": F.coalesce("a", found.own), "b": F.least("b", found.nearest_other)})
+    return _group_means(members)
+
+
+def exact_silhouettes(
+    points: DataFrame, features: Sequence[str], grouping: str, groups_per_block: int = GROUPS_PER_BLOCK
+) -> DataFrame:
+    """Score every point against every other. The arithmetic is quadratic, but no pair becomes a row."""
+    members = by_grouping(points, features, [grouping])
+    # Equal points become one weighted row, so that no number of copies can overfill a tile.
+    merged = members.groupBy("label", *features).agg(F.expr("double(count(*)) AS weight"))
+    distinct = merged.select(F.array(*features).alias("point"), "label", "weight")
+    groups = materialize(members.groupBy(*GROUP).agg(F.expr("count(*) AS size")))
+    group_count, point_count = groups.selectExpr("count(*)", "coalesce(sum(size), 0)").first()
+
+    def against(block: DataFrame) -> DataFrame:
+        sizes = dict(block.select("label", "size").collect())
+        others = distinct if len(sizes) == group_count else distinct.where(F.col("label").isin(*sizes))
+        totals = distance_totals(distinct, others, point_count, sum(sizes.values()), list(sizes))
+        labels, counts = F.lit([*sizes]).cast("array<string>"), F.lit([*sizes.values()]).cast("array<long>")
+        return totals.withColumns({"labels": labels, "sizes": counts}).selectExpr(
+            *distinct.columns,
+            "array_min(transform(totals, (sum, at) -> IF(labels[at] = label, try_divide(sum, sizes[at] - 1), NULL))) a",
+            "array_min(transform(totals, (sum, at) -> IF(labels[at] = label, NULL, sum / sizes[at]))) b",
         )
-    )
-    mean = F.expr("sum(weight * coalesce(try_divide(b - a, greatest(a, b)), 0)) / sum(weight)")
-    return dict(scored.groupBy("slot").agg(mean).collect())
 
+    blocks = max(math.ceil(group_count / groups_per_block), 1)
+    parts = union_by_name(against(groups.where(group_block(blocks) == block)) for block in range(blocks))
+    scored = parts.groupBy(distinct.columns).agg(F.min("a").alias("a"), F.min("b").alias("b"))
+    return _group_means(scored.withColumn("grouping", F.lit(0)))
 
-def _draw_probes(distinct: DataFrame, rates: list[float]) -> DataFrame:
-    """A point is drawn at the highest of its groups' ``rates``, and weighted by the inverse of that chance."""
-    rate = F.array_max(F.transform("slots", lambda slot: F.get(F.lit(rates), slot)))
-    chance = F.least(F.lit(1.0), F.col("weight") * rate)
-    return distinct.where(F.col("draw") < chance).withColumn("weight", F.col("weight") / chance)
 
+def overall_silhouettes(groups: DataFrame, grouping_count: int = 1) -> list[Silhouette]:
+    """The ``Silhouette`` of each grouping in a result of either method."""
+    sums = groups.groupBy("grouping").agg(F.sum("size"), F.count("*"), F.expr("sum(size * silhouette) / sum(size)"))
+    found = {
+        grouping: Silhouette(rows, count, mean if is_comparable(rows, count) else None)
+        for grouping, rows, count, mean in sums.collect()
+    }
+    return [found.get(grouping, Silhouette(0, 0, None)) for grouping in range(grouping_count)]
 
-def _distinct_points(
-    points: DataFrame, features: Sequence[str], groupings: Sequence[str], groups: Sequence[Row]
-) -> DataFrame:
-    """Equal points as one weighted row, so that no number of copies can overfill a block."""
-    slots = [
-        lookup(F.col(name).cast("string"), {g.label: slot for slot, g in enumerate(groups) if g.grouping == index})
-        for index, name in enumerate(groupings)
-    ]
-    merged = points.groupBy(*features, F.array(*slots).alias("slots")).agg(F.expr("double(count(*)) AS weight"))
-    draw = hashed_uniform([*on_grid(features), "slots"], PROBE_SEED)
-    return merged.select(F.array(*features).alias("point"), "slots", "weight", draw.alias("draw"))
+
+def _group_means(scored: DataFrame) -> DataFrame:
+    return scored.groupBy(*GROUP).agg(
+        F.expr("bigint(sum(weight)) AS size"),
+        F.expr("sum(weight * coalesce(try_divide(b - a, greatest(a, b)), 0)) / sum(weight) AS silhouette"),
+    )

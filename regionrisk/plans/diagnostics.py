@@ -2,14 +2,14 @@
 
 from collections.abc import Sequence
 from dataclasses import astuple
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from regionrisk.operators.cluster_quality import measure_quality
 from regionrisk.operators.kmeans import Search, best_start, fit_starts, with_clusters
 from regionrisk.operators.pca import Components, fit_components
-from regionrisk.operators.silhouette import PROBES, measure_silhouette
+from regionrisk.operators.silhouette import estimate_silhouettes, exact_silhouettes, overall_silhouettes
 from regionrisk.plans.scoring import Z_COLUMNS, ScoredPanel, score_panel
 from regionrisk.plans.tables import FEATURES, NAME, PANEL_KEY, SCORE, TIER, YEARLY_TIERS
 from regionrisk.plans.tier_reports import tier_box_stats, tier_z_profile
@@ -32,13 +32,15 @@ def k_sweep(
     fits = fit_starts(scored.rows, Z_COLUMNS, cluster_counts, search)
     best = {f"k{count}": starts[best_start(starts)] for count, starts in fits.items()}
     points = materialize(with_clusters(scored.rows.select(*Z_COLUMNS), Z_COLUMNS, best))
-    measures = [partial(measure, points, Z_COLUMNS, list(best)) for measure in (measure_quality, measure_silhouette)]
+    measures = [
+        lambda: measure_quality(points, Z_COLUMNS, list(best)),
+        lambda: overall_silhouettes(estimate_silhouettes(points, Z_COLUMNS, list(best)), len(best)),
+    ]
     qualities, silhouettes = concurrently(points.sparkSession, measures)
 
     rows = []
-    for count, (name, fit) in zip(cluster_counts, best.items()):
-        quality = qualities[name]
-        values = (quality.wcss, silhouettes[name].overall, quality.calinski_harabasz, quality.davies_bouldin)
+    for count, fit, quality, silhouette in zip(cluster_counts, best.values(), qualities.values(), silhouettes):
+        values = (quality.wcss, silhouette.overall, quality.calinski_harabasz, quality.davies_bouldin)
         rows.append((count, quality.row_count, *(values if len(fit.centres) == count else [None] * len(values))))
     schema = "k int, row_count bigint, wcss double, silhouette double, calinski_harabasz double, davies_bouldin double"
     return small_table(points.sparkSession, rows, schema)
@@ -65,17 +67,20 @@ def quality_table(points: DataFrame, grouping: str) -> DataFrame:
 
 def exact_silhouette_table(points: DataFrame, grouping: str) -> DataFrame:
     """One row with the silhouette of the groups of scored rows, every row measured against every other."""
-    result = measure_silhouette(points, Z_COLUMNS, [grouping], probes=None)[grouping]
-    row = (sum(result.sizes.values()), len(result.sizes), result.overall)
-    return small_table(points.sparkSession, [row], "row_count bigint, group_count int, silhouette double")
+    rows = overall_silhouettes(exact_silhouettes(points, Z_COLUMNS, grouping))
+    return small_table(points.sparkSession, rows, "row_count bigint, group_count int, silhouette double")
 
 
-def group_silhouette_table(points: DataFrame, grouping: str, probes_per_group: int = PROBES) -> DataFrame:
+def group_silhouette_table(points: DataFrame, grouping: str) -> DataFrame:
     """The estimated silhouette of each group of scored rows and of all, at a cost linear in the rows."""
-    result = measure_silhouette(points, Z_COLUMNS, [grouping], probes_per_group, probes_per_group)[grouping]
-    rows = [(label, size, result.group_means.get(label), result.overall) for label, size in result.sizes.items()]
-    schema = f"{grouping} string, row_count bigint, silhouette double, overall_silhouette double"
-    return small_table(points.sparkSession, rows, schema)
+    groups = materialize(estimate_silhouettes(points, Z_COLUMNS, [grouping]))
+    overall = F.lit(overall_silhouettes(groups)[0].overall).cast("double")
+    return groups.select(
+        F.col("label").alias(grouping),
+        F.col("size").alias("row_count"),
+        F.when(overall.isNotNull(), F.col("silhouette")).alias("silhouette"),
+        overall.alias("overall_silhouette"),
+    )
 
 
 def plot_components(scored: ScoredPanel) -> Components:

@@ -13,7 +13,7 @@ from regionrisk.operators.distributions import box_stats
 from regionrisk.operators.kmeans import Search
 from regionrisk.operators.ranking import sort_by_labels
 from regionrisk.operators.shape import COLUMN_NAME, stack_columns, union_by_name
-from regionrisk.operators.silhouette import measure_silhouette
+from regionrisk.operators.silhouette import estimate_silhouettes, overall_silhouettes
 from regionrisk.plans.scoring import Z_COLUMNS, model_input, score_panel
 from regionrisk.plans.tables import ANNUAL_WASTE, CODE, FEATURE_PANEL, FEATURES, FLOODS, NAME, SCORE, TIER, YEARLY_TIERS
 from regionrisk.plans.tiers import TIER_COLORS, TIERS, fit_tiers
@@ -76,8 +76,8 @@ def region_summary(tiered: DataFrame) -> DataFrame:
 
 
 def tier_silhouette(tiered: DataFrame) -> float | None:
-    """The overall silhouette of the tiers."""
-    return measure_silhouette(tiered, Z_COLUMNS, [TIER])[TIER].overall
+    """The overall silhouette of the tiers, estimated from all rows."""
+    return overall_silhouettes(estimate_silhouettes(tiered, Z_COLUMNS, [TIER]))[0].overall
 
 
 def tier_profile(tiered: DataFrame, silhouette: float | None) -> DataFrame:

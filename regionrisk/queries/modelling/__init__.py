@@ -148,7 +148,7 @@ def pca_project(spark: SparkSession, data_dir: str) -> DataFrame:
 def cluster_diagnostics_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the yearly tiers, publish their diagnostics and return the table behind the scatter plot."""
     output_dir = output_dir or fresh_folder(spark, "diagnostics")
-    YEARLY_TIERS.write(_tiered(spark, data_dir).select(*YEARLY_TIERS.schema), output_dir)
+    YEARLY_TIERS.write(materialize(_tiered(spark, data_dir).select(*YEARLY_TIERS.schema)), output_dir)
     return diagnostics.publish_diagnostics(spark, output_dir)
 
 

@@ -30,6 +30,16 @@ def lloyd(points: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return labels, centres
 
 
+def lloyd_steps(points: np.ndarray, centres: np.ndarray, tolerance: float) -> tuple[int, float]:
+    """How often the points are assigned until the centres' squared shift is within the tolerance, and the cost then."""
+    steps, shift = 0, np.inf
+    while shift > tolerance:
+        labels, moved = distances(centres, points).argmin(axis=0), centres.copy()
+        moved[np.unique(labels)] = group_means(points, labels)
+        steps, shift, centres = steps + 1, ((moved - centres) ** 2).sum(), moved
+    return steps, wcss(points, labels)
+
+
 def best_wcss(points: np.ndarray, count: int, starts: int = 20) -> float:
     """The lowest cost of several k-means++ starts."""
     chance, costs = np.random.default_rng(0), []
@@ -43,12 +53,13 @@ def best_wcss(points: np.ndarray, count: int, starts: int = 20) -> float:
 
 
 def silhouette_values(points: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    members = {label: labels == label for label in np.unique(labels)}
-    values = np.zeros(len(points))
-    for index, (gaps, own) in enumerate(zip(distances(points, points), labels)):
-        if members[own].sum() > 1:
-            a = gaps[members[own]].sum() / (members[own].sum() - 1)
-            b = min(gaps[rows].mean() for label, rows in members.items() if label != own)
+    _, groups, sizes = np.unique(labels, return_inverse=True, return_counts=True)
+    axes, values = points[groups.argsort()].T.copy(), np.zeros(len(points))
+    for index, (point, own) in enumerate(zip(points, groups)):
+        if sizes[own] > 1:
+            gaps = np.sqrt(sum((axis - value) ** 2 for axis, value in zip(axes, point)))
+            totals = np.add.reduceat(gaps, sizes.cumsum() - sizes)
+            a, b = totals[own] / (sizes[own] - 1), np.delete(totals / sizes, own).min()
             values[index] = (b - a) / max(a, b) if a or b else 0
     return values
 

@@ -22,6 +22,7 @@ class Journal:
 
     def __init__(self, path: Path):
         self._path = path
+        path.touch()
 
     def add(self, entry) -> None:
         with self._path.open("a") as lines:
@@ -33,6 +34,8 @@ class Journal:
 
 def data_folder(scale: str) -> str:
     """The folder of the shared raw tables at a scale such as 'sf0.01'."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01")
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 

@@ -7,10 +7,10 @@ import pytest
 
 from regionrisk.operators.blocks import packed
 from regionrisk.operators.cluster_quality import measure_quality
-from regionrisk.operators.kmeans import Search, best_start, fit_starts, refine
+from regionrisk.operators.kmeans import Search, best_start, draw_centres, fit_starts, refine
 from regionrisk.operators.pca import fit_components
 from regionrisk.operators.scaling import Scale, fit_scales, z_scores
-from regionrisk.operators.silhouette import measure_silhouette
+from regionrisk.operators.silhouette import estimate_silhouettes, exact_silhouettes, overall_silhouettes
 from regionrisk.runtime import materialize, small_table
 from tests import brute_force
 from tests.support import tuples
@@ -75,6 +75,19 @@ def test_refining_follows_lloyds_algorithm(spark):
         assert list(fit.sizes) == list(np.bincount(labels, minlength=3))
 
 
+def test_every_start_has_its_own_centres_and_counts_its_own_iterations(spark):
+    points, search = blobs([90, 70, 40], 0.9)[0], Search()
+    frame = plane(spark, points).repartition(2)
+    with packed(frame, XY) as blocks:
+        drawn = draw_centres(blocks, 3, search)
+    assert len({centres.tobytes() for centres in drawn}) == search.starts
+    assert brute_force.distances(drawn.reshape(-1, 2), points).min(axis=1).max() < 1e-6
+    steps, costs = zip(*(brute_force.lloyd_steps(points, centres, search.tolerance) for centres in drawn))
+    fits = fit_starts(frame, XY, [3], search)[3]
+    assert [fit.iterations for fit in fits] == list(steps) and len(set(steps)) > 3
+    assert [fit.cost for fit in fits] == pytest.approx(costs)
+
+
 def test_an_unfinished_fit_describes_its_last_assignment(spark):
     points, _ = blobs([60, 60, 60], 0.7)
     (fit,) = refine(plane(spark, points), XY, [points[:3]], max_iterations=2)
@@ -110,26 +123,56 @@ def test_nothing_cannot_be_clustered(spark):
 def test_measures_of_small_groupings(spark, groups, quality, silhouette):
     points = line(spark, *groups)
     assert astuple(measure_quality(points, XY, ["label"])["label"]) == pytest.approx(quality)
-    assert measure_silhouette(points, XY, ["label"], None)["label"].overall == pytest.approx(silhouette)
+    for groups in (exact_silhouettes(points, XY, "label"), estimate_silhouettes(points, XY, ["label"])):
+        assert overall_silhouettes(groups)[0] == pytest.approx((*quality[:2], silhouette))
+
+
+def group_means(groups):
+    return dict(groups.where("grouping = 0").select("label", "silhouette").collect())
+
+
+def plain_group_means(values, labels):
+    return {str(label): values[labels == label].mean() for label in np.unique(labels)}
 
 
 def test_silhouette_over_several_blocks_and_its_estimate(spark):
     points, labels = blobs([4_000, 1_500, 12], 0.6)
     points[:1_800] = points[0]
     frame = plane(spark, points, labels).selectExpr("*", "x > 0 AS side")
-    values = brute_force.silhouette_values(points, labels)
-    expected = {str(label): values[labels == label].mean() for label in range(3)}
+    values, by_side = (brute_force.silhouette_values(points, groups) for groups in (labels, points[:, 0] > 0))
+    expected = plain_group_means(values, labels)
 
-    exact = measure_silhouette(frame, XY, ["label", "side"], None)
-    assert exact["label"].group_means == pytest.approx(expected, abs=1e-9)
-    assert exact["side"].overall == pytest.approx(brute_force.silhouette_values(points, points[:, 0] > 0).mean())
+    assert group_means(exact_silhouettes(frame, XY, "label", groups_per_block=1)) == pytest.approx(expected, abs=1e-9)
+    assert overall_silhouettes(exact_silhouettes(frame, XY, "side"))[0].overall == pytest.approx(by_side.mean())
 
     layouts = (frame, frame.repartition(3))
-    estimate, again = (measure_silhouette(rows, XY, ["label"], 800, 800)["label"] for rows in layouts)
-    assert estimate.group_means != exact["label"].group_means
-    assert estimate.group_means == pytest.approx(expected, abs=0.03)
-    assert estimate.overall == pytest.approx(values.mean(), abs=0.02)
-    assert again.group_means == pytest.approx(estimate.group_means, abs=1e-12)
+    estimate, again = (materialize(estimate_silhouettes(rows, XY, ["label", "side"])) for rows in layouts)
+    assert group_means(estimate) == pytest.approx(expected, abs=0.03)
+    overall = [silhouette.overall for silhouette in overall_silhouettes(estimate, 2)]
+    assert overall == pytest.approx([values.mean(), by_side.mean()], abs=0.02)
+    assert group_means(again) == pytest.approx(group_means(estimate), abs=1e-12)
+
+
+@pytest.mark.parametrize("sizes", [[70, 25, 2], [18_000, 2_500, 140]], ids=["under 100 rows", "over 20,000 rows"])
+def test_the_estimate_holds_at_any_size_and_with_long_tails(spark, sizes):
+    points, labels = blobs(sizes, 0.3)
+    points += 0.3 * np.random.default_rng(4).standard_t(2, points.shape)
+    values = brute_force.silhouette_values(points, labels)
+    estimate = materialize(estimate_silhouettes(plane(spark, points, labels), XY, ["label"]))
+    assert group_means(estimate) == pytest.approx(plain_group_means(values, labels), abs=0.03)
+    assert overall_silhouettes(estimate)[0] == pytest.approx((sum(sizes), 3, values.mean()), abs=0.02)
+
+
+def test_more_groups_than_fit_one_block(spark):
+    labels = np.arange(1_100).repeat(2)
+    points = np.column_stack(np.divmod(labels, 30)) + np.random.default_rng(5).normal(0, 0.2, (len(labels), 2))
+    frame = plane(spark, points, labels)
+    quality, within = measure_quality(frame, XY, ["label"])["label"], brute_force.wcss(points, labels)
+    variance_ratio = ((points.var(axis=0).sum() * len(points) - within) / 1_099) / (within / 1_100)
+    expected = (2_200, 1_100, within, variance_ratio, brute_force.davies_bouldin(points, labels))
+    assert astuple(quality) == pytest.approx(expected)
+    expected = plain_group_means(brute_force.silhouette_values(points, labels), labels)
+    assert group_means(estimate_silhouettes(frame, XY, ["label"])) == pytest.approx(expected, abs=1e-6)
 
 
 def test_components_are_centred_and_signed(spark):

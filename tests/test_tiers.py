@@ -16,6 +16,7 @@ from tests import brute_force
 from tests.support import frame_of, run_sql, tuples
 
 TIERS = ["Rendah", "Sedang", "Tinggi"]
+ESTIMATE_ERROR = 0.005
 DIRECTIONS = np.array([-1 if name.startswith("et0") else 1 for name in FEATURES])
 
 
@@ -63,6 +64,7 @@ def test_tiers_are_a_good_and_settled_clustering(fit):
 def test_the_best_restart_is_the_published_fit(fit):
     starts = fit.kmeans_restarts
     assert list(starts.start_no) == list(range(1, 21))
+    assert starts["rounds"].between(2, 300).all() and starts["rounds"].nunique() > 1
     assert list(starts.index[starts.is_best]) == [starts.wcss.idxmin()]
     best, sizes = starts[starts.is_best].iloc[0], np.unique(fit.labels, return_counts=True)[1]
     assert best.wcss == pytest.approx(brute_force.wcss(fit.points, fit.labels))
@@ -84,8 +86,20 @@ def test_tier_profile(fit):
     assert list(profile.cluster_label) == TIERS
     assert list(profile.jumlah_observasi) == list(by_tier.size())
     np.testing.assert_allclose(profile.avg_et0, by_tier.et0_fao_evapotranspiration_mm_avg.mean())
-    np.testing.assert_allclose(profile.avg_jumlah_kejadian_bnpb, by_tier.jumlah_kejadian_bnpb.mean())
-    np.testing.assert_allclose(profile.silhouette_score, brute_force.silhouette_values(fit.points, fit.labels).mean())
+    np.testing.assert_allclose(profile.avg_kelembaban_tanah, by_tier.avg_kelembaban_tanah.mean())
+    plain_means = [name for name in FEATURES if f"avg_{name}" in profile]
+    assert len(plain_means) == 6
+    np.testing.assert_allclose(profile[[f"avg_{name}" for name in plain_means]], by_tier[plain_means].mean())
+    scores = brute_force.group_means((fit.points * DIRECTIONS).mean(axis=1), fit.labels)
+    np.testing.assert_allclose(profile.avg_skor_kerentanan, scores)
+    assert list(profile.cluster_color) == ["#FEE8C8", "#FDBB84", "#E34A33"]
+    assert list(profile.interpretasi) == [
+        "Kerentanan relatif rendah berdasarkan kombinasi banjir, hujan ekstrem, dan sampah.",
+        "Kerentanan menengah dengan beberapa indikator risiko meningkat.",
+        "Kerentanan tinggi dengan kombinasi histori banjir, tekanan cuaca, dan sampah lebih berat.",
+    ]
+    exact = brute_force.silhouette_values(fit.points, fit.labels).mean()
+    np.testing.assert_allclose(profile.silhouette_score, exact, atol=ESTIMATE_ERROR)
 
 
 def test_tier_z_profile(fit):
@@ -130,7 +144,8 @@ def test_k_sweep(fit):
     for k, row in sweep.loc[2:].iterrows():
         assert row.wcss <= 1.05 * brute_force.best_wcss(fit.points, k)
         assert row.calinski_harabasz == pytest.approx(((total - row.wcss) / (k - 1)) / (row.wcss / (count - k)))
-    assert sweep.silhouette[3] == pytest.approx(brute_force.silhouette_values(fit.points, fit.labels).mean())
+    exact = brute_force.silhouette_values(fit.points, fit.labels).mean()
+    assert sweep.silhouette[3] == pytest.approx(exact, abs=ESTIMATE_ERROR)
     assert sweep.davies_bouldin[3] == pytest.approx(brute_force.davies_bouldin(fit.points, fit.labels))
 
 
@@ -140,7 +155,8 @@ def test_silhouettes_of_the_frequency_bands(fit):
     assert tuple(fit.silhouette_exact.iloc[0]) == pytest.approx((len(bands), len(set(bands)), values.mean()))
     assert len(fit.silhouette_estimate) == len(set(bands))
     for band, *estimate in fit.silhouette_estimate.itertuples(index=False):
-        assert estimate == pytest.approx([(bands == band).sum(), values[bands == band].mean(), values.mean()])
+        expected = [(bands == band).sum(), values[bands == band].mean(), values.mean()]
+        assert estimate == pytest.approx(expected, abs=ESTIMATE_ERROR)
 
 
 def test_principal_components(fit):
