@@ -1,14 +1,24 @@
 """Expressions over JSON documents whose shape is not known in advance."""
 
-from pyspark.sql import Column
+import uuid
+
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-END_MARK = "end of document"
+from regionrisk.functions.numbers import number_as
+
+# Drawn anew in every process, so that no document can contain it.
+END_MARK = uuid.uuid4().hex
 
 ROOT = "$[0]"
 """The path at which ``parse_document`` leaves the document itself."""
 
 
+def allow_repeated_keys(spark: SparkSession) -> None:
+    """Let ``parse_document`` accept an object that repeats a key, as JSON does. The last value counts."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def parse_document(text: Column) -> Column:
     """A variant with the JSON document at ``ROOT``, or null unless the text is exactly one valid document.
 
@@ -19,24 +29,11 @@ def parse_document(text: Column) -> Column:
     return F.get(F.filter(F.array(parsed), lambda pair: F.try_variant_get(pair, "$[1]", "string") == END_MARK), 0)
 
 
-def with_field(text: Column, parsed: Column, name: str, value: Column) -> Column:
-    """The ``text`` of a JSON object with the struct ``value`` set under ``name``; null if it is no object.
-
-    The field is spliced in before the closing brace, which leaves all else as it was sent. Only an object that is
-    empty or already has the field is written anew.
-    """
-    keys = F.map_keys(F.try_variant_get(parsed, ROOT, "map<string, struct<>>"))
-    field = F.create_map(F.lit(name), F.to_variant_object(value))
-    trimmed = F.rtrim(text, F.lit(" \t\r\n"))
-    spliced = F.concat(F.left(trimmed, F.length(trimmed) - 1), F.overlay(F.to_json(field), F.lit(","), 1))
-    others = F.map_filter(F.try_variant_get(parsed, ROOT, "map<string, variant>"), lambda key, _: key != name)
-    can_splice = (F.size(keys) > 0) & ~F.array_contains(keys, name)
-    return F.when(can_splice, spliced).otherwise(F.to_json(F.map_concat(others, field)))
-
-
 def scalar_text(value: Column) -> Column:
-    """A JSON string, number or boolean as text; null for objects, lists and JSON null."""
+    """A JSON string, number or boolean as text; null for objects, lists and JSON null. A whole number is its digits."""
     text = value.try_cast("string")
-    # Asking for the type is slow, so only text that begins like an object or a list is asked about.
+    # Asking for the type is slow, so only text that looks like an object, a list or a double is asked about.
     is_nested = F.left(text, F.lit(1)).isin("{", "[") & (F.schema_of_variant(value) != "STRING")
-    return F.when(~is_nested, text)
+    looks_like_double = text.contains(".") & (text.endswith(".0") | text.rlike(r"\dE\d"))
+    is_double = looks_like_double & (F.schema_of_variant(value) == "DOUBLE")
+    return F.when(is_double, number_as(value.try_cast("double"), "string")).when(~is_nested, text)

@@ -8,6 +8,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 WHOLE_TYPES = ("tinyint", "smallint", "int", "bigint")
+FRACTIONAL_TYPES = ("float", "double")
+
+# Spark's own cast would also take '3d', '2F', 'inf' and 'nan'.
+_PLAIN_NUMBER = r"^\s*[+-]?(\d++\.?\d*|\.\d+)([eE][+-]?\d{1,4})?\s*\z"
+# Holds any bigint, and shows whether it has a fraction.
+_EXACT = "decimal(38, 19)"
 
 
 def finite(number: Column | str) -> Column:
@@ -19,14 +25,27 @@ def finite(number: Column | str) -> Column:
 def parse_as(text: Column, kind: str) -> Column:
     """Text as a value of the SQL type ``kind``, or null if it cannot be read as one.
 
-    Exports write whole numbers as '3.0' once their column has a gap, so that is accepted; '3.5' is not.
+    A number must be written plainly and be finite. Exports write whole numbers as '3.0' or '1.2E7' once their column
+    has a gap, so those are accepted as whole; '3.5' is not.
     """
+    if kind in FRACTIONAL_TYPES:
+        return F.when(text.rlike(_PLAIN_NUMBER), finite(text.try_cast(kind)))
     if kind in WHOLE_TYPES:
-        has_zero_fraction = text.contains(".") & text.rlike(r"^[^.]*\.0*\s*\z")
-        text = F.when(has_zero_fraction, F.substring_index(text, ".", 1)).otherwise(text)
+        has_more_than_digits = text.contains(".") | text.contains("e") | text.contains("E")
+        exact = F.when(text.rlike(_PLAIN_NUMBER), number_as(text.try_cast(_EXACT), kind))
+        return F.when(has_more_than_digits, exact).otherwise(text.try_cast(kind))
     return text.try_cast(kind)
 
 
+def number_as(number: Column, kind: str) -> Column:
+    """A number as a value of the SQL type ``kind``, or null if it does not fit. As text, a whole one is its digits."""
+    whole = F.when(number.try_cast("bigint") == number, number.try_cast("bigint"))
+    if kind in WHOLE_TYPES:
+        return whole.try_cast(kind)
+    converted = finite(number).try_cast(kind)
+    return F.coalesce(whole.cast(kind), converted) if kind == "string" else converted
+
+
 def guarded_ratio(numerator: Column, denominator: Column) -> Column:
     """The ratio where the denominator is positive and the result finite, else null."""
     return finite(F.when(denominator > 0, numerator / denominator))

@@ -1,21 +1,13 @@
-"""Expressions over time series stored as parallel lists. Times are local wall-clock text and never shifted.
-
-``day_runs`` and ``daily_means`` work on whole Arrow batches, and are the only Python on the way from the raw tables
-to the panel. Both answer in a compact form that built-in functions then expand, because a worker that sends back
-tens of megabytes while its next input is queued can stall its TCP connection for good.
-"""
+"""Expressions over time series stored as parallel lists. Times are local wall-clock text and never shifted."""
 
 from collections.abc import Sequence
-from datetime import date
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-DAY_LENGTH = len("yyyy-MM-dd")
-MINUTE_LENGTH = len("yyyy-MM-ddTHH:mm")
+# Spark's cast alone would also take '2020-2', '2020-02-03 noon' and more.
+_ISO_DAY = r"IF({text} RLIKE r'^\d{{4}}-\d\d-\d\d\z', try_cast({text} AS date), NULL)"
+_ENDS_IN_CLOCK_TIME = r"r'^.{10}T([01]\d|2[0-3]):[0-5]\d\z'"
 
 
 def same_length(lists: Sequence[str]) -> Column:
@@ -24,86 +16,36 @@ def same_length(lists: Sequence[str]) -> Column:
     return F.expr(f"least({sizes}) <=> greatest({sizes})")
 
 
-def finite_at(values: str, position: str) -> Column:
-    """A list's number at a position counted from 0, under the list's name; null if it is absent or not finite."""
-    number = f"get({values}, {position})"
-    return F.expr(f"if(abs({number}) < double('inf'), {number}, NULL) AS {values}")
-
-
-def day_runs(texts: Column | str) -> Column:
-    """A list of yyyy-MM-dd texts as runs of consecutive days, each with its ``first`` and ``last`` day.
-
-    An entry that is not exactly a valid date is a run of its own, with null days. Millions of entries share a few
-    thousand texts, and each is parsed once per batch; a cast, with the checks that its leniency needs, is far slower.
-    """
-    return F.arrow_udf(_day_runs, "array<struct<first: date, last: date>>")(texts)
-
-
-def days_of(runs: str) -> Column:
-    """The result of ``day_runs`` as one date, or null, for each of the original texts."""
-    return F.expr(f"flatten(transform({runs}, run -> coalesce(sequence(run.first, run.last), array(date(NULL)))))")
+def iso_day(text: str) -> Column:
+    """A text of exactly the form yyyy-MM-dd as a date; anything else is null."""
+    return F.expr(_ISO_DAY.format(text=text))
 
 
-def daily_means(times: Column | str, readings: Column | str) -> Column:
-    """The mean of a row's finite ``readings`` on each day that has any, as a list in order of time.
+def with_daily_means(rows: DataFrame, times: str, readings: str, name: str) -> DataFrame:
+    """Add a struct of two parallel lists: the ``days`` on which a row has finite ``readings``, and their ``means``.
 
-    ``times`` (yyyy-MM-ddTHH:mm) and ``readings`` are parallel lists in any order; a reading with a malformed time
-    is ignored. An entry has the ``day``, its ``mean`` and the number of days ``skipped`` since the entry before.
-    Spark has no grouped aggregate over a list, and exploding it would need a join that shuffles every day.
+    ``times`` (yyyy-MM-ddTHH:mm) and ``readings`` are parallel lists in any order; a reading with a malformed time is
+    ignored. The readings are sorted and averaged within their row, because exploding them would need a join that
+    shuffles every day. No list is longer than the readings, however far apart they lie.
     """
-    return F.arrow_udf(_daily_means, "array<struct<day: date, skipped: int, mean: double>>")(times, readings)
-
-
-def day_by_day(means: str) -> Column:
-    """The result of ``daily_means`` with one value for every day from its first, so that a day is found by position."""
-    return F.expr(f"flatten(transform({means}, m -> concat(array_repeat(double(NULL), m.skipped), array(m.mean))))")
-
-
-def _day_runs(texts: pa.Array) -> pa.Array:
-    days = _parse_days(texts.flatten().cast(pa.large_binary())).to_numpy(zero_copy_only=False)
-    rows = pc.list_parent_indices(texts).to_numpy()
-    opens_run = np.ones(len(days), bool)
-    opens_run[1:] = (np.diff(days) != np.timedelta64(1, "D")) | (rows[1:] != rows[:-1])
-    closes_run = np.roll(opens_run, -1)
-    return _lists_by_row(len(texts), rows[opens_run], first=days[opens_run], last=days[closes_run])
-
-
-def _daily_means(times: pa.Array, readings: pa.Array) -> pa.Array:
-    paired_rows = pc.indices_nonzero(pc.equal(pc.list_value_length(times), pc.list_value_length(readings)))
-    paired_times = times.take(paired_rows)
-    stamps = paired_times.flatten().cast(pa.large_binary())
-    values = readings.take(paired_rows).flatten()
-
-    days = _parse_days(pc.binary_slice(stamps, 0, DAY_LENGTH))
-    clock_times = pa.array([b"T%02d:%02d" % divmod(minute, 60) for minute in range(24 * 60)], pa.large_binary())
-    on_the_clock = pc.is_in(pc.binary_slice(stamps, DAY_LENGTH, MINUTE_LENGTH + 1), clock_times)
-    means = (
-        pa.table({"row": paired_rows.take(pc.list_parent_indices(paired_times)), "day": days, "value": values})
-        .filter(pc.and_(pc.and_(days.is_valid(), on_the_clock), pc.is_finite(values)))
-        .group_by(["row", "day"], use_threads=False)
-        .aggregate([("value", "mean")])
-        .sort_by([("row", "ascending"), ("day", "ascending")])
-    )
-
-    row, day, mean = (means[name].to_numpy() for name in ("row", "day", "value_mean"))
-    skipped = np.zeros(len(row), np.int32)
-    skipped[1:] = np.where(row[1:] == row[:-1], np.diff(day).astype(np.int32) - 1, 0)
-    return _lists_by_row(len(times), row, day=day, skipped=skipped, mean=mean)
-
-
-def _parse_days(texts: pa.Array) -> pa.Array:
-    def parsed(text: bytes) -> date | None:
-        try:
-            day = date.fromisoformat(text.decode())
-        except ValueError:
-            return None
-        return day if day.isoformat().encode() == text else None
-
-    distinct = texts.dictionary_encode()
-    return pa.array(map(parsed, distinct.dictionary.to_pylist()), pa.date32()).take(distinct.indices)
-
-
-def _lists_by_row(row_count: int, rows: np.ndarray, **fields: np.ndarray) -> pa.Array:
-    """One list of structs per row, from entries that are in the order of their ``rows``."""
-    entries = pa.StructArray.from_arrays(list(fields.values()), list(fields))
-    return pa.ListArray.from_arrays(np.searchsorted(rows, np.arange(row_count + 1)), entries)
+    usable = f"""sort_array(filter(
+        CAST(arrays_zip({times}, {readings}) AS array<struct<time: string, value: double>>),
+        it -> abs(it.value) < double('inf') AND it.time RLIKE {_ENDS_IN_CLOCK_TIME}
+    ))"""
+    same_day = "left(get(sorted, at).time, 10) <=> left(get(sorted, at - 1).time, 10)"
+    bounds = f"filter(sequence(0, size(sorted)), at -> NOT {same_day})"
+    firsts = "slice(bounds, 1, greatest(size(bounds) - 1, 0))"
+    count = "(bounds[day + 1] - first)"
+    total = f"aggregate(slice(sorted, first + 1, {count}), 0D, (total, it) -> total + it.value)"
+    lists = f"""struct(
+        transform({firsts}, first -> {_ISO_DAY.format(text="left(sorted[first].time, 10)")}) AS days,
+        transform({firsts}, (first, day) -> {total} / {count}) AS means
+    )"""
+    # A one-element array binds each intermediate list, so that it is computed once however often it is used.
+    bound = f"transform(array({usable}), sorted -> transform(array({bounds}), bounds -> {lists})[0])"
+    return rows.selectExpr("*", f"{bound}[0] AS {name}")
+
+
+def mean_on(means: str, day: str) -> Column:
+    """The mean of one day in the result of ``with_daily_means``, or null."""
+    return F.expr(f"get({means}.means, int(array_position({means}.days, {day})) - 1)")

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from regionrisk.functions.numbers import parse_as
+from regionrisk.functions.numbers import number_as, parse_as
 from regionrisk.functions.sql_text import Schema, quoted
 from regionrisk.runtime import small_table
 
@@ -47,11 +47,13 @@ def columns_first(frame: DataFrame, preferred: Iterable[str]) -> DataFrame:
 
 def conform(frame: DataFrame, schema: Schema) -> DataFrame:
     """Give the columns that ``schema`` knows their declared types; values that do not fit become null."""
-    casts = {
-        name: parse_as(F.expr(f"string({quoted(name)})"), schema[name])
-        for name, kind in frame.dtypes
-        if schema.get(name, kind) != kind
-    }
+    numeric = set(numeric_columns(frame))
+
+    def converted(name: str) -> Column:
+        value = F.col(quoted(name))
+        return number_as(value, schema[name]) if name in numeric else parse_as(value.cast("string"), schema[name])
+
+    casts = {name: converted(name) for name, kind in frame.dtypes if schema.get(name, kind) != kind}
     return frame.withColumns(casts) if casts else frame
 
 

@@ -9,13 +9,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from regionrisk.functions.aggregates import maximum, mean, total
-from regionrisk.functions.series import daily_means, day_by_day, day_runs, days_of, finite_at, same_length
+from regionrisk.functions.numbers import finite
+from regionrisk.functions.series import iso_day, mean_on, same_length, with_daily_means
 from regionrisk.operators.screening import Rules, accepted
-from regionrisk.operators.shape import spread
+from regionrisk.operators.shape import spread, with_computed_once
 from regionrisk.plans.tables import CODE, DAY, MONTH, NAME, REGION_YEAR, YEAR
 from regionrisk.sources.schemas import DAILY_MEASURES, SOIL_MOISTURE
 
 HEAVY_RAIN_MM = 50
+MONTH_KEY = (CODE, NAME, YEAR, MONTH)
+
+# The monthly measures by how they are aggregated, each with the daily value behind it.
+_TOTALS = {
+    "precipitation_sum_mm": "precipitation_sum",
+    "rain_sum_mm": "rain_sum",
+    "precipitation_hours_total": "precipitation_hours",
+    "rainy_days": "int(precipitation_sum > 0)",
+    "heavy_rain_days_50mm": f"int(precipitation_sum >= {HEAVY_RAIN_MM})",
+}
+_MAXIMA = {"max_daily_precipitation_mm": "precipitation_sum", "wind_gusts_10m_max_kmh": "wind_gusts_10m_max"}
+_MEANS = {
+    "et0_fao_evapotranspiration_mm_avg": "et0_fao_evapotranspiration",
+    "soil_moisture_0_to_7cm_avg": SOIL_MOISTURE,
+    "rain_intensity_mm_per_hour_avg": "try_divide(precipitation_sum, precipitation_hours)",
+}
 
 
 def document_rules() -> Rules:
@@ -33,55 +50,44 @@ def daily(documents: DataFrame, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
 
     Documents that repeat or overlap each give their rows. ``keep`` names the document columns to carry along.
     """
-    compact = accepted(spread(documents, "doc_id"), document_rules()).withColumns(
-        {"runs": day_runs("daily.time"), "soil": daily_means("hourly.time", f"hourly.{SOIL_MOISTURE}")}
-    )
-    series = compact.select(
-        *keep,
-        "metadata_wilayah.*",
-        "daily.*",
-        days_of("runs").alias("dates"),
-        day_by_day("soil").alias(SOIL_MOISTURE),
-        F.expr("get(soil, 0).day AS first_soil_day"),
-    )
-    # Values are looked up by position and not zipped, so that Spark can skip the lists that a query does not use.
-    days = series.selectExpr("*", f"posexplode_outer(dates) AS (entry_no, {DAY})").where(f"{DAY} IS NOT NULL")
-    measures = [finite_at(name, "entry_no") for name in DAILY_MEASURES]
-    soil = finite_at(SOIL_MOISTURE, f"datediff({DAY}, first_soil_day)")
-    return days.select(*keep, "entry_no", CODE, NAME, DAY, *measures, soil)
+    usable = accepted(spread(documents, "doc_id"), document_rules())
+    flat = usable.selectExpr(*keep, "metadata_wilayah.*", "daily.*", "hourly.time AS hours", f"hourly.{SOIL_MOISTURE}")
+    series = with_daily_means(flat, "hours", SOIL_MOISTURE, "soil")
+    lists = ", ".join(f"coalesce({name}, array())" for name in DAILY_MEASURES)
+    entries = series.selectExpr("*", f"posexplode_outer(arrays_zip({lists}, time)) AS (entry_no, entry)")
+    days = with_computed_once(entries, DAY, iso_day("entry.time")).where(f"{DAY} IS NOT NULL")
+    measures = [finite(f"entry.{place}").alias(name) for place, name in enumerate(DAILY_MEASURES)]
+    return days.select(*keep, "entry_no", CODE, NAME, DAY, *measures, mean_on("soil", DAY).alias(SOIL_MOISTURE))
 
 
 def monthly(days: DataFrame) -> DataFrame:
     """Ten rain, wind, evaporation and soil measures per region, name and month. Nameless days are left out."""
-    return (
-        days.where(F.isnotnull(NAME))
-        .groupBy(CODE, NAME, F.expr(f"year({DAY}) AS {YEAR}"), F.expr(f"month({DAY}) AS {MONTH}"))
-        .agg(
-            total("precipitation_sum", "precipitation_sum_mm"),
-            total("rain_sum", "rain_sum_mm"),
-            total("precipitation_hours", "precipitation_hours_total"),
-            F.expr("count_if(precipitation_sum > 0) AS rainy_days"),
-            F.expr(f"count_if(precipitation_sum >= {HEAVY_RAIN_MM}) AS heavy_rain_days_50mm"),
-            maximum("precipitation_sum", "max_daily_precipitation_mm"),
-            maximum("wind_gusts_10m_max", "wind_gusts_10m_max_kmh"),
-            mean("et0_fao_evapotranspiration", "et0_fao_evapotranspiration_mm_avg"),
-            mean(SOIL_MOISTURE, "soil_moisture_0_to_7cm_avg"),
-            F.expr("avg(try_divide(precipitation_sum, precipitation_hours)) AS rain_intensity_mm_per_hour_avg"),
-        )
-    )
+    return measures_of(monthly_sums(days))
+
+
+def monthly_sums(days: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The monthly measures in a form that later days can be added to: each mean as a sum and a count."""
+    months = days.where(F.isnotnull(NAME)).withColumns({YEAR: F.year(DAY), MONTH: F.month(DAY)})
+    aggregates = [
+        *(f"coalesce(sum({value}), 0) AS {name}" for name, value in _TOTALS.items()),
+        *(f"max({value}) AS {name}" for name, value in _MAXIMA.items()),
+        *(f"{part}({value}) AS {name}_{part}" for name, value in _MEANS.items() for part in ("sum", "count")),
+    ]
+    return months.groupBy(*MONTH_KEY, *keep).agg(*map(F.expr, aggregates))
+
+
+def add_up(sums: DataFrame) -> DataFrame:
+    """Several ``monthly_sums`` of the same months as one row each."""
+    parts = [f"{name}_{part}" for name in _MEANS for part in ("sum", "count")]
+    return sums.groupBy(*MONTH_KEY).agg(*map(total, _TOTALS), *map(maximum, _MAXIMA), *map(total, parts))
+
+
+def measures_of(sums: DataFrame) -> DataFrame:
+    """The monthly table, from ``monthly_sums`` with one row per month."""
+    means = [f"try_divide({name}_sum, {name}_count) AS {name}" for name in _MEANS]
+    return sums.selectExpr(*MONTH_KEY, *_TOTALS, *_MAXIMA, *means)
 
 
 def yearly(months: DataFrame) -> DataFrame:
     """The monthly measures per region and year. Every month weighs the same in a mean, however many days it has."""
-    return months.groupBy(REGION_YEAR).agg(
-        total("precipitation_sum_mm"),
-        total("rain_sum_mm"),
-        total("precipitation_hours_total"),
-        total("rainy_days"),
-        total("heavy_rain_days_50mm"),
-        maximum("max_daily_precipitation_mm"),
-        maximum("wind_gusts_10m_max_kmh"),
-        mean("et0_fao_evapotranspiration_mm_avg"),
-        mean("soil_moisture_0_to_7cm_avg"),
-        mean("rain_intensity_mm_per_hour_avg"),
-    )
+    return months.groupBy(REGION_YEAR).agg(*map(total, _TOTALS), *map(maximum, _MAXIMA), *map(mean, _MEANS))

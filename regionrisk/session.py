@@ -20,8 +20,6 @@ SQL_DEFAULTS = {
     "spark.sql.files.openCostInBytes": "256k",
     # One weather document can hold megabytes; the usual 4096 rows per read batch would exhaust an executor.
     "spark.sql.parquet.columnarReaderBatchSize": "256",
-    # JSON allows an object to repeat a key; the last value counts.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # The streams accept data of any age, so their state is kept on disk and not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from regionrisk.functions.json_values import ROOT, parse_document, scalar_text
+from regionrisk.functions.json_values import ROOT, allow_repeated_keys, parse_document, scalar_text
 from regionrisk.functions.numbers import parse_as
-from regionrisk.functions.sql_text import Schema, quoted
+from regionrisk.functions.sql_text import Schema, ddl, quoted
 from regionrisk.operators.shape import with_computed_once
 
 # Where open-data APIs put their records, in the order in which the places are tried.
@@ -19,12 +19,14 @@ WHOLE_BODY = "$"
 LIST_PATHS = (WHOLE_BODY, *TOP_LEVEL_KEYS, *(f"{a}.{b}" for a in CONTAINER_KEYS for b in CONTAINED_KEYS))
 
 
-def open_envelopes(answers: DataFrame, fields: Schema) -> DataFrame:
+def open_envelopes(answers: DataFrame, fields: Schema | None) -> DataFrame:
     """Parse each answer's ``body`` once and add what it holds.
 
     The new columns are ``is_json``; ``list_path``, the first of ``LIST_PATHS`` that is a list; its ``records`` and
     ``record_count``, null without a list; and ``announced_total``, the size of the data set if the answer states it.
+    Without ``fields``, each record is a map of whatever fields it has.
     """
+    allow_repeated_keys(answers.sparkSession)
     parsed = with_computed_once(answers, "_document", parse_document(F.col("body")))
     attempts = " ".join(
         f"WHEN try_variant_get(_document, '{_json_path(path)}', 'array<boolean>') IS NOT NULL THEN '{path}'"
@@ -36,12 +38,11 @@ def open_envelopes(answers: DataFrame, fields: Schema) -> DataFrame:
         path = f"'{ROOT}' || if(list_path = '{WHOLE_BODY}', '', '.' || list_path)"
         return f"try_variant_get(_document, {path}, 'array<{kind}>')"
 
-    record = ", ".join(f"{quoted(name)} {'variant' if kind == 'string' else 'string'}" for name, kind in fields.items())
     return located.selectExpr(
         *map(quoted, answers.columns),
         "_document IS NOT NULL AS is_json",
         "list_path",
-        f"{list_of(f'struct<{record}>')} AS records",
+        f"{list_of(_record_type(fields))} AS records",
         f"array_size({list_of('boolean')}) AS record_count",
         f"try_variant_get(_document, '{ROOT}.meta.total_record', 'bigint') AS announced_total",
     )
@@ -50,16 +51,24 @@ def open_envelopes(answers: DataFrame, fields: Schema) -> DataFrame:
 def explode_records(opened: DataFrame, fields: Schema, keep: Sequence[str]) -> DataFrame:
     """One row per list element of opened answers: the ``keep`` columns, ``record_no`` and the typed fields.
 
-    A field that is absent, or cannot be read as its type, is null.
+    A field that is absent, or cannot be read as its type, is null. One that is called like another column of the
+    result gets an underscore in front.
     """
     # An inner explode would add a filter on the list, which extracts the records two more times.
     elements = opened.selectExpr(*keep, "posexplode_outer(records) AS (record_no, _record)").where("record_no >= 0")
     typed = []
     for name, kind in fields.items():
         value = F.col("_record")[name]
-        typed.append((scalar_text(value) if kind == "string" else parse_as(value, kind)).alias(name))
+        column = f"_{name}" if name.lower() in (*keep, "record_no") else name
+        typed.append((scalar_text(value) if kind == "string" else parse_as(value, kind)).alias(column))
     return elements.select(*keep, "record_no", *typed)
 
 
+def _record_type(fields: Schema | None) -> str:
+    if fields is None:
+        return "map<string, variant>"
+    return f"struct<{ddl({name: 'variant' if kind == 'string' else 'string' for name, kind in fields.items()})}>"
+
+
 def _json_path(list_path: str) -> str:
     return ROOT if list_path == WHOLE_BODY else f"{ROOT}.{list_path}"
