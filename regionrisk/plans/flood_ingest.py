@@ -1,40 +1,25 @@
-"""Ingest flood records from paged open-data APIs: land the raw pages, publish the records and a manifest."""
+"""Flood records in raw API answers: extracting them, setting unusable answers aside and archiving the pages."""
 
-from dataclasses import dataclass
-from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regionrisk.operators.joins import merge_sources
 from regionrisk.operators.ranking import latest_versions
 from regionrisk.operators.screening import rejected
 from regionrisk.operators.shape import spread
-from regionrisk.runtime import concurrently
 from regionrisk.sources.envelopes import explode_records, open_envelopes
-from regionrisk.sources.http_client import OK, Client
-from regionrisk.sources.paged_api import PAGE_KEY, Paging, crawl, follow_pages
+from regionrisk.sources.http_client import OK
+from regionrisk.sources.paged_api import PAGE_KEY
 from regionrisk.sources.schemas import RAW_TABLES
-from regionrisk.sources.stored_table import Layout, StoredTable
-from regionrisk.sources.table_files import Shape, read_table, write_table
+from regionrisk.sources.stored_table import StoredTable
+from regionrisk.sources.table_files import Shape, write_table
 
-FLOOD_FIELDS = RAW_TABLES["flood_counts"]
+FLOOD_TABLE = "flood_counts"
+FLOOD_FIELDS = RAW_TABLES[FLOOD_TABLE]
 RECORD_SCHEMA = {"source_url": "string", **FLOOD_FIELDS}
 
-PAGES_FOLDER = "raw_pages"
-RECORDS_FOLDER = "flood_counts.csv"
-MANIFESTS_FOLDER = "manifests"
-FAILURES_FOLDER = "failed_sources"
-
-
-@dataclass(frozen=True)
-class FloodIngest:
-    """What an ingest published, as read back: the records and manifests of finished sources, and the failures."""
-
-    records: DataFrame
-    manifests: DataFrame
-    failures: DataFrame
+ARCHIVE_FOLDER = "page_archive"
 
 
 def open_answers(attempts: DataFrame) -> DataFrame:
@@ -53,7 +38,13 @@ def quarantine_answers(opened: DataFrame, path: str) -> Shape:
     return write_table(unusable.select(*RAW_TABLES["flood_pages"], "reason"), path, "parquet")
 
 
-def land_pages(opened: DataFrame, store: StoredTable, layout: Layout | None = None) -> None:
+def page_archive(spark: SparkSession, output_dir: str) -> StoredTable:
+    """The store that ``land_pages`` keeps."""
+    latest = partial(latest_versions, keys=PAGE_KEY, version=["fetched_at", "response_id"])
+    return StoredTable(spark, f"{output_dir}/{ARCHIVE_FOLDER}", PAGE_KEY, latest, "json")
+
+
+def land_pages(opened: DataFrame, store: StoredTable) -> None:
     """Keep the latest valid JSON answer of every source and offset, as one line of JSON with the body verbatim.
 
     Pages that ``opened`` lacks stay, and landing the same answers again changes nothing.
@@ -66,63 +57,4 @@ def land_pages(opened: DataFrame, store: StoredTable, layout: Layout | None = No
         "fetched_at",
         "body",
     )
-    layout = layout or Layout.by_entity(store.spark, "source_url", "json")
-    store.merge(pages, lambda rows: latest_versions(rows, PAGE_KEY, ["fetched_at", "response_id"]), layout)
-
-
-def ingest_attempts(
-    attempts: DataFrame, output_dir: str, paging: Paging = Paging(), clock: datetime | None = None
-) -> FloodIngest:
-    """Ingest all sources of an attempt log, live or recorded (see ``sources.paged_api``).
-
-    Every page that was reached is landed. A source that broke off gives no records and no manifest, so that half
-    a data set is never taken for a whole one; it is listed with the offset and the reason, and stops no other.
-    """
-    spark = attempts.sparkSession
-    sources = follow_pages(attempts, FLOOD_FIELDS, paging)
-    finished = sources.pages.where("failure IS NULL")
-    failures = sources.endings.where("failure IS NOT NULL").toDF("source_url", "page_skip", "reason")
-
-    def publish(rows: DataFrame, folder: str, file_format: str) -> DataFrame:
-        write_table(rows, f"{output_dir}/{folder}", file_format)
-        return read_table(spark, f"{output_dir}/{folder}", dict(rows.dtypes), file_format)
-
-    records, failures, _ = concurrently(
-        spark,
-        [
-            partial(publish, source_records(finished).distinct(), RECORDS_FOLDER, "csv"),
-            partial(publish, failures, FAILURES_FOLDER, "json"),
-            partial(land_pages, sources.pages, StoredTable(spark, f"{output_dir}/{PAGES_FOLDER}")),
-        ],
-    )
-    manifests = _manifests(finished, records, paging, clock or datetime.now())
-    return FloodIngest(records, publish(manifests, MANIFESTS_FOLDER, "json"), failures)
-
-
-def ingest_live(
-    sources: DataFrame, output_dir: str, paging: Paging = Paging(), client: Client = Client()
-) -> FloodIngest:
-    """Page through the API at every ``source_url`` and ingest what it gave."""
-    return ingest_attempts(crawl(sources, FLOOD_FIELDS, paging, client), output_dir, paging)
-
-
-def _manifests(pages: DataFrame, records: DataFrame, paging: Paging, clock: datetime) -> DataFrame:
-    received = pages.groupBy("source_url").agg(
-        F.expr("count_if(record_count > 0) AS pages"), F.expr("sum(record_count) AS received")
-    )
-    kept = records.groupBy("source_url").agg(F.expr("count(*) AS total_records"))
-    return (
-        merge_sources([received, kept], ["source_url"])
-        .fillna({"total_records": 0})
-        .select(
-            "source_url",
-            F.lit(clock.isoformat(timespec="seconds")).alias("fetched_at"),
-            F.lit(paging.page_size).alias("page_limit"),
-            "pages",
-            "total_records",
-            F.expr("received - total_records AS duplicates_removed"),
-            F.lit(RECORDS_FOLDER).alias("output_csv"),
-            F.lit(PAGES_FOLDER).alias("raw_json_dir"),
-            F.when(F.col("total_records") > 0, F.lit(list(FLOOD_FIELDS))).otherwise(F.array()).alias("column_names"),
-        )
-    )
+    store.merge(pages)

@@ -1,23 +1,24 @@
 """Download one weather document per region into a landing folder, resuming where an earlier run stopped."""
 
+import json
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from regionrisk.functions.json_values import ROOT, parse_document, with_field
 from regionrisk.functions.labels import slug
-from regionrisk.operators.shape import union_by_name, with_computed_once
+from regionrisk.operators.shape import union_by_name
 from regionrisk.plans.tables import CODE, NAME
 from regionrisk.runtime import materialize
-from regionrisk.sources.documents import land_documents, list_documents
-from regionrisk.sources.http_client import OK
+from regionrisk.sources.documents import Landing, list_documents
+from regionrisk.sources.http_client import Answer
 from regionrisk.sources.schemas import DAILY_MEASURES
-from regionrisk.sources.weather_api import HOURLY_MEASURES, WeatherApi
+from regionrisk.sources.weather_api import HOURLY_MEASURES, Receiver, WeatherApi
 
 HISTORY_START = date(2012, 1, 1)
 HISTORY_END = date(2025, 12, 31)
 PAUSE_SECONDS = 10.0
+STAMP_FIELD = "metadata_wilayah"
 
 
 def with_landing_state(regions: DataFrame, landed: DataFrame) -> DataFrame:
@@ -49,6 +50,17 @@ def request_stamp(start: date, end: date) -> Column:
     )
 
 
+def stamped(body: str, document: dict, stamp: str) -> str:
+    """The text of a JSON object, parsed as ``document``, with the JSON text ``stamp`` as its ``STAMP_FIELD``.
+
+    The field is spliced in before the closing brace, which leaves all else as it was sent. Only an object that is
+    empty or already has the field is written anew.
+    """
+    if document and STAMP_FIELD not in document:
+        return f'{body.rstrip()[:-1]},"{STAMP_FIELD}":{stamp}}}'
+    return json.dumps(document | {STAMP_FIELD: json.loads(stamp)})
+
+
 def ingest_weather(
     regions: DataFrame,
     api: WeatherApi,
@@ -62,9 +74,10 @@ def ingest_weather(
 ) -> DataFrame:
     """Fetch, stamp and land the document of each region that has none, or with ``force`` of every region.
 
-    A region has a document if the landing folder holds it or the listing ``landed_before`` names it. A failure
-    stops no other region and leaves an earlier document in place. Returns a row per region: its ``outcome``
-    ('fetched', 'failed' or 'skipped'), the ``attempts`` made and the document's ``day_count``.
+    A region has a document if the landing folder holds it or the listing ``landed_before`` names it. Each answer is
+    landed before its connection's next request, so a stop loses none. A failure stops no other region and leaves an
+    earlier document in place. Returns a row per region: its ``outcome`` ('fetched', 'failed' or 'skipped'), the
+    ``attempts`` made and the document's ``day_count``.
     """
     listings = [list_documents(regions.sparkSession, landing_dir), *([] if landed_before is None else [landed_before])]
     is_pending = F.lit(True) if force else F.isnotnull("reason")
@@ -75,16 +88,25 @@ def ingest_weather(
         )
     )
 
-    answers = api.answer(plan.where("outcome IS NULL").drop("outcome"), start, end, pause)
-    parsed = with_computed_once(answers, "answer", parse_document(F.when(F.col("http_status") == OK, F.col("body"))))
-    stamped = with_field(F.col("body"), F.col("answer"), "metadata_wilayah", request_stamp(start, end))
-    documents = with_computed_once(parsed, "document", stamped).selectExpr(
-        CODE,
-        "file_name",
-        "if(document IS NULL, 'failed', 'fetched') AS outcome",
-        "attempts",
-        f"array_size(try_variant_get(answer, '{ROOT}.daily.time', 'array<string>')) AS day_count",
-        "document",
-    )
+    requests = plan.where("outcome IS NULL").drop("outcome").withColumn("stamp", F.to_json(request_stamp(start, end)))
+    answered = api.answer(requests, start, end, pause, _lander(Landing(regions.sparkSession, landing_dir)))
+    landed = materialize(answered.select(CODE, "file_name", "outcome", "attempts", "day_count"))
     unasked = plan.where("outcome IS NOT NULL").selectExpr(CODE, "file_name", "outcome", "0 AS attempts")
-    return union_by_name([land_documents(documents, landing_dir), unasked])
+    return union_by_name([landed, unasked])
+
+
+def _lander(landing: Landing) -> Receiver:
+    def land(region: dict, answer: Answer) -> dict:
+        try:
+            document = answer.json()
+        except ValueError:
+            document = None
+        if not isinstance(document, dict):
+            return {"outcome": "failed"}
+        landing.put(region["file_name"], stamped(answer.body, document, region["stamp"]), keep_versions=True)
+        match document:
+            case {"daily": {"time": list(days)}}:
+                return {"outcome": "fetched", "day_count": len(days)}
+        return {"outcome": "fetched"}
+
+    return Receiver(land, "outcome string, day_count int")

@@ -1,20 +1,21 @@
 """Getting data in: paged flood APIs, the weather API and CSV exports. Recorded answers stand in for the network."""
 
+from dataclasses import replace
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regionrisk.operators.screening import split_at
-from regionrisk.plans import facts, flood_ingest, losses, weather, weather_ingest
+from regionrisk.plans import facts, flood_ingest, losses, open_data, weather, weather_ingest
+from regionrisk.plans.flood_ingest import FLOOD_FIELDS, FLOOD_TABLE
 from regionrisk.plans.tables import CODE, DAY, NAME
-from regionrisk.runtime import fresh_folder
+from regionrisk.runtime import fresh_folder, materialize
 from regionrisk.sources.documents import read_documents
 from regionrisk.sources.envelopes import explode_records
-from regionrisk.sources.paged_api import Paging
+from regionrisk.sources.paged_api import Paging, RecordedPagedApi
 from regionrisk.sources.raw import RawTables
 from regionrisk.sources.schemas import DAILY_MEASURES, SOIL_MOISTURE, WEATHER_DOCUMENT, WEATHER_REQUEST
-from regionrisk.sources.stored_table import StoredTable
 from regionrisk.sources.weather_api import RecordedWeatherApi
 
 REPLAY_PAGING = Paging(retry_waits=(0, 0), pause=0)
@@ -44,6 +45,15 @@ def flood_ingest_failures(spark: SparkSession, data_dir: str, output_dir: str |
     return _replay_floods(spark, data_dir, output_dir).failures
 
 
+def flood_ingest_resume(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Stop a download of every flood API after two pages, resume it, and report what each source still needed."""
+    api = RecordedPagedApi(RawTables(spark, data_dir)["flood_pages"])
+    output_dir = output_dir or fresh_folder(spark, "floods")
+    two_pages = replace(REPLAY_PAGING, stop_before=2 * REPLAY_PAGING.page_size)
+    rest = api.after(open_data.download_table(api, FLOOD_TABLE, output_dir, FLOOD_FIELDS, two_pages))
+    return open_data.ingest_table(rest, FLOOD_TABLE, output_dir, FLOOD_FIELDS, REPLAY_PAGING, resume=True).progress()
+
+
 def fetched_flood_yearly(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """From API pages over the published CSV to the clean yearly flood table, all sources pooled."""
     totals = facts.flood_totals(flood_api_ingest(spark, data_dir, output_dir))
@@ -53,9 +63,10 @@ def fetched_flood_yearly(spark: SparkSession, data_dir: str, output_dir: str | N
 def envelope_records(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The records of every successful answer, with the place of its list. Answers without one are quarantined."""
     opened = flood_ingest.open_answers(RawTables(spark, data_dir)["flood_pages"])
+    opened = materialize(opened.withColumn("body", F.when(F.isnull("list_path"), F.col("body"))))
     flood_ingest.quarantine_answers(opened, f"{output_dir or fresh_folder(spark, 'envelopes')}/quarantine/flood_pages")
-    records = explode_records(opened, flood_ingest.FLOOD_FIELDS, ["response_id", "list_path"])
-    return records.select("response_id", "record_no", "list_path", *flood_ingest.FLOOD_FIELDS)
+    records = explode_records(opened, FLOOD_FIELDS, ["response_id", "list_path"])
+    return records.select("response_id", "record_no", "list_path", *FLOOD_FIELDS)
 
 
 def flood_page_landing(
@@ -63,7 +74,7 @@ def flood_page_landing(
 ) -> DataFrame:
     """Land the answers in two runs, split by their day, and list the pages that the store then holds."""
     attempts = RawTables(spark, data_dir)["flood_pages"]
-    store = StoredTable(spark, f"{output_dir or fresh_folder(spark, 'landing')}/{flood_ingest.PAGES_FOLDER}")
+    store = flood_ingest.page_archive(spark, output_dir or fresh_folder(spark, "landing"))
     for run in split_at(attempts, "fetched_at", second_run_from):
         flood_ingest.land_pages(flood_ingest.open_answers(run), store)
     return store.read().select("source_url", "page_skip", "file_name", "response_id", "record_count")
@@ -100,9 +111,10 @@ def impact_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _replay_floods(
     spark: SparkSession, data_dir: str, output_dir: str | None, clock: datetime | None = None
-) -> flood_ingest.FloodIngest:
-    attempts = RawTables(spark, data_dir)["flood_pages"]
-    return flood_ingest.ingest_attempts(attempts, output_dir or fresh_folder(spark, "floods"), REPLAY_PAGING, clock)
+) -> open_data.Ingest:
+    api = RecordedPagedApi(RawTables(spark, data_dir)["flood_pages"])
+    output_dir = output_dir or fresh_folder(spark, "floods")
+    return open_data.ingest_table(api, FLOOD_TABLE, output_dir, FLOOD_FIELDS, REPLAY_PAGING, clock=clock)
 
 
 def _weather_folder(spark: SparkSession, output_dir: str | None) -> str:
@@ -116,6 +128,7 @@ def _replay_weather(raw: RawTables, landing_dir: str, **options) -> DataFrame:
 
 
 def _refetched_documents(spark: SparkSession, data_dir: str, output_dir: str | None) -> DataFrame:
+    """The documents that a forced run landed, without older ones of the regions that it failed to fetch."""
     landing_dir = _weather_folder(spark, output_dir)
-    _replay_weather(RawTables(spark, data_dir), landing_dir, force=True)
-    return read_documents(spark, landing_dir, WEATHER_DOCUMENT)
+    fetched = _replay_weather(RawTables(spark, data_dir), landing_dir, force=True).where("outcome = 'fetched'")
+    return read_documents(spark, landing_dir, WEATHER_DOCUMENT).join(fetched, "file_name", "left_semi")

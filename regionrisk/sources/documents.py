@@ -6,42 +6,60 @@ the opposite, so each task puts every document in place as soon as it has it. Re
 
 import re
 import uuid
-from collections.abc import Iterator
 
-import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from regionrisk.functions.sql_text import Schema, ddl
-from regionrisk.runtime import materialize, small_table
-from regionrisk.sources.filesystem import Location
+from regionrisk.runtime import small_table
+from regionrisk.sources.filesystem import Location, arrow_uri
 from regionrisk.sources.schemas import RAW_TABLES
 
+# Holds a copy of every document that replaced another, under a name of its own. Readers of the folder skip it.
+VERSIONS_FOLDER = "_versions"
+
 # Percent-encoded on disk: characters that would leave the folder, break a Hadoop path or hide the file, and those
 # beyond ASCII, because a JVM without a UTF-8 locale silently passes over such files.
 _UNSAFE = re.compile(r"^[._]|[%/\\:\x00-\x1f]")
 _BEYOND_ASCII = re.compile(r"[^\x00-\x7f]")
 
 
-def land_documents(documents: DataFrame, folder: str) -> DataFrame:
-    """Write each non-null ``document`` under its ``file_name``, replacing that file only.
+class Landing:
+    """A landing folder as the tasks that write to it see it."""
 
-    Returns all rows without their documents, materialized, so that using them lands nothing again.
-    """
-    address = re.sub(r"^s3[an]:", "s3:", Location(documents.sparkSession, folder).uri())
+    def __init__(self, spark: SparkSession, folder: str):
+        self._address, self._opened = arrow_uri(Location(spark, folder).uri()), None
+
+    def put(self, file_name: str, text: str, *, keep_versions: bool = False) -> None:
+        """Write one file, replacing only that of the same name.
+
+        A file stream reads each name once. With ``keep_versions``, it finds a replacement in ``VERSIONS_FOLDER``.
+        """
+        files, root = self._open()
+        name = _UNSAFE.sub(_percent_encoded, file_name)
+        ascii_name = _BEYOND_ASCII.sub(_percent_encoded, name)
+        # A file that another tool landed under its accented name is replaced, not doubled.
+        if name != ascii_name and not files.get_file_info(f"{root}/{name}").is_file:
+            name = ascii_name
+        if keep_versions and files.get_file_info(f"{root}/{name}").is_file:
+            files.create_dir(f"{root}/{VERSIONS_FOLDER}")
+            self._write(f"{VERSIONS_FOLDER}/{uuid.uuid4().hex}-{ascii_name}", text)
+        self._write(name, text)
 
-    def land(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, root = fs.FileSystem.from_uri(address)
-        files.create_dir(root)
-        for batch in batches:
-            for name, document in zip(batch["file_name"], batch["document"]):
-                if document.is_valid:
-                    _put(files, root, name.as_py(), document.as_buffer())
-            yield batch.drop_columns("document")
+    def _open(self) -> tuple[fs.FileSystem, str]:
+        if self._opened is None:
+            files, root = self._opened = fs.FileSystem.from_uri(self._address)
+            files.create_dir(root)
+        return self._opened
 
-    return materialize(documents.mapInArrow(land, documents.drop("document").schema))
+    def _write(self, name: str, text: str) -> None:
+        files, root = self._open()
+        draft = f"{root}/.{uuid.uuid4().hex}.tmp"
+        with files.open_output_stream(draft) as stream:
+            stream.write(text.encode())
+        files.move(draft, f"{root}/{name}")
 
 
 def list_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -62,11 +80,18 @@ def read_documents(spark: SparkSession, folder: str, schema: Schema) -> DataFram
     """
     if not Location(spark, folder).exists():
         return small_table(spark, [], f"doc_id bigint, file_name string, fetched_at timestamp_ntz, {ddl(schema)}")
-    return scan_documents(spark.read, folder, schema)
+    return _scan(spark.read, folder, schema)
 
 
-def scan_documents(reader: DataFrameReader | DataStreamReader, folder: str, schema: Schema) -> DataFrame:
-    """The rows of ``read_documents`` from an existing folder, through a batch or a stream reader."""
+def stream_documents(spark: SparkSession, reader: DataStreamReader, folder: str, schema: Schema) -> DataFrame:
+    """The rows of ``read_documents`` as a stream with every version of a file; the latest ``fetched_at`` counts."""
+    Location(spark, f"{folder}/{VERSIONS_FOLDER}").make_folder()
+    replacements = _scan(reader, f"{folder}/{VERSIONS_FOLDER}", schema)
+    own_name = F.regexp_replace("file_name", "^[^-]*-", "")
+    return _scan(reader, folder, schema).union(replacements.withColumn("file_name", own_name))
+
+
+def _scan(reader: DataFrameReader | DataStreamReader, folder: str, schema: Schema) -> DataFrame:
     return reader.json(folder, ddl(schema), multiLine=True, pathGlobFilter="*.json").select(
         F.xxhash64("_metadata.file_name").alias("doc_id"),
         _file_name(),
@@ -75,17 +100,6 @@ def scan_documents(reader: DataFrameReader | DataStreamReader, folder: str, sche
     )
 
 
-def _put(files: fs.FileSystem, root: str, file_name: str, content: pa.Buffer) -> None:
-    name = _UNSAFE.sub(_percent_encoded, file_name)
-    # A file that another tool landed under its accented name is replaced, not doubled.
-    if not name.isascii() and not files.get_file_info(f"{root}/{name}").is_file:
-        name = _BEYOND_ASCII.sub(_percent_encoded, name)
-    draft = f"{root}/.{uuid.uuid4().hex}.tmp"
-    with files.open_output_stream(draft) as stream:
-        stream.write(content)
-    files.move(draft, f"{root}/{name}")
-
-
 def _percent_encoded(match: re.Match) -> str:
     return "".join(f"%{byte:02X}" for byte in match.group().encode())
 

@@ -1,9 +1,27 @@
-"""Small control files on whatever file system Spark is configured for. Data never passes through here."""
+"""Listings and small control files on whatever file system Spark is configured for. Data never passes through here."""
 
 import json
+import re
 import uuid
+from bisect import bisect_left
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+
+def list_files(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """``file_path``, ``file_size`` and ``file_modification_time`` of the data files at or below these paths."""
+    files = spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
+    return files.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+
+
+def arrow_uri(uri: str) -> str:
+    """The address under which Arrow's file systems find one of Spark's, from inside a task."""
+    return re.sub(r"^s3[an]:", "s3:", uri)
+
+
+def partition_columns(path: str) -> list[str]:
+    """The columns that a file gets from the ``name=value`` folders above it."""
+    return re.findall(r"/([^/=]+)=[^/]*(?=/)", path)
 
 
 class Location:
@@ -28,11 +46,25 @@ class Location:
 
     def count(self, pattern: str) -> int:
         """The number of this folder's entries that match a glob pattern."""
-        return len(self._matches(pattern))
-
-    def names(self, pattern: str) -> list[str]:
-        """The names of this folder's entries that match a glob pattern."""
-        return [entry.getPath().getName() for entry in self._matches(pattern)]
+        return len(self._files.globStatus(self._jvm.org.apache.hadoop.fs.Path(self._path, pattern)) or [])
+
+    def make_folder(self) -> None:
+        """Create the folder unless it is there."""
+        self._files.mkdirs(self._path)
+
+    def parquet_columns(self) -> list[str] | None:
+        """The columns in the footer of this Parquet file, or of this folder's first one; None if there is none."""
+        status = self._files.getFileStatus(self._path)
+        while status is not None and status.isDirectory():
+            status = self._first_visible(status.getPath())
+        if status is None:
+            return None
+        parquet = self._jvm.org.apache.parquet
+        only_schema = parquet.format.converter.ParquetMetadataConverter.SKIP_ROW_GROUPS
+        footer = parquet.hadoop.ParquetFileReader.readFooter(self._files.getConf(), status, only_schema)
+        schema = footer.getFileMetaData().getSchema()
+        stored = [schema.getFieldName(place) for place in range(schema.getFieldCount())]
+        return stored + partition_columns(status.getPath().toString())
 
     def read_json(self) -> dict:
         """The content of a small JSON file."""
@@ -53,8 +85,9 @@ class Location:
         if self.exists() or not self._files.rename(draft, self._path):
             raise FileExistsError(self.uri())
 
-    def _matches(self, pattern: str):
-        return self._files.globStatus(self._jvm.org.apache.hadoop.fs.Path(self._path, pattern)) or []
+    def _first_visible(self, folder):
+        entries = self._files.listStatus(folder)
+        return next((entry for entry in entries if not entry.getPath().getName().startswith(("_", "."))), None)
 
     def _write(self, path, content: dict) -> None:
         stream = self._files.create(path, True)
@@ -72,7 +105,7 @@ class CommitLog:
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark, self._folder = spark, folder
-        self._length = Location(spark, folder).count("*.json")
+        self._length = self._find_length()
         self.state: dict | None = self._entry(self._length).read_json() if self._length else None
 
     def append(self, state: dict) -> None:
@@ -81,5 +114,12 @@ class CommitLog:
         self._length += 1
         self.state = state
 
+    def _find_length(self) -> int:
+        """Entries are numbered without gaps, so the last is found by bisection and the folder is never listed."""
+        beyond = 1
+        while self._entry(beyond).exists():
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, beyond // 2, key=lambda number: not self._entry(number).exists())
+
     def _entry(self, number: int) -> Location:
         return Location(self._spark, f"{self._folder}/{number:010d}.json")

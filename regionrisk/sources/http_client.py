@@ -1,5 +1,6 @@
 """HTTP requests with retries, made from inside tasks."""
 
+import json
 import time
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
@@ -16,6 +17,8 @@ from pyspark.sql.types import StructType
 OK = int(HTTPStatus.OK)
 RATE_LIMITED = int(HTTPStatus.TOO_MANY_REQUESTS)
 
+_ROWS_PER_RESULT = 32
+
 
 class Answer(NamedTuple):
     """What one attempt gave. Both fields are None after a timeout or a broken connection."""
@@ -23,6 +26,31 @@ class Answer(NamedTuple):
     http_status: int | None
     body: str | None
 
+    def json(self) -> object:
+        """The parsed body. It is a ``ValueError`` if the status is not 200 or the body is not valid JSON."""
+        if self.http_status != OK:
+            raise ValueError(f"Status {self.http_status}")
+        try:
+            # Python would accept NaN and Infinity, which are not JSON; handing them to int() refuses them.
+            return json.loads(self.body or "", parse_constant=int)
+        except RecursionError as too_deep:
+            raise ValueError("Nested too deeply") from too_deep
+
+
+def for_each_row(rows: DataFrame, handle: Callable[[dict], list[dict]], schema: StructType | str) -> DataFrame:
+    """The rows that ``handle`` gives for each row. It is meant for input and output, and sees one row after another."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    arrow_schema = to_arrow_schema(schema)
+
+    def handle_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first in range(0, len(batch), _ROWS_PER_RESULT):
+                part = batch[first : first + _ROWS_PER_RESULT]
+                results = [result for row in part.to_pylist() for result in handle(row)]
+                yield pa.RecordBatch.from_pylist(results, arrow_schema)
+
+    return rows.mapInArrow(handle_all, schema)
+
 
 def http_get(url: str, params: Mapping[str, object], timeout: float) -> Answer:
     """One GET request. A failure is an answer too, so that it cannot fail the task and the other requests."""
@@ -67,13 +95,11 @@ class Client:
 
         The plan makes its requests again whenever it is evaluated, so evaluate it once.
         """
-        schema = StructType([*requests.schema, *StructType.fromDDL(adds)])
-        arrow_schema = to_arrow_schema(schema)
 
-        def send_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for row in batch.to_pylist():
-                    yield pa.RecordBatch.from_pylist([row | result for result in send(row)], arrow_schema)
-                    self.sleep(pause)
+        def send_and_pause(row: dict) -> list[dict]:
+            results = [row | result for result in send(row)]
+            self.sleep(pause)
+            return results
 
-        return requests.repartition(self.connections).mapInArrow(send_all, schema)
+        schema = StructType([*requests.schema, *StructType.fromDDL(adds)])
+        return for_each_row(requests.repartition(self.connections), send_and_pause, schema)

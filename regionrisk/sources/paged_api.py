@@ -1,59 +1,165 @@
 """Page through many offset-paged JSON APIs at once.
 
 Everything starts from an attempt log, with one row per request attempt: ``source_url``, ``page_skip``,
-``response_id``, ``http_status``, ``fetched_at`` and ``body``. ``crawl`` makes such a log from live APIs, and a
-recorded log can take its place. ``follow_pages`` then works out, for all sources together, which pages a reader
-going from offset 0 would have got. No step holds a source's pages in one task.
+``response_id``, ``http_status``, ``fetched_at`` and ``body``. Live APIs are crawled into such a log, and a recorded
+log can take its place. ``follow_pages`` then works out, for all sources together, which pages a reader going from
+offset 0 would have got. No step holds a source's pages in one task.
 """
 
-import json
 import time
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from typing import Protocol, Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from regionrisk.functions.sql_text import Schema
 from regionrisk.operators.joins import attach_group_stats
 from regionrisk.operators.ranking import first_rows
-from regionrisk.operators.shape import union_by_name
+from regionrisk.operators.shape import union_by_name, with_defaults
 from regionrisk.runtime import materialize, materialize_counted
 from regionrisk.sources.envelopes import open_envelopes
 from regionrisk.sources.http_client import OK, Answer, Client
+from regionrisk.sources.page_folder import PageFolder
 
 PAGE_KEY = ("source_url", "page_skip")
+NO_ANSWER = "no usable answer"
 
 
 @dataclass(frozen=True)
 class Paging:
-    """The page size, and in seconds: the wait before each retry, the pause between pages and the timeout."""
+    """The page size, and in seconds: the wait before each retry, the pause between pages and the timeout.
+
+    No offset from ``stop_before`` on is requested; a source that gets that far fails as 'stopped'.
+    """
 
     page_size: int = 100
     retry_waits: tuple[float, ...] = (2.0, 4.0)
     pause: float = 0.5
     timeout: float = 30.0
+    stop_before: int = 2**62
 
 
 @dataclass(frozen=True)
 class PagedSources:
     """``endings`` has a row per source: its ``last_skip`` and, unless it finished, the ``failure`` there.
 
-    ``pages`` has the opened answers up to that point, each with the two columns of its source's ending.
+    ``pages`` has the opened answers up to that point, each with the two columns of its source's ending. ``requests``
+    has the pages up to that point that were not kept from an earlier run, with the ``attempts`` that each took.
     """
 
     endings: DataFrame
     pages: DataFrame
+    requests: DataFrame
+
+
+class PagedApi(Protocol):
+    """Some sources of one table."""
+
+    @property
+    def spark(self) -> SparkSession:
+        """The session in which they are read."""
+
+    def download(
+        self, folder: PageFolder, kept: DataFrame | None, fields: Schema | None, paging: Paging
+    ) -> PagedSources:
+        """Follow every source to its end and land its pages, except for those in the attempt log ``kept``."""
+
+
+@dataclass(frozen=True)
+class LivePagedApi:
+    """The APIs at every ``source_url`` of ``sources``."""
+
+    sources: DataFrame
+    client: Client = Client()
+
+    @property
+    def spark(self) -> SparkSession:
+        """The session of ``sources``."""
+        return self.sources.sparkSession
+
+    def download(
+        self, folder: PageFolder, kept: DataFrame | None, fields: Schema | None, paging: Paging
+    ) -> PagedSources:
+        """Request the pages in waves. The task that gets a page lands it before its next request.
+
+        A source whose pages have all been full gets as many again in the next wave, so a long source takes few waves
+        and spreads over all connections. An announced total keeps a wave from running past the end, but only a page
+        that is not full ends a source. Every wave is stored before it is looked at, so nothing later causes a request.
+        """
+        sources, logs = self.sources.select("source_url").distinct(), [] if kept is None else [kept]
+        starts = sources.withColumn("last_skip", F.lit(0).cast("bigint"))
+        if kept is not None:
+            starts = follow_pages(union_by_name([kept, sources]), fields, paging).endings.where("failure IS NOT NULL")
+        wave, open_sources = starts.selectExpr("source_url", "last_skip AS first_skip", "last_skip"), True
+        while open_sources:
+            offsets = f"explode(sequence(first_skip, last_skip, {paging.page_size})) AS page_skip"
+            wanted = wave.selectExpr("source_url", offsets).where(F.col("page_skip") < paging.stop_before)
+            logs.append(materialize(self._request(_not_kept(wanted, kept), folder.lander(), paging)))
+            at_hand = [] if kept is None else [kept.join(wanted, list(PAGE_KEY), "left_semi")]
+            wave, open_sources = materialize_counted(_next_wave(union_by_name([logs[-1], *at_hand]), paging.page_size))
+        return follow_pages(union_by_name([*logs, sources]), fields, paging)
+
+    def _request(self, pages: DataFrame, land: Callable[[dict], None], paging: Paging) -> DataFrame:
+        client = self.client
+
+        def send(page: dict) -> list[dict]:
+            params = {"limit": paging.page_size, "skip": page["page_skip"]}
+            first_id = time.time_ns()
+            answers = client.attempts(page["source_url"], params, paging.timeout, paging.retry_waits, _is_unusable)
+            fetched_at = datetime.now(UTC).replace(tzinfo=None)
+            attempts = [
+                {"response_id": response_id, "fetched_at": fetched_at, **answer._asdict()}
+                for response_id, answer in enumerate(answers, first_id)
+            ]
+            if not _is_unusable(answers[-1]):
+                land(page | attempts[-1])
+            return attempts
+
+        adds = "response_id bigint, fetched_at timestamp_ntz, http_status int, body string"
+        return client.for_each(pages, send, adds, paging.pause)
 
 
-def follow_pages(attempts: DataFrame, fields: Schema, paging: Paging) -> PagedSources:
+@dataclass(frozen=True)
+class RecordedPagedApi:
+    """Replays an attempt log: the rows of a page, in ``response_id`` order, answer its successive attempts."""
+
+    attempts: DataFrame
+
+    @property
+    def spark(self) -> SparkSession:
+        """The session of ``attempts``."""
+        return self.attempts.sparkSession
+
+    def download(
+        self, folder: PageFolder, kept: DataFrame | None, fields: Schema | None, paging: Paging
+    ) -> PagedSources:
+        """Work out all requests at once and land their pages. Nothing waits."""
+        log = self.attempts.withColumn("is_kept", F.lit(None).cast("boolean"))
+        followed = follow_pages(log if kept is None else kept.unionByName(_not_kept(log, kept)), fields, paging)
+        folder.land(followed.pages.where("is_kept IS NULL"))
+        return followed
+
+    def after(self, run: PagedSources) -> Self:
+        """The same sources without the answers that a run has used up."""
+        asked = self.attempts.select(*PAGE_KEY, "response_id").join(run.requests, list(PAGE_KEY))
+        attempt_no = F.row_number().over(Window.partitionBy(*PAGE_KEY).orderBy("response_id"))
+        used = asked.withColumn("attempt_no", attempt_no).where("attempt_no <= attempts")
+        unused = self.attempts.join(used, [*PAGE_KEY, "response_id"], "left_anti")
+        return type(self)(union_by_name([unused, run.endings.select("source_url")]))
+
+
+def follow_pages(attempts: DataFrame, fields: Schema | None, paging: Paging) -> PagedSources:
     """Follow each source from offset 0 to its first page that is short, holds no list or could not be had.
 
     A page is the first of its allowed attempts that has status 200 and valid JSON.
     """
-    size = paging.page_size
-    on_the_way = attempts.where(f"page_skip >= 0 AND page_skip % {size} = 0")
-    allowed = first_rows(on_the_way, PAGE_KEY, ["response_id"], 1 + len(paging.retry_waits))
+    size, max_attempts = paging.page_size, 1 + len(paging.retry_waits)
+    marked = with_defaults(attempts, {"is_kept": F.lit(None).cast("boolean")})
+    on_the_way = marked.where(f"page_skip >= 0 AND page_skip < {paging.stop_before} AND page_skip % {size} = 0")
+    allowed = first_rows(on_the_way, PAGE_KEY, ["response_id"], max_attempts, numbered="attempts")
     usable = open_envelopes(allowed.where(F.col("http_status") == OK), fields).where("is_json")
     pages = materialize(first_rows(usable, PAGE_KEY, ["response_id"]))
 
@@ -67,7 +173,8 @@ def follow_pages(attempts: DataFrame, fields: Schema, paging: Paging) -> PagedSo
             pages.select(*PAGE_KEY, "is_json", "record_count"),
         ]
     )
-    failure = "CASE WHEN is_json IS NULL THEN 'no usable answer' WHEN record_count IS NULL THEN 'no record list' END"
+    failure = f"""CASE WHEN page_skip >= {paging.stop_before} THEN 'stopped' WHEN is_json IS NULL THEN '{NO_ANSWER}'
+        WHEN record_count IS NULL THEN 'no record list' END"""
     endings = materialize(
         asked.groupBy(*PAGE_KEY)
         .agg(*[F.max(name).alias(name) for name in ("asked", "is_json", "record_count")])
@@ -76,59 +183,33 @@ def follow_pages(attempts: DataFrame, fields: Schema, paging: Paging) -> PagedSo
         .agg(F.expr("min(page_skip) AS last_skip"), F.expr(f"min_by({failure}, page_skip) AS failure"))
     )
     reached = attach_group_stats(pages, endings, ["source_url"], "last_skip").where("page_skip <= last_skip")
-    return PagedSources(endings, reached)
+    unanswered = endings.where(F.col("failure") == NO_ANSWER).select("source_url", "last_skip", F.lit(max_attempts))
+    answered = reached.where("is_kept IS NULL").select(*PAGE_KEY, "attempts")
+    return PagedSources(endings, reached, answered.union(unanswered))
 
 
-def crawl(sources: DataFrame, fields: Schema, paging: Paging = Paging(), client: Client = Client()) -> DataFrame:
-    """Request the pages of every ``source_url`` and return the attempt log.
+def _not_kept(pages: DataFrame, kept: DataFrame | None) -> DataFrame:
+    return pages if kept is None else pages.join(kept, list(PAGE_KEY), "left_anti")
 
-    Pages are requested in waves. A source whose pages have all been full gets as many again in the next wave, so
-    a long source takes few waves and spreads over all connections. An announced total keeps a wave from running
-    past the end, but only a page that is not full ends a source. Every wave is stored before it is looked at, so
-    no later step can cause a request.
-    """
-    size = paging.page_size
-    wave = sources.select("source_url").distinct().selectExpr("source_url", "0L AS first_skip", "0L AS last_skip")
-    logs = []
-    while True:
-        requests = wave.selectExpr("source_url", f"explode(sequence(first_skip, last_skip, {size})) AS page_skip")
-        logs.append(materialize(_request_pages(requests, paging, client)))
-        progress = (
-            open_envelopes(logs[-1], fields)
-            .groupBy("source_url")
-            .agg(
-                F.expr(f"count_if(http_status = {OK} AND record_count >= {size}) * {size} + min(page_skip) AS reach"),
-                F.expr(f"max(page_skip) + {size} AS first_skip"),
-                F.expr("max(announced_total) AS total"),
-            )
-        )
-        last_skip = f"least(2 * first_skip - {size}, if(total >= first_skip, total, NULL)) AS last_skip"
-        wave, open_sources = materialize_counted(
-            progress.where("reach = first_skip").selectExpr("source_url", "first_skip", last_skip)
-        )
-        if not open_sources:
-            return union_by_name(logs)
-
-
-def _request_pages(requests: DataFrame, paging: Paging, client: Client) -> DataFrame:
-    def send(page: dict) -> list[dict]:
-        params = {"limit": paging.page_size, "skip": page["page_skip"]}
-        first_id = time.time_ns()
-        answers = client.attempts(page["source_url"], params, paging.timeout, paging.retry_waits, _is_unusable)
-        fetched_at = datetime.now(UTC).replace(tzinfo=None)
-        return [
-            {"response_id": response_id, "fetched_at": fetched_at, **answer._asdict()}
-            for response_id, answer in enumerate(answers, first_id)
-        ]
 
-    adds = "response_id bigint, fetched_at timestamp_ntz, http_status int, body string"
-    return client.for_each(requests, send, adds, paging.pause)
+def _next_wave(attempts: DataFrame, size: int) -> DataFrame:
+    """The ``first_skip`` and ``last_skip`` that come next for each source whose pages in a wave were all full."""
+    progress = (
+        open_envelopes(attempts, None)
+        .groupBy("source_url")
+        .agg(
+            F.expr(f"count_if(http_status = {OK} AND record_count >= {size}) * {size} + min(page_skip) AS reach"),
+            F.expr(f"max(page_skip) + {size} AS first_skip"),
+            F.expr("max(announced_total) AS total"),
+        )
+    )
+    last_skip = f"least(2 * first_skip - {size}, if(total >= first_skip, total, NULL)) AS last_skip"
+    return progress.where("reach = first_skip").selectExpr("source_url", "first_skip", last_skip)
 
 
 def _is_unusable(answer: Answer) -> bool:
     try:
-        # Python would accept NaN and Infinity, which are not JSON; handing them to int() refuses them.
-        json.loads(answer.body or "", parse_constant=int)
+        answer.json()
     except ValueError:
         return True
-    return answer.http_status != OK
+    return False

@@ -1,15 +1,17 @@
 """Ask a historical weather API about many places, live or from its recorded answers."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
-from typing import Protocol
+from typing import NamedTuple, Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from regionrisk.operators.joins import salted_lookup
 from regionrisk.operators.ranking import first_rows
-from regionrisk.sources.http_client import RATE_LIMITED, Client
+from regionrisk.sources.http_client import RATE_LIMITED, Answer, Client, for_each_row
 from regionrisk.sources.schemas import DAILY_MEASURES, SOIL_MOISTURE
 
 PLACE = ["latitude", "longitude"]
@@ -17,11 +19,18 @@ HOURLY_MEASURES = (SOIL_MOISTURE,)
 MAX_ATTEMPTS = 5
 
 
+class Receiver(NamedTuple):
+    """What a task does with a place's last answer before its next request, and the columns that this gives."""
+
+    receive: Callable[[dict, Answer], dict]
+    columns: str
+
+
 class WeatherApi(Protocol):
     """Answers one request per row. Only a rate limit is retried, up to ``MAX_ATTEMPTS`` attempts in all."""
 
-    def answer(self, places: DataFrame, start: date, end: date, pause: float) -> DataFrame:
-        """Add the number of ``attempts``, and the ``http_status`` and ``body`` of the last."""
+    def answer(self, places: DataFrame, start: date, end: date, pause: float, receiver: Receiver) -> DataFrame:
+        """Add the number of ``attempts``, and what ``receiver`` makes of the last answer."""
 
 
 @dataclass(frozen=True)
@@ -34,7 +43,7 @@ class LiveWeatherApi:
     rate_limit_wait: float = 60.0
     timeout: float = 120.0
 
-    def answer(self, places: DataFrame, start: date, end: date, pause: float) -> DataFrame:
+    def answer(self, places: DataFrame, start: date, end: date, pause: float, receiver: Receiver) -> DataFrame:
         """Request each place from a task, with ``pause`` seconds between the places of one connection."""
         waits = [self.rate_limit_wait * attempt for attempt in range(1, MAX_ATTEMPTS)]
         shared = {
@@ -50,9 +59,9 @@ class LiveWeatherApi:
             answers = self.client.attempts(
                 self.url, params, self.timeout, waits, lambda answer: answer.http_status == RATE_LIMITED
             )
-            return [{"attempts": len(answers), **answers[-1]._asdict()}]
+            return [{"attempts": len(answers), **receiver.receive(place, answers[-1])}]
 
-        return self.client.for_each(places, send, "attempts int, http_status int, body string", pause)
+        return self.client.for_each(places, send, f"attempts int, {receiver.columns}", pause)
 
 
 @dataclass(frozen=True)
@@ -64,7 +73,7 @@ class RecordedWeatherApi:
 
     responses: DataFrame
 
-    def answer(self, places: DataFrame, start: date, end: date, pause: float) -> DataFrame:
+    def answer(self, places: DataFrame, start: date, end: date, pause: float, receiver: Receiver) -> DataFrame:
         """Join each place to the answer that would have ended its retries. Nothing waits."""
         allowed = first_rows(self.responses, PLACE, ["response_id"], MAX_ATTEMPTS, numbered="attempts")
         is_final = F.expr(f"NOT http_status <=> {RATE_LIMITED} OR attempts = {MAX_ATTEMPTS}")
@@ -75,4 +84,10 @@ class RecordedWeatherApi:
             F.when(is_final, F.col("attempts")).otherwise(F.col("attempts") + 1).alias("attempts"),
             *[F.when(is_final, F.col(name)).alias(name) for name in ("http_status", "body")],
         )
-        return salted_lookup(places, outcomes, PLACE).fillna({"attempts": 1})
+        answered = salted_lookup(places, outcomes, PLACE).fillna({"attempts": 1})
+
+        def receive(place: dict) -> list[dict]:
+            return [place | receiver.receive(place, Answer(place["http_status"], place["body"]))]
+
+        schema = StructType([*answered.drop(*Answer._fields).schema, *StructType.fromDDL(receiver.columns)])
+        return for_each_row(answered, receive, schema)

@@ -8,22 +8,33 @@ from urllib import error, request
 
 import pytest
 
+from regionrisk import cli
 from regionrisk.plans import flood_ingest
-from regionrisk.queries import ingest
+from regionrisk.plans.open_data import ingest_table
+from regionrisk.queries import cleaning, ingest
+from regionrisk.queries.statements import statement
 from regionrisk.runtime import small_table
 from regionrisk.sources.envelopes import LIST_PATHS, explode_records
 from regionrisk.sources.http_client import Answer, Client, http_get
-from regionrisk.sources.paged_api import Paging, crawl
+from regionrisk.sources.page_folder import PageFolder
+from regionrisk.sources.paged_api import LivePagedApi, Paging, RecordedPagedApi
 from regionrisk.sources.raw import RawTables
-from regionrisk.sources.stored_table import StoredTable
-from tests.odd_tables import FLOOD_ANSWERS, attempt_log, records
-from tests.support import Journal, assert_same_rows, frame_of, tuples
+from tests.odd_tables import FLOOD_ANSWERS, REGIONS, attempt_log, records
+from tests.support import Journal, assert_same_rows, deliver, frame_of, raw_rows, run_sql, tuples
 
 
 def opened(spark, *bodies):
     return flood_ingest.open_answers(frame_of(spark, "flood_pages", attempt_log(("a", 0, 200, b) for b in bodies)))
 
 
+def ingest_floods(api, folder, **options):
+    return ingest_table(api, flood_ingest.FLOOD_TABLE, str(folder), flood_ingest.FLOOD_FIELDS, **options)
+
+
+def one_source(spark, client):
+    return LivePagedApi(small_table(spark, [["https://floods.example/long"]], "source_url string"), client)
+
+
 def test_the_first_list_wins(spark):
     cases = [
         ([1], "$", 1),
@@ -54,6 +65,16 @@ def test_fields_that_do_not_fit_their_type_are_null(spark):
     ]
 
 
+def test_repeated_keys_and_exponents_are_read_in_a_plain_session(spark):
+    plain = spark.newSession()
+    assert plain.conf.get("spark.sql.variant.allowDuplicateKeys") == "false"
+    listed = '{"id":1e2,"kode_kabupaten_kota":3.201e3},{"id":1.2e7,"kode_kabupaten_kota":1.2e7}'
+    listed += ',{"kode_kabupaten_kota":"7.0"}'
+    answers = opened(plain, f'{{"data":[{listed}],"error":0,"error":0}}')
+    found = tuples(explode_records(answers, flood_ingest.FLOOD_FIELDS, []), "id", "kode_kabupaten_kota")
+    assert found == [(None, "7.0"), (100, "3201"), (12_000_000, "12000000")]
+
+
 def test_answers_without_a_list_are_quarantined_whole(spark, odd_folder, tmp_path):
     ingest.envelope_records(spark, odd_folder, str(tmp_path))
     assert tuples(spark.read.parquet(f"{tmp_path}/quarantine/flood_pages"), "reason", "body") == [
@@ -66,7 +87,7 @@ def test_landing_again_changes_nothing_and_bodies_stay_verbatim(spark, odd_folde
     first = ingest.flood_page_landing(spark, odd_folder, str(tmp_path)).toArrow()
     assert_same_rows(ingest.flood_page_landing(spark, odd_folder, str(tmp_path)), first)
     bodies = {row["response_id"]: row["body"] for row in attempt_log(FLOOD_ANSWERS)}
-    stored = StoredTable(spark, f"{tmp_path}/{flood_ingest.PAGES_FOLDER}").read().collect()
+    stored = flood_ingest.page_archive(spark, str(tmp_path)).read().collect()
     assert all(page.body == bodies[page.response_id] for page in stored)
 
 
@@ -81,8 +102,8 @@ def test_live_ingest_publishes_what_a_replay_of_its_answers_does(spark, tmp_path
         return script.pop(0) if script else Answer(404, None)
 
     attempts, waits = frame_of(spark, "flood_pages", log), Journal(tmp_path / "waits")
-    live = flood_ingest.ingest_live(attempts, f"{tmp_path}/live", client=Client(3, get, waits.add))
-    replay = flood_ingest.ingest_attempts(attempts, f"{tmp_path}/replay", clock=datetime(2026, 5, 4, 3, 2, 1, 999))
+    live = ingest_floods(LivePagedApi(attempts, Client(3, get, waits.add)), tmp_path / "live")
+    replay = ingest_floods(RecordedPagedApi(attempts), tmp_path / "replay", clock=datetime(2026, 5, 4, 3, 2, 1, 999))
 
     assert_same_rows(live.records, replay.records)
     assert_same_rows(live.failures, replay.failures)
@@ -95,7 +116,7 @@ def test_live_ingest_publishes_what_a_replay_of_its_answers_does(spark, tmp_path
     ]
     assert tuples(replay.manifests.where("source_url LIKE '%plain'"))[0][1:6] == ("2026-05-04T03:02:01", 100, 3, 229, 1)
 
-    landed = StoredTable(spark, f"{tmp_path}/live/{flood_ingest.PAGES_FOLDER}").read()
+    landed = PageFolder(spark, f"{tmp_path}/live/{live.manifests.first().raw_json_dir}").read()
     assert tuples(landed.selectExpr("substring_index(source_url, '/', -1)", "page_skip")) == [
         ("empty", 0),
         ("gap", 0),
@@ -103,6 +124,7 @@ def test_live_ingest_publishes_what_a_replay_of_its_answers_does(spark, tmp_path
         ("plain", 0),
         ("plain", 100),
         ("plain", 200),
+        ("plain", 300),
         ("retried", 0),
         ("retried", 100),
         ("texts", 0),
@@ -119,12 +141,88 @@ def test_a_long_source_is_read_to_its_end_whatever_total_it_announces(spark, tmp
         page = records(params["skip"], min(params["limit"], 21 - params["skip"]))
         return Answer(200, json.dumps({"data": page, "meta": {"total_record": announced}}))
 
-    sources = small_table(spark, [["https://floods.example/long"]], "source_url string")
-    log = crawl(sources, flood_ingest.FLOOD_FIELDS, Paging(page_size=2, pause=0), Client(2, get))
-    assert [skip for (skip,) in tuples(log, "page_skip")] == list(range(0, last_request + 1, 2))
+    published = ingest_floods(one_source(spark, Client(2, get)), tmp_path, paging=Paging(page_size=2, pause=0))
+    assert tuples(published.records, "id") == [(number,) for number in range(21)]
     assert sorted(requests.entries()) == list(range(0, last_request + 1, 2))
 
 
+def test_a_stopped_crawl_keeps_its_pages_and_a_restart_asks_only_for_the_rest(spark, tmp_path):
+    requests, folder = Journal(tmp_path / "requests"), tmp_path / "raw_pages" / flood_ingest.FLOOD_TABLE
+
+    def crawl(answers_in_all):
+        def get(url, params, timeout):
+            if len(requests.entries()) == answers_in_all:
+                raise RuntimeError("stopped")
+            requests.add(params["skip"])
+            return Answer(200, json.dumps(records(params["skip"], min(2, 15 - params["skip"]))))
+
+        return ingest_floods(one_source(spark, Client(1, get)), tmp_path, paging=Paging(2, pause=0), resume=True)
+
+    with pytest.raises(Exception, match="stopped"):
+        crawl(5)
+    assert len(list(folder.glob("*.json"))) == 5
+    # A cut-off file, made up for this test.
+    (third,) = folder.glob("*_page_skip_4.json")
+    third.write_text(third.read_text()[:-9])
+
+    assert tuples(crawl(99).records, "id") == [(number,) for number in range(15)]
+    assert sorted(skip for skip in requests.entries() if skip < 15) == [0, 2, 4, 4, 6, 8, 10, 12, 14]
+    assert tuples(crawl(len(requests.entries())).progress())[0][1:] == (8, None, 0, "finished", 15)
+
+
+@pytest.mark.parametrize("tables", ["medium_folder", "odd_folder"])
+def test_a_resumed_replay_equals_paging_one_request_after_another(request, spark, tables):
+    folder = request.getfixturevalue(tables)
+    counts = {row["response_id"]: row["record_count"] for row in run_sql(statement("answer_lists"), folder).to_pylist()}
+    contents, unused = defaultdict(set), defaultdict(list)
+    for row in run_sql(statement("envelope_records"), folder).to_pylist():
+        contents[row["response_id"]].add(tuple(row[name] for name in flood_ingest.FLOOD_FIELDS))
+    for row in sorted(raw_rows(folder, "flood_pages"), key=lambda row: row["response_id"]):
+        unused[row["source_url"], row["page_skip"]].append(row["response_id"])
+
+    def page_on(url, pages, stop_before):
+        attempts = 0
+        while 100 * len(pages) < stop_before and (not pages or counts[pages[-1]] >= 100):
+            for _ in range(3):
+                attempts, answer = attempts + 1, (unused[url, 100 * len(pages)] or [None]).pop(0)
+                if answer in counts:
+                    break
+            if counts.get(answer) is None:
+                break
+            pages.append(answer)
+        return attempts
+
+    expected = []
+    for url in sorted({url for url, _ in unused}):
+        page_on(url, pages := [], 200)
+        kept, attempts = len(pages), page_on(url, pages, 10**9)
+        total = len(set().union(*(contents[page] for page in pages))) if pages and counts[pages[-1]] < 100 else None
+        outcome = "failed" if total is None else "finished"
+        expected.append((url, kept, 100 * kept if attempts else None, attempts, outcome, total))
+    assert tuples(ingest.flood_ingest_resume(spark, folder)) == expected
+
+
+def test_any_table_keeps_its_fields_from_the_pages_to_the_clean_table(spark, tmp_path):
+    waste = {"kode_kabupaten_kota": "0701", "jumlah_sampah": 0.25, "satuan": "TON", "tahun": 2020}
+    answers = [
+        ("west", 0, 200, [waste | {"id": number} for number in range(100)]),
+        ("west", 100, 200, {"data": [waste | {"id": 99}, waste | {"id": 99, "jumlah_sampah": 1.5e7}]}),
+        ("east", 0, 200, [waste | {"kode_kabupaten_kota": 771, "Catatan / a.b": " 007", "source_url": "theirs"}]),
+    ]
+    deliver(tmp_path, "flood_pages", attempt_log(answers))
+    deliver(tmp_path, "region_master", REGIONS)
+    cli.main(["fetch-table", "waste_amounts", "--replay", str(tmp_path), "--output", str(tmp_path)])
+
+    totals = tuples(cleaning.waste_yearly(spark, str(tmp_path)), "kode_kemendagri", "jumlah_sampah_tahunan")
+    assert totals == [("0701", 15_000_025.0), ("0771", 0.25)]
+    east = spark.read.csv(f"{tmp_path}/waste_amounts.csv", header=True).where("id IS NULL").first()
+    assert (east["Catatan / a.b"], east["_source_url"]) == (" 007", "theirs")
+    assert tuples(spark.read.json(f"{tmp_path}/manifests/waste_amounts"), "pages", "total_records", "column_names") == [
+        (1, 1, sorted([*waste, "Catatan / a.b", "source_url"])),
+        (2, 101, sorted([*waste, "id"])),
+    ]
+
+
 def test_http_failures_become_answers(monkeypatch):
     class Response(io.BytesIO):
         status = 200

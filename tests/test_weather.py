@@ -8,7 +8,7 @@ from datetime import date
 import pytest
 
 from regionrisk.plans import weather
-from regionrisk.plans.weather_ingest import ingest_weather
+from regionrisk.plans.weather_ingest import ingest_weather, stamped
 from regionrisk.queries import ingest
 from regionrisk.queries.statements import statement
 from regionrisk.sources.http_client import Answer, Client
@@ -51,6 +51,43 @@ def test_live_download_matches_its_replay_and_a_restart_asks_only_for_the_rest(s
     assert {params["latitude"] for params in repeated.entries()} == {-4.0, -5.0, -6.0, -7.0, -8.0}
 
 
+def test_a_stopped_download_keeps_every_answer_that_it_got(spark, tmp_path):
+    regions = frame_of(spark, "region_master", [region(f"{number:04d}", "A", latitude=number) for number in range(27)])
+    folder, requests = tmp_path / "weather_docs", Journal(tmp_path / "requests")
+
+    def download(answers_in_all):
+        def get(url, params, timeout):
+            if len(requests.entries()) == answers_in_all:
+                raise RuntimeError("stopped")
+            requests.add(params["latitude"])
+            return Answer(200, "{}")
+
+        return ingest_weather(regions, LiveWeatherApi("https://weather.example", Client(1, get)), str(folder), pause=0)
+
+    with pytest.raises(Exception, match="stopped"):
+        download(20)
+    assert len(list(folder.glob("*.json"))) == 20
+    assert tuples(download(99).groupBy("outcome").count()) == [("fetched", 7), ("skipped", 20)]
+    assert sorted(requests.entries()) == list(range(27))
+
+
+def test_a_failed_refetch_is_not_listed(spark, odd_folder, tmp_path):
+    (tmp_path / "weather_docs").mkdir()
+    (tmp_path / "weather_docs" / "4115_rusak.json").write_text(json.dumps(document(1, [], code="4115")))
+    listed = ingest.weather_forced_refetch(spark, odd_folder, str(tmp_path))
+    assert tuples(listed, "kode_kemendagri") == [("0701",), ("0771",), ("3212",), ("4112",)]
+
+
+def test_the_stamp_is_set_and_all_other_fields_stay():
+    def with_stamp(body):
+        return stamped(body, json.loads(body), '{"by":"é"}')
+
+    assert with_stamp('{"b": 24.0, "a": {}}\r\n') == '{"b": 24.0, "a": {},"metadata_wilayah":{"by":"é"}}'
+    assert json.loads(with_stamp("{}")) == {"metadata_wilayah": {"by": "é"}}
+    restamped = json.loads(with_stamp('{"metadata_wilayah": 1, "a": [0.1]}'))
+    assert restamped == {"metadata_wilayah": {"by": "é"}, "a": [0.1]}
+
+
 def test_force_replaces_documents_but_a_failure_does_not(spark, tmp_path):
     regions, folder = frame_of(spark, "region_master", REGIONS), tmp_path / "weather docs"
     folder.mkdir()
@@ -74,7 +111,7 @@ def test_names_on_disk_are_ascii_unless_an_accented_file_is_replaced(spark, tmp_
     folder.mkdir()
     (folder / "0702_élok.json").write_text("{}")
     ingest_weather(regions, recorded_api(spark), str(folder), force=True)
-    assert sorted(path.name for path in folder.iterdir()) == ["0701_%C3%A9lok.json", "0702_élok.json"]
+    assert sorted(path.name for path in folder.glob("*.json")) == ["0701_%C3%A9lok.json", "0702_élok.json"]
     assert ("0701_élok.json",) in tuples(RawTables(spark, str(tmp_path))["weather_docs"], "file_name")
 
 
