@@ -1,55 +1,70 @@
 """Fold new deliveries into stored tables instead of rebuilding them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regionrisk.functions.aggregates import total
 from regionrisk.operators.ranking import latest_versions
-from regionrisk.operators.shape import with_defaults
 from regionrisk.plans import facts, weather
-from regionrisk.plans.tables import CODE, DAY, IMPACT_MEASURES, IMPACT_YEARLY, NAME, REGION_YEAR, YEAR
+from regionrisk.plans.tables import CODE, DAY, IMPACT_MEASURES, IMPACT_YEARLY, NAME, REGION_YEAR
 from regionrisk.sources.schemas import DAILY_MEASURES, SOIL_MOISTURE
-from regionrisk.sources.stored_table import Layout, StoredTable
+from regionrisk.sources.stored_table import StoredTable
 
+WEATHER_HISTORY_FOLDER = "weather_history"
+IMPACT_TOTALS_FOLDER = "impact_totals"
 
-def merge_weather(documents: DataFrame, history: StoredTable, layout: Layout | None = None) -> None:
-    """Upsert the documents' days, so that each region and day keeps the whole row that was fetched last.
 
-    The winner does not depend on the order of deliveries, and a repeated delivery changes nothing.
-    """
-    days = weather.daily(documents, keep=["doc_id", "fetched_at"])
-    layout = layout or Layout.by_year(history.spark, f"year({DAY})", CODE)
-    history.merge(days, lambda rows: latest_versions(rows, [CODE, DAY], ["fetched_at", "doc_id", "entry_no"]), layout)
+def dated_days(documents: DataFrame) -> DataFrame:
+    """The documents' days, each with what decides between the versions of a day."""
+    return weather.daily(documents, keep=["doc_id", "fetched_at"])
+
+
+def latest_days(days: DataFrame) -> DataFrame:
+    """For each region and day of ``dated_days``, the whole row that was fetched last."""
+    return latest_versions(days, [CODE, DAY], ["fetched_at", "doc_id", "entry_no"])
+
 
+def weather_history(spark: SparkSession, output_dir: str) -> StoredTable:
+    """The stored daily weather. It does not depend on the order of deliveries, and a repeated one changes nothing."""
+    return StoredTable(spark, f"{output_dir}/{WEATHER_HISTORY_FOLDER}", [CODE, DAY], latest_days)
 
-def weather_history(history: StoredTable) -> DataFrame:
+
+def merge_weather(documents: DataFrame, history: StoredTable) -> None:
+    """Insert the documents' new days and replace the revised ones."""
+    history.merge(dated_days(documents))
+
+
+def stored_days(history: StoredTable) -> DataFrame:
     """The stored days, each with the document that it came from."""
     return history.read().select(CODE, DAY, "doc_id", NAME, *DAILY_MEASURES, SOIL_MOISTURE)
 
 
-def merge_reports(
-    reports: DataFrame, regions: DataFrame, table: StoredTable, batch_id: str, layout: Layout | None = None
-) -> bool:
+def impact_totals(spark: SparkSession, output_dir: str) -> StoredTable:
+    """The stored yearly impact totals, with the numbers of the first and last merge that added to each.
+
+    Region names are not stored, so a change of the dimension reaches all rows alike.
+    """
+
+    def add_up(rows: DataFrame) -> DataFrame:
+        merges = [F.min("first_merge").alias("first_merge"), F.max("last_merge").alias("last_merge")]
+        return rows.groupBy(REGION_YEAR).agg(*map(total, IMPACT_MEASURES), *merges)
+
+    return StoredTable(spark, f"{output_dir}/{IMPACT_TOTALS_FOLDER}", REGION_YEAR, add_up)
+
+
+def merge_reports(reports: DataFrame, totals: StoredTable, batch_id: str) -> bool:
     """Add a batch of disaster reports, for any years, to the stored yearly impact totals.
 
     Adding is not repeatable, so the table commits the ``batch_id`` together with the new totals. A batch that is
     delivered again, also after a restart, is skipped and gives False.
     """
+    numbered = dict.fromkeys(["first_merge", "last_merge"], F.lit(totals.merge_count() + 1))
+    return totals.merge(facts.impact_totals(reports).withColumns(numbered), batch_id)
 
-    def add_up(rows: DataFrame) -> DataFrame:
-        rows = with_defaults(rows, dict.fromkeys(["first_batch", "last_batch"], F.expr("string(NULL)")))
-        totals = rows.groupBy(REGION_YEAR).agg(
-            *map(total, IMPACT_MEASURES),
-            F.expr("coalesce(max(first_batch), max(batch)) AS first_batch"),
-            F.expr("coalesce(max(batch), max(last_batch)) AS last_batch"),
-        )
-        return facts.with_region_names(totals, regions)
-
-    layout = layout or Layout.by_year(table.spark, YEAR, CODE)
-    return table.merge(facts.impact_totals(reports).withColumn("batch", F.lit(batch_id)), add_up, layout, batch_id)
-
-
-def impact_after(table: StoredTable, batch_id: str) -> DataFrame:
-    """The stored totals with ``merge_action``: what the latest batch, ``batch_id``, did to each row."""
-    action = F.when(F.col("first_batch") == batch_id, "inserted").when(F.col("last_batch") == batch_id, "updated")
-    return table.read().select(*IMPACT_YEARLY.schema, action.otherwise("unchanged").alias("merge_action"))
+
+def stored_impact(totals: StoredTable, regions: DataFrame) -> DataFrame:
+    """The stored totals with their regions' current names and ``merge_action``: what the latest batch did to each."""
+    latest = totals.merge_count()
+    action = F.when(F.col("first_merge") == latest, "inserted").when(F.col("last_merge") == latest, "updated")
+    named = facts.with_region_names(totals.read(), regions)
+    return named.select(*IMPACT_YEARLY.schema, action.otherwise("unchanged").alias("merge_action"))

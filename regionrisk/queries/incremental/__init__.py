@@ -5,13 +5,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from regionrisk.operators.screening import split_at
-from regionrisk.plans import updates
-from regionrisk.plans.flood_ingest import RECORD_SCHEMA
+from regionrisk.plans import facts, updates
+from regionrisk.plans.panel_updates import CurrentPanel
 from regionrisk.runtime import fresh_folder
 from regionrisk.sources.raw import RawTables
-from regionrisk.sources.stored_table import StoredTable
 from regionrisk.streaming import tables
-from regionrisk.streaming.sinks import read_appended, read_upserted
 
 WEATHER_UPDATE_FROM = date(2026, 3, 1)
 REPORT_BATCH_FROM = date(2024, 1, 1)
@@ -21,50 +19,61 @@ def weather_update_merge(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, update_from: date = WEATHER_UPDATE_FROM
 ) -> DataFrame:
     """Store the days fetched before ``update_from``, then upsert those fetched since."""
-    history = StoredTable(spark, _folder(spark, output_dir, "weather_history"))
+    history = updates.weather_history(spark, _root(spark, output_dir))
     for documents in split_at(RawTables(spark, data_dir)["weather_docs"], "fetched_at", update_from):
         updates.merge_weather(documents, history)
-    return updates.weather_history(history)
+    return updates.stored_days(history)
 
 
 def impact_late_merge(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batch_from: date = REPORT_BATCH_FROM
 ) -> DataFrame:
     """Store the totals of the reports filed before ``batch_from``, then add those filed since as one batch."""
-    raw, table = RawTables(spark, data_dir), StoredTable(spark, _folder(spark, output_dir, "impact_totals"))
+    raw, totals = RawTables(spark, data_dir), updates.impact_totals(spark, _root(spark, output_dir))
     earlier, later = split_at(raw["disaster_reports"], "reported_at", batch_from)
-    updates.merge_reports(earlier, raw["region_master"], table, f"filed before {batch_from}")
-    updates.merge_reports(later, raw["region_master"], table, f"filed since {batch_from}")
-    return updates.impact_after(table, f"filed since {batch_from}")
+    updates.merge_reports(earlier, totals, f"filed before {batch_from}")
+    updates.merge_reports(later, totals, f"filed since {batch_from}")
+    return updates.stored_impact(totals, raw["region_master"])
+
+
+def panel_change_log(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store the panel without the recent weather and reports, apply those as one update, and list what changed."""
+    raw, panel = RawTables(spark, data_dir), CurrentPanel(spark, _root(spark, output_dir))
+    regions = raw["region_master"]
+    earlier_documents, documents = split_at(raw["weather_docs"], "fetched_at", WEATHER_UPDATE_FROM)
+    earlier_reports, reports = split_at(raw["disaster_reports"], "reported_at", REPORT_BATCH_FROM)
+    floods, waste = facts.flood_totals(raw["flood_counts"]), facts.waste_totals(raw["waste_amounts"])
+    panel.build(regions, floods, waste, earlier_documents, earlier_reports)
+    return panel.update(regions, documents, reports, "recent")
 
 
 def stream_weather_monthly(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream the weather documents that are new to ``output_dir`` into the monthly table."""
-    folder = _folder(spark, output_dir, "weather_monthly")
-    tables.keep_weather_monthly(RawTables(spark, data_dir), folder).awaitTermination()
-    return read_upserted(spark, folder)
+    raw, folder = RawTables(spark, data_dir), f"{_root(spark, output_dir)}/weather_monthly"
+    tables.keep_weather_monthly(raw, folder).awaitTermination()
+    return tables.read_weather_monthly(raw, folder)
 
 
 def stream_impact_yearly(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream the disaster reports that are new to ``output_dir`` into the yearly impact totals."""
-    folder = _folder(spark, output_dir, "impact_yearly")
-    tables.keep_impact_yearly(RawTables(spark, data_dir), folder).awaitTermination()
-    return read_upserted(spark, folder)
+    raw, folder = RawTables(spark, data_dir), f"{_root(spark, output_dir)}/impact_yearly"
+    tables.keep_impact_yearly(raw, folder).awaitTermination()
+    return tables.read_impact_yearly(raw, folder)
 
 
 def stream_flood_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream the flood counts that are new to ``output_dir`` into the yearly totals, ranks and bands."""
-    folder = _folder(spark, output_dir, "flood_features")
-    tables.keep_flood_features(RawTables(spark, data_dir), folder).awaitTermination()
-    return read_upserted(spark, folder)
+    raw, folder = RawTables(spark, data_dir), f"{_root(spark, output_dir)}/flood_features"
+    tables.keep_flood_features(raw, folder).awaitTermination()
+    return tables.read_flood_features(raw, folder)
 
 
 def stream_flood_records(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream the API answers that are new to ``output_dir`` into the table of distinct flood records."""
-    folder = _folder(spark, output_dir, "flood_records")
-    tables.keep_flood_records(RawTables(spark, data_dir), folder).awaitTermination()
-    return read_appended(spark, folder, RECORD_SCHEMA)
+    raw, folder = RawTables(spark, data_dir), f"{_root(spark, output_dir)}/flood_records"
+    tables.keep_flood_records(raw, folder).awaitTermination()
+    return tables.read_flood_records(raw, folder)
 
 
-def _folder(spark: SparkSession, output_dir: str | None, name: str) -> str:
-    return f"{output_dir or fresh_folder(spark, 'incremental')}/{name}"
+def _root(spark: SparkSession, output_dir: str | None) -> str:
+    return output_dir or fresh_folder(spark, "incremental")

@@ -1,147 +1,102 @@
-"""A table on plain files that can be merged into safely.
+"""A table on plain files that can be merged into safely and cheaply.
 
-A merge rewrites only the partitions that its changes touch. It writes them to a new folder and then commits the
-list of current folders, so a stop at any point leaves either the old table or the new one. Nothing is overwritten
-or removed; ``current_folders`` tells a retention job what to keep.
+A merge writes only its own rows, to a new folder, and then commits the list of current folders. So its cost does not
+depend on the size of the table, and a stop at any point leaves either the old table or the new one. Readers resolve
+the rows that later merges touched; ``compact`` stores that result. Nothing is overwritten or removed;
+``current_folders`` tells a retention job what to keep.
 """
 
+import hashlib
 import uuid
-from collections.abc import Callable, Iterable
-from dataclasses import asdict, dataclass
-from typing import Self
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from regionrisk.functions.sql_text import ddl
-from regionrisk.operators.joins import MAX_BROADCAST_GROUPS
-from regionrisk.operators.shape import union_by_name
-from regionrisk.runtime import materialize_counted, small_table
 from regionrisk.sources.filesystem import CommitLog, Location
 from regionrisk.sources.table_files import READ_OPTIONS, WRITE_OPTIONS
 
-_PARTITION = "part"
-
-# A new table gets more partitions on a larger cluster, within bounds that keep their list small.
-ENTITY_BUCKETS = (8, 16_384)
-BUCKETS_PER_YEAR = (1, 1_024)
-CORES_PER_YEARLY_BUCKET = 16
-YEAR_SLOTS = 100
+_EMPTY = {"folders": [], "merges": 0, "batch": None}
 
 
 @dataclass(frozen=True)
-class Layout:
-    """Rows go to one of ``partitions`` folders by ``key``, a whole-number SQL expression.
+class StoredTable:
+    """The table at ``path``. It has one writer at a time.
 
-    Within a partition, a merge looks only at the rows of each changed ``entity``. Neither value may be null.
+    ``resolve`` turns all versions of some rows into the current ones, for instance by keeping the latest or adding
+    them up. It must treat each value of the non-null ``keys`` on its own, and accept its own output among its input.
     """
 
-    key: str
-    partitions: int
-    entity: str
+    spark: SparkSession
+    path: str
+    keys: Sequence[str]
+    resolve: Callable[[DataFrame], DataFrame]
     file_format: str = "parquet"
 
-    @classmethod
-    def by_entity(cls, spark: SparkSession, entity: str, file_format: str = "parquet") -> Self:
-        """Hash buckets, each of which holds all rows of its entities."""
-        fewest, most = ENTITY_BUCKETS
-        buckets = min(max(spark.sparkContext.defaultParallelism, fewest), most)
-        return cls(f"xxhash64({entity})", buckets, entity, file_format)
+    def read(self) -> DataFrame:
+        """The rows as of the last commit. Those whose keys no update touched are not resolved again."""
+        return self._resolved(self._committed())
 
-    @classmethod
-    def by_year(cls, spark: SparkSession, year: str, entity: str) -> Self:
-        """Years, split into buckets of entities: fresh data touches one year, and a back-fill few buckets."""
-        fewest, most = BUCKETS_PER_YEAR
-        buckets = min(max(spark.sparkContext.defaultParallelism // CORES_PER_YEARLY_BUCKET, fewest), most)
-        return cls(f"bigint({year}) * {buckets} + pmod(xxhash64({entity}), {buckets})", YEAR_SLOTS * buckets, entity)
+    def merge(self, changes: DataFrame, batch_id: str | None = None) -> bool:
+        """Add ``changes``, evaluating them once. A ``batch_id`` that was merged before does nothing and gives False."""
+        log = self._log()
+        if batch_id is not None and self._has_batch(log, batch_id):
+            return False
+        earlier = log.state or _EMPTY
+        self._commit(log, self.resolve(changes), earlier | {"merges": earlier["merges"] + 1, "batch": batch_id})
+        return True
 
-    @property
-    def partition(self) -> str:
-        """The expression for a row's partition."""
-        return f"pmod({self.key}, {self.partitions})"
+    def compact(self) -> None:
+        """Store the current rows as one folder, so that reading them needs no more than a scan."""
+        log = self._log()
+        if log.state and len(log.state["folders"]) > 1:
+            self._commit(log, self._resolved(log.state), log.state | {"folders": []})
 
+    def has_batch(self, batch_id: str) -> bool:
+        """Whether a merge with this id was committed."""
+        return self._has_batch(self._log(), batch_id)
 
-@dataclass(frozen=True)
-class StoredTable:
-    """The table at ``path``. It has one writer at a time."""
-
-    spark: SparkSession
-    path: str
-
-    def read(self) -> DataFrame:
-        """The rows as of the last commit."""
-        state = self._committed()
-        return self._read(state, state["folders"].values())
+    def merge_count(self) -> int:
+        """The number of merges so far."""
+        return (self._log().state or _EMPTY)["merges"]
 
     def current_folders(self) -> list[str]:
-        """The data folders of the last commit. All others are superseded."""
-        return [f"{self.path}/{folder}" for folder in self._committed()["folders"].values()]
-
-    def merge(
-        self,
-        changes: DataFrame,
-        resolve: Callable[[DataFrame], DataFrame],
-        layout: Layout,
-        batch_id: str | None = None,
-        max_broadcast: int = MAX_BROADCAST_GROUPS,
-    ) -> bool:
-        """Replace the changed entities' stored rows by ``resolve`` of those rows together with ``changes``.
-
-        ``resolve`` must treat each entity of a partition on its own. While the list of changed entities is small
-        enough to broadcast, the other rows of their partitions are copied without a shuffle; beyond that, all rows
-        of those partitions are resolved.
-
-        The first merge creates the table and fixes its layout. Later ones read ``changes`` twice. A merge whose
-        ``batch_id`` has been committed before does nothing and returns False.
-        """
-        log = CommitLog(self.spark, f"{self.path}/_commits")
-        state = log.state or {"layout": asdict(layout), "folders": {}, "batches": []}
-        if batch_id in state["batches"]:
-            return False
+        """The data folders of the last commit, oldest first. All others are superseded."""
+        return [f"{self.path}/{folder}" for folder in self._committed()["folders"]]
 
-        layout, folders = Layout(**state["layout"]), dict(state["folders"])
-        copied = []
-        if folders:
-            scope = [_PARTITION, layout.entity]
-            changed, changed_count = materialize_counted(_placed(changes, layout).select(scope).distinct())
-            touched = {str(row[0]) for row in changed.select(_PARTITION).distinct().collect()}
-            stored = _placed(self._read(state, [folders.pop(part) for part in touched & folders.keys()]), layout)
-            if changed_count <= max_broadcast:
-                copied = [stored.join(F.broadcast(changed), scope, "left_anti")]
-                stored = stored.join(F.broadcast(changed), scope, "left_semi")
-            changes = union_by_name([stored.select(*state["schema"]), changes])
-        merged = resolve(changes)
-        log.append(
-            {
-                "layout": state["layout"],
-                "schema": dict(merged.dtypes),
-                "folders": folders | self._write(merged, copied, layout),
-                "batches": state["batches"] + ([] if batch_id is None else [batch_id]),
-            }
-        )
-        return True
+    def _log(self) -> CommitLog:
+        return CommitLog(self.spark, f"{self.path}/_commits")
 
     def _committed(self) -> dict:
-        state = CommitLog(self.spark, f"{self.path}/_commits").state
+        state = self._log().state
         if state is None:
             raise FileNotFoundError(f"Missing input: no stored table at {self.path}")
         return state
 
-    def _read(self, state: dict, folders: Iterable[str]) -> DataFrame:
-        paths, file_format = [f"{self.path}/{folder}" for folder in folders], state["layout"]["file_format"]
-        if not paths:
-            return small_table(self.spark, [], ddl(state["schema"]))
-        return self.spark.read.options(**READ_OPTIONS[file_format]).load(paths, file_format, ddl(state["schema"]))
+    def _resolved(self, state: dict) -> DataFrame:
+        def load(folders: list[str]) -> DataFrame:
+            reader = self.spark.read.options(**READ_OPTIONS[self.file_format])
+            return reader.load([f"{self.path}/{folder}" for folder in folders], self.file_format, ddl(state["schema"]))
+
+        base = load(state["folders"][:1])
+        if len(state["folders"]) == 1:
+            return base
+        updates, keys = load(state["folders"][1:]), list(self.keys)
+        touched = updates.select(keys).distinct()
+        revised = self.resolve(base.join(touched, keys, "left_semi").unionByName(updates))
+        return base.join(touched, keys, "left_anti").unionByName(revised).select(*state["schema"])
 
-    def _write(self, merged: DataFrame, copied: list[DataFrame], layout: Layout) -> dict[str, str]:
+    def _commit(self, log: CommitLog, rows: DataFrame, state: dict) -> None:
         folder = f"data/{uuid.uuid4().hex}"
-        # Rebalancing gives files of an even size: it merges small partitions and splits a hot one.
-        rows = union_by_name([_placed(merged, layout).hint("rebalance", _PARTITION), *copied])
-        writer = rows.write.options(**WRITE_OPTIONS[layout.file_format]).partitionBy(_PARTITION)
-        writer.save(f"{self.path}/{folder}", layout.file_format)
-        names = Location(self.spark, f"{self.path}/{folder}").names(f"{_PARTITION}=*")
-        return {name.partition("=")[2]: f"{folder}/{name}" for name in names}
+        rows.write.options(**WRITE_OPTIONS[self.file_format]).save(f"{self.path}/{folder}", self.file_format)
+        # A commit names only its own batch. The one before gets a receipt before it ceases to be the last.
+        if log.state and log.state["batch"] is not None:
+            self._receipt(log.state["batch"]).write_json({"batch": log.state["batch"]})
+        log.append(state | {"schema": dict(rows.dtypes), "folders": [*state["folders"], folder]})
 
+    def _has_batch(self, log: CommitLog, batch_id: str) -> bool:
+        return (log.state or _EMPTY)["batch"] == batch_id or self._receipt(batch_id).exists()
 
-def _placed(rows: DataFrame, layout: Layout) -> DataFrame:
-    return rows.withColumn(_PARTITION, F.expr(layout.partition))
+    def _receipt(self, batch_id: str) -> Location:
+        return Location(self.spark, f"{self.path}/_batches/{hashlib.sha256(batch_id.encode()).hexdigest()}.json")

@@ -1,45 +1,42 @@
 """Write streams to a folder that holds the table and the progress from which a stopped stream resumes."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from regionrisk.functions.sql_text import Schema
-from regionrisk.operators.ranking import latest_versions
-from regionrisk.runtime import materialize
-from regionrisk.sources.stored_table import Layout, StoredTable
+from regionrisk.sources.stored_table import StoredTable
 from regionrisk.sources.table_files import read_table, write_table
 
-_VERSION = "micro_batch"
+MICRO_BATCH = "micro_batch"
+# A table is compacted once it has this many folders, which bounds what a reader has to resolve.
+COMPACT_AT = 100
 
 
-def upsert_stream(
-    totals: DataFrame,
+def merge_stream(
+    stream: DataFrame,
     folder: str,
-    keys: Sequence[str],
-    layout: Layout,
     interval: str | None,
-    derive: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    table: StoredTable,
+    prepare: Callable[[DataFrame], DataFrame] | None = None,
 ) -> StreamingQuery:
-    """Keep a stored table equal to a streaming aggregate.
+    """Merge every micro-batch into a stored table exactly once, also if it is replayed after a stop.
 
-    Each micro-batch brings the new totals of the keys that it touched, and they replace the stored ones, so one
-    that is replayed after a stop does no harm. ``derive`` then sees all rows of the rewritten partitions.
+    The rows go through ``prepare``. Without it they get their ``MICRO_BATCH`` number, which suits a streaming
+    aggregate: its new totals then replace the earlier ones.
     """
 
-    def merge(changed: DataFrame, micro_batch: int) -> None:
-        changed = materialize(changed).withColumn(_VERSION, F.lit(micro_batch).cast("bigint"))
-        table = StoredTable(changed.sparkSession, f"{folder}/table")
-        table.merge(changed, lambda rows: derive(latest_versions(rows, keys, [_VERSION])), layout)
+    def merge(rows: DataFrame, micro_batch: int) -> None:
+        changes = prepare(rows) if prepare else rows.withColumn(MICRO_BATCH, F.lit(micro_batch).cast("bigint"))
+        if not table.merge(changes, f"micro-batch {micro_batch}"):
+            # An aggregate saves its state only if its rows are read.
+            rows.write.format("noop").mode("append").save()
+        if len(table.current_folders()) >= COMPACT_AT:
+            table.compact()
 
-    return _resumable(totals, folder, interval).foreachBatch(merge).start()
-
-
-def read_upserted(spark: SparkSession, folder: str) -> DataFrame:
-    """The current rows of a table kept by ``upsert_stream``."""
-    return StoredTable(spark, f"{folder}/table").read().drop(_VERSION)
+    return _resumable(stream, folder, interval).foreachBatch(merge).start()
 
 
 def append_unseen(rows: DataFrame, folder: str, interval: str | None) -> StreamingQuery:
@@ -52,14 +49,14 @@ def append_unseen(rows: DataFrame, folder: str, interval: str | None) -> Streami
     seen = timed.groupBy(rows.columns).agg(F.expr("min(_batch_time) = max(_batch_time) AS _is_new"))
 
     def append(touched: DataFrame, micro_batch: int) -> None:
-        write_table(touched.where("_is_new").drop("_is_new"), f"{folder}/table/{_VERSION}={micro_batch}", "parquet")
+        write_table(touched.where("_is_new").drop("_is_new"), f"{folder}/table/{MICRO_BATCH}={micro_batch}", "parquet")
 
     return _resumable(seen, folder, interval).foreachBatch(append).start()
 
 
 def read_appended(spark: SparkSession, folder: str, schema: Schema) -> DataFrame:
     """The rows of a table kept by ``append_unseen``."""
-    return read_table(spark, f"{folder}/table", schema, "parquet").drop(_VERSION)
+    return read_table(spark, f"{folder}/table", schema, "parquet").drop(MICRO_BATCH)
 
 
 def _resumable(stream: DataFrame, folder: str, interval: str | None) -> DataStreamWriter:

@@ -1,42 +1,73 @@
 """The streams of the flood domain.
 
-Each follows the files of a raw table, keeps its result in a folder and returns the started query. With an
-``interval`` such as '5 minutes' it keeps running; without one it works off what has arrived and stops. Starting it
-again on the same folder continues from there, losing and repeating nothing.
+Each ``keep_`` function follows the files of a raw table, keeps its result in a folder and returns the started query.
+With an ``interval`` such as '5 minutes' it keeps running; without one it works off what has arrived and stops. Starting
+it again on the same folder continues from there, losing and repeating nothing. The ``read_`` functions give the current
+rows, with the names that the regions have at that time.
 """
 
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from regionrisk.operators.ranking import latest_versions
+from regionrisk.operators.shape import union_by_name
 from regionrisk.plans import facts, weather
 from regionrisk.plans.features import flood_features
-from regionrisk.plans.flood_ingest import open_answers, source_records
-from regionrisk.plans.tables import CODE, MONTH, NAME, REGION_YEAR, YEAR
+from regionrisk.plans.flood_ingest import RECORD_SCHEMA, open_answers, source_records
+from regionrisk.plans.tables import CODE, REGION_YEAR
 from regionrisk.sources.raw import RawTables
-from regionrisk.sources.stored_table import Layout
-from regionrisk.streaming.sinks import append_unseen, upsert_stream
+from regionrisk.sources.stored_table import StoredTable
+from regionrisk.streaming.sinks import MICRO_BATCH, append_unseen, merge_stream, read_appended
+
+_FILE_VERSION = ("file_name", "fetched_at", "doc_id")
 
 
 def keep_weather_monthly(raw: RawTables, folder: str, interval: str | None = None) -> StreamingQuery:
-    """Keep the monthly weather table current. A month may arrive in any number of pieces, however old it is."""
-    months = weather.monthly(weather.daily(raw.stream("weather_docs")))
-    return upsert_stream(months, folder, [CODE, NAME, YEAR, MONTH], Layout.by_year(raw.spark, YEAR, CODE), interval)
+    """Keep the monthly weather table current. A month may arrive in any number of pieces, however old it is.
+
+    The rows of a Parquet table only ever add to their months. A file of a landing folder can be fetched anew, so there
+    each file's share of a month is kept apart, and gives way to that of the file's next version.
+    """
+
+    def sums_of(documents: DataFrame) -> DataFrame:
+        return weather.monthly_sums(weather.daily(documents))
+
+    def shares_of(documents: DataFrame) -> DataFrame:
+        sums = weather.monthly_sums(weather.daily(documents, _FILE_VERSION), _FILE_VERSION)
+        # A version without a usable day must replace the one before it too.
+        return union_by_name([sums, documents.select(*_FILE_VERSION)])
+
+    prepare = shares_of if raw.is_landing_folder("weather_docs") else sums_of
+    return merge_stream(raw.stream("weather_docs"), folder, interval, _weather_sums(raw, folder), prepare)
+
+
+def read_weather_monthly(raw: RawTables, folder: str) -> DataFrame:
+    """The monthly weather table."""
+    sums = _weather_sums(raw, folder).read()
+    return weather.measures_of(weather.add_up(sums.where(F.isnotnull(CODE))))
 
 
 def keep_impact_yearly(raw: RawTables, folder: str, interval: str | None = None) -> StreamingQuery:
     """Keep the yearly flood impact totals current."""
-    totals = facts.with_region_names(facts.impact_totals(raw.stream("disaster_reports")), raw["region_master"])
-    return upsert_stream(totals, folder, REGION_YEAR, Layout.by_year(raw.spark, YEAR, CODE), interval)
+    totals = facts.impact_totals(raw.stream("disaster_reports"))
+    return merge_stream(totals, folder, interval, _latest_totals(raw.spark, folder))
+
+
+def read_impact_yearly(raw: RawTables, folder: str) -> DataFrame:
+    """The yearly flood impact totals."""
+    return facts.with_region_names(_latest_totals(raw.spark, folder).read().drop(MICRO_BATCH), raw["region_master"])
 
 
 def keep_flood_features(raw: RawTables, folder: str, interval: str | None = None) -> StreamingQuery:
-    """Keep the yearly flood totals current, with their ranks and frequency bands.
+    """Keep the yearly flood totals current, with their ranks and frequency bands."""
+    totals = facts.flood_totals(raw.stream("flood_counts"))
+    return merge_stream(totals, folder, interval, _ranked_totals(raw.spark, folder))
 
-    A late count for one year can change the ranks of the region's other years. The table is therefore partitioned
-    by region, and every rewritten partition is ranked again.
-    """
-    totals = facts.with_region_names(facts.flood_totals(raw.stream("flood_counts")), raw["region_master"])
-    layout = Layout.by_entity(raw.spark, CODE)
-    return upsert_stream(totals, folder, REGION_YEAR, layout, interval, lambda rows: rows.withColumns(flood_features()))
+
+def read_flood_features(raw: RawTables, folder: str) -> DataFrame:
+    """The yearly flood totals, ranks and bands."""
+    return facts.with_region_names(_ranked_totals(raw.spark, folder).read().drop(MICRO_BATCH), raw["region_master"])
 
 
 def keep_flood_records(raw: RawTables, folder: str, interval: str | None = None) -> StreamingQuery:
@@ -44,6 +75,34 @@ def keep_flood_records(raw: RawTables, folder: str, interval: str | None = None)
     return append_unseen(source_records(open_answers(raw.stream("flood_pages"))), folder, interval)
 
 
+def read_flood_records(raw: RawTables, folder: str) -> DataFrame:
+    """The distinct flood records of each source."""
+    return read_appended(raw.spark, folder, RECORD_SCHEMA)
+
+
+def _weather_sums(raw: RawTables, folder: str) -> StoredTable:
+    def of_latest_versions(shares: DataFrame) -> DataFrame:
+        age = F.rank().over(Window.partitionBy("file_name").orderBy(F.desc("fetched_at"), F.desc("doc_id")))
+        return shares.withColumn("age", age).where("age = 1").drop("age")
+
+    if raw.is_landing_folder("weather_docs"):
+        return StoredTable(raw.spark, f"{folder}/table", ["file_name"], of_latest_versions)
+    return StoredTable(raw.spark, f"{folder}/table", REGION_YEAR, weather.add_up)
+
+
+def _latest_totals(spark: SparkSession, folder: str) -> StoredTable:
+    return StoredTable(spark, f"{folder}/table", REGION_YEAR, _latest)
+
+
+def _ranked_totals(spark: SparkSession, folder: str) -> StoredTable:
+    """A late count for one year can change the ranks of the region's other years, so regions are resolved whole."""
+    return StoredTable(spark, f"{folder}/table", [CODE], lambda totals: _latest(totals).withColumns(flood_features()))
+
+
+def _latest(totals: DataFrame) -> DataFrame:
+    return latest_versions(totals, REGION_YEAR, [MICRO_BATCH])
+
+
 STREAMS = {
     "weather_monthly": keep_weather_monthly,
     "impact_yearly": keep_impact_yearly,

@@ -1,21 +1,27 @@
 """Merges and streams give the batch result however the input is cut, stopped and repeated."""
 
 import json
+import math
 import os
 import random
+from unittest.mock import Mock
 
 import pytest
 
 from regionrisk import cli
-from regionrisk.plans import updates
+from regionrisk.plans import updates, weather
+from regionrisk.plans.panel_updates import CHANGE_SCHEMA, CurrentPanel
+from regionrisk.plans.tables import PANEL_KEY
+from regionrisk.plans.weather_ingest import ingest_weather
 from regionrisk.queries import incremental
 from regionrisk.queries.statements import statement
 from regionrisk.sources.raw import RawTables
+from regionrisk.sources.schemas import RAW_TABLES
 from regionrisk.sources.stored_table import StoredTable
-from regionrisk.streaming.sinks import read_upserted
-from regionrisk.streaming.tables import keep_impact_yearly
-from tests.odd_tables import document
-from tests.support import assert_same_rows, deliver, raw_rows, run_sql, tuples
+from regionrisk.sources.weather_api import RecordedWeatherApi
+from regionrisk.streaming.tables import keep_impact_yearly, read_impact_yearly
+from tests.odd_tables import document, region, series
+from tests.support import arrow_table, assert_same_rows, deliver, frame_of, raw_rows, run_sql, tuples
 
 
 def halves(folder, name):
@@ -35,7 +41,7 @@ def test_weather_history_does_not_depend_on_the_deliveries(spark, odd_folder, tm
     for number, rows in enumerate([first, second, first]):
         folder = delivery(tmp_path / str(number), odd_folder, "weather_docs", rows)
         cli.main(["merge-weather", "--input", folder, "--output", str(tmp_path)])
-    history = updates.weather_history(StoredTable(spark, f"{tmp_path}/weather_history"))
+    history = updates.stored_days(updates.weather_history(spark, str(tmp_path)))
     assert_same_rows(history, run_sql(statement("weather_update_merge"), odd_folder))
 
 
@@ -44,10 +50,50 @@ def test_a_batch_of_reports_is_added_only_once(spark, odd_folder, tmp_path):
     folders = {name: delivery(tmp_path / name, odd_folder, "disaster_reports", rows) for name, rows in batches.items()}
     for name in ("monday", "tuesday", "monday", "tuesday"):
         cli.main(["merge-reports", "--input", folders[name], "--output", str(tmp_path), "--batch-id", name])
-    totals = updates.impact_after(StoredTable(spark, f"{tmp_path}/impact_totals"), "tuesday")
+    cli.main(["compact", "impact_totals", "--output", str(tmp_path)])
+    regions = RawTables(spark, odd_folder)["region_master"]
+    totals = updates.stored_impact(updates.impact_totals(spark, str(tmp_path)), regions)
     assert_same_rows(totals.drop("merge_action"), run_sql(statement("impact_yearly"), odd_folder))
 
 
+@pytest.mark.parametrize("query", [incremental.impact_late_merge, incremental.stream_impact_yearly])
+def test_a_region_that_is_added_later_names_its_stored_rows(spark, tmp_path, query):
+    deliver(tmp_path, "disaster_reports", [{"kode_kabupaten": 7.02, "tahun": 2020, "jenis_bencana": "BANJIR"}])
+    for code, name in [("0701", None), ("0702", "KAB BARU")]:
+        deliver(tmp_path, "region_master", [region(code, "BARU")])
+        assert tuples(query(spark, str(tmp_path), str(tmp_path)), "kode_kemendagri", "nama_clean") == [("0702", name)]
+
+
+def test_an_update_reaches_the_panel_once_even_if_it_is_stopped(spark, odd_folder, tmp_path, monkeypatch):
+    earlier, later = tmp_path / "earlier", tmp_path / "later"
+    for name in RAW_TABLES:
+        is_split = name in ("weather_docs", "disaster_reports")
+        parts = halves(odd_folder, name) if is_split else [raw_rows(odd_folder, name)] * 2
+        for folder, rows in zip((earlier, later), parts):
+            deliver(folder, name, rows)
+    cli.main(["update-panel", "--first-build", "--input", str(earlier), "--output", str(tmp_path)])
+    update = ["update-panel", "--batch-id", "May/June", "--input", str(later), "--output", str(tmp_path)]
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        patch.setattr(CurrentPanel, "_store", Mock(side_effect=OSError("stopped")))
+        cli.main(update)
+    cli.main(update)
+
+    panel, raw = CurrentPanel(spark, str(tmp_path)), RawTables(spark, str(later))
+    log = panel.update(raw["region_master"], raw["weather_docs"], raw["disaster_reports"], "May/June")
+    before, after = (run_sql(statement("feature_panel"), str(folder)) for folder in (earlier, odd_folder))
+    assert_same_rows(panel.read(), after)
+
+    old = {tuple(row[name] for name in PANEL_KEY): row for row in before.to_pylist()}
+    expected = []
+    for row in after.to_pylist():
+        key = tuple(row.pop(name) for name in PANEL_KEY)
+        for name, value in row.items():
+            was = old.get(key, {}).get(name)
+            if {type(was), type(value)} & {int, float} and (None in (was, value) or not math.isclose(was, value)):
+                expected.append(dict(zip(CHANGE_SCHEMA, (*key, name, key not in old, was, value))))
+    assert_same_rows(log, arrow_table(CHANGE_SCHEMA, expected))
+
+
 @pytest.mark.parametrize(
     ("table", "source"),
     [
@@ -76,6 +122,23 @@ def test_a_landing_folder_streams_even_a_file_with_an_old_date(spark, tmp_path):
     assert tuples(months, "bulan", "rain_sum_mm") == [(1, 3.0)]
 
 
+def test_the_stream_equals_the_batch_after_every_forced_refetch(spark, tmp_path):
+    regions = frame_of(spark, "region_master", [region("0701", "É-LOK"), region("0702", "LAIN", latitude=-1.0)])
+    runs = [
+        ({-6.5: {"2019-12-31": 9.0}, -1.0: {"2019-12-31": 4.0}}, [("0701", 12, 9.0), ("0702", 12, 4.0)]),
+        ({-6.5: {"2019-12-31": 1.0, "2020-01-01": 2.0}}, [("0701", 1, 2.0), ("0701", 12, 1.0), ("0702", 12, 4.0)]),
+        ({-6.5: {}}, [("0702", 12, 4.0)]),
+    ]
+    for rain_by_latitude, expected in runs:
+        bodies = {at: json.dumps(series([*rain], rain_sum=[*rain.values()])) for at, rain in rain_by_latitude.items()}
+        answers = [{"latitude": at, "longitude": 107.0, "http_status": 200, "body": bodies[at]} for at in bodies]
+        api = RecordedWeatherApi(frame_of(spark, "weather_responses", answers))
+        ingest_weather(regions, api, f"{tmp_path}/weather_docs", force=True)
+        months = incremental.stream_weather_monthly(spark, str(tmp_path), str(tmp_path))
+        assert tuples(months, "kode_kemendagri", "bulan", "rain_sum_mm") == expected
+        assert_same_rows(months, weather.monthly(weather.daily(RawTables(spark, str(tmp_path))["weather_docs"])))
+
+
 def test_records_delivered_again_much_later_are_not_appended(spark, odd_folder, tmp_path):
     for _ in range(2):
         deliver(tmp_path, "flood_pages", raw_rows(odd_folder, "flood_pages"))
@@ -97,4 +160,4 @@ def test_a_micro_batch_that_is_replayed_after_its_merge_counts_once(spark, odd_f
         keep_impact_yearly(file_by_file, str(tmp_path)).awaitTermination()
     keep_impact_yearly(file_by_file, str(tmp_path)).awaitTermination()
     assert len(merges) == 3
-    assert_same_rows(read_upserted(spark, str(tmp_path)), run_sql(statement("impact_yearly"), odd_folder))
+    assert_same_rows(read_impact_yearly(file_by_file, str(tmp_path)), run_sql(statement("impact_yearly"), odd_folder))
