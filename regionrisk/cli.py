@@ -7,29 +7,36 @@ from datetime import date
 
 from pyspark.sql import SparkSession
 
-from regionrisk.plans import flood_ingest, losses, updates, weather_ingest
+from regionrisk.plans import facts, losses, open_data, source_check, updates, weather_ingest
 from regionrisk.plans.bundle import publish_stored_bundle
-from regionrisk.plans.clean_layer import publish_clean_layer
+from regionrisk.plans.clean_layer import SUMMED_SOURCES, publish_clean_layer
 from regionrisk.plans.diagnostics import publish_diagnostics
 from regionrisk.plans.features import publish_feature_panel
+from regionrisk.plans.flood_ingest import FLOOD_FIELDS, FLOOD_TABLE
+from regionrisk.plans.panel_updates import PANEL_FOLDER, CurrentPanel
 from regionrisk.plans.profile import publish_profile
 from regionrisk.plans.refresh import refresh
 from regionrisk.plans.tables import FEATURE_PANEL, MASTER_PANEL
 from regionrisk.plans.tier_reports import publish_tiers
 from regionrisk.plans.validation import EXPECTED_REGIONS, validate_release
 from regionrisk.queries.catalog import all_queries
-from regionrisk.runtime import small_table
+from regionrisk.runtime import materialize, small_table
 from regionrisk.session import build_session
 from regionrisk.sources.http_client import Client
-from regionrisk.sources.paged_api import Paging
+from regionrisk.sources.paged_api import LivePagedApi, Paging, RecordedPagedApi
 from regionrisk.sources.raw import RawTables
-from regionrisk.sources.stored_table import StoredTable
 from regionrisk.sources.table_files import WRITE_OPTIONS, write_table
 from regionrisk.sources.weather_api import LiveWeatherApi, RecordedWeatherApi
 from regionrisk.streaming import tables as streams
 
 Job = Callable[[SparkSession, argparse.Namespace], object]
 
+MERGED_TABLES = {
+    updates.WEATHER_HISTORY_FOLDER: updates.weather_history,
+    updates.IMPACT_TOTALS_FOLDER: updates.impact_totals,
+    PANEL_FOLDER: CurrentPanel,
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name."""
@@ -39,13 +46,14 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options.job(build_session(), options)
 
 
-def _fetch_floods(spark: SparkSession, options: argparse.Namespace) -> None:
-    paging = Paging(pause=options.pause)
+def _fetch_table(spark: SparkSession, options: argparse.Namespace) -> None:
     if options.url:
         sources = small_table(spark, [[url] for url in options.url], "source_url string")
-        ingest = flood_ingest.ingest_live(sources, options.output, paging, Client(options.connections))
+        api = LivePagedApi(sources, Client(options.connections))
     else:
-        ingest = flood_ingest.ingest_attempts(RawTables(spark, options.replay)["flood_pages"], options.output, paging)
+        api = RecordedPagedApi(RawTables(spark, options.replay)["flood_pages"])
+    paging = Paging(pause=options.pause)
+    ingest = open_data.ingest_table(api, options.table, options.output, options.fields, paging, resume=options.resume)
     ingest.failures.show(truncate=False)
 
 
@@ -65,6 +73,14 @@ def _import_reports(spark: SparkSession, options: argparse.Namespace) -> None:
     write_table(reports, f"{options.output}/disaster_reports.parquet", "parquet")
 
 
+def _check_sources(spark: SparkSession, options: argparse.Namespace) -> None:
+    verdicts = materialize(source_check.check_raw_tables(RawTables(spark, options.input), options.tables))
+    write_table(verdicts, f"{options.output}/source_check", "json")
+    verdicts.show(truncate=False)
+    if options.strict:
+        source_check.require_passed(verdicts)
+
+
 def _clean(spark: SparkSession, options: argparse.Namespace) -> None:
     print(*publish_clean_layer(RawTables(spark, options.input), options.output), sep="\n")
 
@@ -92,14 +108,27 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _merge_weather(spark: SparkSession, options: argparse.Namespace) -> None:
-    history = StoredTable(spark, f"{options.output}/weather_history")
+    history = updates.weather_history(spark, options.output)
     updates.merge_weather(RawTables(spark, options.input)["weather_docs"], history)
 
 
 def _merge_reports(spark: SparkSession, options: argparse.Namespace) -> None:
-    raw, totals = RawTables(spark, options.input), StoredTable(spark, f"{options.output}/impact_totals")
-    merged = updates.merge_reports(raw["disaster_reports"], raw["region_master"], totals, options.batch_id)
-    print("Merged" if merged else "This batch was merged before")
+    reports, totals = RawTables(spark, options.input)["disaster_reports"], updates.impact_totals(spark, options.output)
+    print("Merged" if updates.merge_reports(reports, totals, options.batch_id) else "This batch was merged before")
+
+
+def _update_panel(spark: SparkSession, options: argparse.Namespace) -> None:
+    raw, panel = RawTables(spark, options.input), CurrentPanel(spark, options.output)
+    regions, delivery = raw["region_master"], (raw["weather_docs"], raw["disaster_reports"])
+    if options.batch_id:
+        panel.update(regions, *delivery, options.batch_id).show()
+    else:
+        floods, waste = facts.flood_totals(raw["flood_counts"]), facts.waste_totals(raw["waste_amounts"])
+        panel.build(regions, floods, waste, *delivery)
+
+
+def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
+    MERGED_TABLES[options.table](spark, options.output).compact()
 
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -131,11 +160,20 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--pause", type=float, default=pause, help="seconds between two requests of a connection")
         command.add_argument("--connections", type=int, default=Client.connections, help="requests made at once")
 
-    command = add("fetch-floods", _fetch_floods, "Page through flood APIs and publish their records.", reads=None)
-    source = command.add_mutually_exclusive_group(required=True)
-    source.add_argument("--url", action="append", help="address of a live data set; may be repeated")
-    source.add_argument("--replay", metavar="FOLDER", help="folder with the recorded answers, flood_pages")
-    add_pacing(command, Paging.pause)
+    def add_feeds(command: argparse.ArgumentParser) -> None:
+        source = command.add_mutually_exclusive_group(required=True)
+        source.add_argument("--url", action="append", help="address of a live data set; may be repeated")
+        source.add_argument("--replay", metavar="FOLDER", help="folder with the recorded answers, flood_pages")
+        command.add_argument("--resume", action="store_true", help="request only the pages that are not yet landed")
+        add_pacing(command, Paging.pause)
+
+    command = add("fetch-floods", _fetch_table, "Page through flood APIs and publish their records.", reads=None)
+    command.set_defaults(table=FLOOD_TABLE, fields=FLOOD_FIELDS)
+    add_feeds(command)
+    command = add("fetch-table", _fetch_table, "Page through any open-data table and keep all its fields.", reads=None)
+    command.add_argument("table", help="the name to publish it under, such as waste_amounts")
+    command.set_defaults(fields=None)
+    add_feeds(command)
 
     command = add("fetch-weather", _fetch_weather, "Land a weather document for every region that has none.")
     source = command.add_mutually_exclusive_group(required=True)
@@ -147,6 +185,9 @@ def _parser() -> argparse.ArgumentParser:
     add_pacing(command, weather_ingest.PAUSE_SECONDS)
 
     add("import-reports", _import_reports, "Make one raw table of disaster CSV exports.", reads="the CSV files")
+    command = add("check-sources", _check_sources, "Check that every raw file has the columns that the jobs need.")
+    command.add_argument("tables", nargs="*", default=SUMMED_SOURCES, help="raw tables; by default the summed ones")
+    command.add_argument("--strict", action="store_true", help="fail if a column is missing")
     add("clean", _clean, "Publish the clean tables and the master panel.")
     command = add("features", _features, "Publish the feature panel.", reads=None)
     command.add_argument("--master-panel", help="a master panel stored elsewhere")
@@ -165,6 +206,12 @@ def _parser() -> argparse.ArgumentParser:
     add("merge-weather", _merge_weather, "Upsert weather documents into the daily history.")
     command = add("merge-reports", _merge_reports, "Add a batch of disaster reports to the yearly totals.")
     command.add_argument("--batch-id", required=True, help="a name under which the batch is merged only once")
+    command = add("update-panel", _update_panel, "Carry new weather and reports into the panel and log the changes.")
+    mode = command.add_mutually_exclusive_group(required=True)
+    mode.add_argument("--first-build", action="store_true", help="build the panel from all raw tables")
+    mode.add_argument("--batch-id", help="a name under which the delivery is applied only once")
+    command = add("compact", _compact, "Store a merged table's current rows in one piece.", reads=None)
+    command.add_argument("table", choices=MERGED_TABLES)
     command = add("stream", _stream, "Keep a table current as files arrive in its raw table.")
     command.add_argument("table", choices=streams.STREAMS)
     command.add_argument("--interval", help="keep running, for example '5 minutes'; by default stop when caught up")

@@ -9,12 +9,15 @@ from pyspark.sql import functions as F
 from regionrisk.operators.screening import rejected
 from regionrisk.plans import facts, weather
 from regionrisk.plans.panel import CleanTables, master_panel
+from regionrisk.plans.source_check import check_raw_tables, require_passed
 from regionrisk.plans.tables import MASTER_PANEL
 from regionrisk.runtime import concurrently
 from regionrisk.sources.raw import RawTables
 from regionrisk.sources.table_files import Shape, write_table
 
 QUARANTINE = "quarantine"
+SUMMED_SOURCES = ("flood_counts", "waste_amounts", "disaster_reports")
+SOURCES = (*SUMMED_SOURCES, "weather_docs", "region_master")
 
 
 @dataclass(frozen=True)
@@ -41,8 +44,9 @@ def rejected_rows(raw: RawTables) -> dict[str, DataFrame]:
 def publish_clean_layer(raw: RawTables, output_dir: str) -> list[CleanTableReport]:
     """Write the four clean tables and the master panel as ordered CSV, and the rejected rows as Parquet.
 
-    A second run replaces the output of the first.
+    A second run replaces the output of the first. If any file of a summed source lacks a column, nothing is written.
     """
+    require_passed(check_raw_tables(raw, SUMMED_SOURCES))
 
     def publish_tables() -> dict[str, Shape]:
         clean = CleanTables.from_raw(raw).materialized()

@@ -12,6 +12,7 @@ from regionrisk.operators.ranking import period_totals, with_trailing_means
 from regionrisk.operators.shape import COLUMN_NAME, VALUE, stack_columns
 from regionrisk.plans.facts import flood_reports
 from regionrisk.plans.tables import CODE, YEAR
+from regionrisk.runtime import materialize
 from regionrisk.sources.mixed_csv import parse_csv_texts, read_whole_files
 from regionrisk.sources.schemas import CASUALTIES, DISASTER_HEADERS, RAW_TABLES
 
@@ -62,7 +63,7 @@ def damage_trend(reports: DataFrame) -> DataFrame:
 
 def report_outliers(reports: DataFrame) -> DataFrame:
     """The flood reports whose losses lie above the upper fence of their own region's reports."""
-    beyond = with_fences(_positive_losses(reports), [CODE, COLUMN_NAME]).where(f"{VALUE} > fence_high")
+    beyond = with_fences(materialize(_positive_losses(reports)), [CODE, COLUMN_NAME]).where(f"{VALUE} > fence_high")
     return beyond.selectExpr("report_id", CODE, YEAR, COLUMN_NAME, f"{VALUE} AS observed", "fence_high")
 
 

@@ -25,7 +25,7 @@ from regionrisk.plans.tables import (
     WASTE_YEARLY,
     YEAR,
 )
-from regionrisk.runtime import concurrently, materialize
+from regionrisk.runtime import concurrently, materialize_columns
 from regionrisk.sources.table_files import Shape, write_tables
 
 PROFILE_FOLDER = "profile"
@@ -110,7 +110,7 @@ def waste_box_stats(waste: DataFrame) -> DataFrame:
 def publish_profile(spark: SparkSession, output_dir: str) -> dict[str, Shape]:
     """Profile the clean tables and the feature panel stored below ``output_dir``; write each result as Parquet."""
     stored = [table.read_as_found(spark, output_dir) for table in (FEATURE_PANEL, FLOOD_YEARLY, WASTE_YEARLY)]
-    panel, floods, waste = concurrently(spark, [partial(materialize, table) for table in stored])
+    panel, floods, waste = concurrently(spark, [partial(materialize_columns, table) for table in stored])
     builders = {
         "panel_overview": lambda: panel_overview(panel),
         "null_counts": lambda: nullity.null_counts(panel),

@@ -5,7 +5,7 @@ from dataclasses import asdict, dataclass
 from itertools import takewhile
 
 from regionrisk.plans.bundle import publish_stored_bundle
-from regionrisk.plans.clean_layer import publish_clean_layer
+from regionrisk.plans.clean_layer import SOURCES, publish_clean_layer
 from regionrisk.plans.features import publish_feature_panel
 from regionrisk.plans.tables import FEATURE_PANEL, MASTER_PANEL
 from regionrisk.plans.tier_reports import publish_tiers
@@ -41,8 +41,8 @@ def refresh(
     """Run the stages that are not yet finished below ``output_dir``, and return all that are.
 
     Each stage reads what the earlier ones stored, and is recorded only once its own output is complete, so a
-    half-written one is done again. ``start_over``, or another input folder, forgets the recorded stages. With
-    ``strict``, a failed check ends the run before the tiers are published, even if an earlier run let it pass.
+    half-written one is done again. ``start_over``, or any change to the input files, forgets the recorded stages.
+    With ``strict``, a failed check ends the run before the tiers are published, even if an earlier run let it pass.
     """
     spark = raw.spark
 
@@ -73,14 +73,15 @@ def refresh(
         raise ValueError(f"No stage {stop_after}; the stages are {', '.join(stages)}")
 
     progress = CommitLog(spark, f"{output_dir}/{PROGRESS_FOLDER}")
-    earlier = progress.state or {"run": 0, "input": raw.folder, "finished": []}
+    fingerprint = raw.fingerprint(SOURCES)
+    earlier = progress.state or {"run": 0, "input": fingerprint, "finished": []}
     run = earlier["run"] + 1
-    recorded = [] if start_over or earlier["input"] != raw.folder else earlier["finished"]
+    recorded = [] if start_over or earlier["input"] != fingerprint else earlier["finished"]
     standing = takewhile(lambda stage: not (strict and stage["failed_checks"]), recorded)
     finished = [FinishedStage(**stage) for stage in standing]
 
     def record() -> None:
-        progress.append({"run": run, "input": raw.folder, "finished": [*map(asdict, finished)]})
+        progress.append({"run": run, "input": fingerprint, "finished": [*map(asdict, finished)]})
 
     record()
     last = list(stages).index(stop_after) + 1 if stop_after else len(stages)

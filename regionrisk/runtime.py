@@ -1,5 +1,8 @@
 """Helpers for running jobs: durable intermediate results, bounded collection and concurrent actions."""
 
+import atexit
+import re
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Sequence
@@ -20,13 +23,14 @@ MAX_CONCURRENT_ACTIONS = 8
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors can reach. Only a local session may fall back to a temporary one."""
+    """The folder that all executors can reach. Only a local session may make a temporary one for its run."""
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
         folder = tempfile.mkdtemp(prefix="regionrisk-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder
@@ -43,6 +47,13 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def materialize_columns(frame: DataFrame) -> DataFrame:
+    """Like ``materialize``, but as Parquet: for a wide table of which many readers each need a few columns."""
+    path = fresh_folder(frame.sparkSession, "columns")
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def materialize_counted(frame: DataFrame) -> tuple[DataFrame, int]:
     """Like ``materialize``, also returning the number of rows, counted in the same pass."""
     seen = Observation()

@@ -38,9 +38,7 @@ def parse_csv_texts(
     ``defaults`` or is null. Empty or missing fields, and values that do not fit their type, are null.
     """
     header_of = {column: header for header, column in headers.items()}
-    records = F.regexp_extract_all(F.regexp_replace("csv_text", f"^{_BYTE_ORDER_MARK}", ""), F.lit(_RECORD), 0)
-    split = with_computed_once(files, "_records", records)
-    split = with_computed_once(split, "_header", _fields(F.get("_records", 0)))
+    split = _with_header(files)
     places = F.array(*[F.array_position("_header", header_of.get(name, name)).cast("int") for name in schema])
     rows = (
         split.select(*keep, "_records", places.alias("_places"))
@@ -56,6 +54,19 @@ def parse_csv_texts(
     return conform(rows.select(*keep, *[text_of(index, name) for index, name in enumerate(schema)]), schema)
 
 
+def describe_csv_texts(files: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """Each file's ``keep`` columns, the names in its header as ``columns``, and its ``record_count``."""
+    return _with_header(files).selectExpr(
+        *keep, "coalesce(array_compact(_header), array()) columns", "greatest(size(_records) - 1L, 0) record_count"
+    )
+
+
+def _with_header(files: DataFrame) -> DataFrame:
+    records = F.regexp_extract_all(F.regexp_replace("csv_text", f"^{_BYTE_ORDER_MARK}", ""), F.lit(_RECORD), 0)
+    split = with_computed_once(files, "_records", records)
+    return with_computed_once(split, "_header", _fields(F.get("_records", 0)))
+
+
 def _fields(record: Column) -> Column:
     with_quotes = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
     return F.transform(F.when(record.contains('"'), with_quotes).otherwise(F.split(record, ",")), _unquoted)

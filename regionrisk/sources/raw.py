@@ -1,5 +1,6 @@
 """The folder of raw input tables."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,11 +8,13 @@ from pyspark.sql import functions as F
 
 from regionrisk.functions.sql_text import ddl
 from regionrisk.operators.shape import with_defaults
-from regionrisk.sources.documents import read_documents, scan_documents
-from regionrisk.sources.filesystem import Location
-from regionrisk.sources.schemas import DISASTER_HEADERS, HAZARD_HEADERS, RAW_TABLES, WEATHER_DOCUMENT
+from regionrisk.sources.documents import read_documents, stream_documents
+from regionrisk.sources.filesystem import Location, list_files
+from regionrisk.sources.schemas import DISASTER_HEADERS, HAZARD_HEADERS, RAW_TABLES, WEATHER_DOCUMENT, needed_columns
 from regionrisk.sources.table_files import read_csv_by_name
 
+EXPORT_HEADERS = DISASTER_HEADERS | HAZARD_HEADERS
+
 # A stream works off a backlog in micro-batches of at most this size, which bounds what a stop can cost.
 MAX_BATCH_BYTES = 256 * 2**30
 
@@ -24,7 +27,8 @@ class RawTables:
     """Reads the tables of ``schemas.RAW_TABLES`` with their declared schemas.
 
     A table is the file or folder ``NAME.parquet`` or, as the agencies export it, ``NAME.csv``. The weather
-    documents may also be a landing folder ``weather_docs`` of JSON files.
+    documents may also be a landing folder ``weather_docs`` of JSON files. A table that lacks a needed column is an
+    error, judged by its first file; ``plans.source_check`` looks at all files.
     """
 
     spark: SparkSession
@@ -32,27 +36,49 @@ class RawTables:
     max_batch_bytes: int = MAX_BATCH_BYTES
 
     def __getitem__(self, name: str) -> DataFrame:
-        schema, path = RAW_TABLES[name], f"{self.folder}/{name}"
-        if Location(self.spark, f"{path}.parquet").exists():
-            return self.spark.read.schema(ddl(schema)).parquet(f"{path}.parquet")
-        if Location(self.spark, f"{path}.csv").exists():
-            export = read_csv_by_name(self.spark, f"{path}.csv", schema, DISASTER_HEADERS | HAZARD_HEADERS)
-            nulls = {column: F.lit(None).cast(kind) for column, kind in schema.items()}
-            return with_defaults(export, nulls).select(*schema)
-        if self._is_landing_folder(name):
+        schema, (path, file_format) = RAW_TABLES[name], self.locate(name)
+        if file_format == "json":
             return read_documents(self.spark, path, WEATHER_DOCUMENT)
-        raise FileNotFoundError(f"Missing input: no table {name} in {self.folder}")
+        if file_format == "parquet":
+            _require_columns(name, Location(self.spark, path).parquet_columns())
+            return self.spark.read.schema(ddl(schema)).parquet(path)
+        export = read_csv_by_name(self.spark, path, schema, EXPORT_HEADERS)
+        _require_columns(name, export.columns)
+        nulls = {column: F.lit(None).cast(kind) for column, kind in schema.items()}
+        return with_defaults(export, nulls).select(*schema)
 
     def stream(self, name: str) -> DataFrame:
-        """A Parquet table or landing folder as a stream of the files that it has and gets, each name once."""
-        path = f"{self.folder}/{name}"
+        """A Parquet table as a stream of the files that it has and gets, or a landing folder as one of versions."""
+        path, file_format = self.locate(name)
         reader = self.spark.readStream.options(maxBytesPerTrigger=self.max_batch_bytes, maxFileAge=ANY_FILE_AGE)
-        if Location(self.spark, f"{path}.parquet").exists():
-            # A file stream takes a single file only in the form of a pattern.
-            return reader.schema(ddl(RAW_TABLES[name])).parquet(path + ".{parquet}")
-        if self._is_landing_folder(name):
-            return scan_documents(reader, path, WEATHER_DOCUMENT)
-        raise FileNotFoundError(f"Missing input: no table {name} to stream in {self.folder}")
-
-    def _is_landing_folder(self, name: str) -> bool:
-        return name == "weather_docs" and Location(self.spark, f"{self.folder}/{name}").is_folder()
+        if file_format == "json":
+            return stream_documents(self.spark, reader, path, WEATHER_DOCUMENT)
+        if file_format != "parquet":
+            raise ValueError(f"{path} cannot be streamed; store it as Parquet")
+        _require_columns(name, Location(self.spark, path).parquet_columns())
+        # A file stream takes a single file only in the form of a pattern.
+        return reader.schema(ddl(RAW_TABLES[name])).parquet(f"{self.folder}/{name}.{{parquet}}")
+
+    def locate(self, name: str) -> tuple[str, str]:
+        """A table's path and file format."""
+        places = {"parquet": f"{self.folder}/{name}.parquet", "csv": f"{self.folder}/{name}.csv"}
+        if name == "weather_docs":
+            places["json"] = f"{self.folder}/{name}"
+        for file_format, path in places.items():
+            if Location(self.spark, path).exists():
+                return path, file_format
+        raise FileNotFoundError(f"Missing input: no table {name} in {self.folder}")
+
+    def is_landing_folder(self, name: str) -> bool:
+        """Whether the table is a folder of JSON documents."""
+        return self.locate(name)[1] == "json"
+
+    def fingerprint(self, names: Sequence[str]) -> str:
+        """A text that changes when a file of these tables is added, removed or rewritten. No content is read."""
+        files = list_files(self.spark, [self.locate(name)[0] for name in names])
+        return files.selectExpr("concat_ws('-', count(*), hex(bit_xor(xxhash64(*))))").first()[0]
+
+
+def _require_columns(name: str, stored: Sequence[str] | None) -> None:
+    if stored is not None and (missing := [column for column in needed_columns(name) if column not in stored]):
+        raise ValueError(f"{name} lacks {', '.join(missing)}")

@@ -142,3 +142,21 @@ RAW_TABLES: dict[str, Schema] = {
     },
     "landed_files": {"file_name": "string", "size_bytes": "bigint", "modified_at": "timestamp_ntz"},
 }
+
+_DESCRIPTIVE = ("id", "kode_provinsi", "nama_provinsi", "nama_kabupaten_kota")
+
+# The columns that a source may lack. Only the casualties among them are summed; exports omit those if there are none.
+OPTIONAL_COLUMNS = {
+    "region_master": ("bps_kode",),
+    "flood_counts": (*_DESCRIPTIVE, "satuan"),
+    "waste_amounts": _DESCRIPTIVE,
+    "risk_index": (*_DESCRIPTIVE, "satuan"),
+    "hazard_exposure": tuple(name for name in HAZARD_HEADERS.values() if name != "category"),
+    "disaster_reports": ("report_id", "kabupaten", "tanggal", *CASUALTIES, "keterangan", "reported_at"),
+    "weather_docs": ("file_name", "fetched_at", "hourly"),
+}
+
+
+def needed_columns(table: str) -> list[str]:
+    """The columns without which a raw table would give wrong results."""
+    return [name for name in RAW_TABLES[table] if name not in OPTIONAL_COLUMNS.get(table, ())]

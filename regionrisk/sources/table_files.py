@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from regionrisk.functions.sql_text import Schema, ddl
@@ -17,6 +17,8 @@ from regionrisk.sources.filesystem import Location
 log = logging.getLogger(__name__)
 
 _SPARK_OUTPUT = "{part-*,_*,.*.crc}"
+# A line on which a quoted field begins and does not end.
+_OPEN_QUOTE = r'^\uFEFF?(?:(?:(?:"[^"]*+")++|(?!"))(?!")[^,]*+,)*+(?:"[^"]*+")*+"[^"]*+\z'
 _MICROSECONDS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"}
 _CSV = {"header": True, "escape": '"', **_MICROSECONDS}
 
@@ -80,6 +82,19 @@ def read_table(spark: SparkSession, path: str, schema: Schema, file_format: str)
     return reader.load(require_input(spark, path), file_format, ddl(schema))
 
 
+def csv_reader(spark: SparkSession, path: str) -> DataFrameReader:
+    """A reader for the CSV at ``path`` that splits large files among tasks wherever that is safe.
+
+    A file with line breaks inside quotes can only be read from its start, so a quick parallel pass looks for them
+    first. Spark's own output needs no splitting, because it has one file for each task that wrote it.
+    """
+    reader = spark.read.format("csv").options(**READ_OPTIONS["csv"])
+    if Location(spark, f"{path}/_SUCCESS").exists():
+        return reader
+    open_quotes = spark.read.text(path).where(F.col("value").contains('"') & F.col("value").rlike(_OPEN_QUOTE))
+    return reader.option("multiLine", not open_quotes.isEmpty())
+
+
 def read_csv_by_name(
     spark: SparkSession, path: str, schema: Schema, headers: Mapping[str, str] | None = None
 ) -> DataFrame:
@@ -87,7 +102,7 @@ def read_csv_by_name(
 
     Columns that ``schema`` declares get their types, with null for a value that does not fit; others stay text.
     """
-    texts = spark.read.options(**READ_OPTIONS["csv"]).csv(require_input(spark, path))
+    texts = csv_reader(spark, require_input(spark, path)).load(path)
     return conform(texts.withColumnsRenamed(dict(headers or {})), schema)
 
 

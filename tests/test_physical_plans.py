@@ -6,8 +6,10 @@ from types import SimpleNamespace
 import pytest
 
 from regionrisk.operators.ranking import latest_versions
+from regionrisk.plans.flood_ingest import open_answers, source_records
 from regionrisk.queries import cleaning, ingest, modelling, profiling, quality
 from regionrisk.runtime import fresh_folder, shared_folder
+from regionrisk.sources.raw import RawTables
 
 
 @pytest.fixture
@@ -29,15 +31,15 @@ def plan_of(spark, capsys):
 
 def test_days_are_summed_before_anything_is_shuffled(spark, small_folder, plan_of):
     plan = plan_of(cleaning.weather_monthly(spark, small_folder))
-    between_documents_and_sums = plan[plan.index("partial_sum") : plan.index("ArrowEvalPython")]
+    between_documents_and_sums = plan[plan.index("partial_sum") : plan.rindex("Generate")]
     assert "Exchange" not in between_documents_and_sums
-    assert "Join" not in plan and plan.count("FileScan") == 1
+    assert not re.search("Join|Python", plan) and plan.count("FileScan") == 1
 
 
 def test_soil_moisture_is_skipped_where_it_is_not_used(spark, small_folder, plan_of):
-    assert "daily_means" in plan_of(cleaning.weather_yearly(spark, small_folder))
-    assert "daily_means" not in plan_of(quality.weather_coverage(spark, small_folder))
-    assert "daily_means" not in plan_of(profiling.yearly_trend(spark, small_folder))
+    assert "sort_array" in plan_of(cleaning.weather_yearly(spark, small_folder))
+    assert "sort_array" not in plan_of(quality.weather_coverage(spark, small_folder))
+    assert "sort_array" not in plan_of(profiling.yearly_trend(spark, small_folder))
 
 
 def test_the_panel_forces_no_broadcast_and_gathers_nothing_in_one_task(spark, small_folder, plan_of):
@@ -58,7 +60,13 @@ def test_old_versions_are_dropped_before_the_shuffle(spark, plan_of):
 
 
 def test_each_answer_is_parsed_once(spark, small_folder, plan_of):
-    assert plan_of(ingest.envelope_records(spark, small_folder)).count("parseJson") <= 1
+    records = source_records(open_answers(RawTables(spark, small_folder)["flood_pages"]))
+    assert plan_of(records).count("parseJson") == 1
+    assert "parseJson" not in plan_of(ingest.envelope_records(spark, small_folder))
+
+
+def test_repeated_keys_are_looked_for_without_reading_the_raw_facts_again(spark, small_folder, plan_of):
+    assert not re.search("weather_docs|disaster_reports", plan_of(quality.duplicate_keys(spark, small_folder)))
 
 
 def test_csv_exports_are_parsed_without_a_shuffle_or_python(spark, small_folder, plan_of):

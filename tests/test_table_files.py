@@ -3,23 +3,27 @@
 import csv
 import io
 import random
+import shutil
 from datetime import date, datetime
-from pathlib import Path
-from types import SimpleNamespace
+from functools import partial
 
+import pyarrow.csv
+import pyarrow.parquet
 import pytest
 from pyspark.sql import functions as F
 
+from regionrisk import cli
+from regionrisk.functions.numbers import finite
 from regionrisk.operators.ranking import latest_versions
-from regionrisk.plans import losses
-from regionrisk.queries import ingest
+from regionrisk.plans import losses, source_check
+from regionrisk.queries import cleaning, ingest
 from regionrisk.runtime import small_table
 from regionrisk.sources.filesystem import CommitLog
 from regionrisk.sources.raw import RawTables
 from regionrisk.sources.schemas import CASUALTIES, DISASTER_HEADERS, RAW_TABLES
-from regionrisk.sources.stored_table import Layout, StoredTable
+from regionrisk.sources.stored_table import StoredTable
 from regionrisk.sources.table_files import read_csv_by_name, read_table, write_table
-from tests.support import arrow_table, assert_same_rows, frame_of, raw_rows, tuples
+from tests.support import Journal, arrow_table, assert_same_rows, frame_of, raw_rows, tuples
 
 TEXTS = [None, "", " ", " padded ", "0701", 'say "hi", twice', "a\nb", "a\r\nb", "a\rb", "back\\", '"', "#1", "é"]
 SCHEMA = {"text": "string", "x": "double", "n": "bigint", "flag": "boolean", "day": "date", "at": "timestamp_ntz"}
@@ -39,7 +43,7 @@ def test_a_table_reads_back_as_it_was_written(spark, tmp_path, file_format, rows
     assert write_table(frame, path, file_format) == (len(rows), len(SCHEMA))
     assert_same_rows(read_table(spark, path, SCHEMA, file_format), frame)
     if file_format == "csv":
-        assert_same_rows(read_csv_by_name(spark, path, SCHEMA), frame)
+        assert_same_rows(read_csv_by_name(spark, path, SCHEMA), frame.withColumn("x", finite("x")))
 
 
 def test_only_earlier_output_is_replaced(spark, tmp_path):
@@ -67,6 +71,48 @@ def test_raw_tables_may_be_csv_exports(spark, tmp_path):
         raw["flood_counts"]
 
 
+@pytest.mark.parametrize(
+    ("last_record", "last_text", "is_split"),
+    [
+        ('9,"say ""hi"", twice"', 'say "hi", twice', True),
+        ('9,a 5" pipe', 'a 5" pipe', True),
+        ('9,"two\nlines"', "two\nlines", False),
+        ('9","ends in ""\n8,and goes on"', 'ends in "\n8,and goes on', False),
+    ],
+)
+def test_a_large_export_is_split_unless_a_field_has_a_line_break(spark, tmp_path, last_record, last_text, is_split):
+    session, export = spark.newSession(), tmp_path / "export.csv"
+    session.conf.set("spark.sql.files.maxPartitionBytes", "16k")
+    export.write_bytes(("\ufeffn,text\r\n" + '1,"a, b"\r\n' * 6_000 + last_record).encode())
+    table = read_csv_by_name(session, str(export), SCHEMA)
+    assert (table.rdd.getNumPartitions() > 1) == is_split
+    assert dict(table.groupBy("text").count().collect()) == {"a, b": 6_000, last_text: 1}
+    assert table.where("n = 1").count() == 6_000
+
+
+@pytest.mark.parametrize(
+    ("file_format", "write"), [("csv", pyarrow.csv.write_csv), ("parquet", pyarrow.parquet.write_table)]
+)
+def test_a_renamed_measure_fails_by_name_in_whichever_file(spark, odd_folder, tmp_path, file_format, write):
+    raw = shutil.copytree(odd_folder, tmp_path / "raw data", ignore=shutil.ignore_patterns("flood_counts*"))
+    table = raw / f"flood_counts.{file_format}"
+    table.mkdir()
+    schema = {"kode_kabupaten_kota": "string", "jumlah_banjir": "bigint", "tahun": "int"}
+    rows = arrow_table(schema, [dict(zip(schema, ["701", 9, 2020]))])
+    write(rows.rename_columns(["kode_kabupaten_kota", "floods", "year"]), table / "renamed")
+    with pytest.raises(ValueError, match="flood_counts lacks jumlah_banjir, tahun"):
+        cleaning.flood_yearly(spark, str(raw))
+
+    for name in ("a", "b", "z"):
+        write(rows, table / name)
+    verdicts = source_check.check_raw_tables(RawTables(spark, str(raw)), ["flood_counts"])
+    assert tuples(verdicts) == [("flood_counts", None, ["jumlah_banjir", "tahun"], ["floods", "year"], 4, False)]
+    for job in (["clean"], ["check-sources", "--strict"]):
+        assert not (tmp_path / "out").exists()
+        with pytest.raises(ValueError, match="flood_counts lacks jumlah_banjir, tahun"):
+            cli.main([*job, "--input", str(raw), "--output", str(tmp_path / "out")])
+
+
 def parsed_by_python(files):
     def typed(text, kind):
         try:
@@ -112,41 +158,47 @@ def test_the_stored_exports_parse_like_pythons_csv_module(spark, medium_folder):
     assert_same_rows(ingest.impact_csv_scan(spark, medium_folder), expected)
 
 
-def upsert(table, rows, batch_id=None, resolve=lambda rows: latest_versions(rows, ["key"], ["version"]), **options):
-    changes = small_table(table.spark, rows, "key int, version int")
-    return table.merge(changes, resolve, Layout("key", 4, "key"), batch_id, **options)
+def versioned(spark, folder):
+    return StoredTable(spark, str(folder), ["key"], partial(latest_versions, keys=["key"], version=["version"]))
 
 
-@pytest.mark.parametrize("max_broadcast", [100, 1])
-def test_a_merge_rewrites_only_the_partitions_it_touches(spark, tmp_path, max_broadcast):
-    table = StoredTable(spark, str(tmp_path))
-    upsert(table, [(1, 1), (2, 1), (6, 1)])
-    before = set(table.current_folders())
-    upsert(table, [(2, 2), (-1, 2)], max_broadcast=max_broadcast)
-    assert tuples(table.read()) == [(-1, 2), (1, 1), (2, 2), (6, 1)]
-    assert [Path(folder).name for folder in before & set(table.current_folders())] == ["part=1"]
+def upsert(table, rows, batch_id=None):
+    return table.merge(small_table(table.spark, rows, "key int, version int"), batch_id)
 
 
-def test_a_larger_cluster_gets_finer_partitions(spark):
-    cluster = SimpleNamespace(sparkContext=SimpleNamespace(defaultParallelism=80))
-    rows = spark.range(5_000).selectExpr("string(id) AS code", "2020 + id % 3 AS year")
-    layouts = [Layout.by_year(cluster, "year", "code"), Layout.by_entity(cluster, "code")]
-    assert [rows.selectExpr(layout.partition).distinct().count() for layout in layouts] == [3 * 5, 80]
+def test_a_merge_writes_only_its_own_rows_until_the_table_is_compacted(spark, tmp_path):
+    table, expected = versioned(spark, tmp_path), [(-1, 2), (1, 1), (2, 2), (6, 1)]
+    for rows in ([(1, 1), (2, 1), (6, 1)], [(2, 2), (-1, 2)], [(6, 0)]):
+        upsert(table, rows)
+    assert tuples(table.read()) == expected
+    assert [spark.read.parquet(folder).count() for folder in table.current_folders()] == [3, 2, 1]
+    table.compact()
+    (folder,) = table.current_folders()
+    assert tuples(table.read()) == tuples(spark.read.parquet(folder)) == expected
 
 
-def test_a_merge_that_fails_leaves_the_table_and_can_be_repeated(spark, tmp_path):
-    table = StoredTable(spark, str(tmp_path))
+def test_a_merge_evaluates_its_changes_once(spark, tmp_path):
+    table, evaluations = versioned(spark, tmp_path / "table"), Journal(tmp_path / "evaluations")
     upsert(table, [(1, 1)])
+    changes = small_table(spark, [(1, 2)], "key int, version int")
+    table.merge(changes.mapInArrow(lambda batches: evaluations.add(1) or batches, changes.schema))
+    assert (tuples(table.read()), evaluations.entries()) == ([(1, 2)], [1])
+
+
+def test_a_merge_that_fails_leaves_the_table_and_can_be_repeated(spark, tmp_path):
+    table = versioned(spark, tmp_path)
+    upsert(table, [(1, 1)], "first")
     with pytest.raises(Exception, match="lost executor"):
-        upsert(table, [(1, 2)], "second", lambda rows: rows.where("raise_error('lost executor') IS NULL"))
+        table.merge(table.read().withColumn("version", F.raise_error("lost executor").cast("int")), "second")
     assert tuples(table.read()) == [(1, 1)]
     assert upsert(table, [(1, 2)], "second")
-    assert not upsert(StoredTable(spark, str(tmp_path)), [(1, 3)], "second")
+    table.compact()
+    assert not any(upsert(versioned(spark, tmp_path), [(1, 3)], batch_id) for batch_id in ("first", "second"))
     assert tuples(table.read()) == [(1, 2)]
 
 
 def test_a_stored_table_can_be_absent_or_empty(spark, tmp_path):
-    table = StoredTable(spark, str(tmp_path / "table"))
+    table = versioned(spark, tmp_path / "table")
     with pytest.raises(FileNotFoundError):
         table.read()
     upsert(table, [])
@@ -156,6 +208,12 @@ def test_a_stored_table_can_be_absent_or_empty(spark, tmp_path):
     assert tuples(table.read()) == [(1, 1)]
 
 
+def test_a_log_of_any_length_finds_its_last_entry(spark, tmp_path):
+    for number in range(10):
+        CommitLog(spark, str(tmp_path)).append({"number": number})
+        assert CommitLog(spark, str(tmp_path)).state == {"number": number}
+
+
 def test_the_slower_of_two_writers_is_refused(spark, tmp_path):
     faster, slower = CommitLog(spark, str(tmp_path)), CommitLog(spark, str(tmp_path))
     faster.append({"by": "faster"})
