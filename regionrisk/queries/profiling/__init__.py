@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from regionrisk.operators import distributions, nullity
 from regionrisk.operators import profile as panel_summaries
 from regionrisk.operators.shape import numeric_columns
-from regionrisk.plans import facts, losses, profile, weather
+from regionrisk.plans import daily_history, facts, losses, profile, updates, weather
 from regionrisk.plans.tables import DAY, FLOODS, NAME, PANEL_KEY, WASTE, YEAR
 from regionrisk.queries import inputs
 from regionrisk.runtime import fresh_folder, materialize, small_table
@@ -121,6 +121,13 @@ def damage_estimate_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return losses.damage_trend(RawTables(spark, data_dir)["disaster_reports"])
 
 
+def flood_days_by_rain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each region's dry, rainy and heavy-rain days bring floods and victims."""
+    raw = RawTables(spark, data_dir)
+    days = updates.latest_days(updates.dated_days(raw["weather_docs"]))
+    return daily_history.flood_days_by_rain(days, raw["disaster_reports"])
+
+
 def report_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Single flood reports whose losses are far above what is usual for their region."""
     return losses.report_outliers(RawTables(spark, data_dir)["disaster_reports"])

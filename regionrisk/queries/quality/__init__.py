@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from regionrisk.operators.checks import REPORT_SCHEMA
-from regionrisk.plans import audit, exposure, facts, weather
+from regionrisk.operators.shape import union_by_name
+from regionrisk.plans import audit, daily_history, exposure, facts, losses, source_check, weather
 from regionrisk.plans.panel import master_panel
 from regionrisk.plans.validation import EXPECTED_REGIONS, validate_release
 from regionrisk.queries import inputs
 from regionrisk.runtime import fresh_folder, small_table
 from regionrisk.sources.raw import RawTables
+from regionrisk.sources.schemas import CASUALTIES, DISASTER_HEADERS, needed_columns
 
 
 def validation_report(
@@ -21,6 +23,17 @@ def validation_report(
     return small_table(spark, verdicts, REPORT_SCHEMA)
 
 
+def source_column_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each summed raw table and each disaster export has every column that is summed or decides a sum."""
+    raw = RawTables(spark, data_dir)
+    needs = {name: needed_columns(name) for name in ("flood_counts", "waste_amounts", "disaster_reports")}
+    needs["disaster_reports"] += CASUALTIES
+    tables = [source_check.check_source(spark, name, *raw.locate(name), needed) for name, needed in needs.items()]
+    exported = set(losses.EXPORT_COLUMNS) & set(needs["disaster_reports"])
+    headers = [header for header, column in DISASTER_HEADERS.items() if column in exported]
+    return union_by_name([*tables, source_check.check_exports("disaster_files", raw["disaster_files"], headers)])
+
+
 def distinct_reports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the disaster reports without repeated deliveries, and return per year how many went."""
     path = f"{output_dir or fresh_folder(spark, 'reports')}/distinct_reports"
@@ -45,7 +58,7 @@ def unknown_region_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys that occur more than once in the panel and the clean tables."""
-    return audit.duplicate_keys(inputs.clean_tables(spark, data_dir))
+    return audit.duplicate_keys(inputs.clean_tables(spark, data_dir).materialized())
 
 
 def weather_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,6 +67,12 @@ def weather_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.weather_coverage(raw["region_master"], weather.monthly(weather.daily(raw["weather_docs"])))
 
 
+def weather_backfill_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The requests that would complete each region's daily weather history, one per gap."""
+    raw = RawTables(spark, data_dir)
+    return daily_history.backfill_plan(raw["region_master"], weather.daily(raw["weather_docs"]))
+
+
 def source_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of regions that each source covers per year."""
     raw = RawTables(spark, data_dir)

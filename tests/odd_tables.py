@@ -2,7 +2,7 @@
 
 import json
 import random
-from datetime import datetime
+from datetime import date, datetime
 from pathlib import Path
 
 from regionrisk.sources.schemas import DAILY_MEASURES, LOSSES, SOIL_MOISTURE
@@ -162,6 +162,7 @@ def _reports(chance):
             "report_id": number // 2,
             "kode_kabupaten": chance.choice([7.01] * 6 + [7.71, 32.12, 41.1, 102.12, 0.125, -1.0, 2e12, NAN, None]),
             "tahun": chance.choice([2009, *YEARS, None]),
+            "tanggal": date(YEARS[number % 13], 1 + number % 2, 1 + number % 3) if number % 7 else None,
             "jenis_bencana": chance.choice(["BANJIR"] * 5 + ["Banjir", "BANJIR ", "BANJIR BANDANG", None]),
             "jumlah_kejadian": chance.choice([1.0, 0.5, 0.0, NAN, None]),
             **{name: chance.choice([None, 0, 0, 1, 2, 3, 5, 8, 9, 4000]) for name in LOSSES},
