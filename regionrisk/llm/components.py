@@ -17,7 +17,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while True:
         backwards = edges.select(F.col("root").alias("node"), F.col("node").alias("root"))
         both_ways = edges.select("node", "root").union(backwards).select("*", salt("root"))
-        neighbours = both_ways.groupBy("node").agg(F.min("root").alias("low"), F.max("root").alias("high"), salts_seen())
+        neighbours = both_ways.groupBy("node").agg(F.expr("min(root) low"), F.expr("max(root) high"), salts_seen())
         is_no_leaf = (F.col("low") < F.col("node")) & (F.col("low") != F.col("high"))
         neighbours, unfinished = settle_measured(neighbours, F.count_if(is_no_leaf))
         if not unfinished:

@@ -33,7 +33,7 @@ _FUNCTION_WORDS = frozenset(
 _VOTES = """
     IF(size(indexed) < 2, array(), sort_array(flatten(transform(
         filter(sequence(0, size(words) - 1), place -> array_contains(indexed, words[place])),
-        place -> transform({postings}[words[place]], posting -> struct(posting.template, place - posting.offset AS start))
+        place -> transform({postings}[words[place]], it -> struct(it.template, place - it.offset AS start))
     ))))"""
 
 _AGREED = """
@@ -81,9 +81,10 @@ def scan_licenses(
     """
     postings, described = _index(templates)
     lowered = F.translate(text_of(text_column), string.ascii_uppercase, string.ascii_lowercase)
+    vocabulary = _literal(list(postings))
     steps = {
-        "indexed": f"array_intersect(words, {_literal(list(postings))})",
-        "votes": _VOTES.format(postings=f"map_from_arrays({_literal(list(postings))}, {_literal(list(postings.values()))})"),
+        "indexed": f"array_intersect(words, {vocabulary})",
+        "votes": _VOTES.format(postings=f"map_from_arrays({vocabulary}, {_literal(list(postings.values()))})"),
         "candidates": _AGREED.format(templates=_literal(described)),
         "verified": _VERIFIED.format(min_score=float(min_score)),
     }

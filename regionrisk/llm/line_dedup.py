@@ -71,7 +71,8 @@ def _stretches(texts: DataFrame, min_chars: int) -> DataFrame:
     measured = split.withColumns(digest | {"chars": F.length("content") + 1}).drop("content")
     lines = settle(measured.select("*", salt("key", "line")))
     counted = lines.groupBy(*digest).agg(F.count("*").alias("copies"), salts_seen())
-    line_ids = settle(counted.where("copies > 1").select(*digest, "salts", F.monotonically_increasing_id().alias("symbol")))
+    symbol = F.monotonically_increasing_id().alias("symbol")
+    line_ids = settle(counted.where("copies > 1").select(*digest, "salts", symbol))
 
     recurring = join_salted(lines, line_ids, list(digest))
     gaps_before = F.col("line") - F.dense_rank().over(Window.partitionBy("key").orderBy("line"))
@@ -103,9 +104,8 @@ def _suffixes(stretches: DataFrame, min_chars: int) -> DataFrame:
     The head is the line itself and the shortest long-enough run after it. Whatever a repeat covers beyond that, it
     also covers from the next line on.
     """
-    lines = stretches.select(F.col("position").alias("sequence"), "total_chars", F.posexplode("lines").alias("offset", "each"))
-    in_stretch = Window.partitionBy("sequence")
-    lines = lines.select("*", "each.*")
+    lines = stretches.selectExpr("position AS sequence", "total_chars", "posexplode(lines) AS (offset, entry)")
+    lines, in_stretch = lines.select("*", "entry.*"), Window.partitionBy("sequence")
     lines = lines.withColumn("before", F.sum("chars").over(in_stretch.orderBy("offset")) - F.col("chars"))
     by_chars = in_stretch.orderBy("before")
     lines = lines.withColumn("shortest", F.collect_list("symbol").over(by_chars.rangeBetween(0, max(min_chars, 1) - 1)))

@@ -107,4 +107,5 @@ def assemble_sequences(pieces: DataFrame, pad_id: int, window: int = 2_048) -> D
     sequences = pieces.groupBy("sequence_id").agg(parts.alias("parts"), F.sum("length").alias("n_tokens"))
     joined = F.aggregate("parts.token_bytes", F.lit(b""), lambda before, part: F.concat(before, part))
     padded = F.rpad(joined, 4 * window, F.lit(pad_id.to_bytes(4, "little")))
-    return sequences.select("sequence_id", F.col("parts.doc_id").alias("doc_ids"), "n_tokens", padded.alias("token_bytes"))
+    doc_ids = F.col("parts.doc_id").alias("doc_ids")
+    return sequences.select("sequence_id", doc_ids, "n_tokens", padded.alias("token_bytes"))

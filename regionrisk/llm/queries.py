@@ -118,8 +118,9 @@ def unigram_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's rule counts, whether it stays, and its share of content."""
     docs = read_table(spark, data_dir, "documents")
-    verdicts = assess_quality(docs, quality_rules(spark, docs, data_dir)).withColumnRenamed("fails_rules", "base_failed")
-    return verdicts.withColumn("n_boilerplate_lines", F.size("boilerplate_lines").cast("long")).drop("boilerplate_lines")
+    verdicts = assess_quality(docs, quality_rules(spark, docs, data_dir))
+    counted = verdicts.withColumn("n_boilerplate_lines", F.size("boilerplate_lines").cast("long"))
+    return counted.drop("boilerplate_lines").withColumnRenamed("fails_rules", "base_failed")
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -169,5 +170,5 @@ def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the runs of lines that occur earlier in the corpus, and how many lines it lost."""
-    docs = remove_repeated_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"), removed_column="lost")
+    docs = remove_repeated_lines(read_table(spark, data_dir, "documents"), removed_column="lost")
     return docs.select("doc_id", "text", F.size("lost").cast("long").alias("n_removed_lines"))

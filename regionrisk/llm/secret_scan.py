@@ -58,7 +58,10 @@ FORMAT_RULES = (
     SecretRule("age_key", rf"\bAGE-SECRET-KEY-1[{BECH32.upper()}]{{58}}\b", ("age-secret-key-1",), checksum=is_bech32),
     SecretRule("wallet_key", rf"\b[xyz]prv[{BASE58}]{{107}}\b", ("xprv", "yprv", "zprv"), checksum=is_base58check),
     SecretRule(
-        "payment_card", r"(?i)card(?:[ _]?number)?[\"' :=#]{1,4}([2-6](?:[ -]?\d){14,15})\b", ("card",), checksum=passes_luhn
+        "payment_card",
+        r"(?i)card(?:[ _]?number)?[\"' :=#]{1,4}([2-6](?:[ -]?\d){14,15})\b",
+        ("card",),
+        checksum=passes_luhn,
     ),
     SecretRule(
         "private_key",

@@ -96,7 +96,8 @@ def write_tokens(
     order = [F.asc_nulls_last("doc_id"), "text_hash"]
     ordered = rows.withColumn("text_hash", F.xxhash64("text")).repartitionByRange(shards, *order)
     tokens = ordered.sortWithinPartitions(*order).mapInArrow(encode_shard, _TOKENS)
-    tokens.withColumn("shard", F.spark_partition_id()).write.options(**layout.writer_options()).parquet(f"{path}/tokens")
+    writer = tokens.withColumn("shard", F.spark_partition_id()).write
+    writer.options(**layout.writer_options()).parquet(f"{path}/tokens")
     _describe_shards(_stored_tokens(spark, path)).write.parquet(f"{path}/shards")
 
 
