@@ -20,6 +20,8 @@ from regionrisk.llm.html_lines import CONTAINERS, HEADINGS, Element, Line, read_
 
 # Outside an <article>, a line that is mostly links is navigation, even within a content region.
 MAX_LINK_SHARE = 0.6
+# Text counts this many times in a region that holds a top-level heading, which tells it from unmarked comments.
+TITLE_WEIGHT = 4
 
 
 def extract_main_text(
@@ -94,12 +96,17 @@ class _Outline:
             self._in_header.append(self._in_header[parent] or (element.is_header and not is_frame))
             self._in_main.append(self._in_main[parent] or element.tag in ("main", "article"))
             self._article.append(self._article[parent] or (number if element.tag == "article" else 0))
-            is_region = element.tag in CONTAINERS and line_counts[number] > 1 or element.tag == "main"
+            is_region = (element.tag in CONTAINERS and line_counts[number] > 1) or element.tag == "main"
             self._region.append(self._article[number] or (number if is_region else self._region[parent]))
+        titles = [at for at, element in enumerate(elements) if element.tag == "h1" and not self._in_furniture[at]]
+        self._marks_main = any(self._in_main[title] for title in titles)
+        self._titled = {self._region[title] for title in titles}
 
     def is_furniture(self, line: Line) -> bool:
         """Whether the page marks the line as no part of its article. Of an article's own header, the titles stay."""
         at = line.element
+        if self._marks_main and not self._in_main[at]:
+            return True
         is_title = self._in_main[at] and self._elements[at].tag in HEADINGS
         return self._in_furniture[at] or (self._in_header[at] and not is_title)
 
@@ -113,11 +120,13 @@ class _Outline:
         """For each line, whether it lies in a content region, given the characters of each dense line.
 
         The main region holds the most dense text, within <main> or <article> if any does. Siblings of the same tag and
-        class continue it.
+        class continue it; if they have no class, then only sections, or dense ones beside a region without a title.
         """
         weights = Counter()
         for number, chars in dense.items():
-            weights[self._region[self._lines[number].element]] += chars
+            region = self._region[self._lines[number].element]
+            is_titled = region in self._titled and self._elements[region].tag not in ("html", "body")
+            weights[region] += chars * (TITLE_WEIGHT if is_titled else 1)
         best = max(weights, key=lambda region: (self._in_main[region], weights[region]))
         main = self._elements[best]
         if main.tag in ("html", "body"):
@@ -125,7 +134,8 @@ class _Outline:
         inside = [False]
         for number, element in enumerate(self._elements[1:], 1):
             is_alike = (element.parent, element.tag, element.css_class) == (main.parent, main.tag, main.css_class)
-            is_part = is_alike and (number in weights or element.tag == "section" or bool(element.css_class))
+            is_untitled_part = number in weights and best not in self._titled
+            is_part = is_alike and (bool(element.css_class) or element.tag == "section" or is_untitled_part)
             inside.append(inside[element.parent] or is_part)
         return self._with_title([inside[line.element] for line in self._lines])
 

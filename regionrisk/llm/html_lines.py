@@ -118,7 +118,7 @@ class _LineReader(HTMLParser):
 
     def _describe(self, tag: str, attrs: dict[str, str]) -> Element:
         role, css_class = attrs.get("role", "").lower(), attrs.get("class", "")
-        # The id of a heading or a section is usually made from its title, and says nothing about its purpose.
+        # The id of a heading is usually made from its text, and says nothing about its purpose.
         names = css_class if tag in HEADINGS else f"{css_class} {attrs.get('id', '')}"
         words = {word.lower() for word in _NAME_WORD.findall(names)} if attrs and not self._open_tags["pre"] else set()
         is_furniture = tag in _FURNITURE_TAGS or tag == "form" or role in _FURNITURE_ROLES

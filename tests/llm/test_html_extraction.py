@@ -40,6 +40,9 @@ LAYOUTS = {
     + STORY.replace("<h2>", '</div><div class="ad">Buy now</div><div class="part"><h2>')
     + "</div>",
     "unmarked comments": f"<div>{STORY}</div><div>" + f"<div><b>A reader</b><p>{prose(4, 30)}</p></div>" * 5 + "</div>",
+    "longer unmarked comments": f"<div>{STORY}</div><table><tr><td>{f'<p>{prose(4, 50)}</p>' * 4}</table>",
+    "long unmarked notice": f"<div>{prose(4, 900)}</div><article>{STORY}</article>",
+    "unmarked sibling": f"<div>{OTHER}<p>Accept</p></div><div>{STORY}</div>",
     "hidden parts": f'<article>{STORY}<p hidden>No</p><div style="display: none">{OTHER}</div><noscript>No</noscript>',
 }
 
