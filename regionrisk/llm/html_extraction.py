@@ -136,7 +136,7 @@ class _Outline:
             is_alike = (element.parent, element.tag, element.css_class) == (main.parent, main.tag, main.css_class)
             is_untitled_part = number in weights and best not in self._titled
             is_part = is_alike and (bool(element.css_class) or element.tag == "section" or is_untitled_part)
-            inside.append(inside[element.parent] or is_part)
+            inside.append(number == best or inside[element.parent] or is_part)
         return self._with_title([inside[line.element] for line in self._lines])
 
     def _stretch_around(self, first: int, last: int) -> list[bool]:
