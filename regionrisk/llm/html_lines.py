@@ -34,6 +34,7 @@ _FURNITURE_WORDS = frozenset(
 )
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_MARKUP_START = re.compile(r"<[A-Za-z/!?]")
 # Python refuses to read numbers of several thousand digits.
 _ENDLESS_CHARACTER_NUMBER = re.compile(r"&#\d{1000,};?")
 
@@ -109,7 +110,9 @@ class _LineReader(HTMLParser):
         return self.parse_bogus_comment(i, report)
 
     def close(self):
-        super().close()
+        # Browsers drop markup that never ends. The parser would retry it from every "<", in quadratic time.
+        if not _MARKUP_START.match(self.rawdata):
+            super().close()
         self._end_line()
 
     @property

@@ -64,8 +64,9 @@ def test_the_article_is_found_whole(layout):
         ("<p>x&#" + "9" * 5_000 + ";</p>", "x\ufffd"),
         (f"<nav>{LINKS}</nav><footer>Only furniture</footer>", ""),
         ("<div>" * 20_000 + "deep" + "</span>" * 20_000, "deep"),
+        ("<p>cut off &amp" + "<a " * 30_000, "cut off &"),
     ],
-    ids=range(8),
+    ids=range(9),
 )
 def test_text_is_decoded_and_broken_markup_is_read(markup, text):
     assert main_text(markup) == text
