@@ -1,8 +1,8 @@
 """An exact self-join of documents on the Jaccard similarity of their word shingles, with signature trees.
 
 1. Documents with the same set of shingles are reduced to one, so a group of copies costs no more than its first.
-2. Similar sets share one of their few rarest shingles. Sets that do are sent to the same *block*, named after the
-   smallest set with that shingle. Near copies share many shingles but few blocks, and most documents join no block.
+2. Similar sets share several of their rarest shingles. Sets that share one are sent to the same *block*, named after
+   the smallest set with that shingle. Near copies share many shingles but few blocks, and most documents join no block.
 3. A large block is split into *tiles* of bounded size. A task builds the signature trees of two tiles and traverses
    them together (``signature_tree``). One tree over the whole corpus would not do: its upper bitmaps would be full.
 4. A task returns no pairs, only a link count and a spanning edge per set. The edges give the connected components.
@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from regionrisk.llm.batches import bounds_of, range_sums, scramble, text_function, to_numpy
@@ -35,6 +35,8 @@ from regionrisk.llm.signature_tree import bit_counts, build_tree, shared_token_b
 
 # A smaller set counts as this large in a tile, which bounds the number of sets there.
 _LEAST_TILE_SHARE = 256
+# A set gets one spare probe for this many shingles that a similar set may lack.
+_MISSES_PER_SPARE_PROBE = 8
 
 
 class JaccardJoin:
@@ -61,7 +63,7 @@ class JaccardJoin:
         shingler = share(docs.sparkSession, fit_shingler(texts.select("text"), width))
         self._rows = settle(_summarise(texts, shingler, min_percent))
         self._sets = settle(_distinct_sets(self._rows))
-        tile_pairs = _deal_tiles(texts, _memberships(self._sets), shingler, tile_shingles)
+        tile_pairs = _deal_tiles(texts, _memberships(self._sets, min_percent), shingler, tile_shingles)
         self._linked = settle(_link(tile_pairs, min_percent))
         self._roots = connected_components(self._linked.where("node != root"))
 
@@ -91,13 +93,18 @@ class JaccardJoin:
 
 
 def _summarise(texts: DataFrame, shingler: Broadcast, min_percent: int) -> DataFrame:
-    """Each row's ``size``, the ``digest`` of its set, and ``probes`` of which every similar set has one too."""
+    """Each row's ``size``, the ``digest`` of its set, and its first tokens as ``probes``.
+
+    There is one probe more than the tokens that a similar set may lack, plus some spare ones. So two similar sets have
+    more probes in common than the smaller has spares.
+    """
 
     def probes(tokens: np.ndarray) -> np.ndarray:
         # Sizes fall into classes by powers of two. A pair meets in the class of its smaller set.
         least_overlap = -(-min_percent * len(tokens) // 100)
         classes = np.arange(least_overlap.bit_length(), len(tokens).bit_length() + 1, dtype=np.uint64)
-        return (tokens[: len(tokens) - least_overlap + 1] + classes[:, None]).ravel().view(np.int64)
+        spares = (100 - min_percent) * len(tokens) // (100 * _MISSES_PER_SPARE_PROBE)
+        return (tokens[: len(tokens) - least_overlap + 1 + spares] + classes[:, None]).ravel().view(np.int64)
 
     def summarise(batch: pa.Array) -> dict:
         sets = shingler.value.sets(batch)
@@ -118,15 +125,22 @@ def _distinct_sets(rows: DataFrame) -> DataFrame:
     return by_set.agg(F.min("key").alias("node"), F.count("*").alias("copies"), salts_seen(), *firsts)
 
 
-def _memberships(sets: DataFrame) -> DataFrame:
-    """One row per set and block. Only the probes that several sets have give a block."""
+def _memberships(sets: DataFrame, min_percent: int) -> DataFrame:
+    """One row per set and block. Only the probes that several sets have give a block.
+
+    Each set stays out of its weakest blocks, up to half the spare probes of the smallest set that it could link with.
+    Two similar sets then still meet, but a quotation or a chance phrase no longer drags a long document along.
+    """
     # A clash of these short names would only add a set to more blocks.
     named = sets.withColumn("name", F.col("node.hash"))
     postings = named.select("name", salt("name"), F.explode("probes").alias("probe"))
     probes = postings.groupBy("probe").agg(F.min("name").alias("block"), F.max("name").alias("last"), salts_seen())
     shared = settle(probes.where("block != last").drop("last"))
-    members = join_salted(postings, shared, ["probe"]).select("name", "block").distinct()
-    return settle(named.join(members, "name").select("node", "size", "copies", "block", salt("name")))
+    members = join_salted(postings, shared, ["probe"]).groupBy("name", "block").count()
+    weakest_first = Window.partitionBy("name", "node").orderBy("count", "block")
+    ranked = named.drop("probes").join(members, "name").withColumn("so_far", F.sum("count").over(weakest_first))
+    least_spares = f"({100 - min_percent} * ({min_percent} * size DIV 100)) DIV {100 * _MISSES_PER_SPARE_PROBE}"
+    return settle(ranked.where(f"2 * so_far > {least_spares}").select("node", "size", "copies", "block", salt("name")))
 
 
 def _deal_tiles(texts: DataFrame, memberships: DataFrame, shingler: Broadcast, tile_shingles: int) -> DataFrame:
@@ -134,7 +148,7 @@ def _deal_tiles(texts: DataFrame, memberships: DataFrame, shingler: Broadcast, t
     tiles = F.ceil(F.sum(F.greatest("size", F.lit(_LEAST_TILE_SHARE))) / tile_shingles)
     blocks = memberships.groupBy("block").agg(F.least(tiles, F.count("*")).alias("tiles"), salts_seen())
     by_member = join_salted(memberships, blocks, ["block"]).groupBy("node")
-    members = by_member.agg(F.first("copies").alias("copies"), F.collect_list(F.struct("block", "tiles")).alias("places"))
+    members = by_member.agg(F.expr("first(copies) AS copies"), F.expr("collect_list(struct(block, tiles)) AS places"))
     with_texts = texts.withColumnRenamed("key", "node").join(members, "node").dropDuplicates(["node"])
 
     def tokens_of(batch: pa.Array) -> list[bytes]:
