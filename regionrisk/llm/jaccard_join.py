@@ -7,6 +7,9 @@
    them together (``signature_tree``). One tree over the whole corpus would not do: its upper bitmaps would be full.
 4. A task returns no pairs, only a link count and a spanning edge per set. The edges give the connected components.
 
+Counting every link of a block takes all its pairs of tiles. Removing duplicates needs only the components, and there a
+group of near copies that hangs together costs one pass over its tiles, however large it is.
+
 Nothing is sampled or capped. Shingles are compared by a hash, and whole sets by a 128-bit hash.
 """
 
@@ -26,18 +29,23 @@ from regionrisk.llm.frames import (
     salt,
     salts_seen,
     settle,
+    settle_measured,
     share,
     text_of,
     unused_name,
 )
 from regionrisk.llm.shingles import fit_shingler
 from regionrisk.llm.signature_tree import bit_counts, build_tree, shared_token_bitmaps, similar_pairs
+from regionrisk.operators.ranking import first_rows
 
 # A smaller set counts as this large in a tile, which bounds the number of sets there.
 _LEAST_TILE_SHARE = 256
 # A set gets one spare probe for this many shingles that a similar set may lack.
 _MISSES_PER_SPARE_PROBE = 8
 
+_OWN_TILE = "pmod(xxhash64(node), tiles)"
+_NODE = "struct<id: long, hash: long>"
+
 
 class JaccardJoin:
     """The links between documents: two link when 100 * intersection >= ``min_percent`` * union.
@@ -63,9 +71,8 @@ class JaccardJoin:
         shingler = share(docs.sparkSession, fit_shingler(texts.select("text"), width))
         self._rows = settle(_summarise(texts, shingler, min_percent))
         self._sets = settle(_distinct_sets(self._rows))
-        tile_pairs = _deal_tiles(texts, _memberships(self._sets, min_percent), shingler, tile_shingles)
-        self._linked = settle(_link(tile_pairs, min_percent))
-        self._roots = connected_components(self._linked.where("node != root"))
+        self._placed = _place(texts, _memberships(self._sets, min_percent), shingler, tile_shingles)
+        self._min_percent = min_percent
 
     def components(self) -> DataFrame:
         """One row per input row: ``doc_id``, ``n_shingles``, ``component_id`` and ``n_links``.
@@ -73,9 +80,11 @@ class JaccardJoin:
         The component's id is the smallest ``doc_id`` that links lead to, the document's own included. ``n_links``
         counts the other rows that it links with directly, its exact copies among them.
         """
-        links = self._linked.groupBy("node").agg(F.sum("links").alias("links"))
+        linked = settle(_link(_pair_tiles(self._placed, _OWN_TILE, "sequence(0, tiles - 1)"), self._min_percent))
+        roots = connected_components(linked.where("node != root"))
+        links = linked.groupBy("node").agg(F.sum("links").alias("links"))
         sets = self._sets.select("digest", "node", "copies", "salts")
-        sets = sets.join(links.join(self._roots, "node", "left"), "node", "left")
+        sets = sets.join(links.join(roots, "node", "left"), "node", "left")
         return join_salted(self._rows, sets, ["digest"], "left").selectExpr(
             f"nullif(key.id, {NO_ID}) AS doc_id",
             "size AS n_shingles",
@@ -85,7 +94,8 @@ class JaccardJoin:
 
     def one_per_component(self) -> DataFrame:
         """The input row with the smallest id of each component, unchanged and with all its columns."""
-        firsts = self._sets.select("node").join(self._roots, "node", "left_anti")
+        roots = connected_components(_spanning_links(self._placed, self._min_percent).where("node != root"))
+        firsts = self._sets.select("node").join(roots, "node", "left_anti")
         kept = firsts.union(self._rows.where("size = 0").select("key"))
         key = unused_name(self._docs, "key")
         keyed = self._docs.withColumn(key, self._key)
@@ -143,8 +153,8 @@ def _memberships(sets: DataFrame, min_percent: int) -> DataFrame:
     return settle(ranked.where(f"2 * so_far > {least_spares}").select("node", "size", "copies", "block", salt("name")))
 
 
-def _deal_tiles(texts: DataFrame, memberships: DataFrame, shingler: Broadcast, tile_shingles: int) -> DataFrame:
-    """Each member's tokens, once for every pair of tiles (``low``, ``high``) of its blocks that it is part of."""
+def _place(texts: DataFrame, memberships: DataFrame, shingler: Broadcast, tile_shingles: int) -> DataFrame:
+    """One row per set and ``block``, with the set's ``tokens`` and ``blocks`` and the number of ``tiles``."""
     tiles = F.ceil(F.sum(F.greatest("size", F.lit(_LEAST_TILE_SHARE))) / tile_shingles)
     blocks = memberships.groupBy("block").agg(F.least(tiles, F.count("*")).alias("tiles"), salts_seen())
     by_member = join_salted(memberships, blocks, ["block"]).groupBy("node")
@@ -156,30 +166,61 @@ def _deal_tiles(texts: DataFrame, memberships: DataFrame, shingler: Broadcast, t
 
     tokens = text_function(tokens_of, "binary")(F.col("text")).alias("tokens")
     placed = with_texts.select("node", "copies", "places", tokens).select("*", F.inline("places"))
-    paired = placed.selectExpr("*", "pmod(xxhash64(node), tiles) AS tile", "explode(sequence(0, tiles - 1)) AS other")
-    return paired.selectExpr(
-        "block",
-        "least(tile, other) AS low",
-        "greatest(tile, other) AS high",
-        "tile",
-        "node",
-        "copies",
-        "places.block AS blocks",
-        "tokens",
+    return placed.selectExpr("node", "copies", "tokens", "places.block AS blocks", "block", "tiles")
+
+
+def _pair_tiles(placed: DataFrame, tile: str, partners: str) -> DataFrame:
+    """Each row once for every pair (``low``, ``high``) of its ``tile`` and one of its ``partners``, given as SQL."""
+    paired = placed.selectExpr("*", f"{tile} AS tile").selectExpr("*", f"explode({partners}) AS other")
+    pair = ["block", "least(tile, other) AS low", "greatest(tile, other) AS high"]
+    return paired.selectExpr(*pair, "tile", "node", "copies", "blocks", "tokens")
+
+
+def _spanning_links(placed: DataFrame, min_percent: int) -> DataFrame:
+    """Enough rows of ``_link`` to connect every component.
+
+    Each tile is first joined only with itself and with its block's smallest set. The sets that reach that one are the
+    block's core. They are connected already, so only the loose ones have to meet the other tiles.
+    """
+    # A link may be found in several blocks here, since none is counted.
+    placed, most_tiles = settle_measured(placed.withColumn("blocks", F.array("block")), F.max("tiles"))
+    large = placed.where("tiles > 1")
+    pivots = first_rows(large, ["block"], ["node"]).selectExpr("*", "explode(sequence(0, tiles - 1)) AS host")
+    guests = _pair_tiles(pivots.where(f"host != {_OWN_TILE}"), "host", "array(tile)")
+    within = settle(_link(_pair_tiles(placed, _OWN_TILE, "array(tile)").union(guests), min_percent))
+    if most_tiles <= 1:
+        return within
+
+    cores = within.where("is_core").select("block", "node", "is_core")
+    marked = large.join(cores, ["block", "node"], "left").select("*", salt("node"))
+    split = marked.groupBy("block").agg(
+        F.expr("ceil(max(tiles) * count(is_core) / count(*)) AS core_tiles"),
+        F.expr("ceil(max(tiles) * count_if(is_core IS NULL) / count(*)) AS loose_tiles"),
+        salts_seen(),
+    )
+    across = _pair_tiles(
+        join_salted(marked, split.where("loose_tiles > 0"), ["block"]),
+        "IF(is_core, loose_tiles + pmod(xxhash64(node), core_tiles), pmod(xxhash64(node), loose_tiles))",
+        "sequence(0, loose_tiles + IF(is_core, 0, core_tiles) - 1)",
     )
+    return within.union(settle(_link(across, min_percent)))
 
 
 def _link(tile_pairs: DataFrame, min_percent: int) -> DataFrame:
-    """For each pair of tiles, the linked sets with their number of ``links`` there and the smallest set they reach."""
+    """For each pair of tiles, the linked sets with their number of ``links`` there and the smallest set they reach.
+
+    ``is_core`` says that this ``root`` is the smallest set of the pair.
+    """
 
     def link_tiles(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by("node").combine_chunks().to_batches()[0]
         labels, links = _link_sets(rows, min_percent)
         nodes = rows["node"].cast(pa.struct({"id": pa.int64(), "hash": pa.int64()}))
-        return pa.table({"node": nodes, "root": nodes.take(labels), "links": links}).filter(links > 0)
+        found = {"node": nodes, "root": nodes.take(labels), "is_core": labels == 0, "links": links}
+        return pa.table({"block": rows["block"], **found}).filter(links > 0)
 
-    node = "struct<id: long, hash: long>"
-    return tile_pairs.groupBy("block", "low", "high").applyInArrow(link_tiles, f"node {node}, root {node}, links long")
+    schema = f"block long, node {_NODE}, root {_NODE}, is_core boolean, links long"
+    return tile_pairs.groupBy("block", "low", "high").applyInArrow(link_tiles, schema)
 
 
 def _link_sets(rows: pa.RecordBatch, min_percent: int) -> tuple[np.ndarray, np.ndarray]:

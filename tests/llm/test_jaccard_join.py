@@ -10,7 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from regionrisk.llm import queries, signature_tree
+from regionrisk.llm import jaccard_join, queries, signature_tree
 from regionrisk.llm.batches import bounds_of
 from regionrisk.llm.components import connected_components, merge_labels
 from regionrisk.llm.jaccard_join import JaccardJoin
@@ -112,6 +112,21 @@ def test_the_first_row_of_each_component_stays(spark):
     assert_keeps_other_columns(kept)
 
 
+def test_removal_finds_the_same_components_across_many_tiles(spark):
+    kept = JaccardJoin(documents(spark, copy_groups()), tile_shingles=3_000).one_per_component()
+    firsts = {component for _, _, component, _ in plain_components(copy_groups(), 5, 80)}
+    assert sorted(row.doc_id for row in kept.collect()) == sorted(firsts)
+
+
+def test_removing_a_large_group_of_near_copies_takes_one_pass_over_it(spark, monkeypatch):
+    dealt, link = [], jaccard_join._link
+    monkeypatch.setattr(jaccard_join, "_link", lambda rows, percent: dealt.append(rows.count()) or link(rows, percent))
+    rows = [(doc_id, f"{prose(31, 60)} copy{doc_id}") for doc_id in range(1_000)]
+    kept = JaccardJoin(documents(spark, rows), tile_shingles=20 * 256).one_per_component()
+    assert [row.doc_id for row in kept.collect()] == [0]
+    assert sum(dealt) < 3 * len(rows)
+
+
 def test_no_documents(spark):
     join = JaccardJoin(documents(spark, []))
     assert join.components().collect() == join.one_per_component().collect() == []
