@@ -20,6 +20,8 @@ from regionrisk.llm.frames import id_of, share, text_of
 
 # Short documents count as this long, which bounds the number of documents in a shard.
 _LEAST_DOCUMENT_BYTES = 1_024
+# Only rows that are equal even in their id can make a shard this many times too large. It is then packed in parts.
+_MAX_OVERFILL = 4
 
 _PIECES = (
     "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, "
@@ -51,7 +53,7 @@ def pack_by_retrieval(
         raise ValueError("The window must hold at least one token")
     encoder = share(docs.sparkSession, Encoder(tokenizer_path))
 
-    def pack_shard(shard: pa.Table) -> pa.Table:
+    def pack_shard(shard: pa.Table, first_sequence: int) -> pa.RecordBatch:
         shard = shard.sort_by([("doc_id", "ascending"), ("text", "ascending")])
         texts = shard["text"].combine_chunks()
         encoded = [encoder.value.encode(part, end_id) for part in slices(texts)]
@@ -60,24 +62,30 @@ def pack_by_retrieval(
         pieces = fill_windows(Bm25Shard(texts), sizes.tolist(), window, query_terms)
         doc, start, length, sequence, offset, score = map(np.array, zip(*pieces))
         first = bounds_of(sizes)[doc] + start
-        return pa.table(
+        return pa.record_batch(
             {
-                "doc_id": shard["doc_id"].take(doc),
+                "doc_id": shard["doc_id"].combine_chunks().take(doc),
                 "start": start,
                 "length": length,
                 "doc_tokens": sizes[doc],
-                "sequence_id": (shard["shard"][0].as_py() << 32) + sequence,
+                "sequence_id": first_sequence + sequence,
                 "offset": offset,
                 "seed_score": pa.array(score, mask=offset == 0),
                 "token_bytes": [ids[at : at + count].tobytes() for at, count in zip(first, length)],
             }
         )
 
+    def pack_group(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        next_sequence = key[0].as_py() << 32
+        for shard in _bounded_tables(batches, _MAX_OVERFILL * shard_bytes):
+            yield (pieces := pack_shard(shard, next_sequence))
+            next_sequence = pieces["sequence_id"][-1].as_py() + 1
+
     rows = docs.select(id_of(id_column).alias("doc_id"), text_of(text_column).alias("text"))
     total_bytes = rows.agg(F.sum(F.greatest(F.octet_length("text"), F.lit(_LEAST_DOCUMENT_BYTES)))).first()[0]
     shards = math.ceil((total_bytes or 1) / shard_bytes)
     dealt = rows.withColumn("shard", F.pmod(F.xxhash64("doc_id", "text"), F.lit(shards)))
-    return dealt.groupBy("shard").applyInArrow(pack_shard, _PIECES)
+    return dealt.groupBy("shard").applyInArrow(pack_group, _PIECES)
 
 
 def fill_windows(index: Bm25Shard, sizes: list[int], window: int, query_terms: int) -> Iterator[tuple]:
@@ -109,3 +117,15 @@ def assemble_sequences(pieces: DataFrame, pad_id: int, window: int = 2_048) -> D
     padded = F.rpad(joined, 4 * window, F.lit(pad_id.to_bytes(4, "little")))
     doc_ids = F.col("parts.doc_id").alias("doc_ids")
     return sequences.select("sequence_id", doc_ids, "n_tokens", padded.alias("token_bytes"))
+
+
+def _bounded_tables(batches: Iterator[pa.RecordBatch], max_bytes: int) -> Iterator[pa.Table]:
+    held, held_bytes = [], 0
+    for batch in batches:
+        held.append(batch)
+        held_bytes += max(batch.nbytes, len(batch) * _LEAST_DOCUMENT_BYTES)
+        if held_bytes > max_bytes:
+            yield pa.Table.from_batches(held)
+            held, held_bytes = [], 0
+    if held:
+        yield pa.Table.from_batches(held)

@@ -74,6 +74,12 @@ def test_odd_rows_in_several_shards(spark, tokenizer_path, plain_ids):
     assert found == Counter((id, *entry) for id, text in odd_rows() for entry in enumerate([*plain_ids(text), 1]))
 
 
+def test_one_row_that_is_repeated_endlessly_is_packed_in_parts(spark, tokenizer_path):
+    docs = spark.range(25_000).selectExpr("bigint(NULL) AS doc_id", "string(NULL) AS text")
+    lengths = sequence_lengths(pack_by_retrieval(docs, tokenizer_path, 1, shard_bytes=1 << 20).collect())
+    assert sum(lengths) == 25_000 and sum(length < 2_048 for length in lengths) == 3
+
+
 def test_sequences_are_assembled_and_padded(spark, tokenizer_path, plain_ids):
     pieces = pack_by_retrieval(documents(spark, [(1, "a b c"), (2, "d e")]), tokenizer_path, 1, window=5)
     a, b, c, d, e = plain_ids("a b c") + plain_ids("d e")
