@@ -1,7 +1,7 @@
 """Quality rules: a document stays if it is long and varied enough, and if enough of it is content.
 
 What is content is decided line by line, by Viterbi decoding of a conditional random field (``line_crf``), so that a
-doubtful line goes the way of its neighbours. Documents are judged where they are read; nothing is shuffled.
+doubtful line goes the way of its neighbours. Documents are assessed where they are read; nothing is shuffled.
 """
 
 from dataclasses import dataclass, field
@@ -91,7 +91,7 @@ def keep_good_documents(docs: DataFrame, rules: QualityRules, text_column: str =
 
 
 def _verdict(text: Column, rules: QualityRules) -> Column:
-    def judge(texts: pa.Array) -> dict:
+    def assess(texts: pa.Array) -> dict:
         statistics = TextStatistics(texts)
         counts, features, bounds = statistics.counts(), statistics.line_features(), statistics.line_bounds
         decoded = (rules.model.decode(features[first:end]) for first, end in pairwise(bounds))
@@ -107,4 +107,4 @@ def _verdict(text: Column, rules: QualityRules) -> Column:
             "boilerplate_lines": np.split(statistics.line_numbers[~is_content], boilerplate_ends[:-1]),
         }
 
-    return text_function(judge, _VERDICT)(text)
+    return text_function(assess, _VERDICT)(text)

@@ -63,6 +63,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
+    """``documents`` or ``pages``. A lone small file may be one row group, so its rows are shared among the cores."""
+    rows, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() <= cores and len(rows.inputFiles()) == 1 else rows
+
+
 def quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> QualityRules:
     """The default rules, with a line model trained on those of the documents that ``labels`` covers."""
     return QualityRules(fit_line_model(docs, read_table(spark, data_dir, "labels")))
@@ -77,7 +83,7 @@ def pack(docs: DataFrame) -> DataFrame:
 
 def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page's article as plain text."""
-    pages = extract_main_text(read_table(spark, data_dir, "pages"))
+    pages = extract_main_text(read_corpus(spark, data_dir, "pages"))
     return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
 
 
@@ -96,7 +102,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.array_join(F.transform(secrets, lambda each: F.concat_ws(":", each.kind, each.start, each.end)), ",")
 
     generic = [rule.kind for rule in GENERIC_RULES]
-    return scan_secrets(read_table(spark, data_dir, "documents")).select(
+    return scan_secrets(read_corpus(spark, data_dir)).select(
         "doc_id",
         *[F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in generic],
         F.sha2(as_text(of_kinds(*generic)), 256).alias("base_sha256"),
@@ -106,18 +112,18 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's group of near copies: those that share nine tenths of their three-word shingles."""
-    return JaccardJoin(read_table(spark, data_dir, "documents"), width=3, min_percent=90).components()
+    return JaccardJoin(read_corpus(spark, data_dir), width=3, min_percent=90).components()
 
 
 def unigram_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's number of tokens under a unigram model of 32,000 pieces."""
     vocabulary = UnigramVocabulary.from_sentencepiece(tokenizer_file(PIECE_VOCABULARY))
-    return count_tokens(read_table(spark, data_dir, "documents"), vocabulary)
+    return count_tokens(read_corpus(spark, data_dir), vocabulary)
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's rule counts, whether it stays, and its share of content."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = read_corpus(spark, data_dir)
     verdicts = assess_quality(docs, quality_rules(spark, docs, data_dir))
     counted = verdicts.withColumn("n_boilerplate_lines", F.size("boilerplate_lines").cast("long"))
     return counted.drop("boilerplate_lines").withColumnRenamed("fails_rules", "base_failed")
@@ -125,7 +131,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document contains benchmark items, which ones, and how closely at best."""
-    found = find_leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    found = find_leaks(read_corpus(spark, data_dir), read_table(spark, data_dir, "benchmark"))
     return found.selectExpr(
         "doc_id",
         "size(leaks) > 0 AS contaminated",
@@ -155,7 +161,7 @@ def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.array_join(F.sort_array(F.array_distinct(f"{licenses}.label")), ",")
 
     common = F.filter("licenses", lambda found: found.template.isin([template.name for template in COMMON_NAMES]))
-    scanned = scan_licenses(read_table(spark, data_dir, "documents")).withColumn("common", common)
+    scanned = scan_licenses(read_corpus(spark, data_dir)).withColumn("common", common)
     return scanned.select(
         "doc_id",
         "n_words",
@@ -170,5 +176,6 @@ def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the runs of lines that occur earlier in the corpus, and how many lines it lost."""
-    docs = remove_repeated_lines(read_table(spark, data_dir, "documents"), removed_column="lost")
-    return docs.select("doc_id", "text", F.size("lost").cast("long").alias("n_removed_lines"))
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    remaining = remove_repeated_lines(docs, removed_column="lost")
+    return remaining.select("doc_id", "text", F.size("lost").cast("long").alias("n_removed_lines"))

@@ -52,17 +52,17 @@ def later_occurrences(suffixes: DataFrame, block_bits: int = BLOCK_BITS) -> Data
     of_length = Window.partitionBy("block", "length").orderBy("place")
     numbered = prefixes.withColumn("interval", F.count_if(F.col("lcp") < F.col("length")).over(of_length))
     in_interval = Window.partitionBy("block", "length", "interval")
-    judged = numbered.select(
+    marked = numbered.select(
         "position",
         "length",
         F.slice("head", 1, "length").alias("prefix"),
         (F.col("position") > F.min("position").over(in_interval)).alias("is_later"),
         F.max("at_edge").over(in_interval).alias("is_open"),
     )
-    judged = settle(judged.where("is_later OR is_open"))
+    marked = settle(marked.where("is_later OR is_open"))
     first_of_all = F.min("position").over(Window.partitionBy("prefix"))
-    across_blocks = judged.where("NOT is_later").withColumn("is_later", F.col("position") > first_of_all)
-    return judged.union(across_blocks).where("is_later").select("position", "length")
+    across_blocks = marked.where("NOT is_later").withColumn("is_later", F.col("position") > first_of_all)
+    return marked.union(across_blocks).where("is_later").select("position", "length")
 
 
 def _numbered(rows: DataFrame, order: list[str], name: str) -> DataFrame:
