@@ -28,7 +28,7 @@ class RawTables:
 
     A table is the file or folder ``NAME.parquet`` or, as the agencies export it, ``NAME.csv``. The weather
     documents may also be a landing folder ``weather_docs`` of JSON files. A table that lacks a needed column is an
-    error, judged by its first file; ``plans.source_check`` looks at all files.
+    error, going by its first file; ``plans.source_check`` looks at all files.
     """
 
     spark: SparkSession

@@ -10,7 +10,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
 from regionrisk.functions.sql_text import Schema, ddl
@@ -83,9 +83,10 @@ def tuples(frame: DataFrame, *columns: str) -> list[tuple]:
 
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
-    """Both tables have the same columns and the same rows in any order; doubles may differ in their last digits."""
+    """Both tables have the same columns, types and rows, in any order; doubles may differ in their last digits."""
     actual, expected = (table.toArrow() if isinstance(table, DataFrame) else table for table in (actual, expected))
-    assert actual.column_names == expected.column_names, f"{actual.column_names} != {expected.column_names}"
+    columns, wanted_columns = (from_arrow_schema(table.schema).simpleString() for table in (actual, expected))
+    assert columns == wanted_columns, f"{columns} != {wanted_columns}"
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
     for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):
         assert got == wanted or all(map(_is_close, got, wanted)), f"{got} != {wanted}"
