@@ -102,6 +102,18 @@ def test_copy_groups_and_odd_rows(spark, width, percent, tile_shingles):
     assert in_any_order(found) == in_any_order(plain_components(rows, width, percent))
 
 
+def test_long_texts_link_exactly_at_the_threshold_although_their_rarest_shingles_differ(spark):
+    texts = []
+    for seed, size in enumerate([1_030, 1_600, 2_100], 50):
+        words, least = prose(seed, size + 2).split(), size * 9 // 10 + 2
+        # The quotations scatter the shared shingles over many blocks.
+        quotations = [f"{' '.join(words[at : at + 40])} {prose(seed * 10_000 + at, 900)}" for at in range(0, least, 40)]
+        texts += [" ".join(words), " ".join(words[:least]), " ".join(words[1:least]), *quotations]
+    found = JaccardJoin(documents(spark, enumerate(texts)), 3, 90).components().collect()
+    assert sorted(found) == plain_components(list(enumerate(texts)), 3, 90)
+    assert [row.n_links for row in sorted(found)[:4]] == [1, 2, 1, 0]
+
+
 def test_the_first_row_of_each_component_stays(spark):
     words = prose(30, 14).split()
     exactly_on_the_threshold, just_below = " ".join(words[:12]), " ".join(words[3:])
