@@ -2,20 +2,22 @@
 
 import json
 import os
-from array import array
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from regionrisk.llm.batches import Words, bounds_of, from_bytes, ranges, to_bytes, to_numpy
 
 MEMO_BYTES = 96 << 20
 _BYTES_PER_MEMO_ENTRY = 160
-_CHUNKS_PER_CALL = 4_096
+_CHUNKS_PER_STRING = 128
 
+_SPACES, _STOPS = b" \n", b",.!"
 # The second-last byte of every white space character beyond ASCII is one of these.
-_BEFORE_END_OF_WIDE_SPACE = (0x80, 0x81, 0x9A, 0xA0, 0xC2)
+_BEFORE_END_OF_WIDE_SPACE = b"\x80\x81\x9a\xa0\xc2"
 
 
 def tokenizer_file(name: str) -> str:
@@ -26,8 +28,8 @@ def tokenizer_file(name: str) -> str:
 class Encoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)`` for many texts.
 
-    A byte-level tokenizer never joins a word to the white space after it. Texts are therefore cut there, and only
-    chunks that were not seen lately go to the tokenizer. Any other kind of tokenizer gets whole texts.
+    A byte-level tokenizer never joins a word to the white space or punctuation after it. Texts are therefore cut there,
+    and only chunks that were not seen lately go to the tokenizer. Any other kind of tokenizer gets whole texts.
     """
 
     def __init__(self, path: str):
@@ -35,13 +37,18 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_word = _stops_at_word_ends(json.loads(self._tokenizer.to_str()))
+        self._token_bytes = np.zeros(self._tokenizer.get_vocab_size(), np.int64)
+        for token, number in self._tokenizer.get_vocab().items():
+            self._token_bytes[number] = len(token)
+        for number, token in self._tokenizer.get_added_tokens_decoder().items():
+            self._token_bytes[number] = len(token.content.encode())
         self._memo: dict[str, bytes] = {}
         self._memo_bytes = 0
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, each followed by ``end_id``, and the bounds of each text in them."""
         chunks = self._cut(texts)
-        encoded = self._look_up(to_numpy(chunks.vocabulary).tolist())
+        encoded = self._look_up(chunks.vocabulary)
         lengths = np.fromiter(map(len, encoded), np.int64, len(encoded)) // 4
         places = ranges(bounds_of(lengths)[chunks.ids], lengths[chunks.ids])
         ids = np.frombuffer(b"".join(encoded), np.uint32)[places]
@@ -50,30 +57,48 @@ class Encoder:
 
     def _cut(self, texts: pa.Array) -> Words:
         data, bounds = to_bytes(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        if self._by_word:
-            gaps = np.flatnonzero((data[2:] == ord(" ")) | (data[2:] == ord("\n"))) + 2
-            last = data[gaps - 1]
-            is_cut[gaps[last > ord(" ")]] = True
-            unsure = gaps[last >= 0x80]
-            is_cut[unsure[np.isin(data[unsure - 2], _BEFORE_END_OF_WIDE_SPACE)]] = False
+        is_cut = self._safe_cuts(data)
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         chunks = from_bytes(data, cuts).dictionary_encode()
         return Words(chunks.indices.to_numpy().astype(np.intp), np.searchsorted(cuts, bounds), chunks.dictionary)
 
-    def _look_up(self, chunks: list[str]) -> list[bytes]:
+    def _safe_cuts(self, data: np.ndarray) -> np.ndarray:
+        """For each place between bytes, whether the text on either side is sure to be encoded on its own."""
+        is_cut = np.zeros(len(data) + 1, bool)
+        if self._by_word:
+            second_last, last, following = data[:-2], data[1:-1], data[2:]
+            after_word = (last > ord(" ")) & ~((last >= 0x80) & _is_any(second_last, _BEFORE_END_OF_WIDE_SPACE))
+            after_letter = (last | 0x20) - ord("a") < 26
+            is_cut[2:-1] = after_word & _is_any(following, _SPACES) | after_letter & _is_any(following, _STOPS)
+        return is_cut
+
+    def _look_up(self, chunks: pa.Array) -> list[bytes]:
         if self._memo_bytes > MEMO_BYTES:
             self._memo, self._memo_bytes = {}, 0
-        encoded = list(map(self._memo.get, chunks))
-        missing = [place for place, ids in enumerate(encoded) if ids is None]
-        for first in range(0, len(missing), _CHUNKS_PER_CALL):
-            places = missing[first : first + _CHUNKS_PER_CALL]
-            results = self._tokenizer.encode_batch_fast([chunks[place] for place in places], add_special_tokens=False)
-            for place, result in zip(places, results):
-                encoded[place] = self._memo[chunks[place]] = array("I", result.ids).tobytes()
-                self._memo_bytes += _BYTES_PER_MEMO_ENTRY + len(chunks[place]) + len(encoded[place])
-        return encoded
+        texts = to_numpy(chunks)
+        encoded = np.fromiter(map(self._memo.get, texts), object, len(texts))
+        is_new = np.equal(encoded, None)
+        new_chunks = chunks.filter(is_new)
+        new_ids = self._tokenize(new_chunks)
+        encoded[is_new] = to_numpy(new_ids)
+        self._memo.update(zip(texts[is_new], encoded[is_new]))
+        self._memo_bytes += _BYTES_PER_MEMO_ENTRY * len(new_chunks) + new_chunks.nbytes + new_ids.nbytes
+        return encoded.tolist()
+
+    def _tokenize(self, chunks: pa.Array) -> pa.Array:
+        """Each chunk's ids as bytes. Calls are costly, so chunks are strung together wherever that is safe."""
+        data, bounds = to_bytes(chunks)
+        is_break = ~self._safe_cuts(data)[bounds]
+        is_break[::_CHUNKS_PER_STRING] = True
+        strings = to_numpy(from_bytes(data, bounds[is_break]))
+        results = [self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids for text in strings]
+        ids = np.fromiter(chain.from_iterable(results), np.uint32)
+        if self._by_word:
+            id_bounds = np.searchsorted(bounds_of(self._token_bytes[ids]), bounds)
+        else:
+            id_bounds = bounds_of(np.fromiter(map(len, results), np.int64))
+        return from_bytes(ids, 4 * id_bounds, pa.large_binary())
 
     def __setstate__(self, state: dict) -> None:
         # Spark already runs a task per core.
@@ -81,12 +106,20 @@ class Encoder:
         self.__dict__.update(state)
 
 
+def _is_any(data: np.ndarray, values: bytes) -> np.ndarray:
+    return np.logical_or.reduce([data == value for value in values])
+
+
 def _stops_at_word_ends(config: dict) -> bool:
-    splitter = config["pre_tokenizer"] or {}
+    """Whether this is a plain byte-level BPE, whose tokens spell out the text byte for byte."""
+    splitter, model = config["pre_tokenizer"] or {}, config["model"]
     return (
         config["normalizer"] is None
-        and splitter.get("type") == "ByteLevel"
+        and (splitter.get("type"), model["type"]) == ("ByteLevel", "BPE")
         and splitter["use_regex"]
         and not splitter["add_prefix_space"]
-        and not any(token["rstrip"] or set(token["content"]) & set(" \n") for token in config["added_tokens"])
+        and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
+        and model["vocab"].keys() >= set(ByteLevel.alphabet())
+        and not any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in config["added_tokens"])
+        and all(set(token["content"].encode()).isdisjoint(_SPACES + _STOPS) for token in config["added_tokens"])
     )
