@@ -8,7 +8,7 @@ import pytest
 from regionrisk.operators import nullity
 from regionrisk.plans import daily_history, losses, profile, scoring, weather
 from regionrisk.plans.tables import FEATURES, MODEL_INPUT_SCHEMA
-from regionrisk.queries import incremental, modelling, profiling, quality
+from regionrisk.queries import cleaning, incremental, modelling, profiling, quality
 from regionrisk.runtime import small_table
 from regionrisk.sources.schemas import DAILY_MEASURES, HOUSE_DAMAGE
 from tests.odd_tables import NAN, document, region
@@ -51,7 +51,11 @@ def folder(spark, tmp_path_factory):
             export("771", 2020, jumlah_sampah=1.0, satuan="TON"),
             export("771", 2020),
         ],
-        "risk_index": [export(None, 2020)],
+        "risk_index": [
+            export(None, 2020),
+            *[export("701", 2020, indeks_risiko_bencana=index) for index in (80.0, 100.0, NAN)],
+            export("701", 1999, indeks_risiko_bencana=5.0),
+        ],
         "hazard_exposure": [
             {"category": "Hulu", "luas_bahaya_ha": 10, "fisik_rp_miliar": NAN},
             {"category": " HULU", "luas_bahaya_ha": 20, "fisik_rp_miliar": 2.5},
@@ -114,6 +118,12 @@ def test_exposure_is_the_mean_of_a_regions_rows(spark, folder):
     ]
 
 
+def test_restated_risk_indexes_are_averaged_and_bring_rows_of_their_own(spark, folder):
+    panel = cleaning.risk_index_panel(spark, folder).where("kode_kemendagri != '0771'")
+    expected = [(1999, None, 5.0), (2020, 12, 90.0), (2021, 0, None)]
+    assert tuples(panel, "tahun", "jumlah_banjir", "indeks_risiko_bencana") == expected
+
+
 def test_code_audit(spark, folder):
     assert tuples(quality.region_code_audit(spark, folder)) == [
         ("disaster_reports", None, 1, 0, False),
@@ -123,6 +133,7 @@ def test_code_audit(spark, folder):
         ("flood_counts", "0701", 3, 2, True),
         ("flood_counts", "0999", 1, 1, False),
         ("risk_index", None, 1, 0, False),
+        ("risk_index", "0701", 4, 1, True),
         ("waste_amounts", "0701", 1, 1, True),
         ("waste_amounts", "0771", 2, 1, True),
     ]

@@ -16,7 +16,7 @@ from regionrisk.plans.tiers import TierModel
 from regionrisk.plans.validation import validate_release
 from regionrisk.queries.statements import statement
 from regionrisk.sources.raw import RawTables
-from tests.support import assert_same_rows, run_sql, tuples
+from tests.support import assert_same_rows, deliver, run_sql, tuples
 
 
 @pytest.fixture(scope="module")
@@ -158,6 +158,18 @@ def test_a_restart_trusts_neither_failed_checks_nor_another_input(spark, odd_fol
         refresh(RawTables(spark, str(tmp_path / "elsewhere")), output)
 
 
+def test_new_raw_data_makes_a_finished_refresh_start_again(spark, odd_folder, tmp_path):
+    folder, output = shutil.copytree(odd_folder, tmp_path / "raw"), str(tmp_path / "output")
+
+    def run():
+        return refresh(RawTables(spark, str(folder)), output, stop_after="clean_layer")[0].finished_in_run
+
+    assert [run(), run()] == [1, 1]
+    deliver(folder, "flood_counts", [{"kode_kabupaten_kota": "701", "tahun": 2030, "jumlah_banjir": 9}])
+    assert run() == 3
+    assert tuples(tables.FLOOD_YEARLY.read(spark, output).where("tahun = 2030"), "jumlah_banjir") == [(9,)]
+
+
 def test_any_query_can_be_written_by_name(spark, odd_folder, tmp_path):
     cli.main(["query", "top_flood_regions", "--input", odd_folder, "--output", str(tmp_path)])
     written = spark.read.parquet(f"{tmp_path}/top_flood_regions")
