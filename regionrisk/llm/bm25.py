@@ -6,21 +6,26 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from regionrisk.llm.batches import bounds_of, owners, ranges, split_words
+from regionrisk.llm.batches import Words, bounds_of, owners, ranges, split_words
 
 # The usual term-frequency saturation and length normalisation.
 K1, B = 1.2, 0.75
 
 
+def split_terms(texts: pa.Array) -> Words:
+    """Lower-cased words without their outer punctuation."""
+    words = split_words(texts)
+    terms = pc.utf8_lower(pc.ascii_trim(words.vocabulary, string.punctuation)).dictionary_encode()
+    return Words(terms.indices.to_numpy().astype(np.intp)[words.ids], words.bounds, terms.dictionary)
+
+
 class Bm25Shard:
-    """Postings by term, and terms by document. A term is a lower-cased word without its outer punctuation."""
+    """Postings by term, and terms by document."""
 
     def __init__(self, texts: pa.Array):
         self._count = len(texts)
-        words = split_words(texts)
-        normalised = pc.utf8_lower(pc.ascii_trim(words.vocabulary, string.punctuation)).dictionary_encode()
-        occurrences = owners(words.bounds) << 32 | normalised.indices.to_numpy()[words.ids]
-        entries, frequencies = np.unique(occurrences, return_counts=True)
+        words = split_terms(texts)
+        entries, frequencies = np.unique(owners(words.bounds) << 32 | words.ids, return_counts=True)
         docs, terms = entries >> 32, entries & 0xFFFFFFFF
 
         holders = np.bincount(terms)

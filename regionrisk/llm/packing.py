@@ -1,11 +1,11 @@
 """Packing documents into training sequences in which neighbours are about the same things.
 
-The corpus is dealt into shards of bounded size, each with a BM25 index of its own. A sequence starts with a seed
-document, the index ranks the shard's unused documents against it, and the best of them fill the window. The one that
-overflows is cut, and its rest seeds the next sequence. So only the last sequence of a shard needs any padding.
+The corpus is cut into shards of bounded size and similar terms (``lexical_shards``), each with a BM25 index of its own.
+A sequence starts with a seed document, the index ranks the shard's unused documents against it, and the best of them
+fill the window. The one that overflows is cut, and its rest seeds the next sequence. So only the last sequence of a
+shard needs any padding.
 """
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,9 +17,8 @@ from regionrisk.llm.batches import bounds_of, slices
 from regionrisk.llm.bm25 import Bm25Shard
 from regionrisk.llm.encoding import Encoder
 from regionrisk.llm.frames import id_of, share, text_of
+from regionrisk.llm.lexical_shards import LEAST_DOCUMENT_BYTES, with_shards
 
-# Short documents count as this long, which bounds the number of documents in a shard.
-_LEAST_DOCUMENT_BYTES = 1_024
 # Only rows that are equal even in their id can make a shard this many times too large. It is then packed in parts.
 _MAX_OVERFILL = 4
 
@@ -45,8 +44,8 @@ def pack_by_retrieval(
     ``end_id``. It lies at ``offset`` in sequence ``sequence_id``. ``token_bytes`` holds its ids as little-endian
     unsigned 32-bit integers, and ``seed_score`` its BM25 score against the sequence's seed (null for the seed).
 
-    Shards hold about ``shard_bytes`` of text and are chosen by a hash of id and text, so no source or group of copies
-    overloads one, and the result does not depend on the order or partitioning of the rows. Ties go to the smaller id.
+    Shards hold about ``shard_bytes`` of text, so no source or group of copies overloads one, and the result does not
+    depend on the order or partitioning of the rows. Ties go to the smaller id.
     A null or empty text is just the end id. Repeated rows and null ids are packed like any other row.
     """
     if window < 1:
@@ -82,10 +81,7 @@ def pack_by_retrieval(
             next_sequence = pieces["sequence_id"][-1].as_py() + 1
 
     rows = docs.select(id_of(id_column).alias("doc_id"), text_of(text_column).alias("text"))
-    total_bytes = rows.agg(F.sum(F.greatest(F.octet_length("text"), F.lit(_LEAST_DOCUMENT_BYTES)))).first()[0]
-    shards = math.ceil((total_bytes or 1) / shard_bytes)
-    dealt = rows.withColumn("shard", F.pmod(F.xxhash64("doc_id", "text"), F.lit(shards)))
-    return dealt.groupBy("shard").applyInArrow(pack_group, _PIECES)
+    return with_shards(rows, shard_bytes).groupBy("shard").applyInArrow(pack_group, _PIECES)
 
 
 def fill_windows(index: Bm25Shard, sizes: list[int], window: int, query_terms: int) -> Iterator[tuple]:
@@ -123,7 +119,7 @@ def _bounded_tables(batches: Iterator[pa.RecordBatch], max_bytes: int) -> Iterat
     held, held_bytes = [], 0
     for batch in batches:
         held.append(batch)
-        held_bytes += max(batch.nbytes, len(batch) * _LEAST_DOCUMENT_BYTES)
+        held_bytes += max(batch.nbytes, len(batch) * LEAST_DOCUMENT_BYTES)
         if held_bytes > max_bytes:
             yield pa.Table.from_batches(held)
             held, held_bytes = [], 0
