@@ -76,7 +76,8 @@ class _Outline:
     def __init__(self, lines: list[Line], elements: list[Element]):
         self._lines, self._elements = lines, elements
         chars, line_counts = [0] * len(elements), [0] * len(elements)
-        has_title = [element.tag in ("h1", "main") for element in elements]
+        has_title = [element.tag == "h1" for element in elements]
+        has_main = [element.tag == "main" for element in elements]
         for line in lines:
             chars[line.element] += len(line.text)
             line_counts[line.element] += 1
@@ -85,13 +86,15 @@ class _Outline:
             chars[parent] += chars[number]
             line_counts[parent] += line_counts[number]
             has_title[parent] |= has_title[number]
+            has_main[parent] |= has_main[number]
 
         self._in_furniture, self._in_header, self._article, self._region = [False], [False], [0], [0]
         self._in_main = [False]
         for number, element in enumerate(elements[1:], 1):
             parent = element.parent
-            # A form or a "has-sidebar" class around the title and most of the text is the frame of the whole page.
-            is_frame = element.tag in CONTAINERS and has_title[number] and 2 * chars[number] > chars[0]
+            # A container around <main>, or around the title and most of the text, frames the page whatever its name.
+            holds_article = has_main[number] or (has_title[number] and 2 * chars[number] > chars[0])
+            is_frame = element.tag in CONTAINERS and holds_article
             self._in_furniture.append(self._in_furniture[parent] or (element.is_furniture and not is_frame))
             self._in_header.append(self._in_header[parent] or (element.is_header and not is_frame))
             self._in_main.append(self._in_main[parent] or element.tag in ("main", "article"))

@@ -32,6 +32,8 @@ _FURNITURE_WORDS = frozenset(
     "sponsored promo banner notice cookie cookies consent gdpr popup modal newsletter subscribe signup login "
     "comment comments reply replies".split()
 )
+# A class such as "has-sidebar" or "tag-cookies" tells what an element has or is about, not what it is.
+_DESCRIBING_CLASS = re.compile(r"(?<!\S)(?:has|with|without|no|tag|category)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _MARKUP_START = re.compile(r"<[A-Za-z/!?]")
@@ -123,6 +125,7 @@ class _LineReader(HTMLParser):
         role, css_class = attrs.get("role", "").lower(), attrs.get("class", "")
         # The id of a heading is usually made from its text, and says nothing about its purpose.
         names = css_class if tag in HEADINGS else f"{css_class} {attrs.get('id', '')}"
+        names = _DESCRIBING_CLASS.sub("", names) if css_class else names
         words = {word.lower() for word in _NAME_WORD.findall(names)} if attrs and not self._open_tags["pre"] else set()
         is_furniture = tag in _FURNITURE_TAGS or tag == "form" or role in _FURNITURE_ROLES
         is_furniture |= tag not in ("html", "body", "main") and not words.isdisjoint(_FURNITURE_WORDS)

@@ -29,6 +29,10 @@ LAYOUTS = {
     "straight in the body": f"{LINKS}{STORY}{LINKS}<div>Imprint</div>",
     "inside one form": f'<form><div class="page has-sidebar"><div>{STORY}</div>'
     f'<div class="sidebar">{LINKS}</div></div></form>',
+    "frame around a short main part": f'<div class="content-sidebar-wrap"><main>{STORY}</main></div>'
+    f'<div id="comments">{OTHER * 6}</div>',
+    "classes that name a topic or a state": '<div class="page has-sidebar">'
+    f'<article class="post category-social tag-cookies">{STORY}</article></div><div id="comments">{OTHER * 6}</div>',
     "furniture within the article": "<article>"
     + STORY.replace("<h2>", '<div class="ad">Buy now</div><form><label>Mail</label><button>Go</button></form><h2>')
     + f'<section class="comments"><article>{OTHER * 3}</article></section><footer>Tags</footer></article>',
