@@ -5,14 +5,14 @@ Documents are therefore put in the order of their terms' MinHashes, and that ord
 documents agree in each MinHash with the Jaccard similarity of their terms, however large the corpus is.
 """
 
+import string
+
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from regionrisk.llm.batches import scramble, text_function, to_numpy
-from regionrisk.llm.bm25 import split_terms
+from regionrisk.llm.batches import scramble, text_function, to_bytes
 from regionrisk.llm.frames import settle
 from regionrisk.runtime import materialize_columns
 
@@ -20,6 +20,9 @@ from regionrisk.runtime import materialize_columns
 LEAST_DOCUMENT_BYTES = 1_024
 
 _MIN_HASHES, _BITS_PER_HASH = 3, 21
+_REORDERING_FACTOR = np.uint64(0x9E3779B97F4A7C15)
+_SEPARATORS = (string.whitespace + string.punctuation).encode()
+_FOLDING = bytes.maketrans(_SEPARATORS, bytes(len(_SEPARATORS))).lower()
 
 
 def with_shards(rows: DataFrame, shard_bytes: int) -> DataFrame:
@@ -43,17 +46,31 @@ def with_shards(rows: DataFrame, shard_bytes: int) -> DataFrame:
 
 def term_sketches(texts: pa.Array) -> np.ndarray:
     """The low bits of several MinHashes of each text's terms, strung into one number. It is 0 without a term."""
-    terms = split_terms(texts)
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, to_numpy(terms.vocabulary.cast(pa.large_binary()))), np.uint64)
-    filled = np.flatnonzero(np.diff(terms.bounds))
+    stems, bounds = _stems(texts)
+    hashes, filled = scramble(stems), np.flatnonzero(np.diff(bounds))
     sketches = np.zeros(len(texts), np.int64)
     for _ in range(_MIN_HASHES):
-        hashes = scramble(hashes)
-        lowest = np.minimum.reduceat(hashes[terms.ids], terms.bounds[filled]).view(np.int64)
+        hashes *= _REORDERING_FACTOR
+        lowest = np.minimum.reduceat(hashes, bounds[filled]).view(np.int64)
         sketches[filled] = sketches[filled] << _BITS_PER_HASH | lowest % (1 << _BITS_PER_HASH)
     return sketches
 
 
+def _stems(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Every word as a number, and the bounds of each text in them.
+
+    A word lies between ASCII white space or punctuation and is stemmed to eight lower-cased bytes. Those are read as
+    one number, so no vocabulary is needed.
+    """
+    data, bounds = to_bytes(texts)
+    folded = np.insert(np.frombuffer(data.tobytes().translate(_FOLDING) + bytes(8), np.uint8), bounds, 0)
+    edges = np.flatnonzero(np.diff(folded != 0))
+    starts, lengths = edges[::2] + 1, edges[1::2] - edges[::2]
+    eight_bytes_from = np.ndarray(len(folded) - 7, "<u8", folded, strides=(1,))
+    spare_bits = (64 - 8 * np.minimum(lengths, 8)).view(np.uint64)
+    return eight_bytes_from[starts] << spare_bits, np.searchsorted(starts, bounds + np.arange(len(bounds)))
+
+
 def _with_bytes_before(rows: DataFrame, order: list[str]) -> DataFrame:
     """Add ``before``, the sum of ``bytes`` over all earlier rows. One row per shuffle partition is gathered for it."""
     ordered = settle(rows.orderBy(*order).withColumn("part", F.spark_partition_id()))
