@@ -3,6 +3,9 @@
 A shard is a vanishing part of a large corpus. Dealt at random, it would hold none of a document's real neighbours.
 Documents are therefore put in the order of their terms' MinHashes, and that order is cut wherever a shard is full. Two
 documents agree in each MinHash with the Jaccard similarity of their terms, however large the corpus is.
+
+The cuts are found from three numbers per document. A bounded list of them then sends each text straight to its *range*
+of consecutive shards, so that the texts are shuffled only once.
 """
 
 import string
@@ -12,36 +15,45 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from regionrisk.llm.batches import scramble, text_function, to_bytes
-from regionrisk.llm.frames import settle
-from regionrisk.runtime import materialize_columns
+from regionrisk.llm.batches import scramble, slices, to_bytes
+from regionrisk.llm.frames import settle_measured, share
 
 # Short documents count as this long, which bounds the number of documents in a shard.
 LEAST_DOCUMENT_BYTES = 1_024
+# Bounds what is collected and broadcast, at 24 bytes a range. With 100 TB of text, a range holds about 100 MB.
+MAX_RANGES = 1 << 20
 
+_ORDER = ["sketch", "key"]
 _MIN_HASHES, _BITS_PER_HASH = 3, 21
 _REORDERING_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _SEPARATORS = (string.whitespace + string.punctuation).encode()
 _FOLDING = bytes.maketrans(_SEPARATORS, bytes(len(_SEPARATORS))).lower()
 
 
-def with_shards(rows: DataFrame, shard_bytes: int) -> DataFrame:
-    """Rows of ``doc_id`` and a ``text`` that is not null, each with its ``shard``.
+def with_shards(rows: DataFrame, shard_bytes: int, max_ranges: int = MAX_RANGES) -> DataFrame:
+    """Rows of ``doc_id`` and a ``text`` that is not null, each with its ``range_start`` and its ``shard``.
 
     A shard exceeds ``shard_bytes`` by less than its last document, so a large group of copies fills several. Only rows
-    that agree in id and text are never parted. The result does not depend on the order or partitioning of the rows.
-    What is sorted are three numbers per document, not the texts.
+    that agree in id and text are never parted. The shards depend neither on ``max_ranges`` nor on the order or
+    partitioning of the rows. Grouping by both new columns needs no further shuffle.
     """
-    keyed = rows.withColumn("key", F.xxhash64("doc_id", "text"))
-    sketched = keyed.select(
-        "key",
-        text_function(lambda texts: term_sketches(texts).tolist(), "long")("text").alias("sketch"),
-        F.greatest(F.octet_length("text"), F.lit(LEAST_DOCUMENT_BYTES)).alias("bytes"),
-    )
-    distinct = sketched.groupBy("key").agg(F.min("sketch").alias("sketch"), F.sum("bytes").alias("bytes"))
-    shards = _with_bytes_before(distinct, ["sketch", "key"]).selectExpr("key", f"before div {shard_bytes:d} AS shard")
-    # As a stored table its size is known, so Spark spares the texts a shuffle where it is small enough.
-    return keyed.join(materialize_columns(shards), "key").drop("key")
+    size = F.greatest(F.octet_length("text"), F.lit(LEAST_DOCUMENT_BYTES)).cast("long")
+    keyed = rows.withColumns({"key": F.xxhash64("doc_id", "text"), "bytes": size})
+    sketch = F.arrow_udf(lambda texts: pa.array(_sliced_sketches(texts)), "long")("text")
+    ranges = share(rows.sparkSession, _ranges(keyed.withColumn("sketch", sketch), shard_bytes, max_ranges))
+
+    def locate(texts: pa.Array, keys: pa.Array) -> pa.Array:
+        (firsts, starts), sketches = ranges.value, _sliced_sketches(texts)
+        numbers = np.searchsorted(firsts, np.rec.fromarrays([sketches, keys.to_numpy()]), "right") - 1
+        return pa.StructArray.from_arrays([sketches, starts[numbers]], ["sketch", "range_start"])
+
+    place = F.arrow_udf(locate, "sketch long, range_start long")("text", "key")
+    located = keyed.withColumn("place", place).select(*keyed.columns, "place.*")
+    in_range = Window.partitionBy("range_start").orderBy(*_ORDER)
+    so_far = F.sum("bytes").over(in_range.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    repeats_so_far = F.row_number().over(in_range) - F.rank().over(in_range) + 1
+    placed = located.withColumn("before", F.col("range_start") + so_far - repeats_so_far * F.col("bytes"))
+    return placed.selectExpr("doc_id", "text", "range_start", f"before div {shard_bytes:d} AS shard")
 
 
 def term_sketches(texts: pa.Array) -> np.ndarray:
@@ -56,6 +68,10 @@ def term_sketches(texts: pa.Array) -> np.ndarray:
     return sketches
 
 
+def _sliced_sketches(texts: pa.Array) -> np.ndarray:
+    return np.concatenate([term_sketches(part) for part in slices(texts)])
+
+
 def _stems(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Every word as a number, and the bounds of each text in them.
 
@@ -71,10 +87,20 @@ def _stems(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return eight_bytes_from[starts] << spare_bits, np.searchsorted(starts, bounds + np.arange(len(bounds)))
 
 
-def _with_bytes_before(rows: DataFrame, order: list[str]) -> DataFrame:
-    """Add ``before``, the sum of ``bytes`` over all earlier rows. One row per shuffle partition is gathered for it."""
-    ordered = settle(rows.orderBy(*order).withColumn("part", F.spark_partition_id()))
+def _ranges(sketched: DataFrame, shard_bytes: int, max_ranges: int) -> tuple[np.ndarray, np.ndarray]:
+    """For at most ``max_ranges`` ranges of whole shards: the first sketch and key, and the bytes before them."""
+    distinct = sketched.groupBy(*_ORDER).agg(F.sum("bytes").alias("bytes")).orderBy(*_ORDER)
+    ordered, total = settle_measured(distinct.withColumn("part", F.spark_partition_id()), F.sum("bytes"))
+    range_bytes = shard_bytes * (total // (shard_bytes * max_ranges) + 1)
+    by_range = _with_bytes_before(ordered).groupBy(F.expr(f"before div {range_bytes:d}"))
+    firsts = by_range.agg(F.min(F.struct(*_ORDER, "before")).alias("first")).select("first.*")
+    sketches, keys, starts = (column.to_numpy() for column in firsts.toArrow().sort_by("before").columns)
+    return np.rec.fromarrays([sketches, keys]), starts
+
+
+def _with_bytes_before(ordered: DataFrame) -> DataFrame:
+    """Add ``before``, the sum of ``bytes`` over all earlier rows. One row per sorted ``part`` is gathered for it."""
     parts = ordered.groupBy("part").agg(F.sum("bytes").alias("bytes"))
     starts = parts.select("part", (F.sum("bytes").over(Window.orderBy("part")) - F.col("bytes")).alias("part_start"))
-    within_part = F.sum("bytes").over(Window.partitionBy("part").orderBy(*order)) - F.col("bytes")
+    within_part = F.sum("bytes").over(Window.partitionBy("part").orderBy(*_ORDER)) - F.col("bytes")
     return ordered.join(F.broadcast(starts), "part").withColumn("before", F.col("part_start") + within_part)

@@ -75,13 +75,13 @@ def pack_by_retrieval(
         )
 
     def pack_group(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        next_sequence = key[0].as_py() << 32
+        next_sequence = key[-1].as_py() << 32
         for shard in _bounded_tables(batches, _MAX_OVERFILL * shard_bytes):
             yield (pieces := pack_shard(shard, next_sequence))
             next_sequence = pieces["sequence_id"][-1].as_py() + 1
 
     rows = docs.select(id_of(id_column).alias("doc_id"), text_of(text_column).alias("text"))
-    return with_shards(rows, shard_bytes).groupBy("shard").applyInArrow(pack_group, _PIECES)
+    return with_shards(rows, shard_bytes).groupBy("range_start", "shard").applyInArrow(pack_group, _PIECES)
 
 
 def fill_windows(index: Bm25Shard, sizes: list[int], window: int, query_terms: int) -> Iterator[tuple]:

@@ -7,13 +7,13 @@ import pyarrow as pa
 import pytest
 
 from regionrisk.llm.frames import text_of
-from regionrisk.llm.lexical_shards import LEAST_DOCUMENT_BYTES, term_sketches, with_shards
+from regionrisk.llm.lexical_shards import LEAST_DOCUMENT_BYTES, MAX_RANGES, term_sketches, with_shards
 from tests.llm.corpora import documents, in_any_order, odd_rows, prose
 
 
-def sharded(spark, rows, documents_per_shard, partitions=3):
+def sharded(spark, rows, documents_per_shard, partitions=3, max_ranges=MAX_RANGES):
     texts = documents(spark, rows, partitions).select("doc_id", text_of("text").alias("text"))
-    return with_shards(texts, documents_per_shard * LEAST_DOCUMENT_BYTES).collect()
+    return with_shards(texts, documents_per_shard * LEAST_DOCUMENT_BYTES, max_ranges).collect()
 
 
 @pytest.fixture
@@ -44,6 +44,14 @@ def test_a_large_group_of_copies_overfills_no_shard(spark, many_partitions):
     assert Counter(row.shard for row in sharded(spark, rows, 25)) == dict.fromkeys(range(24), 25)
 
 
+def test_shards_are_the_same_when_many_must_share_a_range(spark, many_partitions):
+    rows = [(doc_id, prose(doc_id % 70, 10 * (doc_id % 40))) for doc_id in range(300)] + [(7, "again")] * 30
+    alone, sharing = sharded(spark, rows, 8), sharded(spark, rows, 8, max_ranges=4)
+    assert len({row.range_start for row in alone}) > 40 and len({row.range_start for row in sharing}) == 4
+    assert Counter((row.doc_id, row.shard) for row in sharing) == Counter((row.doc_id, row.shard) for row in alone)
+    assert len({row.shard for row in sharing if row.text == "again"}) == 1
+
+
 def test_odd_rows_get_one_shard_each_however_they_are_partitioned(spark, many_partitions):
     found = sharded(spark, odd_rows(), 2)
     assert in_any_order(row[:2] for row in found) == in_any_order((id, text or "") for id, text in odd_rows())

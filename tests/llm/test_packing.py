@@ -90,5 +90,11 @@ def test_sequences_are_assembled_and_padded(spark, tokenizer_path, plain_ids):
     assert found == [([1, 2], 5, [a, b, c, 1, d]), ([2], 2, [e, 1, 9, 9, 9])]
 
 
+def test_the_texts_are_shuffled_once_and_joined_to_nothing(spark, medium_folder, capsys):
+    queries.packed_pieces(spark, medium_folder).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == 1 and plan.count("ArrowEvalPython") == 1 and "Join" not in plan
+
+
 def test_no_documents_give_no_pieces(spark, tokenizer_path):
     assert pack_by_retrieval(documents(spark, []), tokenizer_path, 1).collect() == []
