@@ -7,8 +7,9 @@
    them together (``signature_tree``). One tree over the whole corpus would not do: its upper bitmaps would be full.
 4. A task returns no pairs, only a link count and a spanning edge per set. The edges give the connected components.
 
-Counting every link of a block takes all its pairs of tiles. Removing duplicates needs only the components, and there a
-group of near copies that hangs together costs one pass over its tiles, however large it is.
+The *core* of a large block is a group of near copies that need not meet each other: they are known to be connected
+or, where links are counted, to link pairwise (``tight_groups``). It costs one pass over its tiles, however large it is.
+Only the block's other sets are joined with all tiles.
 
 Nothing is sampled or capped. Shingles are compared by a hash, and whole sets by a 128-bit hash.
 """
@@ -20,7 +21,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from regionrisk.llm.batches import bounds_of, range_sums, scramble, text_function, to_numpy
+from regionrisk.llm.batches import bounds_of, scramble, text_function, to_numpy
 from regionrisk.llm.components import connected_components, merge_labels
 from regionrisk.llm.frames import (
     NO_ID,
@@ -36,6 +37,7 @@ from regionrisk.llm.frames import (
 )
 from regionrisk.llm.shingles import fit_shingler
 from regionrisk.llm.signature_tree import bit_counts, build_tree, shared_token_bitmaps, similar_pairs
+from regionrisk.llm.tight_groups import tight_groups
 from regionrisk.operators.ranking import first_rows
 
 # A smaller set counts as this large in a tile, which bounds the number of sets there.
@@ -80,7 +82,7 @@ class JaccardJoin:
         The component's id is the smallest ``doc_id`` that links lead to, the document's own included. ``n_links``
         counts the other rows that it links with directly, its exact copies among them.
         """
-        linked = settle(_link(_pair_tiles(self._placed, _OWN_TILE, "sequence(0, tiles - 1)"), self._min_percent))
+        linked = _counted_links(self._placed, self._min_percent)
         roots = connected_components(linked.where("node != root"))
         links = linked.groupBy("node").agg(F.sum("links").alias("links"))
         sets = self._sets.select("digest", "node", "copies", "salts")
@@ -154,7 +156,10 @@ def _memberships(sets: DataFrame, min_percent: int) -> DataFrame:
 
 
 def _place(texts: DataFrame, memberships: DataFrame, shingler: Broadcast, tile_shingles: int) -> DataFrame:
-    """One row per set and ``block``, with the set's ``tokens`` and ``blocks`` and the number of ``tiles``."""
+    """One row per set and ``block``, with the set's ``tokens`` and the number of ``tiles``.
+
+    ``elsewhere`` lists the set's smaller blocks, since a pair that shares several blocks counts in the smallest.
+    """
     tiles = F.ceil(F.sum(F.greatest("size", F.lit(_LEAST_TILE_SHARE))) / tile_shingles)
     blocks = memberships.groupBy("block").agg(F.least(tiles, F.count("*")).alias("tiles"), salts_seen())
     by_member = join_salted(memberships, blocks, ["block"]).groupBy("node")
@@ -166,14 +171,49 @@ def _place(texts: DataFrame, memberships: DataFrame, shingler: Broadcast, tile_s
 
     tokens = text_function(tokens_of, "binary")(F.col("text")).alias("tokens")
     placed = with_texts.select("node", "copies", "places", tokens).select("*", F.inline("places"))
-    return placed.selectExpr("node", "copies", "tokens", "places.block AS blocks", "block", "tiles")
+    elsewhere = "filter(places.block, other -> other < block) AS elsewhere"
+    return placed.selectExpr("node", "copies", "tokens", elsewhere, "block", "tiles")
 
 
 def _pair_tiles(placed: DataFrame, tile: str, partners: str) -> DataFrame:
     """Each row once for every pair (``low``, ``high``) of its ``tile`` and one of its ``partners``, given as SQL."""
     paired = placed.selectExpr("*", f"{tile} AS tile").selectExpr("*", f"explode({partners}) AS other")
     pair = ["block", "least(tile, other) AS low", "greatest(tile, other) AS high"]
-    return paired.selectExpr(*pair, "tile", "node", "copies", "blocks", "tokens")
+    return paired.selectExpr(*pair, "tile", "node", "copies", "elsewhere", "tokens")
+
+
+def _pair_beyond_cores(large: DataFrame) -> DataFrame:
+    """The pairs of tiles in which all sets of a block meet, but for two of its core, which is its largest ``group``."""
+    salted = large.select("*", salt("node"))
+    groups = salted.groupBy("block", "group").agg(
+        F.expr("count(*) AS sets"), F.expr("count(group) AS grouped"), F.expr("max(tiles) AS tiles"), salts_seen()
+    )
+    split = groups.groupBy("block").agg(
+        F.expr("max(struct(grouped, group)).group AS core"),
+        F.expr("ceil(max(tiles) * max(grouped) / sum(sets)) AS core_tiles"),
+        F.expr("ceil(max(tiles) * (sum(sets) - max(grouped)) / sum(sets)) AS loose_tiles"),
+        F.expr("bit_or(salts) AS salts"),
+    )
+    return _pair_tiles(
+        join_salted(salted, split.where("loose_tiles > 0"), ["block"]),
+        "IF(group = core, loose_tiles + pmod(xxhash64(node), core_tiles), pmod(xxhash64(node), loose_tiles))",
+        "sequence(0, loose_tiles + IF(group = core, 0, core_tiles) - 1)",
+    )
+
+
+def _counted_links(placed: DataFrame, min_percent: int) -> DataFrame:
+    """Rows of ``node``, ``root`` and ``links`` that connect every component and count every link of a node once."""
+    placed, most_tiles = settle_measured(placed, F.max("tiles"))
+    if most_tiles <= 1:
+        return settle(_link(_pair_tiles(placed, _OWN_TILE, "array(tile)"), min_percent))
+
+    groups = tight_groups(placed.where("tiles > 1").selectExpr("*", f"{_OWN_TILE} AS tile"), min_percent)
+    # A group is named after a block, but counts only some of that block's links. Its mark must be another number.
+    elsewhere = F.expr("IF(group IS NULL, elsewhere, array_append(elsewhere, ~group))")
+    marked = placed.join(groups.select("node", "group"), "node", "left").withColumn("elsewhere", elsewhere)
+    small = _pair_tiles(marked.where("tiles = 1"), _OWN_TILE, "array(tile)")
+    compared = settle(_link(small.union(_pair_beyond_cores(marked.where("tiles > 1"))), min_percent))
+    return compared.select("node", "root", "links").union(groups.select("node", "root", "links"))
 
 
 def _spanning_links(placed: DataFrame, min_percent: int) -> DataFrame:
@@ -183,7 +223,7 @@ def _spanning_links(placed: DataFrame, min_percent: int) -> DataFrame:
     block's core. They are connected already, so only the loose ones have to meet the other tiles.
     """
     # A link may be found in several blocks here, since none is counted.
-    placed, most_tiles = settle_measured(placed.withColumn("blocks", F.array("block")), F.max("tiles"))
+    placed, most_tiles = settle_measured(placed.withColumn("elsewhere", F.array().cast("array<long>")), F.max("tiles"))
     large = placed.where("tiles > 1")
     pivots = first_rows(large, ["block"], ["node"]).selectExpr("*", "explode(sequence(0, tiles - 1)) AS host")
     guests = _pair_tiles(pivots.where(f"host != {_OWN_TILE}"), "host", "array(tile)")
@@ -191,18 +231,8 @@ def _spanning_links(placed: DataFrame, min_percent: int) -> DataFrame:
     if most_tiles <= 1:
         return within
 
-    cores = within.where("is_core").select("block", "node", "is_core")
-    marked = large.join(cores, ["block", "node"], "left").select("*", salt("node"))
-    split = marked.groupBy("block").agg(
-        F.expr("ceil(max(tiles) * count(is_core) / count(*)) AS core_tiles"),
-        F.expr("ceil(max(tiles) * count_if(is_core IS NULL) / count(*)) AS loose_tiles"),
-        salts_seen(),
-    )
-    across = _pair_tiles(
-        join_salted(marked, split.where("loose_tiles > 0"), ["block"]),
-        "IF(is_core, loose_tiles + pmod(xxhash64(node), core_tiles), pmod(xxhash64(node), loose_tiles))",
-        "sequence(0, loose_tiles + IF(is_core, 0, core_tiles) - 1)",
-    )
+    cores = within.where("is_core").selectExpr("block", "node", "block AS group")
+    across = _pair_beyond_cores(large.join(cores, ["block", "node"], "left"))
     return within.union(settle(_link(across, min_percent)))
 
 
@@ -224,8 +254,8 @@ def _link(tile_pairs: DataFrame, min_percent: int) -> DataFrame:
 
 
 def _link_sets(rows: pa.RecordBatch, min_percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each row's component label and link count. A pair that shares several blocks counts in the smallest one."""
-    block, low, high = (rows[name][0].as_py() for name in ("block", "low", "high"))
+    """Each row's component label and link count. A pair that shares an entry of ``elsewhere`` is left out."""
+    low, high = rows["low"][0].as_py(), rows["high"][0].as_py()
     tile, copies, packed = rows["tile"].to_numpy(), rows["copies"].to_numpy(), to_numpy(rows["tokens"])
     sizes = np.fromiter(map(len, packed), np.int64) // 8
     tokens, bounds = np.frombuffer(b"".join(packed), np.uint64), bounds_of(sizes)
@@ -241,12 +271,11 @@ def _link_sets(rows: pa.RecordBatch, min_percent: int) -> tuple[np.ndarray, np.n
     left = build_tree(bitmaps[lefts], sizes[lefts])
     right = left if low == high else build_tree(bitmaps[rights], sizes[rights])
 
-    blocks = rows["blocks"].flatten().to_numpy()
-    earlier_counts = range_sums(blocks < block, rows["blocks"].offsets.to_numpy())
-    earlier = shared_token_bitmaps(blocks[blocks < block], bounds_of(earlier_counts))
+    marks = rows["elsewhere"]
+    elsewhere = shared_token_bitmaps(marks.flatten().to_numpy(), bounds_of(marks.value_lengths().to_numpy()))
     for ones, others in similar_pairs(left, right, min_percent):
         ones, others = lefts[ones], rights[others]
-        is_new = ~(earlier[ones] & earlier[others]).any(axis=1)
+        is_new = ~(elsewhere[ones] & elsewhere[others]).any(axis=1)
         ones, others = ones[is_new], others[is_new]
         np.add.at(links, ones, copies[others])
         np.add.at(links, others, copies[ones])

@@ -139,6 +139,25 @@ def test_removing_a_large_group_of_near_copies_takes_one_pass_over_it(spark, mon
     assert sum(dealt) < 3 * len(rows)
 
 
+def test_counting_the_links_of_a_large_group_of_near_copies_takes_one_pass_over_it(spark, monkeypatch):
+    dealt, link = [], jaccard_join._link
+    monkeypatch.setattr(jaccard_join, "_link", lambda rows, percent: dealt.append(rows.count()) or link(rows, percent))
+    # With 57 shared shingles, three more lie exactly on the edge of the tight group, and two such sets at 90.5%.
+    added_words = [1, 2, 3] * 330 + [0, 4, 4, 5, 6, 7]
+    texts = [f"{prose(31, 59)} {prose(seed, count)[:-1]}" for seed, count in enumerate(added_words, 100)]
+    rows = list(enumerate(texts + texts[:5] + texts[-5:]))
+    found = JaccardJoin(documents(spark, rows), 3, 90, tile_shingles=20 * 256).components().collect()
+    assert sorted(found) == plain_components(rows, 3, 90)
+    assert sum(dealt) < 3 * len(rows)
+
+
+def test_links_between_overlapping_groups_of_near_copies_are_counted_too(spark):
+    words = prose(32, 130).split()
+    texts = [f"{' '.join(words[first : first + 120])} copy{number}" for first in (0, 4, 9) for number in range(60)]
+    found = JaccardJoin(documents(spark, enumerate(texts)), 3, 90, tile_shingles=15 * 256).components().collect()
+    assert sorted(found) == plain_components(list(enumerate(texts)), 3, 90)
+
+
 def test_no_documents(spark):
     join = JaccardJoin(documents(spark, []))
     assert join.components().collect() == join.one_per_component().collect() == []
