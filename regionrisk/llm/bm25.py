@@ -1,46 +1,192 @@
-"""One shard of a BM25 inverted index, queried with its own documents."""
+"""An exact BM25 index of a whole corpus, queried with the corpus's own documents.
 
+The postings lie in shards of bounded size. Document frequencies and the mean length are taken over all shards, and
+every query goes to all of them, so no result depends on which documents share one.
+"""
+
+import math
 import string
+from collections.abc import Iterable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
+from pyspark import RDD, StorageLevel
 
-from regionrisk.llm.batches import bounds_of, owners, ranges, split_words
+from regionrisk.llm.batches import bounds_of, owners, range_sums, ranges, split_words, to_numpy
 
 # The usual term-frequency saturation and length normalisation.
 K1, B = 1.2, 0.75
 
+# These bound a task's working arrays and choose the faster way to add up a term. They change no score.
+_QUERIES_AT_ONCE, _POSTINGS_AT_ONCE = 256, 1 << 16
+_MATRIX_TERMS, _MATRIX_SPEEDUP = 1_024, 250
+# A hit is one number that sorts by score and then by the smaller document, which it holds inverted in these bits.
+_DOC_BITS = 0xFFFFFFFF
+
+Shard = dict[str, np.ndarray]
+
+
+def count_terms(texts: pa.Array) -> Shard:
+    """The postings of some texts, by term. A term is the hash of a lower-cased word without its outer punctuation."""
+    words = split_words(texts)
+    normalised = to_numpy(pc.utf8_lower(pc.ascii_trim(words.vocabulary, string.punctuation)))
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, normalised), np.uint64, len(normalised))
+    terms, term_of_word = np.unique(hashes, return_inverse=True)
+    entries, frequencies = np.unique(term_of_word[words.ids] << 32 | owners(words.bounds), return_counts=True)
+    return {
+        "terms": terms,
+        "holders": np.bincount(entries >> 32, minlength=len(terms)).astype(np.int32),
+        "docs": (entries & _DOC_BITS).astype(np.min_scalar_type(len(texts))),
+        "frequencies": frequencies.astype(np.min_scalar_type(frequencies.max(initial=0))),
+        "lengths": np.diff(words.bounds),
+    }
+
+
+class Bm25Index:
+    """Made from pairs of a name and a result of ``count_terms``, and the ``numbers`` of each such shard's documents."""
+
+    def __init__(self, counted: RDD, numbers: dict[int, np.ndarray]):
+        self._context = counted.context
+        count = sum(map(len, numbers.values()))
+        mean_length = counted.map(lambda named: int(named[1]["lengths"].sum())).sum() / count
+        tasks = min(len(numbers), self._context.defaultParallelism)
+        numbered = self._context.parallelize(numbers.items(), tasks)
+        grouped = counted.groupWith(_corpus_holders(counted, tasks), numbered).values().coalesce(tasks)
+
+        def weigh(group: tuple) -> Shard:
+            (shard,), parts, (own_numbers,) = group
+            holders = np.concatenate([part for _, part in sorted(parts, key=lambda each: each[0])])
+            return _weighted(shard, holders, count, mean_length) | {"numbers": own_numbers}
+
+        self._shards = grouped.map(weigh).persist(StorageLevel.DISK_ONLY)
+        self._merge_depth = max(math.ceil(math.log(tasks, 16)), 1)
+
+    def search(self, seeds: np.ndarray, allowed: np.ndarray, count: int, query_terms: int) -> tuple:
+        """The numbers and the scores of the ``count`` best documents among those flagged as ``allowed``.
+
+        ``seeds`` are ascending document numbers. Each gets a row, best first, with ties going to the smaller number.
+        Its query is made of its weightiest terms.
+        """
+        found = self._shards.map(lambda shard: _terms_of(shard, seeds, query_terms)).collect()
+        askers, hashes = map(np.concatenate, zip(*found))
+        vocabulary, terms = np.unique(hashes, return_inverse=True)
+        bounds = bounds_of(np.bincount(askers, minlength=len(seeds)))
+        terms = terms.astype(np.int32)[np.argsort(askers, kind="stable")]
+        request = self._context.broadcast((vocabulary, terms, bounds, allowed))
+
+        def search_shards(shards: Iterable[Shard]) -> Iterator[np.ndarray]:
+            best = np.full((len(seeds), count), -1)
+            for shard in shards:
+                for rows, hits in _hits(shard, *request.value):
+                    best[rows] = _best_of(best[rows], hits)
+            yield best
+
+        count = min(count, int(allowed.sum()))
+        best = np.sort(self._shards.mapPartitions(search_shards).treeReduce(_best_of, self._merge_depth))[:, ::-1]
+        request.destroy()
+        return ~best & _DOC_BITS, (best >> 32).astype(np.int32).view(np.float32)
+
+    def close(self) -> None:
+        """Release the stored postings."""
+        self._shards.unpersist()
+        self._shards.cleanShuffleDependencies()
+
+
+def _corpus_holders(counted: RDD, parts: int) -> RDD:
+    """By shard, and in numbered parts: how many documents of the corpus hold each of its terms."""
+    cuts = np.array([(part << 64) // parts for part in range(1, parts)], np.uint64)
+
+    def deal(named: tuple[int, Shard]) -> Iterator[tuple]:
+        name, shard = named
+        at = np.searchsorted(shard["terms"], cuts)
+        for part, (terms, holders) in enumerate(zip(np.split(shard["terms"], at), np.split(shard["holders"], at))):
+            yield part, (name, terms, holders)
+
+    def add_up(group: tuple[int, Iterable[tuple]]) -> Iterator[tuple]:
+        names, terms, holders = zip(*group[1])
+        places = np.unique(np.concatenate(terms), return_inverse=True)[1]
+        totals = np.bincount(places, np.concatenate(holders)).astype(np.uint32)[places]
+        for name, (first, end) in zip(names, pairwise(bounds_of(list(map(len, terms))))):
+            yield name, (group[0], totals[first:end])
+
+    return counted.flatMap(deal).groupByKey(parts).flatMap(add_up)
+
+
+def _weighted(shard: Shard, holders: np.ndarray, count: int, mean_length: float) -> Shard:
+    idf = np.log1p((count - holders + 0.5) / (holders + 0.5))
+    damping = K1 * (1 - B + B * shard["lengths"] / (mean_length or 1))
+    docs, frequencies = shard["docs"], shard["frequencies"]
+    weights = np.repeat(idf, shard["holders"]) * frequencies * (K1 + 1) / (frequencies + damping[docs])
+    # A term of one document alone leads to no neighbour.
+    shared = holders > 1
+    posted = np.repeat(shared, shard["holders"])
+    return {
+        "terms": shard["terms"][shared],
+        "holders": shard["holders"][shared],
+        "docs": docs[posted],
+        "weights": weights[posted].astype(np.float32),
+    }
+
+
+def _terms_of(shard: Shard, seeds: np.ndarray, query_terms: int) -> tuple[np.ndarray, np.ndarray]:
+    """The query terms of the seeds that lie in this shard, as places in ``seeds`` and hashes."""
+    postings = np.flatnonzero(np.isin(shard["numbers"], seeds)[shard["docs"]])
+    postings = postings[np.lexsort((-shard["weights"][postings], shard["docs"][postings]))]
+    docs = shard["docs"][postings]
+    postings = postings[np.arange(len(docs)) - np.searchsorted(docs, docs) < query_terms]
+    askers = np.searchsorted(seeds, shard["numbers"]).astype(np.min_scalar_type(len(seeds)))
+    terms = np.searchsorted(bounds_of(shard["holders"]), postings, "right") - 1
+    return askers[shard["docs"][postings]], shard["terms"][terms]
+
+
+def _hits(
+    shard: Shard, vocabulary: np.ndarray, terms: np.ndarray, bounds: np.ndarray, allowed: np.ndarray
+) -> Iterator[tuple[slice, np.ndarray]]:
+    """For some queries at a time, a hit per allowed document. Query ``i`` is ``terms[bounds[i]:bounds[i + 1]]``.
+
+    The commonest terms are added up by a matrix product, and all others along their postings.
+    """
+    is_allowed = allowed[shard["numbers"]]
+    numbers = shard["numbers"][is_allowed]
+    if not (width := len(numbers)):
+        return
+    posted = is_allowed[shard["docs"]]
+    docs = (np.cumsum(is_allowed) - 1)[shard["docs"][posted]]
+    # Single-precision weights are added in double precision, so that their order does not show in a score.
+    weights = shard["weights"][posted].astype(float)
+    holders = range_sums(posted, bounds_of(shard["holders"]))
+    _, asked, held = np.intersect1d(vocabulary, shard["terms"], assume_unique=True, return_indices=True)
+    starts, lengths = np.zeros((2, len(vocabulary)), np.int64)
+    starts[asked], lengths[asked] = bounds_of(holders)[held], holders[held]
+
+    pairs = np.bincount(terms, minlength=len(vocabulary)) * lengths
+    common = np.flatnonzero(pairs * _MATRIX_SPEEDUP > (len(bounds) - 1) * width)
+    common = common[np.argsort(-pairs[common])[:_MATRIX_TERMS]]
+    matrix, postings = np.zeros((len(common), width)), ranges(starts[common], lengths[common])
+    matrix[owners(bounds_of(lengths[common])), docs[postings]] = weights[postings]
+    matrix_row = np.full(len(vocabulary), len(common))
+    matrix_row[common], lengths[common] = np.arange(len(common)), 0
+
+    for first in range(0, len(bounds) - 1, _QUERIES_AT_ONCE):
+        own_bounds = bounds[first : first + _QUERIES_AT_ONCE + 1]
+        askers, own = owners(own_bounds), terms[own_bounds[0] : own_bounds[-1]]
+        wanted = np.zeros((len(own_bounds) - 1, len(common) + 1))
+        wanted[askers, matrix_row[own]] = 1
+        scores = wanted[:, :-1] @ matrix
+        rare = np.flatnonzero(counts := lengths[own])
+        for part in np.split(rare, np.flatnonzero(np.diff(np.cumsum(counts[rare]) // _POSTINGS_AT_ONCE)) + 1):
+            postings = ranges(starts[own[part]], counts[part])
+            np.add.at(scores.ravel(), np.repeat(askers[part] * width, counts[part]) + docs[postings], weights[postings])
+        hits = np.left_shift(scores.astype(np.float32).view(np.int32), 32, dtype=np.int64)
+        hits |= ~numbers & _DOC_BITS
+        yield slice(first, first + _QUERIES_AT_ONCE), hits
+
 
-class Bm25Shard:
-    """Postings by term, and terms by document. A term is a lower-cased word without its outer punctuation."""
-
-    def __init__(self, texts: pa.Array):
-        self._count = len(texts)
-        words = split_words(texts)
-        normalised = pc.utf8_lower(pc.ascii_trim(words.vocabulary, string.punctuation)).dictionary_encode()
-        occurrences = owners(words.bounds) << 32 | normalised.indices.to_numpy()[words.ids]
-        entries, frequencies = np.unique(occurrences, return_counts=True)
-        docs, terms = entries >> 32, entries & 0xFFFFFFFF
-
-        holders = np.bincount(terms)
-        idf = np.log1p((self._count - holders + 0.5) / (holders + 0.5))
-        lengths = np.diff(words.bounds)
-        damping = K1 * (1 - B + B * lengths / (lengths.mean() or 1))
-        weights = idf[terms] * frequencies * (K1 + 1) / (frequencies + damping[docs])
-
-        # A term of one document alone leads to no neighbour.
-        shared = holders[terms] > 1
-        docs, self._terms, self._weights = docs[shared], terms[shared], weights[shared]
-        self._doc_bounds = bounds_of(np.bincount(docs, minlength=self._count))
-        by_term = np.sort(self._terms << 32 | np.arange(len(docs))) & 0xFFFFFFFF
-        self._posted_docs, self._posted_weights = docs[by_term], self._weights[by_term]
-        self._posting_lengths = np.where(holders > 1, holders, 0)
-        self._posting_starts = bounds_of(self._posting_lengths)
-
-    def scores(self, doc: int, query_terms: int) -> np.ndarray:
-        """Every document's BM25 score for the query made of the weightiest terms of ``doc``."""
-        own = slice(self._doc_bounds[doc], self._doc_bounds[doc + 1])
-        terms = self._terms[own][np.argsort(-self._weights[own], kind="stable")[:query_terms]]
-        postings = ranges(self._posting_starts[terms], self._posting_lengths[terms])
-        return np.bincount(self._posted_docs[postings], self._posted_weights[postings], self._count)
+def _best_of(best: np.ndarray, hits: np.ndarray) -> np.ndarray:
+    """Row by row, as many of the highest hits of both as ``best`` holds, in any order."""
+    both = np.hstack([best, hits])
+    both.partition(hits.shape[1])
+    return both[:, hits.shape[1] :]

@@ -1,31 +1,40 @@
 """Packing documents into training sequences in which neighbours are about the same things.
 
-The corpus is cut into shards of bounded size and similar terms (``lexical_shards``), each with a BM25 index of its own.
-A sequence starts with a seed document, the index ranks the shard's unused documents against it, and the best of them
-fill the window. The one that overflows is cut, and its rest seeds the next sequence. So only the last sequence of a
-shard needs any padding.
+A sequence starts with a seed document, a BM25 index ranks the unused documents of the whole corpus against it, and the
+best of them fill the window. The one that overflows is cut, and its rest seeds the next sequence of the same *chain*.
+
+Many chains grow side by side, so that one pass over the index serves all their seeds. A seed whose hits have all been
+taken asks again in the next pass, so it always gets the best document that is still unused. No more sequences are
+opened than the tokens need; after that, the rest of a cut document counts as unused. So only one sequence is padded.
 """
 
-from collections.abc import Iterator
+import pickle
+from collections.abc import Callable, Iterator
+from contextlib import closing
+from dataclasses import dataclass
+from functools import partial
+from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from regionrisk.llm.batches import bounds_of, slices
-from regionrisk.llm.bm25 import Bm25Shard
+from regionrisk.llm.batches import bounds_of, from_bytes, slices
+from regionrisk.llm.bm25 import Bm25Index, count_terms
 from regionrisk.llm.encoding import Encoder
-from regionrisk.llm.frames import id_of, share, text_of
-from regionrisk.llm.lexical_shards import LEAST_DOCUMENT_BYTES, with_shards
+from regionrisk.llm.frames import NO_ID, id_of, settle, share, text_of
+from regionrisk.runtime import small_table
 
-# Only rows that are equal even in their id can make a shard this many times too large. It is then packed in parts.
-_MAX_OVERFILL = 4
+# The seeds and the hits of one pass over the index. They bound its memory, and not what a seed can reach.
+SEEDS_PER_PASS, HITS_PER_PASS = 2_048, 1 << 20
+# Short documents count as this long, which bounds the number of documents in a shard.
+_LEAST_DOCUMENT_BYTES = 1_024
 
-_PIECES = (
-    "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, "
-    "seed_score double, token_bytes binary"
-)
+_PLACE = ["start", "length", "sequence_id", "offset", "score"]
+_PLACES = "id long, hash long, start long, length long, sequence_id long, offset long, score double"
+_SHARDS = "rows array<struct<id: long, hash: long, size: long>>, postings binary"
 
 
 def pack_by_retrieval(
@@ -44,65 +53,86 @@ def pack_by_retrieval(
     ``end_id``. It lies at ``offset`` in sequence ``sequence_id``. ``token_bytes`` holds its ids as little-endian
     unsigned 32-bit integers, and ``seed_score`` its BM25 score against the sequence's seed (null for the seed).
 
-    Shards hold about ``shard_bytes`` of text, so no source or group of copies overloads one, and the result does not
-    depend on the order or partitioning of the rows. Ties go to the smaller id.
+    Every seed is scored against every unused document, so the time grows with the square of the corpus. The places are
+    chosen in the calling process, which holds a few numbers per document and piece, but no text.
+
+    A shard of the index covers about ``shard_bytes`` of text. The result depends neither on that nor on the order or
+    partitioning of the rows. Ties go to the smaller id.
     A null or empty text is just the end id. Repeated rows and null ids are packed like any other row.
     """
     if window < 1:
         raise ValueError("The window must hold at least one token")
     encoder = share(docs.sparkSession, Encoder(tokenizer_path))
 
-    def pack_shard(shard: pa.Table, first_sequence: int) -> pa.RecordBatch:
-        shard = shard.sort_by([("doc_id", "ascending"), ("text", "ascending")])
-        texts = shard["text"].combine_chunks()
-        encoded = [encoder.value.encode(part, end_id) for part in slices(texts)]
-        ids = np.concatenate([ids for ids, _ in encoded], dtype="<u4")
-        sizes = np.concatenate([np.diff(bounds) for _, bounds in encoded])
-        pieces = fill_windows(Bm25Shard(texts), sizes.tolist(), window, query_terms)
-        doc, start, length, sequence, offset, score = map(np.array, zip(*pieces))
-        first = bounds_of(sizes)[doc] + start
-        return pa.record_batch(
-            {
-                "doc_id": shard["doc_id"].combine_chunks().take(doc),
-                "start": start,
-                "length": length,
-                "doc_tokens": sizes[doc],
-                "sequence_id": first_sequence + sequence,
-                "offset": offset,
-                "seed_score": pa.array(score, mask=offset == 0),
-                "token_bytes": [ids[at : at + count].tobytes() for at, count in zip(first, length)],
-            }
-        )
-
-    def pack_group(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        next_sequence = key[-1].as_py() << 32
-        for shard in _bounded_tables(batches, _MAX_OVERFILL * shard_bytes):
-            yield (pieces := pack_shard(shard, next_sequence))
-            next_sequence = pieces["sequence_id"][-1].as_py() + 1
+    def index_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard in _bounded_tables(batches, shard_bytes):
+            ids, hashes, texts = (shard[name].combine_chunks() for name in ("id", "hash", "text"))
+            sizes = np.concatenate([np.diff(encoder.value.encode(part, end_id)[1]) for part in slices(texts)])
+            described = pa.StructArray.from_arrays([ids, hashes, sizes], ["id", "hash", "size"])
+            listed = pa.ListArray.from_arrays([0, len(shard)], described)
+            yield pa.record_batch({"rows": listed, "postings": [pickle.dumps(count_terms(texts))]})
+
+    def token_bytes(texts: pa.Array) -> pa.Array:
+        encoded = (encoder.value.encode(part, end_id) for part in slices(texts))
+        parts = [from_bytes(ids.astype("<u4"), 4 * bounds) for ids, bounds in encoded]
+        return pa.concat_arrays(parts).cast(pa.binary())
 
     rows = docs.select(id_of(id_column).alias("doc_id"), text_of(text_column).alias("text"))
-    return with_shards(rows, shard_bytes).groupBy("range_start", "shard").applyInArrow(pack_group, _PIECES)
-
-
-def fill_windows(index: Bm25Shard, sizes: list[int], window: int, query_terms: int) -> Iterator[tuple]:
-    """The pieces of one shard as (document, start, length, sequence, offset, score against the seed)."""
-    used = np.zeros(len(sizes), bool)
-    sequence = offset = seed = 0
-    scores = np.zeros(len(sizes))
-    for _ in sizes:
-        if scores is None:
-            scores = np.where(used, -np.inf, index.scores(seed, query_terms))
-        doc = int(scores.argmax())
-        score, scores[doc], used[doc] = scores[doc], -np.inf, True
-        start = 0
-        while start < sizes[doc]:
-            if offset == 0:
-                seed, scores = doc, None
-            length = min(sizes[doc] - start, window - offset)
-            yield doc, start, length, sequence, offset, score
-            start, offset = start + length, offset + length
-            if offset == window:
-                sequence, offset = sequence + 1, 0
+    key = {"id": F.coalesce("doc_id", F.lit(NO_ID)), "hash": F.xxhash64(F.isnull("doc_id"), "text")}
+    keyed = rows.withColumns(key)
+    places = _places(settle(keyed.mapInArrow(index_shards, _SHARDS)), window, query_terms)
+
+    together = keyed.unionByName(places.select(*key, F.struct(*_PLACE).alias("place")), allowMissingColumns=True)
+    content = [F.first(name, ignorenulls=True).alias(name) for name in rows.columns]
+    placed = together.groupBy(*key).agg(*content, F.collect_list("place").alias("places"))
+    encoded = placed.select("doc_id", "places", F.arrow_udf(token_bytes, "binary")("text").alias("tokens"))
+    return encoded.select("doc_id", "tokens", F.inline("places")).selectExpr(
+        "doc_id",
+        "start",
+        "length",
+        "octet_length(tokens) div 4 AS doc_tokens",
+        "sequence_id",
+        "offset",
+        "if(offset > 0, score, NULL) AS seed_score",
+        "substring(tokens, int(4 * start + 1), int(4 * length)) AS token_bytes",
+    )
+
+
+def fill_windows(sizes: np.ndarray, window: int, search: Callable) -> Iterator[list[tuple]]:
+    """Pass by pass, the pieces as (document, start, length, sequence, offset, score against the seed)."""
+    left, unopened = sizes.copy(), int(sizes.sum())
+    chains, chain_numbers = [], count()
+
+    def place(chain: _Chain, doc: int, score: float) -> Iterator[tuple]:
+        nonlocal unopened
+        while left[doc] and (chain.room or unopened):
+            if not chain.room:
+                chain.seed, chain.sequence, chain.offset, chain.room = doc, chain.sequence + 1, 0, min(window, unopened)
+                unopened -= chain.room
+            length = min(int(left[doc]), chain.room)
+            yield doc, sizes[doc] - left[doc], length, chain.sequence, chain.offset, float(score)
+            left[doc], chain.offset, chain.room = left[doc] - length, chain.offset + length, chain.room - length
+
+    def grow(chain: _Chain, hits: dict[int, Iterator[tuple]]) -> Iterator[tuple]:
+        while (chain.room or unopened) and chain.seed in hits and (hit := next(hits[chain.seed], None)):
+            yield from place(chain, *hit)
+
+    def unused(docs: np.ndarray, scores: np.ndarray) -> Iterator[tuple]:
+        is_unused = left[docs] > 0
+        yield from zip(docs[is_unused], scores[is_unused])
+
+    while left.any():
+        fresh = np.flatnonzero(left)[: SEEDS_PER_PASS - len(chains)].tolist() if unopened else []
+        seeds = np.unique([chain.seed for chain in chains] + fresh)
+        found = search(seeds, left > 0, HITS_PER_PASS // len(seeds))
+        hits = dict(zip(seeds.tolist(), map(unused, *found)))
+        pieces = [piece for chain in chains for piece in grow(chain, hits)]
+        for seed in fresh:
+            if left[seed] and unopened:
+                chains.append(chain := _Chain(seed, (next(chain_numbers) << 32) - 1))
+                pieces += [*place(chain, seed, 0), *grow(chain, hits)]
+        chains = [chain for chain in chains if chain.room or unopened]
+        yield pieces
 
 
 def assemble_sequences(pieces: DataFrame, pad_id: int, window: int = 2_048) -> DataFrame:
@@ -115,13 +145,43 @@ def assemble_sequences(pieces: DataFrame, pad_id: int, window: int = 2_048) -> D
     return sequences.select("sequence_id", doc_ids, "n_tokens", padded.alias("token_bytes"))
 
 
+@dataclass
+class _Chain:
+    """The latest sequence of a chain: ``offset`` tokens are in it, and it has ``room`` for more."""
+
+    seed: int
+    sequence: int
+    offset: int = 0
+    room: int = 0
+
+
+def _places(shards: DataFrame, window: int, query_terms: int) -> DataFrame:
+    """Where each piece goes, with the ``id`` and the ``hash`` of its document."""
+    listed = shards.select("rows").toArrow()["rows"].combine_chunks()
+    if not len(listed):
+        return small_table(shards.sparkSession, [], _PLACES)
+    ids, hashes, sizes = (column.to_numpy() for column in listed.flatten().flatten())
+    order = np.lexsort((hashes, ids))
+    numbers = dict(enumerate(np.split(np.argsort(order), listed.offsets.to_numpy()[1:-1])))
+    counted = shards.select("postings").rdd.zipWithIndex().map(lambda each: (each[1], pickle.loads(each[0].postings)))
+    batches = []
+    with closing(Bm25Index(counted, numbers)) as index:
+        for pieces in fill_windows(sizes[order], window, partial(index.search, query_terms=query_terms)):
+            docs, *place = map(np.array, zip(*pieces))
+            batches.append(pa.record_batch([ids[order[docs]], hashes[order[docs]], *place], ["id", "hash", *_PLACE]))
+    return settle(shards.sparkSession.createDataFrame(pa.Table.from_batches(batches)))
+
+
 def _bounded_tables(batches: Iterator[pa.RecordBatch], max_bytes: int) -> Iterator[pa.Table]:
-    held, held_bytes = [], 0
-    for batch in batches:
-        held.append(batch)
-        held_bytes += max(batch.nbytes, len(batch) * LEAST_DOCUMENT_BYTES)
-        if held_bytes > max_bytes:
-            yield pa.Table.from_batches(held)
-            held, held_bytes = [], 0
+    """The rows in tables that exceed ``max_bytes`` of text by less than their last document."""
+    held, current, before = [], 0, 0
+    for batch in filter(len, batches):
+        bounds = before + bounds_of(np.maximum(pc.binary_length(batch["text"]).to_numpy(), _LEAST_DOCUMENT_BYTES))
+        tables, before = bounds[:-1] // max_bytes, bounds[-1]
+        for first, end in pairwise([0, *np.flatnonzero(np.diff(tables)) + 1, len(batch)]):
+            if tables[first] != current:
+                yield pa.Table.from_batches(held)
+                held, current = [], tables[first]
+            held.append(batch[first:end])
     if held:
         yield pa.Table.from_batches(held)

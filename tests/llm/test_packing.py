@@ -9,9 +9,9 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from regionrisk.llm import queries
-from regionrisk.llm.bm25 import K1, B, Bm25Shard
-from regionrisk.llm.packing import assemble_sequences, pack_by_retrieval
+from regionrisk.llm import packing, queries
+from regionrisk.llm.bm25 import K1, B, Bm25Index, count_terms
+from regionrisk.llm.packing import assemble_sequences, fill_windows, pack_by_retrieval
 from tests.llm.corpora import documents, in_any_order, odd_rows, prose
 
 
@@ -23,18 +23,59 @@ def sequence_lengths(pieces) -> list[int]:
     return sorted(filled.values())
 
 
-def test_scores_follow_the_bm25_formula():
-    texts = ["Rain, rain and flood.", "rain in the hills", "flood", "", "the dry season and the sun"]
+def plain_scores(texts) -> np.ndarray:
     bags = [Counter(word.strip(",.") for word in text.lower().split()) for text in texts]
     mean_length = sum(bag.total() for bag in bags) / len(bags)
+    holders = Counter(term for bag in bags for term in bag)
 
     def weight(term, bag):
-        holders = sum(term in other for other in bags)
-        idf = math.log(1 + (len(bags) - holders + 0.5) / (holders + 0.5))
+        idf = math.log(1 + (len(bags) - holders[term] + 0.5) / (holders[term] + 0.5))
         return idf * bag[term] * (K1 + 1) / (bag[term] + K1 * (1 - B + B * bag.total() / mean_length))
 
-    expected = [sum(weight(term, bag) for term in bags[0]) for bag in bags]
-    assert Bm25Shard(pa.array(texts)).scores(0, 32)[1:] == pytest.approx(expected[1:])
+    return np.array([[sum(weight(term, bag) for term in seed) for bag in bags] for seed in bags])
+
+
+def test_scores_follow_the_bm25_formula(spark):
+    texts = ["Rain, rain and flood.", "rain in the hills", "flood", "", "the dry season and the sun"]
+    index = Bm25Index(spark.sparkContext.parallelize([(0, count_terms(pa.array(texts)))], 1), {0: np.arange(5)})
+    (docs,), (scores,) = index.search(np.array([0]), np.ones(5, bool), 5, 32)
+    assert scores[np.argsort(docs)][1:] == pytest.approx(plain_scores(texts)[0, 1:])
+
+
+def test_seeds_get_their_best_unused_neighbours_from_all_shards(spark, tokenizer_path):
+    draw, words = random.Random(1), prose(1, 600).split()
+    shares = [1 / rank for rank in range(1, 601)]
+    texts = [" ".join(draw.choices(words, shares, k=draw.randint(1, 30))) for _ in range(150)]
+    pieces = pack_by_retrieval(documents(spark, enumerate(texts)), tokenizer_path, 1, 400, shard_bytes=20_000)
+    scores, unused = plain_scores(texts), set(range(150))
+    for piece in sorted(pieces.collect(), key=lambda piece: (piece.sequence_id, piece.offset)):
+        if piece.offset == 0:
+            against_seed = scores[piece.doc_id]
+        else:
+            assert piece.seed_score == pytest.approx(against_seed[piece.doc_id])
+            assert piece.seed_score == pytest.approx(against_seed[list(unused)].max())
+        unused.discard(piece.doc_id)
+    assert not unused
+
+
+def test_a_seed_whose_hits_are_all_taken_asks_again(monkeypatch):
+    monkeypatch.setattr(packing, "SEEDS_PER_PASS", 8)
+    monkeypatch.setattr(packing, "HITS_PER_PASS", 16)
+    draw = np.random.default_rng(1)
+    sizes, scores = draw.geometric(1 / 40, 300), draw.random((300, 300)) + 5 * draw.random(300)
+
+    def search(seeds, allowed, count):
+        docs = np.argsort(-scores[seeds] * allowed)[:, : min(count, allowed.sum())]
+        return docs, np.take_along_axis(scores[seeds], docs, 1)
+
+    placed, filled, seed_of = np.zeros(300, int), Counter(), {}
+    for pieces in fill_windows(sizes, 100, search):
+        for doc, start, length, sequence, offset, _ in pieces:
+            assert (start, offset) == (placed[doc], filled[sequence])
+            seed = seed_of.setdefault(sequence, doc)
+            assert offset == 0 or doc == (scores[seed] * (placed < sizes)).argmax()
+            placed[doc], filled[sequence] = start + length, offset + length
+    assert (placed == sizes).all() and set(sorted(filled.values())[1:]) == {100}
 
 
 def test_the_shared_documents_can_be_put_together_again(spark, medium_folder, shared_rows, plain_ids):
@@ -74,10 +115,10 @@ def test_odd_rows_in_several_shards(spark, tokenizer_path, plain_ids):
     assert found == Counter((id, *entry) for id, text in odd_rows() for entry in enumerate([*plain_ids(text), 1]))
 
 
-def test_one_row_that_is_repeated_endlessly_is_packed_in_parts(spark, tokenizer_path):
+def test_one_row_that_is_repeated_endlessly_fills_all_sequences_but_one(spark, tokenizer_path):
     docs = spark.range(25_000).selectExpr("bigint(NULL) AS doc_id", "string(NULL) AS text")
     lengths = sequence_lengths(pack_by_retrieval(docs, tokenizer_path, 1, shard_bytes=1 << 20).collect())
-    assert sum(lengths) == 25_000 and sum(length < 2_048 for length in lengths) == 3
+    assert sum(lengths) == 25_000 and sum(length < 2_048 for length in lengths) == 1
 
 
 def test_sequences_are_assembled_and_padded(spark, tokenizer_path, plain_ids):
