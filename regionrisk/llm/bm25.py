@@ -64,13 +64,13 @@ class Bm25Index:
         self._shards = grouped.map(weigh).persist(StorageLevel.DISK_ONLY)
         self._merge_depth = max(math.ceil(math.log(tasks, 16)), 1)
 
-    def search(self, seeds: np.ndarray, allowed: np.ndarray, count: int, query_terms: int) -> tuple:
+    def search(self, seeds: np.ndarray, allowed: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
         """The numbers and the scores of the ``count`` best documents among those flagged as ``allowed``.
 
         ``seeds`` are ascending document numbers. Each gets a row, best first, with ties going to the smaller number.
-        Its query is made of its weightiest terms.
+        Its query is made of all its terms.
         """
-        found = self._shards.map(lambda shard: _terms_of(shard, seeds, query_terms)).collect()
+        found = self._shards.map(lambda shard: _terms_of(shard, seeds)).collect()
         askers, hashes = map(np.concatenate, zip(*found))
         vocabulary, terms = np.unique(hashes, return_inverse=True)
         bounds = bounds_of(np.bincount(askers, minlength=len(seeds)))
@@ -131,12 +131,9 @@ def _weighted(shard: Shard, holders: np.ndarray, count: int, mean_length: float)
     }
 
 
-def _terms_of(shard: Shard, seeds: np.ndarray, query_terms: int) -> tuple[np.ndarray, np.ndarray]:
-    """The query terms of the seeds that lie in this shard, as places in ``seeds`` and hashes."""
+def _terms_of(shard: Shard, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The terms of the seeds that lie in this shard, as places in ``seeds`` and hashes."""
     postings = np.flatnonzero(np.isin(shard["numbers"], seeds)[shard["docs"]])
-    postings = postings[np.lexsort((-shard["weights"][postings], shard["docs"][postings]))]
-    docs = shard["docs"][postings]
-    postings = postings[np.arange(len(docs)) - np.searchsorted(docs, docs) < query_terms]
     askers = np.searchsorted(seeds, shard["numbers"]).astype(np.min_scalar_type(len(seeds)))
     terms = np.searchsorted(bounds_of(shard["holders"]), postings, "right") - 1
     return askers[shard["docs"][postings]], shard["terms"][terms]

@@ -12,7 +12,6 @@ import pickle
 from collections.abc import Callable, Iterator
 from contextlib import closing
 from dataclasses import dataclass
-from functools import partial
 from itertools import count, pairwise
 
 import numpy as np
@@ -43,7 +42,6 @@ def pack_by_retrieval(
     end_id: int,
     window: int = 2_048,
     shard_bytes: int = 6 << 20,
-    query_terms: int = 32,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
@@ -53,8 +51,8 @@ def pack_by_retrieval(
     ``end_id``. It lies at ``offset`` in sequence ``sequence_id``. ``token_bytes`` holds its ids as little-endian
     unsigned 32-bit integers, and ``seed_score`` its BM25 score against the sequence's seed (null for the seed).
 
-    Every seed is scored against every unused document, so the time grows with the square of the corpus. The places are
-    chosen in the calling process, which holds a few numbers per document and piece, but no text.
+    All terms of a seed are scored against every unused document, so the time grows with the square of the corpus. The
+    places are chosen in the calling process, which holds a few numbers per document and piece, but no text.
 
     A shard of the index covers about ``shard_bytes`` of text. The result depends neither on that nor on the order or
     partitioning of the rows. Ties go to the smaller id.
@@ -80,7 +78,7 @@ def pack_by_retrieval(
     rows = docs.select(id_of(id_column).alias("doc_id"), text_of(text_column).alias("text"))
     key = {"id": F.coalesce("doc_id", F.lit(NO_ID)), "hash": F.xxhash64(F.isnull("doc_id"), "text")}
     keyed = rows.withColumns(key)
-    places = _places(settle(keyed.mapInArrow(index_shards, _SHARDS)), window, query_terms)
+    places = _places(settle(keyed.mapInArrow(index_shards, _SHARDS)), window)
 
     together = keyed.unionByName(places.select(*key, F.struct(*_PLACE).alias("place")), allowMissingColumns=True)
     content = [F.first(name, ignorenulls=True).alias(name) for name in rows.columns]
@@ -155,7 +153,7 @@ class _Chain:
     room: int = 0
 
 
-def _places(shards: DataFrame, window: int, query_terms: int) -> DataFrame:
+def _places(shards: DataFrame, window: int) -> DataFrame:
     """Where each piece goes, with the ``id`` and the ``hash`` of its document."""
     listed = shards.select("rows").toArrow()["rows"].combine_chunks()
     if not len(listed):
@@ -166,7 +164,7 @@ def _places(shards: DataFrame, window: int, query_terms: int) -> DataFrame:
     counted = shards.select("postings").rdd.zipWithIndex().map(lambda each: (each[1], pickle.loads(each[0].postings)))
     batches = []
     with closing(Bm25Index(counted, numbers)) as index:
-        for pieces in fill_windows(sizes[order], window, partial(index.search, query_terms=query_terms)):
+        for pieces in fill_windows(sizes[order], window, index.search):
             docs, *place = map(np.array, zip(*pieces))
             batches.append(pa.record_batch([ids[order[docs]], hashes[order[docs]], *place], ["id", "hash", *_PLACE]))
     return settle(shards.sparkSession.createDataFrame(pa.Table.from_batches(batches)))

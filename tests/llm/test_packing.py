@@ -38,7 +38,7 @@ def plain_scores(texts) -> np.ndarray:
 def test_scores_follow_the_bm25_formula(spark):
     texts = ["Rain, rain and flood.", "rain in the hills", "flood", "", "the dry season and the sun"]
     index = Bm25Index(spark.sparkContext.parallelize([(0, count_terms(pa.array(texts)))], 1), {0: np.arange(5)})
-    (docs,), (scores,) = index.search(np.array([0]), np.ones(5, bool), 5, 32)
+    (docs,), (scores,) = index.search(np.array([0]), np.ones(5, bool), 5)
     assert scores[np.argsort(docs)][1:] == pytest.approx(plain_scores(texts)[0, 1:])
 
 
@@ -58,6 +58,13 @@ def test_seeds_get_their_best_unused_neighbours_from_all_shards(spark, tokenizer
     assert not unused
 
 
+def test_the_lightest_term_of_a_long_seed_counts(spark, tokenizer_path):
+    texts = [f"{prose(1, 60)} {prose(1, 60)} rain", prose(1, 60), "dry season", "light rain"]
+    pieces = pack_by_retrieval(documents(spark, enumerate(texts)), tokenizer_path, 1).orderBy("offset").collect()
+    assert [piece.doc_id for piece in pieces] == [0, 1, 3, 2]
+    assert [piece.seed_score for piece in pieces[1:]] == pytest.approx(plain_scores(texts)[0, [1, 3, 2]])
+
+
 def test_a_seed_whose_hits_are_all_taken_asks_again(monkeypatch):
     monkeypatch.setattr(packing, "SEEDS_PER_PASS", 8)
     monkeypatch.setattr(packing, "HITS_PER_PASS", 16)
