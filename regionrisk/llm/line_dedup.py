@@ -7,6 +7,8 @@ sorted. The suffix array of the remaining stretches then shows which parts of th
 A repeated run of any length is the union of the repeated runs within it that are just long enough. Suffixes are
 therefore compared only as far as those reach, which gives the maximal runs exactly, in a number of doubling steps that
 depends on ``min_chars`` and not on the length of the documents.
+
+A shorter line is boilerplate too if it has several words and recurs too often for chance. Counting finds those.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -25,6 +27,8 @@ from regionrisk.llm.frames import (
 )
 from regionrisk.llm.suffix_array import later_occurrences, suffix_array
 
+_SEVERAL_WORDS = r"(?s)\p{L}.*\s.*\p{L}"
+
 
 def remove_repeated_lines(
     docs: DataFrame,
@@ -32,9 +36,13 @@ def remove_repeated_lines(
     removed_column: str | None = None,
     id_column: str = "doc_id",
     text_column: str = "text",
+    min_copies: int = 10,
 ) -> DataFrame:
     """The documents without every run of consecutive lines that has ``min_chars`` and starts somewhere earlier too.
 
+    The later copies of a shorter line go too, if it has two words with letters and occurs ``min_copies`` times.
+    Documents with the same text count as one for that.
+
     Lines are split at line feeds, compared by a 128-bit hash, and counted with their line feed. Earlier means in a
     document with a smaller id, or further up in the same one. ``removed_column``, if given, receives the numbers of the
     deleted lines, from 0.
@@ -47,6 +55,7 @@ def remove_repeated_lines(
     keyed = docs.withColumn(key, row_key(id_column, text_column))
     texts = keyed.select(F.col(key).alias("key"), text_of(text_column).alias("text"))
     runs = _later_runs(_stretches(texts, min_chars), min_chars)
+    runs = runs.union(_later_short_lines(texts, min_chars, min_copies))
     numbers = F.flatten(F.collect_list(F.sequence("line", F.col("line") + F.col("length") - 1)))
     per_document = runs.groupBy("key").agg(F.sort_array(F.array_distinct(numbers))).toDF(key, removed)
 
@@ -64,6 +73,18 @@ def remove_repeated_lines(
     return keyed.join(per_document, key, "left").select(*[column.alias(name) for name, column in columns.items()])
 
 
+def _later_short_lines(texts: DataFrame, min_chars: int, min_copies: int) -> DataFrame:
+    """All but the first copy of each frequent short line of several words, as runs of one line."""
+    hashed = texts.withColumn("text_hash", F.xxhash64("text"))
+    split = hashed.select("key", "text_hash", F.posexplode(F.split("text", "\n")).alias("line", "content"))
+    short = split.where((F.length("content") + 1 < min_chars) & F.col("content").rlike(_SEVERAL_WORDS))
+    lines, position = settle(short.select("*", salt("key", "line"))), F.struct("key", "line")
+    copies = F.count_distinct("text_hash", "line").alias("copies")
+    counted = lines.groupBy("content").agg(copies, F.min(position).alias("first"), salts_seen())
+    frequent = join_salted(lines, counted.where(F.col("copies") >= min_copies), ["content"])
+    return frequent.where(position != F.col("first")).select("key", "line", F.lit(1).alias("length"))
+
+
 def _stretches(texts: DataFrame, min_chars: int) -> DataFrame:
     """Each longest run of recurring lines that has ``min_chars``: its ``position`` and its ``lines``."""
     split = texts.select("key", F.posexplode(F.split("text", "\n")).alias("line", "content"))

@@ -1,7 +1,7 @@
 """Exactly the lines go that comparing every position with every earlier one would delete."""
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,15 +9,18 @@ from pyspark.sql import functions as F
 from regionrisk.llm import queries
 from regionrisk.llm.line_dedup import remove_repeated_lines
 from regionrisk.llm.suffix_array import later_occurrences, suffix_array
-from tests.llm.corpora import assert_keeps_other_columns, documents, in_any_order, odd_rows, prose
+from tests.llm.corpora import assert_keeps_other_columns, documents, in_any_order, odd_rows, prose, words_of
 from tests.support import frame_of
 
 
 def plain_dedup(rows, min_chars):
     earlier = defaultdict(list)
+    copies = Counter(line for text in {text for _, text in rows} for line in text.split("\n"))
     for doc_id, text in sorted(rows):
         lines, removed = text.split("\n"), set()
         for first, line in enumerate(lines):
+            if earlier[line] and copies[line] >= 10 and sum(any(map(str.isalpha, word)) for word in words_of(line)) > 1:
+                removed.add(first)
             for other, start in earlier[line]:
                 pairs = zip(lines[first:] + [None], other[start:] + [0])
                 length = next(count for count, (one, another) in enumerate(pairs) if one != another)
@@ -74,6 +77,15 @@ def test_maximal_runs_go_and_short_coincidences_stay(spark):
     ]
 
 
+def test_a_frequent_short_footer_goes_whatever_its_neighbours(spark):
+    def text(doc_id, *endings):
+        return "\n".join([prose(doc_id, 8), "", "* * *", *["Thank you."] * (doc_id < 9), *endings])
+
+    rows = [(doc_id, text(doc_id, "Share this page")) for doc_id in range(10)]
+    expected = [(*rows[0], []), *((doc_id, text(doc_id), [3 + (doc_id < 9)]) for doc_id in range(1, 10))]
+    assert sorted(deduplicated(spark, rows + rows[:1])) == expected[:1] + expected
+
+
 def test_odd_rows(spark):
     long = dict(odd_rows())[2**62]
     copies = [(None, prose(5, 40)), (2**62 + 1, f"{long}\nthe end"), (2**62 + 1, f"{long}\nthe end")]
