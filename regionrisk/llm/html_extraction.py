@@ -7,6 +7,7 @@ high lines are the content regions, and they are taken whole, so that titles and
 """
 
 from collections import Counter
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -78,7 +79,9 @@ class _Outline:
         chars, line_counts = [0] * len(elements), [0] * len(elements)
         has_title = [element.tag == "h1" for element in elements]
         has_main = [element.tag == "main" for element in elements]
-        for line in lines:
+        self._first, self._last = [len(lines)] * len(elements), [-1] * len(elements)
+        for number, line in enumerate(lines):
+            self._first[line.element], self._last[line.element] = min(self._first[line.element], number), number
             chars[line.element] += len(line.text)
             line_counts[line.element] += 1
         for number in range(len(elements) - 1, 0, -1):
@@ -87,6 +90,8 @@ class _Outline:
             line_counts[parent] += line_counts[number]
             has_title[parent] |= has_title[number]
             has_main[parent] |= has_main[number]
+            self._first[parent] = min(self._first[parent], self._first[number])
+            self._last[parent] = max(self._last[parent], self._last[number])
 
         self._in_furniture, self._in_header, self._article, self._region = [False], [False], [0], [0]
         self._in_main = [False]
@@ -124,6 +129,7 @@ class _Outline:
 
         The main region holds the most dense text, within <main> or <article> if any does. Siblings of the same tag and
         class continue it; if they have no class, then only sections, or dense ones beside a region without a title.
+        Unless it is an <article>, which is complete, so do the dense regions that adjoin it, of any tag and class.
         """
         weights = Counter()
         for number, chars in dense.items():
@@ -140,7 +146,41 @@ class _Outline:
             is_untitled_part = number in weights and best not in self._titled
             is_part = is_alike and (bool(element.css_class) or element.tag == "section" or is_untitled_part)
             inside.append(number == best or inside[element.parent] or is_part)
-        return self._with_title([inside[line.element] for line in self._lines])
+        selected = [inside[line.element] for line in self._lines]
+        if not self._article[best]:
+            for step in (-1, 1):
+                for number in self._adjoining(best, dense, step):
+                    selected[number] = True
+        return self._with_title(selected)
+
+    def _adjoining(self, main: int, dense: dict[int, float], step: int) -> Iterator[int]:
+        """The lines of the dense parts above (``step`` -1) or below (1) the main region, and the loose ones between.
+
+        Outside <main>, the text reaches from its title to the next navigation. There, a container without a class also
+        ends it if it holds one line or the main region has the title: unmarked notices and comments look like that.
+        """
+        first, last, is_marked = self._first[main], self._last[main], self._in_main[main]
+        titles = [at for at, line in enumerate(self._lines[: last + 1]) if self._elements[line.element].tag == "h1"]
+        top = titles[-1] if titles and not is_marked else 0
+        number, loose = first - 1 if step < 0 else last + 1, []
+        while top <= number < len(self._lines):
+            line = self._lines[number]
+            is_navigation = not self.is_furniture(line) and not self.is_prose(line)
+            if self._in_main[line.element] != is_marked or (is_navigation and not is_marked):
+                return
+            region = self._region[line.element]
+            is_loose = self._first[region] <= first and last <= self._last[region]
+            part = self._elements[line.element if is_loose else region]
+            if number in dense and part.tag not in HEADINGS:
+                is_unnamed_box = part.tag in CONTAINERS and not part.css_class
+                if is_unnamed_box and not is_marked and (main in self._titled or is_loose):
+                    return
+                span = [number] if is_loose else range(self._first[region], self._last[region] + 1)[::step]
+                yield from (*loose, *span)
+                number, loose = span[-1], []
+            elif is_loose and part.tag not in CONTAINERS:
+                loose.append(number)
+            number += step
 
     def _stretch_around(self, first: int, last: int) -> list[bool]:
         """On a page without a container: the dense stretch, widened over the paragraphs and headings next to it."""

@@ -43,6 +43,7 @@ LAYOUTS = {
     "split by an advert": '<div class="part">'
     + STORY.replace("<h2>", '</div><div class="ad">Buy now</div><div class="part"><h2>')
     + "</div>",
+    "lead and body": '<div class="lead">' + STORY.replace("<h2>", '</div><div class="body"><h2>') + f"</div>{LINKS}",
     "unmarked comments": f"<div>{STORY}</div><div>" + f"<div><b>A reader</b><p>{prose(4, 30)}</p></div>" * 5 + "</div>",
     "longer unmarked comments": f"<div>{STORY}</div><table><tr><td>{f'<p>{prose(4, 50)}</p>' * 4}</table>",
     "long unmarked notice": f"<div>{prose(4, 900)}</div><article>{STORY}</article>",
@@ -57,6 +58,19 @@ def test_the_article_is_found_whole(layout):
     assert main_text(f"<!DOCTYPE html><html>{head}<body>{LAYOUTS[layout]}</body></html>").split("\n") == BLOCKS
 
 
+def test_wrapped_parts_stay_with_the_heading_between_them():
+    blocks = ["A title", prose(1, 50), prose(2, 50), "A heading", prose(3, 50), prose(4, 50)]
+    lead, body = '<div class="lead"><h1>{}</h1><p>{}<p>{}</div>', '<section class="body"><p>{}<p>{}</section>'
+    story = f"<div>{lead}</div><h2>{{}}</h2><div>{body}</div>".format(*blocks)
+    assert main_text(f'<body>{story}{LINKS}<div class="legal"><p>Imprint{OTHER}</div></body>').split("\n") == blocks
+
+
+def test_a_lead_above_a_longer_body_stays():
+    blocks = ["A title", *(prose(seed, 50) for seed in range(5))]
+    story = '<h1>{}</h1><div class="lead"><p>{}<p>{}</div><div class="body"><p>{}<p>{}<p>{}</div>'.format(*blocks)
+    assert main_text(f'<body><div class="top">{OTHER}<p>Accept</div>{story}{LINKS}</body>').split("\n") == blocks
+
+
 @pytest.mark.parametrize(
     ("markup", "text"),
     [
