@@ -85,6 +85,16 @@ def test_a_seed_whose_hits_are_all_taken_asks_again(monkeypatch):
     assert (placed == sizes).all() and set(sorted(filled.values())[1:]) == {100}
 
 
+def test_the_places_are_stored_a_few_at_a_time(spark, tokenizer_path, monkeypatch):
+    docs = documents(spark, [(doc_id, prose(doc_id % 7, 10)) for doc_id in range(40)])
+    expected = pack_by_retrieval(docs, tokenizer_path, 1, 100).collect()
+    held, create = [], spark.createDataFrame
+    monkeypatch.setattr(packing, "PIECES_IN_HAND", 16)
+    monkeypatch.setattr(spark, "createDataFrame", lambda table: held.append(len(table)) or create(table))
+    assert in_any_order(pack_by_retrieval(docs, tokenizer_path, 1, 100).collect()) == in_any_order(expected)
+    assert max(held) == 16 and sum(held) == len(expected)
+
+
 def test_the_shared_documents_can_be_put_together_again(spark, medium_folder, shared_rows, plain_ids):
     pieces = queries.packed_pieces(spark, medium_folder).collect()
     ids = {doc_id: np.array([*plain_ids(text), 1], "<u4") for doc_id, text in shared_rows}
