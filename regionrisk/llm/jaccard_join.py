@@ -3,13 +3,14 @@
 1. Documents with the same set of shingles are reduced to one, so a group of copies costs no more than its first.
 2. Similar sets share several of their rarest shingles. Sets that share one are sent to the same *block*, named after
    the smallest set with that shingle. Near copies share many shingles but few blocks, and most documents join no block.
+   In a large corpus sets also meet by chance, so a set stays only where short bitmaps leave it a possible partner.
 3. A large block is split into *tiles* of bounded size. A task builds the signature trees of two tiles and traverses
    them together (``signature_tree``). One tree over the whole corpus would not do: its upper bitmaps would be full.
 4. A task returns no pairs, only a link count and a spanning edge per set. The edges give the connected components.
 
 The *core* of a large block is a group of near copies that need not meet each other: they are known to be connected
 or, where links are counted, to link pairwise (``tight_groups``). It costs one pass over its tiles, however large it is.
-Only the block's other sets are joined with all tiles.
+Only the block's other sets are joined with all tiles, in turns that bound the copies on disk.
 
 Nothing is sampled or capped. Shingles are compared by a hash, and whole sets by a 128-bit hash.
 """
@@ -38,12 +39,17 @@ from regionrisk.llm.frames import (
 from regionrisk.llm.shingles import fit_shingler
 from regionrisk.llm.signature_tree import bit_counts, build_tree, shared_token_bitmaps, similar_pairs
 from regionrisk.llm.tight_groups import tight_groups
+from regionrisk.operators.joins import split_by_keys
 from regionrisk.operators.ranking import first_rows
+from regionrisk.operators.shape import union_by_name
+from regionrisk.runtime import materialize_columns
 
 # A smaller set counts as this large in a tile, which bounds the number of sets there.
 _LEAST_TILE_SHARE = 256
 # A set gets one spare probe for this many shingles that a similar set may lack.
 _MISSES_PER_SPARE_PROBE = 8
+# One turn of pairing tiles shuffles about this share of the corpus's shingles, or this many tiles if that is more.
+_TURN_SHARE, _LEAST_TURN_TILES = 1 / 4, 64
 
 _OWN_TILE = "pmod(xxhash64(node), tiles)"
 _NODE = "struct<id: long, hash: long>"
@@ -72,8 +78,10 @@ class JaccardJoin:
         texts = docs.select(self._key.alias("key"), text_of(text_column).alias("text"))
         shingler = share(docs.sparkSession, fit_shingler(texts.select("text"), width))
         self._rows = settle(_summarise(texts, shingler, min_percent))
-        self._sets = settle(_distinct_sets(self._rows))
-        self._placed = _place(texts, _memberships(self._sets, min_percent), shingler, tile_shingles)
+        self._sets, shingles = settle_measured(_distinct_sets(self._rows), F.sum("size"))
+        memberships = _with_partners(_memberships(self._sets, min_percent), min_percent, tile_shingles)
+        self._placed = _place(texts, memberships, shingler, tile_shingles)
+        self._turn_shingles = max(int(_TURN_SHARE * shingles), _LEAST_TURN_TILES * tile_shingles)
         self._min_percent = min_percent
 
     def components(self) -> DataFrame:
@@ -82,7 +90,7 @@ class JaccardJoin:
         The component's id is the smallest ``doc_id`` that links lead to, the document's own included. ``n_links``
         counts the other rows that it links with directly, its exact copies among them.
         """
-        linked = _counted_links(self._placed, self._min_percent)
+        linked = _counted_links(self._placed, self._min_percent, self._turn_shingles)
         roots = connected_components(linked.where("node != root"))
         links = linked.groupBy("node").agg(F.sum("links").alias("links"))
         sets = self._sets.select("digest", "node", "copies", "salts")
@@ -96,7 +104,8 @@ class JaccardJoin:
 
     def one_per_component(self) -> DataFrame:
         """The input row with the smallest id of each component, unchanged and with all its columns."""
-        roots = connected_components(_spanning_links(self._placed, self._min_percent).where("node != root"))
+        linked = _spanning_links(self._placed, self._min_percent, self._turn_shingles)
+        roots = connected_components(linked.where("node != root"))
         firsts = self._sets.select("node").join(roots, "node", "left_anti")
         kept = firsts.union(self._rows.where("size = 0").select("key"))
         key = unused_name(self._docs, "key")
@@ -105,10 +114,13 @@ class JaccardJoin:
 
 
 def _summarise(texts: DataFrame, shingler: Broadcast, min_percent: int) -> DataFrame:
-    """Each row's ``size``, the ``digest`` of its set, and its first tokens as ``probes``.
+    """Each row's ``size``, the ``digest`` of its set, its first tokens as ``probes``, and its ``parities``.
 
     There is one probe more than the tokens that a similar set may lack, plus some spare ones. So two similar sets have
     more probes in common than the smaller has spares.
+
+    The parities are a bitmap for each class of sizes that the set can meet others in, from its own down. Each token
+    flips one bit, so two sets differ in at least as many tokens as their bitmaps do in bits.
     """
 
     def probes(tokens: np.ndarray) -> np.ndarray:
@@ -118,21 +130,29 @@ def _summarise(texts: DataFrame, shingler: Broadcast, min_percent: int) -> DataF
         spares = (100 - min_percent) * len(tokens) // (100 * _MISSES_PER_SPARE_PROBE)
         return (tokens[: len(tokens) - least_overlap + 1 + spares] + classes[:, None]).ravel().view(np.int64)
 
+    def parities(tokens: np.ndarray) -> list[np.ndarray]:
+        least_overlap = -(-min_percent * len(tokens) // 100)
+        widths = [max(1 << power, 128) for power in range(len(tokens).bit_length(), least_overlap.bit_length() - 1, -1)]
+        flips = [np.bincount(tokens.view(np.int64) & width - 1, minlength=width) for width in widths]
+        return [np.packbits(each.astype(np.uint8) & 1).view(np.int64) for each in flips]
+
     def summarise(batch: pa.Array) -> dict:
         sets = shingler.value.sets(batch)
         return {
             "size": list(map(len, sets)),
             "digest": list(map(xxhash.xxh3_128_digest, sets)),
             "probes": list(map(probes, sets)),
+            "parities": list(map(parities, sets)),
         }
 
-    summary = text_function(summarise, "size long, digest binary, probes array<long>")(F.col("text"))
+    schema = "size long, digest binary, probes array<long>, parities array<array<long>>"
+    summary = text_function(summarise, schema)(F.col("text"))
     return texts.select("key", summary.alias("summary")).select("key", salt("key"), "summary.*")
 
 
 def _distinct_sets(rows: DataFrame) -> DataFrame:
     """One row per set that is not empty. Its ``node`` is the key of its first document."""
-    firsts = [F.first(name).alias(name) for name in ("size", "probes")]
+    firsts = [F.first(name).alias(name) for name in ("size", "probes", "parities")]
     by_set = rows.where("size > 0").groupBy("digest")
     return by_set.agg(F.min("key").alias("node"), F.count("*").alias("copies"), salts_seen(), *firsts)
 
@@ -152,7 +172,35 @@ def _memberships(sets: DataFrame, min_percent: int) -> DataFrame:
     weakest_first = Window.partitionBy("name", "node").orderBy("count", "block")
     ranked = named.drop("probes").join(members, "name").withColumn("so_far", F.sum("count").over(weakest_first))
     least_spares = f"({100 - min_percent} * ({min_percent} * size DIV 100)) DIV {100 * _MISSES_PER_SPARE_PROBE}"
-    return settle(ranked.where(f"2 * so_far > {least_spares}").select("node", "size", "copies", "block", salt("name")))
+    blocks = F.collect_list("block").over(Window.partitionBy("name", "node"))
+    strong = ranked.where(f"2 * so_far > {least_spares}").withColumn("blocks", blocks)
+    elsewhere = F.expr("filter(blocks, other -> other < block) AS elsewhere")
+    return settle(strong.select("node", "size", "copies", "block", salt("name"), "parities", elsewhere))
+
+
+def _with_partners(memberships: DataFrame, min_percent: int, tile_shingles: int) -> DataFrame:
+    """The memberships in which a set may link, going by sizes and parities, with one that it meets in no smaller block.
+
+    Every two sets that link keep a block in common. A block with more sets than fit a tile stays whole, so that no task
+    has to pair them all.
+    """
+    sizes = memberships.groupBy("block").agg(F.count("*").alias("sets"), salts_seen())
+    crowded = materialize_columns(sizes.where(F.col("sets") * _LEAST_TILE_SHARE > tile_shingles))
+    small = join_salted(memberships, crowded, ["block"], "left_anti")
+    ones, others = (
+        f"get({side}.parities, length(bin({side}.size)) - length(bin(least(one.size, other.size))))"
+        for side in ("one", "other")
+    )
+    differing = f"aggregate(zip_with({ones}, {others}, (a, b) -> bit_count(a ^ b)), 0L, (total, bits) -> total + bits)"
+    may_link = f"""
+        one.block = other.block AND one.node != other.node
+        AND 100 * least(one.size, other.size) >= {min_percent} * greatest(one.size, other.size)
+        AND NOT arrays_overlap(one.elsewhere, other.elsewhere)
+        AND {100 + min_percent} * {differing} <= {100 - min_percent} * (one.size + other.size)
+    """
+    partnered = small.alias("one").join(small.alias("other"), F.expr(may_link), "left_semi")
+    kept = partnered.unionByName(join_salted(memberships, crowded, ["block"], "left_semi"))
+    return settle(kept.drop("parities", "elsewhere"))
 
 
 def _place(texts: DataFrame, memberships: DataFrame, shingler: Broadcast, tile_shingles: int) -> DataFrame:
@@ -164,7 +212,8 @@ def _place(texts: DataFrame, memberships: DataFrame, shingler: Broadcast, tile_s
     blocks = memberships.groupBy("block").agg(F.least(tiles, F.count("*")).alias("tiles"), salts_seen())
     by_member = join_salted(memberships, blocks, ["block"]).groupBy("node")
     members = by_member.agg(F.expr("first(copies) AS copies"), F.expr("collect_list(struct(block, tiles)) AS places"))
-    with_texts = texts.withColumnRenamed("key", "node").join(members, "node").dropDuplicates(["node"])
+    needed, _ = split_by_keys(texts.withColumnRenamed("key", "node"), memberships, ["node"])
+    with_texts = needed.join(members, "node").dropDuplicates(["node"])
 
     def tokens_of(batch: pa.Array) -> list[bytes]:
         return [tokens.tobytes() for tokens in shingler.value.sets(batch)]
@@ -201,7 +250,7 @@ def _pair_beyond_cores(large: DataFrame) -> DataFrame:
     )
 
 
-def _counted_links(placed: DataFrame, min_percent: int) -> DataFrame:
+def _counted_links(placed: DataFrame, min_percent: int, turn_shingles: int) -> DataFrame:
     """Rows of ``node``, ``root`` and ``links`` that connect every component and count every link of a node once."""
     placed, most_tiles = settle_measured(placed, F.max("tiles"))
     if most_tiles <= 1:
@@ -210,13 +259,16 @@ def _counted_links(placed: DataFrame, min_percent: int) -> DataFrame:
     groups = tight_groups(placed.where("tiles > 1").selectExpr("*", f"{_OWN_TILE} AS tile"), min_percent)
     # A group is named after a block, but counts only some of that block's links. Its mark must be another number.
     elsewhere = F.expr("IF(group IS NULL, elsewhere, array_append(elsewhere, ~group))")
-    marked = placed.join(groups.select("node", "group"), "node", "left").withColumn("elsewhere", elsewhere)
+    grouped, others = split_by_keys(placed, groups, ["node"])
+    marked = grouped.join(groups.select("node", "group"), "node", "left").withColumn("elsewhere", elsewhere)
+    marked = marked.unionByName(others, allowMissingColumns=True)
     small = _pair_tiles(marked.where("tiles = 1"), _OWN_TILE, "array(tile)")
-    compared = settle(_link(small.union(_pair_beyond_cores(marked.where("tiles > 1"))), min_percent))
+    across = _link_in_turns(_pair_beyond_cores(settle(marked.where("tiles > 1"))), min_percent, turn_shingles)
+    compared = settle(_link(small, min_percent)).union(across)
     return compared.select("node", "root", "links").union(groups.select("node", "root", "links"))
 
 
-def _spanning_links(placed: DataFrame, min_percent: int) -> DataFrame:
+def _spanning_links(placed: DataFrame, min_percent: int, turn_shingles: int) -> DataFrame:
     """Enough rows of ``_link`` to connect every component.
 
     Each tile is first joined only with itself and with its block's smallest set. The sets that reach that one are the
@@ -233,7 +285,15 @@ def _spanning_links(placed: DataFrame, min_percent: int) -> DataFrame:
 
     cores = within.where("is_core").selectExpr("block", "node", "block AS group")
     across = _pair_beyond_cores(large.join(cores, ["block", "node"], "left"))
-    return within.union(settle(_link(across, min_percent)))
+    return within.union(_link_in_turns(across, min_percent, turn_shingles))
+
+
+def _link_in_turns(tile_pairs: DataFrame, min_percent: int, turn_shingles: int) -> DataFrame:
+    """Like ``_link``. Pairs of tiles grow with the square of a block, so only some of them are shuffled at a time."""
+    shingles = settle(tile_pairs.selectExpr("coalesce(sum(length(tokens)), 0) DIV 8")).first()[0]
+    turns = shingles // turn_shingles + 1
+    parts = (tile_pairs.where(f"pmod(xxhash64(block, low, high), {turns}) = {turn}") for turn in range(turns))
+    return union_by_name(settle(_link(part, min_percent)) for part in parts)
 
 
 def _link(tile_pairs: DataFrame, min_percent: int) -> DataFrame:

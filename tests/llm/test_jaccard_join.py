@@ -158,6 +158,27 @@ def test_links_between_overlapping_groups_of_near_copies_are_counted_too(spark):
     assert sorted(found) == plain_components(list(enumerate(texts)), 3, 90)
 
 
+def test_sets_that_share_rare_shingles_by_chance_are_not_dealt_to_the_trees(spark, monkeypatch):
+    dealt, link = [], jaccard_join._link
+    monkeypatch.setattr(jaccard_join, "_link", lambda rows, percent: dealt.append(rows.count()) or link(rows, percent))
+    # With so few words, shingles recur by chance as they do in a very large corpus.
+    draw, words = random.Random(3), prose(33, 25).split()
+    texts = [" ".join(draw.choices(words, k=draw.randint(120, 140))) for _ in range(300)]
+    rows = list(enumerate(texts + [f"{text} copy" for text in texts[:10]]))
+    assert sorted(JaccardJoin(documents(spark, rows), 3, 90).components().collect()) == plain_components(rows, 3, 90)
+    assert sum(dealt) == 20
+
+
+def test_the_tiles_of_a_loose_group_are_paired_in_bounded_turns(spark, monkeypatch):
+    dealt, link = [], jaccard_join._link
+    monkeypatch.setattr(jaccard_join, "_link", lambda rows, percent: dealt.append(rows.count()) or link(rows, percent))
+    # Texts with different endings just miss each other, so no tight group spares them the pairing.
+    texts = [f"{prose(34, 100)} {prose(100 + number // 2, 6)} copy{number}" for number in range(120)]
+    found = JaccardJoin(documents(spark, enumerate(texts)), 3, 90, tile_shingles=8 * 256).components().collect()
+    assert sorted(found) == plain_components(list(enumerate(texts)), 3, 90)
+    assert max(dealt) < 0.7 * sum(dealt)
+
+
 def test_no_documents(spark):
     join = JaccardJoin(documents(spark, []))
     assert join.components().collect() == join.one_per_component().collect() == []
