@@ -4,15 +4,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regionrisk.functions.aggregates import total
+from regionrisk.operators.joins import split_by_keys
 from regionrisk.operators.ranking import latest_versions
 from regionrisk.plans import facts, weather
 from regionrisk.plans.tables import CODE, DAY, IMPACT_MEASURES, IMPACT_YEARLY, NAME, REGION_YEAR
+from regionrisk.runtime import materialize_columns
 from regionrisk.sources.schemas import DAILY_MEASURES, SOIL_MOISTURE
 from regionrisk.sources.stored_table import StoredTable
 
 WEATHER_HISTORY_FOLDER = "weather_history"
 IMPACT_TOTALS_FOLDER = "impact_totals"
 
+DAY_VERSION = ("fetched_at", "doc_id", "entry_no")
+# Deliveries overlap in runs of days, so repeats are looked for by stretches of 64, whose days fit the bits of a long.
+_STRETCH = (CODE, f"unix_date({DAY}) >> 6")
+
 
 def dated_days(documents: DataFrame) -> DataFrame:
     """The documents' days, each with what decides between the versions of a day."""
@@ -20,18 +26,24 @@ def dated_days(documents: DataFrame) -> DataFrame:
 
 
 def latest_days(days: DataFrame) -> DataFrame:
-    """For each region and day of ``dated_days``, the whole row that was fetched last."""
-    return latest_versions(days, [CODE, DAY], ["fetched_at", "doc_id", "entry_no"])
+    """For each region and day of ``dated_days``, the whole row that was fetched last.
+
+    Only stretches that may hold a day twice are sorted and shuffled. ``days`` is read three times, so store it first.
+    """
+    repeats = F.expr(f"count(*) > bit_count(bit_or(shiftleft(1L, unix_date({DAY}) & 63))) AS repeats")
+    stretches = days.groupBy(*map(F.expr, _STRETCH)).agg(F.min(DAY).alias(DAY), repeats)
+    contested, single = split_by_keys(days, stretches.where("repeats"), _STRETCH)
+    return single.unionByName(latest_versions(contested, [CODE, DAY], DAY_VERSION))
 
 
 def weather_history(spark: SparkSession, output_dir: str) -> StoredTable:
     """The stored daily weather. It does not depend on the order of deliveries, and a repeated one changes nothing."""
-    return StoredTable(spark, f"{output_dir}/{WEATHER_HISTORY_FOLDER}", [CODE, DAY], latest_days)
+    return StoredTable(spark, f"{output_dir}/{WEATHER_HISTORY_FOLDER}", _STRETCH, latest_days)
 
 
 def merge_weather(documents: DataFrame, history: StoredTable) -> None:
     """Insert the documents' new days and replace the revised ones."""
-    history.merge(dated_days(documents))
+    history.merge(materialize_columns(dated_days(documents)))
 
 
 def stored_days(history: StoredTable) -> DataFrame:

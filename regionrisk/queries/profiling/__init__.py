@@ -7,9 +7,9 @@ from regionrisk.operators import distributions, nullity
 from regionrisk.operators import profile as panel_summaries
 from regionrisk.operators.shape import numeric_columns
 from regionrisk.plans import daily_history, facts, losses, profile, updates, weather
-from regionrisk.plans.tables import DAY, FLOODS, NAME, PANEL_KEY, WASTE, YEAR
+from regionrisk.plans.tables import CODE, DAY, FLOODS, NAME, PANEL_KEY, WASTE, YEAR
 from regionrisk.queries import inputs
-from regionrisk.runtime import fresh_folder, materialize, small_table
+from regionrisk.runtime import fresh_folder, materialize, materialize_columns, small_table
 from regionrisk.sources.raw import RawTables
 from regionrisk.sources.schemas import DAILY_MEASURES, SOIL_MOISTURE
 
@@ -124,7 +124,8 @@ def damage_estimate_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 def flood_days_by_rain(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each region's dry, rainy and heavy-rain days bring floods and victims."""
     raw = RawTables(spark, data_dir)
-    days = updates.latest_days(updates.dated_days(raw["weather_docs"]))
+    versions = updates.dated_days(raw["weather_docs"]).select(CODE, DAY, "precipitation_sum", *updates.DAY_VERSION)
+    days = updates.latest_days(materialize_columns(versions))
     return daily_history.flood_days_by_rain(days, raw["disaster_reports"])
 
 

@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from regionrisk.functions.sql_text import ddl
+from regionrisk.operators.joins import split_by_keys
 from regionrisk.sources.filesystem import CommitLog, Location
 from regionrisk.sources.table_files import READ_OPTIONS, WRITE_OPTIONS
 
@@ -26,6 +27,7 @@ class StoredTable:
 
     ``resolve`` turns all versions of some rows into the current ones, for instance by keeping the latest or adding
     them up. It must treat each value of the non-null ``keys`` on its own, and accept its own output among its input.
+    The keys are SQL, and may name groups of rows rather than single ones.
     """
 
     spark: SparkSession
@@ -35,7 +37,7 @@ class StoredTable:
     file_format: str = "parquet"
 
     def read(self) -> DataFrame:
-        """The rows as of the last commit. Those whose keys no update touched are not resolved again."""
+        """The rows as of the last commit. Those whose keys surely no update touched are only scanned."""
         return self._resolved(self._committed())
 
     def merge(self, changes: DataFrame, batch_id: str | None = None) -> bool:
@@ -82,10 +84,9 @@ class StoredTable:
         base = load(state["folders"][:1])
         if len(state["folders"]) == 1:
             return base
-        updates, keys = load(state["folders"][1:]), list(self.keys)
-        touched = updates.select(keys).distinct()
-        revised = self.resolve(base.join(touched, keys, "left_semi").unionByName(updates))
-        return base.join(touched, keys, "left_anti").unionByName(revised).select(*state["schema"])
+        updates = load(state["folders"][1:])
+        touched, untouched = split_by_keys(base, updates, self.keys)
+        return untouched.unionByName(self.resolve(touched.unionByName(updates))).select(*state["schema"])
 
     def _commit(self, log: CommitLog, rows: DataFrame, state: dict) -> None:
         folder = f"data/{uuid.uuid4().hex}"

@@ -4,11 +4,13 @@ import json
 import math
 import os
 import random
+from datetime import date, timedelta
 from unittest.mock import Mock
 
 import pytest
 
 from regionrisk import cli
+from regionrisk.operators import joins
 from regionrisk.plans import updates, weather
 from regionrisk.plans.panel_updates import CHANGE_SCHEMA, CurrentPanel
 from regionrisk.plans.tables import PANEL_KEY
@@ -45,6 +47,24 @@ def test_weather_history_does_not_depend_on_the_deliveries(spark, odd_folder, tm
     assert_same_rows(history, run_sql(statement("weather_update_merge"), odd_folder))
 
 
+def test_only_the_days_around_a_repeated_one_are_ranked(spark, tmp_path, monkeypatch):
+    ranked, rank = [], updates.latest_versions
+    monkeypatch.setattr(updates, "latest_versions", lambda rows, *by: ranked.append(rows.count()) or rank(rows, *by))
+    days = [date(1969, 1, 1) + timedelta(number) for number in range(2_000)]
+    times, history = list(map(str, days)), updates.weather_history(spark, str(tmp_path))
+    for documents in ([document(1, times), document(2, [times[100]])], [document(3, [times[900]])]):
+        updates.merge_weather(frame_of(spark, "weather_docs", documents), history)
+    expected = [(day, {100: 2, 900: 3}.get(number, 1)) for number, day in enumerate(days)]
+    assert tuples(updates.stored_days(history), "tanggal", "doc_id") == expected
+    assert ranked == [65, 0, 65]
+
+
+def test_a_crowded_key_filter_changes_no_stored_day(spark, small_folder, monkeypatch):
+    monkeypatch.setattr(joins, "FILTER_WORDS", 1)
+    expected = run_sql(statement("weather_update_merge"), small_folder)
+    assert_same_rows(incremental.weather_update_merge(spark, small_folder), expected)
+
+
 def test_a_batch_of_reports_is_added_only_once(spark, odd_folder, tmp_path):
     batches = dict(zip(["monday", "tuesday"], halves(odd_folder, "disaster_reports")))
     folders = {name: delivery(tmp_path / name, odd_folder, "disaster_reports", rows) for name, rows in batches.items()}

@@ -7,7 +7,7 @@ import pytest
 
 from regionrisk.operators.ranking import latest_versions
 from regionrisk.plans.flood_ingest import open_answers, source_records
-from regionrisk.queries import cleaning, ingest, modelling, profiling, quality
+from regionrisk.queries import cleaning, incremental, ingest, modelling, profiling, quality
 from regionrisk.runtime import fresh_folder, shared_folder
 from regionrisk.sources.raw import RawTables
 
@@ -59,6 +59,11 @@ def test_old_versions_are_dropped_before_the_shuffle(spark, plan_of):
     assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", plan)
 
 
+def test_the_stored_history_is_not_shuffled_to_meet_its_update(spark, small_folder, plan_of):
+    plan = plan_of(incremental.weather_update_merge(spark, small_folder))
+    assert not re.search("SortMergeJoin|ShuffledHashJoin|NestedLoop", plan)
+
+
 def test_each_answer_is_parsed_once(spark, small_folder, plan_of):
     records = source_records(open_answers(RawTables(spark, small_folder)["flood_pages"]))
     assert plan_of(records).count("parseJson") == 1
