@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from regionrisk.llm import bm25
 from regionrisk.llm.bm25 import Bm25Index, count_terms
 from regionrisk.llm.query_bundles import bundle_numbers
 from tests.llm.corpora import prose
@@ -36,6 +37,16 @@ def test_texts_in_several_vocabularies_get_their_best_hits(spark):
     assert np.array_equal((docs, scores), again) and docs[-1].tolist() == [1, 2, 3, 4, 5]
 
 
+def test_a_large_vocabulary_is_added_up_in_several_tasks(spark, monkeypatch):
+    tasks, add_up = [], bm25._corpus_terms
+    monkeypatch.setattr(bm25, "_corpus_terms", lambda counted, parts: tasks.append(parts) or add_up(counted, parts))
+    texts = ["w1 w2 w3 w4", "w1 w2 w3", "w4", " ".join(f"w{number}" for number in range(600_000))]
+    with index_of(spark, texts, 1) as index:
+        (docs,), (scores,) = index.search(np.array([0]), np.ones(4, bool), 4)
+    assert tasks == [2]
+    assert docs.tolist() == [0, 1, 3, 2] and scores.min() > 0
+
+
 def test_alike_queries_share_a_bundle():
     sketches = np.array([0xFFFFFFFF << 32 * (number % 3 == 0) ^ 1 << number % 64 for number in range(600)], np.uint64)
     assert bundle_numbers(sketches).tolist() == [1, 0, 0] * 200

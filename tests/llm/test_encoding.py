@@ -1,5 +1,7 @@
 """Encoding word by word gives the ids of encoding whole texts."""
 
+import tracemalloc
+
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -37,6 +39,25 @@ def test_forgetting_known_words_changes_nothing(encoder, plain_ids, monkeypatch)
         assert encoded(encoder, [text]) == [[*plain_ids(text), 7]]
 
 
+def test_a_known_word_takes_a_few_dozen_bytes(tokenizer_path):
+    encoder, words = Encoder(tokenizer_path), 50_000
+    texts = pa.array([" ".join(f"w{number}" for number in range(words))])
+    encoded(encoder, ["warm up"])
+    in_arrow = pa.total_allocated_bytes()
+    tracemalloc.start()
+    encoder.encode(texts, 7)
+    held = tracemalloc.get_traced_memory()[0] + pa.total_allocated_bytes() - in_arrow
+    tracemalloc.stop()
+    assert held < 64 * words
+
+
+def test_words_of_one_hash_keep_their_own_ids(tokenizer_path, plain_ids, monkeypatch):
+    monkeypatch.setattr("xxhash.xxh32_intdigest", len)
+    encoder = Encoder(tokenizer_path)
+    for text in ("rain hail snow", "snow rain hail", "hail snow mist"):
+        assert encoded(encoder, [text]) == [[*plain_ids(text), 7]]
+
+
 def test_another_kind_of_tokenizer_gets_whole_texts():
     path, texts = tokenizer_file("word_bpe_49k.json"), ["Two  Words", "", "it's\nover"]
     tokenizer = Tokenizer.from_file(path)

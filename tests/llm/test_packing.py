@@ -2,8 +2,10 @@
 
 import math
 import random
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -95,6 +97,24 @@ def test_the_places_are_stored_a_few_at_a_time(spark, tokenizer_path, monkeypatc
     assert max(held) == 16 and sum(held) == len(expected)
 
 
+def test_a_task_that_has_indexed_its_texts_holds_none_of_their_words(spark, tokenizer_path, monkeypatch):
+    docs, words = documents(spark, []), 50_000
+    tasks, run = [], type(docs).mapInArrow
+    monkeypatch.setattr(type(docs), "mapInArrow", lambda rows, task, kind: tasks.append(task) or run(rows, task, kind))
+    monkeypatch.setattr(packing, "share", lambda _, model: SimpleNamespace(value=model))
+    pack_by_retrieval(docs, tokenizer_path, 1)
+
+    def index(text):
+        assert sum(map(len, tasks[0]([pa.record_batch({"id": [1], "hash": [1], "text": [text]})]))) == 1
+
+    index("warm up")
+    tracemalloc.start()
+    index(" ".join(f"w{number}" for number in range(words)))
+    held = tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    assert held < 2 * words
+
+
 def test_the_shared_documents_can_be_put_together_again(spark, medium_folder, shared_rows, plain_ids):
     pieces = queries.packed_pieces(spark, medium_folder).collect()
     ids = {doc_id: np.array([*plain_ids(text), 1], "<u4") for doc_id, text in shared_rows}
