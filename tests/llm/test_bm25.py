@@ -1,5 +1,6 @@
 """The index gives the hits of the plain formula, and a search needs little memory in the calling process."""
 
+import pickle
 import random
 import tracemalloc
 from contextlib import closing
@@ -7,6 +8,7 @@ from contextlib import closing
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import RDD
 
 from regionrisk.llm import bm25
 from regionrisk.llm.bm25 import Bm25Index, count_terms
@@ -61,3 +63,19 @@ def test_long_seeds_cost_the_calling_process_a_few_bytes_per_term(spark):
         tracemalloc.stop()
     assert docs.tolist() == [[0, 1]] * seeds
     assert peak < 8 * seeds * terms
+
+
+@pytest.mark.parametrize(("terms", "count"), [(1_000, 2), (5, 250)], ids=["long queries", "many hits"])
+def test_a_search_collects_only_small_values(spark, monkeypatch, terms, count):
+    seeds, sizes, collect = 250, [], RDD.collect
+
+    def measured(rows):
+        values = collect(rows)
+        sizes.extend(len(pickle.dumps(value)) for value in values)
+        return values
+
+    with index_of(spark, [prose(1, terms)] * seeds, 2) as index:
+        monkeypatch.setattr(RDD, "collect", measured)
+        docs, _ = index.search(np.arange(seeds), np.ones(seeds, bool), count)
+    assert docs.tolist() == [list(range(count))] * seeds
+    assert max(sizes) < 100_000

@@ -3,6 +3,7 @@
 import math
 import random
 import tracemalloc
+import weakref
 import zlib
 from collections import Counter, defaultdict
 from types import SimpleNamespace
@@ -11,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from regionrisk.llm import packing, queries
+from regionrisk.llm import frames, packing, queries
 from regionrisk.llm.bm25 import K1, B, Bm25Index, count_terms
 from regionrisk.llm.packing import assemble_sequences, fill_windows, pack_by_retrieval
 from tests.llm.corpora import documents, in_any_order, odd_rows, prose
@@ -87,6 +88,27 @@ def test_a_seed_whose_hits_are_all_taken_asks_again(monkeypatch):
     assert (placed == sizes).all() and set(sorted(filled.values())[1:]) == {100}
 
 
+def test_the_hits_of_a_pass_are_gone_before_the_next_one(monkeypatch):
+    monkeypatch.setattr(packing, "SEEDS_PER_PASS", 4)
+    earlier = []
+
+    def search(seeds, allowed, count):
+        assert all(hits() is None for hits in earlier)
+        docs = np.array([np.flatnonzero(allowed)] * len(seeds))
+        earlier.append(weakref.ref(docs))
+        return docs, np.ones(docs.shape)
+
+    assert len(list(fill_windows(np.full(60, 7), 10, search))) == len(earlier) > 1
+
+
+def test_the_memory_of_a_shared_model_is_handed_back(spark, monkeypatch):
+    models, freed = [np.arange(3)], []
+    model = weakref.ref(models[0])
+    monkeypatch.setattr(frames, "release_memory", lambda: freed.append(model() is None), raising=False)
+    shared = frames.share(spark, models.pop())
+    assert freed == [True] and shared.value.tolist() == [0, 1, 2]
+
+
 def test_the_places_are_stored_a_few_at_a_time(spark, tokenizer_path, monkeypatch):
     docs = documents(spark, [(doc_id, prose(doc_id % 7, 10)) for doc_id in range(40)])
     expected = pack_by_retrieval(docs, tokenizer_path, 1, 100).collect()
