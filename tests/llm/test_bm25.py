@@ -10,7 +10,8 @@ import pyarrow as pa
 import pytest
 from pyspark import RDD
 
-from regionrisk.llm import bm25
+from regionrisk.llm import bm25, query_bundles
+from regionrisk.llm.batches import bounds_of, ranges
 from regionrisk.llm.bm25 import Bm25Index, count_terms
 from regionrisk.llm.query_bundles import bundle_numbers
 from tests.llm.corpora import prose
@@ -79,3 +80,35 @@ def test_a_search_collects_only_small_values(spark, monkeypatch, terms, count):
         docs, _ = index.search(np.arange(seeds), np.ones(seeds, bool), count)
     assert docs.tolist() == [list(range(count))] * seeds
     assert max(sizes) < 100_000
+
+
+def test_long_queries_are_scored_in_full_with_far_fewer_lookups_than_matches(monkeypatch):
+    draw, size, lookups = np.random.default_rng(1), 600, []
+    holds = draw.random((size, 2_000)) < np.repeat([0.9, 0.3, 0.08, 0.003], [20, 80, 1_500, 400])
+    weights = (holds * draw.uniform(0.5, 9, holds.shape)).astype(np.float32)
+    shard = {"numbers": np.arange(size), "bounds": bounds_of(holds.sum(axis=1))}
+    shard |= {"terms": holds.nonzero()[1], "weights": weights[holds]}
+    asked = [gaps for _, gaps in bm25._queries_in(shard, np.arange(size))]
+
+    def counted(starts, lengths):
+        lookups.append(lengths.sum())
+        return ranges(starts, lengths)
+
+    monkeypatch.setattr(query_bundles, "ranges", counted)
+    ((_, hits),) = bm25._best_hits([shard], [asked], np.ones(size, bool), size)
+    docs, scores = bm25._ranked(hits)
+    expected = (holds @ weights.T.astype(float)).astype(np.float32)
+    assert np.array_equal(docs, np.argsort(-expected, kind="stable"))
+    assert np.array_equal(scores, np.take_along_axis(expected, docs, 1))
+    # Storing a hit takes one lookup, too.
+    assert sum(lookups) - hits.size < (holds[:, 100:].sum(axis=0) ** 2).sum() / 4
+
+
+def test_full_and_small_shards_are_shared_evenly_among_the_tasks(spark):
+    tasks = spark.sparkContext.defaultParallelism
+    sizes = [50, 1] * tasks
+    numbers = dict(enumerate(np.split(np.arange(sum(sizes)), bounds_of(sizes)[1:-1])))
+    counted = [(name, count_terms(pa.array(["light rain"] * size))) for name, size in enumerate(sizes)]
+    with closing(Bm25Index(spark.sparkContext.parallelize(counted, tasks), numbers)) as index:
+        loads = index._shards.mapPartitions(lambda shards: [sum(len(shard["numbers"]) for shard in shards)]).collect()
+    assert loads == [51] * tasks
