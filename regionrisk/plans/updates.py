@@ -38,12 +38,17 @@ def latest_days(days: DataFrame) -> DataFrame:
 
 def weather_history(spark: SparkSession, output_dir: str) -> StoredTable:
     """The stored daily weather. It does not depend on the order of deliveries, and a repeated one changes nothing."""
-    return StoredTable(spark, f"{output_dir}/{WEATHER_HISTORY_FOLDER}", _STRETCH, latest_days)
+
+    def resolve(versions: DataFrame) -> DataFrame:
+        # Each pass of ``latest_days`` would flatten the documents again or, for a reader, search the whole history.
+        return latest_days(materialize_columns(versions))
+
+    return StoredTable(spark, f"{output_dir}/{WEATHER_HISTORY_FOLDER}", _STRETCH, resolve)
 
 
 def merge_weather(documents: DataFrame, history: StoredTable) -> None:
     """Insert the documents' new days and replace the revised ones."""
-    history.merge(materialize_columns(dated_days(documents)))
+    history.merge(dated_days(documents))
 
 
 def stored_days(history: StoredTable) -> DataFrame:

@@ -4,7 +4,7 @@ import json
 import math
 import os
 import random
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 from unittest.mock import Mock
 
 import pytest
@@ -59,6 +59,20 @@ def test_only_the_days_around_a_repeated_one_are_ranked(spark, tmp_path, monkeyp
     assert ranked == [65, 0, 65]
 
 
+def test_undated_and_repeated_documents_and_empty_deliveries_leave_one_row_a_day(spark, tmp_path):
+    first, second, third = (date(2020, 1, day) for day in (1, 2, 3))
+    dated = document(1, [str(first), str(second)], rain_sum=[1.0, None]) | {"fetched_at": datetime(2026, 1, 1)}
+    undated = document(2, [str(second), str(third), str(third)], rain_sum=[2.0, 3.0, 4.0]) | {"fetched_at": None}
+    unplaced = document(3, [str(first)]) | {"metadata_wilayah": None}
+    history = updates.weather_history(spark, str(tmp_path))
+    for documents in ([], [dated, dated], [undated, unplaced], []):
+        updates.merge_weather(frame_of(spark, "weather_docs", documents), history)
+    expected = [(first, 1, 1.0), (second, 1, None), (third, 2, 4.0)]
+    assert tuples(updates.stored_days(history), "tanggal", "doc_id", "rain_sum") == expected
+    history.compact()
+    assert tuples(updates.stored_days(history), "tanggal", "doc_id", "rain_sum") == expected
+
+
 def test_a_crowded_key_filter_changes_no_stored_day(spark, small_folder, monkeypatch):
     monkeypatch.setattr(joins, "FILTER_WORDS", 1)
     expected = run_sql(statement("weather_update_merge"), small_folder)

@@ -6,6 +6,7 @@ from types import SimpleNamespace
 import pytest
 
 from regionrisk.operators.ranking import latest_versions
+from regionrisk.plans import updates
 from regionrisk.plans.flood_ingest import open_answers, source_records
 from regionrisk.queries import cleaning, incremental, ingest, modelling, profiling, quality
 from regionrisk.runtime import fresh_folder, shared_folder
@@ -64,6 +65,18 @@ def test_the_stored_history_is_not_shuffled_to_meet_its_update(spark, small_fold
     assert not re.search("SortMergeJoin|ShuffledHashJoin|NestedLoop", plan)
 
 
+def test_the_stored_history_is_searched_once_for_the_days_that_an_update_touches(
+    spark, small_folder, tmp_path, plan_of, monkeypatch
+):
+    incremental.weather_update_merge(spark, small_folder, str(tmp_path))
+    plans, store = [], updates.materialize_columns
+    monkeypatch.setattr(updates, "materialize_columns", lambda rows: plans.append(plan_of(rows)) or store(rows))
+    history = updates.weather_history(spark, str(tmp_path))
+    plans.append(plan_of(updates.stored_days(history)))
+    # One scan finds the touched days, and one passes on all others.
+    assert "".join(plans).count(history.current_folders()[0]) == 2
+
+
 def test_each_answer_is_parsed_once(spark, small_folder, plan_of):
     records = source_records(open_answers(RawTables(spark, small_folder)["flood_pages"]))
     assert plan_of(records).count("parseJson") == 1
