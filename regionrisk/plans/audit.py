distinct_reports: shuffle only the reports that may have a twin

Symptom: Removing repeated reports shuffled four times the size of its input.
Evidence: For 2 million reports (0.03 GB), the distinct over all 22 columns wrote and read 125 MB of shuffle to drop 1% of the rows.
Fix: Count a hash of each row first, together with the rows per year. A filter of fixed size sends only rows whose hash may repeat through the exact distinct; all others are written from where they are read.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 346 -> 359 s, shuffle 1.33 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.96 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 503 -> 201 MB; at 6 GB of input CPU 1316 -> 1301 s, shuffle 8.00 -> 1.82 GB, spill 6.54 -> 0.00 GB, read 1.98 -> 5.76 GB, longest task 32 -> 22 s, peak JVM execution memory of a task 1174 -> 604 MB; with hot keys, at 1 GB of input CPU 358 -> 363 s, shuffle 1.32 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.95 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 503 -> 201 MB.

@@ -5,14 +5,16 @@ from pyspark.sql import functions as F
 
 from regionrisk.functions.aggregates import total
 from regionrisk.functions.codes import dotted_code, typed_code
+from regionrisk.functions.sql_text import quoted
 from regionrisk.operators.checks import repeated_keys, unknown_keys
-from regionrisk.operators.joins import merge_sources
+from regionrisk.operators.joins import merge_sources, split_by_keys
 from regionrisk.operators.shape import union_by_name
 from regionrisk.plans.clean_layer import rejected_rows
 from regionrisk.plans.facts import DOTTED_CODE, TYPED_CODE
 from regionrisk.plans.panel import CleanTables, master_panel
 from regionrisk.plans.tables import CODE, MONTH, NAME, REGION_YEAR, YEAR
 from regionrisk.plans.validation import WEATHER_HISTORY
+from regionrisk.runtime import materialize
 from regionrisk.sources.raw import RawTables
 from regionrisk.sources.table_files import read_table, write_table
 
@@ -103,10 +105,19 @@ def source_coverage(floods: DataFrame, weather: DataFrame, impact: DataFrame, wa
 def publish_distinct_reports(reports: DataFrame, path: str) -> DataFrame:
     """Write the reports without those delivered twice, as Parquet, and return per year how many went.
 
-    Only rows equal in every column are repeats: ids get reused for different reports.
+    Only rows equal in every column are repeats: ids get reused for different reports. Their hashes are counted first,
+    so that only the rows which may have a twin are shuffled whole and compared.
     """
-    write_table(reports.distinct(), path, "parquet")
+    hashed = reports.withColumn("_hash", F.xxhash64("*"))
+    # One pass counts the rows of each hash and of each year. A year's count is a row without a hash.
+    counted = hashed.groupingSets([["_hash"], [YEAR]], "_hash", YEAR).agg(F.expr("count(*) AS rows_before"))
+    tally = materialize(counted.where("_hash IS NULL OR rows_before > 1"))
+    alike, single = (rows.drop("_hash") for rows in split_by_keys(hashed, tally, ["_hash"]))
+    # ``distinct`` turns -0.0 into 0.0, and so does adding 0.0.
+    doubles = {name: F.col(quoted(name)) + 0.0 for name, kind in reports.dtypes if kind == "double"}
+    write_table(single.withColumns(doubles).unionByName(alike.distinct()), path, "parquet")
+
     kept = read_table(reports.sparkSession, path, dict(reports.dtypes), "parquet")
-    years = reports.selectExpr(YEAR, "false AS kept").unionByName(kept.selectExpr(YEAR, "true AS kept"))
-    counts = years.groupBy(YEAR).agg(F.expr("count_if(NOT kept) AS rows_before"), F.expr("count_if(kept) rows_after"))
+    years = union_by_name([tally.where("_hash IS NULL"), kept.selectExpr(YEAR, "true AS kept")])
+    counts = years.groupBy(YEAR).agg(total("rows_before"), F.expr("count(kept) AS rows_after"))
     return counts.selectExpr("*", "rows_before - rows_after AS duplicates_removed")
